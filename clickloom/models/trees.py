@@ -50,16 +50,16 @@ class BoostedTrees:
         """Fit ``settings.rounds`` trees on clicks with a unique click_id and a label."""
         spark = train.sparkSession
         storage.enable_checkpoints(spark)
+        examples = encoding.assemble(train).select(
+            "click_id", FEATURES, LABEL, class_weight(settings.install_weight).alias("weight")
+        )
         # Row sampling is seeded per partition. A fixed layout makes it repeatable, both between
         # runs and when a lost executor's partitions are rebuilt.
-        laid_out = train.repartition(_partitions(spark, train.count()), "click_id")
-        weighted = laid_out.sortWithinPartitions("click_id").withColumn(
-            "_weight", class_weight(settings.install_weight)
-        )
+        laid_out = examples.repartition(_partitions(spark, train.count()), "click_id")
         classifier = GBTClassifier(
             featuresCol=FEATURES,
             labelCol=LABEL,
-            weightCol="_weight",
+            weightCol="weight",
             maxIter=settings.rounds,
             maxDepth=settings.depth,
             stepSize=settings.rate,
@@ -69,7 +69,7 @@ class BoostedTrees:
             featureSubsetStrategy=str(float(settings.column_sample)),
             seed=settings.seed,
         )
-        return cls(encoding, classifier.fit(encoding.assemble(weighted)))
+        return cls(encoding, classifier.fit(laid_out.sortWithinPartitions("click_id")))
 
     @property
     def rounds(self) -> int:
@@ -102,9 +102,7 @@ class BoostedTrees:
         PySpark cannot shorten an ensemble, so this calls the model's constructor in the JVM.
         """
         jvm, full = SparkSession.active()._jvm, self.trees._java_obj
-        trees, weights = (
-            jvm.java.util.Arrays.copyOf(items, rounds) for items in (full.trees(), full.treeWeights())
-        )
+        trees, weights = full.trees()[:rounds], full.treeWeights()[:rounds]
         shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
             full.uid(), trees, weights, full.numFeatures(), full.numClasses()
         )

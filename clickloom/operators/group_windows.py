@@ -8,7 +8,7 @@ times. Summary rows travel in the same shuffle and are read by the same windows,
 cost neither a join nor a second shuffle of the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,48 +37,59 @@ def attach_group_windows(
         summaries = _summary_rows(oversized, specs, cuts.order, time)
         rows = rows.unionByName(summaries, allowMissingColumns=True)
     rows = rows.repartition(*cuts.keys, SLICE)
-
-    for sort_keys, counted, members in _passes(specs, cuts.keys):
-        window = Window.partitionBy(*cuts.keys, SLICE, *sort_keys)
-        if counted:
-            rows = rows.withColumn(members[0].name, F.dense_rank().over(window.orderBy(counted)))
-        else:
-            rows = rows.withColumns(_window_columns(members, window, cuts, time))
-
+    for keys in _passes(specs, cuts.keys):
+        rows = rows.withColumns(_window_columns(keys, specs, cuts, F.col(time)))
     if cuts.points:
         rows = rows.where(F.col(_SUMMARY).isNull())
     return rows.select(*kept)
 
 
-def _passes(
-    specs: Sequence[FeatureSpec], anchor: Sequence[str]
-) -> list[tuple[list[str], str, list[FeatureSpec]]]:
-    """One pass per key set, preceded by one that numbers the values of each distinct count.
+def _passes(specs: Sequence[FeatureSpec], anchor: Sequence[str]) -> Iterator[list[str]]:
+    """The key lists to run windows on, in an order that lets Spark skip many sorts.
 
-    In descending order of their sort keys, a pass comes right after those that refine its order,
-    and Spark then skips its sort.
+    A distinct count takes two passes: one on its keys plus the value marks each value's first row,
+    and a later one on its keys counts the marks. A pass that numbers no rows can reuse the sort of
+    a finer one, if it comes right after it and its keys lead that sort.
     """
-    passes = []
-    for keys in dict.fromkeys(spec.keys for spec in specs):
-        sort_keys = [key for key in keys if key not in anchor]
-        members = [spec for spec in specs if spec.keys == keys]
-        passes.append((sort_keys, "", members))
-        passes.extend((sort_keys, spec.value, [spec]) for spec in members if spec.op == "uniq")
-    return sorted(passes, key=lambda entry: [*entry[0], entry[1]], reverse=True)
+    marked_in = {(frozenset(s.keys), _with_value(s)) for s in specs if s.op == "uniq"}
+    numbering = {frozenset(s.keys) for s in specs if s.op in ORDERED_OPS}
+    numbering |= {finer for _, finer in marked_in}
+    key_sets = numbering | {frozenset(spec.keys) for spec in specs}
+    waiting = sorted(key_sets, key=lambda keys: (-len(keys), sorted(keys)))
+    while waiting:
+        chain = [waiting.pop(0)]
+        for keys in list(waiting):
+            marks_ready = not any((keys, finer) in marked_in for finer in waiting)
+            if keys < chain[-1] and keys not in numbering and marks_ready:
+                chain.append(keys)
+                waiting.remove(keys)
+        coarsest_first = (key for keys in reversed(chain) for key in sorted(keys))
+        sort_keys = list(dict.fromkeys([*anchor, *coarsest_first]))
+        yield from (sort_keys[: len(keys)] for keys in chain)
+
+
+def _with_value(spec: FeatureSpec) -> frozenset[str]:
+    return frozenset([*spec.keys, spec.value])
 
 
 def _window_columns(
-    specs: Sequence[FeatureSpec], window: WindowSpec, cuts: Cuts, time: str
+    keys: Sequence[str], specs: Sequence[FeatureSpec], cuts: Cuts, now: Column
 ) -> dict[str, Column]:
-    """The features of one key set, in a form that Spark evaluates in one window operator."""
-    if any(spec.op in ORDERED_OPS for spec in specs):
+    """The features and marks of one key set, which Spark evaluates in one window operator."""
+    own = [spec for spec in specs if set(spec.keys) == set(keys)]
+    marked = [spec for spec in specs if spec.op == "uniq" and _with_value(spec) == set(keys)]
+    window = Window.partitionBy(*cuts.keys, SLICE, *keys[len(cuts.keys) :])
+    if any(spec.op in ORDERED_OPS for spec in own):
         # Summary rows have no time. Sorting them last keeps them out of positions and gaps.
         window = window.orderBy(*map(F.asc_nulls_last, cuts.order))
+    elif marked:
+        window = window.orderBy(SLICE)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    now = F.col(time)
-    columns = {spec.name: _within_slice(spec, window, whole, now) for spec in specs}
-    if cuts.points:
-        columns = {s.name: _across_slices(s, columns[s.name], whole, now) for s in specs}
+
+    columns = {s.name: (F.row_number().over(window) == 1) & F.isnotnull(s.value) for s in marked}
+    for spec in own:
+        local = _within_slice(spec, window, whole, now)
+        columns[spec.name] = _across_slices(spec, local, whole, now) if cuts.points else local
     return columns
 
 
@@ -92,9 +103,10 @@ def _within_slice(spec: FeatureSpec, ordered: WindowSpec, whole: WindowSpec, now
             return F.lead(now).over(ordered) - now
         case "prev":
             return now - F.lag(now).over(ordered)
+        case "uniq" if spec.value in spec.keys:
+            return F.lit(1).cast("long")
         case "uniq":
-            null_was_numbered = F.max(F.isnull(spec.value)).over(whole).cast("long")
-            return F.max(spec.name).over(whole) - null_was_numbered
+            return F.count_if(spec.name).over(whole)
         case "rows":
             return F.count(now).over(whole)
         case "count":

@@ -100,7 +100,7 @@ def find_cuts(
 
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.sample(per_slice / slice_rows, seed=0)
-    in_order = Window.partitionBy(*keys).orderBy(*order)
+    in_order = Window.partitionBy(*keys).orderBy(*(order or keys))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     oversized = F.count("*").over(whole) > SLICES_PER_TASK * per_slice
     ends_slice = F.row_number().over(in_order) % per_slice == 0
