@@ -16,17 +16,18 @@ def epoch_seconds(time: Column) -> Column:
 
 
 def period_start(time: Column, seconds: int) -> Column:
-    """The first instant of the period, such as a minute or an hour, that holds a whole-second time."""
+    """The first instant of the period, such as a minute, that holds a whole-second time."""
     return time - F.make_dt_interval(secs=F.pmod(epoch_seconds(time), F.lit(seconds)))
 
 
 def hour_band(hour: Column) -> Column:
     """1 for the test period's peak hours, 2 for its fringe hours and 3 for all others."""
-    return F.when(hour.isin(*PEAK_TEST_HOURS), 1).when(hour.isin(*FRINGE_TEST_HOURS), 2).otherwise(3)
+    peak, fringe = hour.isin(*PEAK_TEST_HOURS), hour.isin(*FRINGE_TEST_HOURS)
+    return F.when(peak, 1).when(fringe, 2).otherwise(3)
 
 
 def time_fields(time: Column) -> dict[str, Column]:
-    """The fields that features group and order by. ``day`` is of the month; Monday is ``wday`` 0."""
+    """The fields to group and order by. ``day`` is of the month, and Monday is ``wday`` 0."""
     return {
         "epoch_seconds": epoch_seconds(time),
         "day": F.dayofmonth(time),

@@ -40,9 +40,10 @@ class NetworkSettings:
 
 @dataclass(frozen=True)
 class Network:
-    """The encoding, each number's smallest positive and greatest value, and all weights in one vector.
+    """A fitted network with the encoding of its inputs.
 
-    ``shapes`` cuts that vector into the embedding table, then a matrix and a bias per layer.
+    ``spans`` holds each number's smallest positive and greatest training value. ``shapes`` cuts the
+    vector ``weights`` into the embedding table, followed by a matrix and a bias per layer.
     """
 
     encoding: Encoding
@@ -73,7 +74,8 @@ class Network:
             portion = examples.where(F.col("portion") == step % portions)
             shuffled = F.xxhash64("click_id", F.lit(step))
             dealt = portion.repartition(shards, shuffled).sortWithinPartitions(shuffled)
-            schedule = replace(settings, rate=settings.rate * (1 - step / steps), seed=settings.seed + step)
+            rate = settings.rate * (1 - step / steps)
+            schedule = replace(settings, rate=rate, seed=settings.seed + step)
             network = network._train_and_average(dealt, schedule)
         return network
 
@@ -101,10 +103,11 @@ class Network:
         return cls(Encoding(**saved["encoding"]), saved["spans"], saved["shapes"], weights)
 
     @classmethod
-    def _untrained(cls, train: DataFrame, encoding: Encoding, settings: NetworkSettings) -> "Network":
-        extremes = [
-            F.array(F.min(F.when(F.col(name) > 0, F.col(name))), F.max(name)) for name in encoding.numbers
-        ]
+    def _untrained(
+        cls, train: DataFrame, encoding: Encoding, settings: NetworkSettings
+    ) -> "Network":
+        numbers = map(F.col, encoding.numbers)
+        extremes = [F.array(F.min(F.when(value > 0, value)), F.max(value)) for value in numbers]
         spans = [span if span[0] else [1, 1] for span in train.agg(F.array(*extremes)).first()[0]]
         categories = encoding.vocabularies
         widths = [len(categories) * settings.embedding_size + len(spans), *settings.hidden_sizes, 1]
@@ -117,7 +120,7 @@ class Network:
         return cls(encoding, spans, [part.shape for part in parts], weights)
 
     def _inputs(self) -> list[Column]:
-        """Rows of the shared embedding table, and the non-negative numbers on a centred log scale."""
+        """Rows of the embedding table, and the non-negative numbers on a centred log scale."""
         codes, offset = [], 0
         for category in self.encoding.vocabularies:
             codes.append(self.encoding.code(category) + offset)
@@ -139,13 +142,14 @@ class Network:
         def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights, rows = self._descend(batches, settings)
             positions = np.arange(len(weights))
-            columns = {"position": positions, "value": weights, "rows": np.full_like(positions, rows)}
-            yield pa.record_batch(columns)
+            sizes = np.full_like(positions, rows)
+            yield pa.record_batch({"position": positions, "value": weights, "rows": sizes})
 
         trained = shards.mapInArrow(train_shard, "position long, value double, rows long")
-        mean = trained.groupBy("position").agg(F.expr("try_divide(sum(value * rows), sum(rows)) AS value"))
-        values = mean.toArrow().sort_by("position")["value"]
-        return self if values.null_count or not len(values) else replace(self, weights=values.to_numpy())
+        mean = F.expr("sum(value * rows) / sum(rows) AS value")
+        averaged = trained.where("rows > 0").groupBy("position").agg(mean).toArrow()
+        weights = averaged.sort_by("position")["value"].to_numpy()
+        return replace(self, weights=weights) if len(weights) else self
 
     def _descend(
         self, batches: Iterator[pa.RecordBatch], settings: NetworkSettings

@@ -1,4 +1,4 @@
-"""Recipes pair a feature set with a learner. A fitted one needs nothing but clicks to score them."""
+"""Recipes pair a feature set with a learner. A fitted one needs only clicks to score them."""
 
 from dataclasses import dataclass
 
@@ -24,7 +24,7 @@ class ClickModel:
     report: dict
 
     def score(self, clicks: DataFrame) -> DataFrame:
-        """Build the features over all of ``clicks`` and add the install probability as ``score``."""
+        """Build the features over all of ``clicks``, and add the install ``score``."""
         return self.learner.score(self.features.build(clicks))
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -139,6 +139,6 @@ class BoostedTrees:
 
 
 def _partitions(spark: SparkSession, rows: int) -> int:
-    """Every tree level is a Spark job, so use one task per core unless that is too fine or coarse."""
+    """Every tree level is a Spark job, so use one task per core, within limits on its size."""
     per_core = min(spark.sparkContext.defaultParallelism, rows // MIN_PARTITION_ROWS)
     return max(per_core, math.ceil(rows / MAX_PARTITION_ROWS), 1)

@@ -31,7 +31,8 @@ class AppUsage:
     def __init__(self, spark: SparkSession, folder: str):
         schema = (
             "ip bigint, app int, clicks bigint, count_channel bigint, channel_sum bigint, "
-            "channel_squares decimal(24,0), hour_sum bigint, systems array<int>, channels array<int>"
+            "channel_squares decimal(24,0), hour_sum bigint, "
+            "systems array<int>, channels array<int>"
         )
         self.table = BatchTable(spark, folder, schema, self.KEYS)
 
@@ -45,7 +46,7 @@ class AppUsage:
                 F.count("*").alias("clicks"),
                 F.count("channel").alias("count_channel"),
                 F.sum("channel").alias("channel_sum"),
-                F.sum(F.col("channel").cast("decimal(5,0)") * F.col("channel")).alias("channel_squares"),
+                F.expr("sum(decimal(channel) * channel)").alias("channel_squares"),
                 F.sum("hour").alias("hour_sum"),
                 F.collect_set("os").alias("systems"),
                 F.collect_set("channel").alias("channels"),
@@ -81,8 +82,8 @@ class NextClicks:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = (
-            "split string, split_rank int, click_id bigint, ip bigint, app int, device int, os int, "
-            "epoch_seconds bigint, next_gap bigint, revised boolean"
+            "split string, split_rank int, click_id bigint, ip bigint, app int, device int, "
+            "os int, epoch_seconds bigint, next_gap bigint, revised boolean"
         )
         self.table = BatchTable(spark, folder, schema, FILE_ORDER)
 
@@ -104,7 +105,7 @@ class NextClicks:
         self.table.write(batch, changed.withColumn("revised", F.col("old").isNotNull()))
 
     def read(self) -> DataFrame:
-        """(split, click_id, next_gap, revised); ``revised`` marks gaps that a later batch changed."""
+        """Every click's ``next_gap``, and as ``revised`` whether a later batch changed it."""
         return self.table.read().select("split", "click_id", "next_gap", "revised")
 
 
@@ -114,7 +115,11 @@ class ClickHistory:
     Batches must come in click_id order; a click that arrives behind its key's last one is an error.
     """
 
-    SPECS = (specs.before("ip"), specs.before("ip", "device", "os"), specs.prev_gap("ip", "channel"))
+    SPECS = (
+        specs.before("ip"),
+        specs.before("ip", "device", "os"),
+        specs.prev_gap("ip", "channel"),
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

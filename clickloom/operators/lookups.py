@@ -24,7 +24,7 @@ def attach(
 ) -> DataFrame:
     """Left-join a stored table with one narrow row per key onto ``rows``. Null keys match nothing.
 
-    The table is broadcast if its rows times columns stay within ``spark.clickloom.broadcastValues``.
+    The table is broadcast if it has at most ``spark.clickloom.broadcastValues`` values in all.
     Beyond that both sides are shuffled, with each oversized key salted over as many tasks as it
     needs. ``table_rows`` saves counting the table, and ``keys_like`` names a cheaper DataFrame with
     the same keys as ``rows`` in which to look for oversized ones.

@@ -48,7 +48,7 @@ def members(pairs: Pairs) -> list[str]:
 
 
 def for_each_pair(rows: DataFrame, pairs: Pairs) -> DataFrame:
-    """Repeat each row per pair, with its names ``a`` and ``b`` and their places in :func:`members`."""
+    """Repeat each row per pair (``a``, ``b``), whose places in :func:`members` are (i, j)."""
     names = members(pairs)
     listed = [(a, b, names.index(a), names.index(b)) for a, b in pairs]
     return rows.select("*", F.inline(constant_rows(listed, "a string, b string, i int, j int")))

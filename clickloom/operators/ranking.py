@@ -69,7 +69,7 @@ def with_position(
 def with_rank(
     rows: DataFrame, keys: Sequence[str], value: str = "score", row_id: str = "click_id"
 ) -> DataFrame:
-    """Add ``rank``, ascending from 1 with ties averaged, and ``rank_share``, its share of the group.
+    """Add ``rank``, from 1 with ties averaged, and ``rank_share``, divided by the group's size.
 
     A null value has neither, but counts towards the size of its group.
     """
@@ -149,7 +149,7 @@ def _per_slice(sliced: DataFrame, cuts: Cuts, aggregates: Mapping[str, Column])
 
 
 def _across_slices(cuts: Cuts) -> WindowSpec:
-    """A window over one row per slice. Its last key is always true and serves when there is no other."""
+    """A window over one row per slice. The always-true key serves when there is no other."""
     return Window.partitionBy(*cuts.keys, F.col(SLICE) >= 0).orderBy(SLICE)
 
 

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom import storage
 from clickloom.functions.statistics import row_mean, row_median
 from clickloom.operators.approximate import with_estimated_rank_share
 from clickloom.operators.ranking import with_rank
@@ -52,7 +51,7 @@ def blend_mean_submission(
 
 
 def blend_median(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Submit the median of all models' test scores per click, which one bad model cannot move far."""
+    """Submit the median of all models' test scores, which one bad model cannot move far."""
     return submit(_blend(spark, input_dir, row_median), output_dir, decimals=None)
 
 
@@ -68,9 +67,8 @@ def override_duplicates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Resubmit the prior submission with a low score on every repeated click but the last."""
-    demoted = demote_repeats(
-        read_table(spark, input_dir, "prior_submission"), read_table(spark, input_dir, "test_clicks")
-    )
+    submission = read_table(spark, input_dir, "prior_submission")
+    demoted = demote_repeats(submission, read_table(spark, input_dir, "test_clicks"))
     return submit(demoted.withColumnRenamed("score", LABEL), output_dir, gzip=False)
 
 

@@ -15,12 +15,15 @@ from clickloom.operators.specs import (
     FeatureSpec,
     after,
     before,
+    count,
     custom,
     freq,
+    mean,
     next_gap,
     prev_gap,
     skew,
     uniq,
+    var,
 )
 from clickloom.plans.feature_sets import NEXT_CLICK, NEXT_CLICK_HORIZON
 from clickloom.sources.catalogues import read_feature_specs
@@ -59,6 +62,29 @@ DISTINCT_COUNTS = (
     uniq("app", "ip", "device", "os"),
 )
 
+GROUP_MOMENTS = (
+    count("channel", "app"),
+    count("app", "channel"),
+    count("channel", "ip", "app"),
+    count("channel", "ip", "app", "os"),
+    count("channel", "ip", "day", "hour"),
+    count("hour", "ip", "app", "channel"),
+    count("hour", "ip", "app", "day"),
+    var("channel", "ip", "day", "hour"),
+    var("channel", "ip", "app"),
+    var("channel", "ip", "app", "os"),
+    var("hour", "ip", "app", "os"),
+    var("day", "ip", "app", "channel"),
+    var("hour", "ip", "app", "channel"),
+    var("hour", "ip", "day", "channel"),
+    mean("channel", "ip", "day", "hour"),
+    mean("channel", "ip", "app"),
+    mean("channel", "ip", "app", "os"),
+    mean("hour", "ip", "app", "os"),
+    mean("day", "ip", "app", "channel"),
+    mean("hour", "ip", "app", "channel"),
+)
+
 RUNNING_COUNTS = (
     before("ip", "app"),
     before("ip", "os"),
@@ -126,6 +152,11 @@ def candidate_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return _of_labelled_clicks(spark, input_dir, DISTINCT_COUNTS)
 
 
+def candidate_group_moments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Twenty counts, variances and means of the channels and times in each click's groups."""
+    return _of_labelled_clicks(spark, input_dir, GROUP_MOMENTS)
+
+
 def candidate_running_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many clicks of the same address and codes came before each click, and after it."""
     return _of_labelled_clicks(spark, input_dir, RUNNING_COUNTS)
@@ -195,8 +226,8 @@ def apply_feature_specs(
 ) -> DataFrame:
     """Every feature of the ``feature_specs`` table for every click, as (feature, value) rows.
 
-    Also writes the clicks with a column per feature to ``features/``, and the names of those columns
-    to ``predictors/``. A name that is taken, in any letter case, gets trailing underscores there.
+    Also writes the clicks with a column per feature to ``features/``, and those columns' names to
+    ``predictors/``. A name that is taken, in any letter case, gets trailing underscores there.
     """
     output = storage.output_folder(spark, output_dir)
     specs = read_feature_specs(spark, input_dir)
@@ -217,7 +248,9 @@ def _of_labelled_clicks(
     return enriched.select(*CLICK_KEY, *[spec.name for spec in specs])
 
 
-def _of_train_clicks(spark: SparkSession, input_dir: str, specs: Sequence[FeatureSpec]) -> DataFrame:
+def _of_train_clicks(
+    spark: SparkSession, input_dir: str, specs: Sequence[FeatureSpec]
+) -> DataFrame:
     enriched = add_features(read_clicks(spark, input_dir, ["train"]), specs)
     return enriched.select("click_id", *[spec.name for spec in specs])
 

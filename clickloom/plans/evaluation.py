@@ -82,11 +82,13 @@ def approx_model_auc(spark: SparkSession, input_dir: str) -> DataFrame:
 def compare_blends(spark: SparkSession, input_dir: str) -> DataFrame:
     """Validation AUC of the active models' mean, median and summed rank, to choose a blend."""
     models = active_models(spark, input_dir)
-    scores, clicks = read_scores(spark, input_dir, ["valid"]), read_table(spark, input_dir, "valid_clicks")
-    kept = storage.stage(fully_scored(scores, clicks, models))
+    clicks = read_table(spark, input_dir, "valid_clicks")
+    kept = storage.stage(fully_scored(read_scores(spark, input_dir, ["valid"]), clicks, models))
 
-    averages = [F.round(blend(model_columns(models)), BLEND_DECIMALS) for blend in (row_mean, row_median)]
-    by_value = kept.select(LABEL, labelled_values(["mean", "median"], averages).alias("blend", "score"))
+    columns = model_columns(models)
+    averages = [F.round(blend(columns), BLEND_DECIMALS) for blend in (row_mean, row_median)]
+    blended = labelled_values(["mean", "median"], averages).alias("blend", "score")
+    by_value = kept.select(LABEL, blended)
     by_rank = (
         with_rank(stacked(kept, models), ["model"])
         .groupBy("click_id", LABEL)
@@ -101,7 +103,7 @@ def compare_blends(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def feature_auc(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Validation AUC of each declared feature's own values, with nulls lowest. Needs no training."""
+    """Validation AUC of each declared feature's own values, nulls lowest, without training."""
     specs = read_feature_specs(spark, input_dir)
     names = [spec.name for spec in specs]
     table, columns = add_numbered_features(read_clicks(spark, input_dir, LABELLED_SPLITS), specs)
@@ -138,8 +140,9 @@ def model_diversity(spark: SparkSession, input_dir: str, *, model: str = LEAD_MO
     ]
     report = _pair_report(spark, pairs, *in_parallel(spark, lambda measure: measure(), measures))
     scaled = F.expr("ks * sqrt(try_divide(double(rows_a) * rows_b, rows_a + rows_b))")
-    tested = report.withColumn("scaled", scaled).withColumn("ks_p", kolmogorov_tail(F.col("scaled")))
-    return tested.selectExpr("model_b AS model", "pairs", "pearson", "spearman", "kendall", "ks", "ks_p")
+    tested = report.withColumn("x", scaled).withColumn("ks_p", kolmogorov_tail(F.col("x")))
+    statistics = ["pairs", "pearson", "spearman", "kendall", "ks", "ks_p"]
+    return tested.select(F.col("model_b").alias("model"), *statistics)
 
 
 def score_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

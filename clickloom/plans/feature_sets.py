@@ -21,6 +21,7 @@ NEXT_CLICK_HORIZON = 3_000_000_000
 
 NEXT_CLICK = next_gap(*VISITOR, horizon=NEXT_CLICK_HORIZON).named("next_click")
 NEXT_GAP = next_gap(*VISITOR).named("next_gap")
+BAND_COUNT = count("channel", "ip", "day", "band")
 
 VARIETY_AND_HISTORY = (
     uniq("channel", "ip"),
@@ -44,7 +45,7 @@ MAIN = FeatureSet(
     copied=BASE,
     categories=BASE,
     specs=(
-        count("channel", "ip", "day", "band"),
+        BAND_COUNT,
         next_gap("ip", wrap_days=True),
         next_gap("ip", "app", wrap_days=True),
         next_gap("app", wrap_days=True),
@@ -168,7 +169,7 @@ _EMBEDDED_COUNTS = (
 )
 _SCALED_COUNTS = (
     *_EMBEDDED_COUNTS,
-    count("channel", "ip", "day", "band"),
+    BAND_COUNT,
     uniq("channel", "ip"),
     uniq("hour", "ip", "day"),
 )

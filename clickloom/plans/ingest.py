@@ -50,7 +50,8 @@ def merge_click_files(
         table.write(delivery, latest_versions(parsed))
 
     fields = F.struct(*CLICK_FIELDS)
-    compared = table.read().join(original.select("click_id", fields.alias("old")), "click_id", "left")
+    before = original.select("click_id", fields.alias("old"))
+    compared = table.read().join(before, "click_id", "left")
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(fields.eqNullSafe(F.col("old")), "unchanged")

@@ -1,6 +1,6 @@
 """Jobs that bring stored features up to date batch by batch, instead of recomputing them.
 
-Each split is one batch. A rerun with the same output folder loads only the batches that are missing.
+Each split is one batch. A rerun with the same output folder loads only the missing batches.
 """
 
 from collections.abc import Sequence
@@ -31,7 +31,7 @@ def refresh_next_click(
     output_dir: str | None = None,
     batches: Sequence[str] = SPLITS,
 ) -> DataFrame:
-    """Add each batch to the gaps kept in ``next_clicks/``, revising the earlier clicks it affects."""
+    """Add each batch to the gaps kept in ``next_clicks/``, revising the clicks it affects."""
     gaps = NextClicks(spark, f"{storage.output_folder(spark, output_dir)}/next_clicks")
     for split in batches:
         gaps.add(split, read_clicks(spark, input_dir, [split]))

@@ -39,7 +39,9 @@ GAPS = Recipe(feature_sets.GAPS, TreeSettings(rounds=1000, patience=30, rate=0.1
 WIDE_GAPS = Recipe(feature_sets.WIDE_GAPS, GAPS.settings)
 HOURLY_COUNTS = Recipe(
     feature_sets.HOURLY_COUNTS,
-    TreeSettings(rounds=1000, patience=50, depth=4, rate=0.1, install_weight=99.7, column_sample=0.7),
+    TreeSettings(
+        rounds=1000, patience=50, depth=4, rate=0.1, install_weight=99.7, column_sample=0.7
+    ),
 )
 SIMPLE_COUNTS = Recipe(
     feature_sets.SIMPLE_COUNTS, TreeSettings(rounds=1500, patience=60, rate=0.15, install_weight=99)
@@ -72,74 +74,101 @@ def train_and_score(
     return scores
 
 
-def train_score_main(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_main(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Shallow trees with early stopping on the main features, with scores in full precision."""
     return train_and_score(spark, input_dir, output_dir, MAIN, decimals=None)
 
 
-def train_score_group_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_group_stats(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Shallow trees with early stopping on group statistics."""
     return train_and_score(spark, input_dir, output_dir, GROUP_STATS)
 
 
-def train_score_gaps(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_gaps(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Shallow trees with early stopping on group statistics and click gaps."""
     return train_and_score(spark, input_dir, output_dir, GAPS)
 
 
-def train_score_wide_gaps(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_wide_gaps(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Shallow trees with early stopping on the wide set of click gaps."""
     return train_and_score(spark, input_dir, output_dir, WIDE_GAPS)
 
 
-def train_score_hourly_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_hourly_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Shallow trees with early stopping on weekday and hour counts."""
     return train_and_score(spark, input_dir, output_dir, HOURLY_COUNTS)
 
 
-def train_score_simple_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_simple_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Shallow trees with early stopping on counts down to the minute, with ip as a category."""
     return train_and_score(spark, input_dir, output_dir, SIMPLE_COUNTS)
 
 
-def train_score_group_stats_deep(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_group_stats_deep(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """100 deep trees on group statistics, without validation."""
     return train_and_score(spark, input_dir, output_dir, deep(feature_sets.GROUP_STATS))
 
 
-def train_score_gaps_deep(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_gaps_deep(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """100 deep trees on group statistics and click gaps, without validation."""
     return train_and_score(spark, input_dir, output_dir, deep(feature_sets.GAPS))
 
 
-def train_score_hourly_counts_deep(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_hourly_counts_deep(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """100 deep trees on weekday and hour counts, without validation."""
     return train_and_score(spark, input_dir, output_dir, deep(feature_sets.HOURLY_COUNTS))
 
 
-def train_score_simple_counts_deep(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_simple_counts_deep(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """100 deep trees on counts down to the minute, without validation."""
     return train_and_score(spark, input_dir, output_dir, deep(feature_sets.SIMPLE_COUNTS))
 
 
-def train_score_neural_embedding(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_neural_embedding(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A network that learns embeddings for the codes and for three counts."""
     return train_and_score(spark, input_dir, output_dir, NEURAL_EMBEDDING)
 
 
-def train_score_neural_dense(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_score_neural_dense(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A network that learns embeddings for the codes and takes six counts as numbers."""
     return train_and_score(spark, input_dir, output_dir, NEURAL_DENSE)
 
 
-def early_stopping_curve(spark: SparkSession, input_dir: str, *, recipe: Recipe = MAIN) -> DataFrame:
+def early_stopping_curve(
+    spark: SparkSession, input_dir: str, *, recipe: Recipe = MAIN
+) -> DataFrame:
     """Exact train and valid AUC after each round of boosting, up to the early stop."""
     table = _feature_table(spark, input_dir, recipe)
     train, valid = in_splits(table, "train"), in_splits(table, "valid")
     run = boost_until_no_gain(train, valid, recipe.encoding(train), recipe.settings)
     curves = zip(auc_by_round(run.all_rounds, train), run.valid_auc, strict=True)
-    rows = [(number, *aucs, number == run.best_round) for number, aucs in enumerate(curves, start=1)]
-    return small_table(spark, rows, "round int, train_auc double, valid_auc double, is_best boolean")
+    rows = [(n, *aucs, n == run.best_round) for n, aucs in enumerate(curves, start=1)]
+    schema = "round int, train_auc double, valid_auc double, is_best boolean"
+    return small_table(spark, rows, schema)
 
 
 def top_features(spark: SparkSession, input_dir: str, *, recipe: Recipe = MAIN) -> DataFrame:
@@ -153,7 +182,9 @@ def score_clicks(spark: SparkSession, input_dir: str, *, model_dir: str) -> Data
     return in_splits(scored, *SCORED_SPLITS).select(*CLICK_KEY, "score")
 
 
-def score_with_saved_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit a short model, save it to ``model/``, and score with it both before and after loading."""
     model_dir = f"{storage.output_folder(spark, output_dir)}/model"
     table = _feature_table(spark, input_dir, NEXT_CLICK_ONLY)

@@ -67,7 +67,8 @@ class BatchTable:
 
     def _live_folders(self) -> list[str]:
         entries = self._entries()
-        start = max((i for i, name in enumerate(entries) if name.split("-")[1] == "whole"), default=0)
+        whole = [i for i, name in enumerate(entries) if name.split("-")[1] == "whole"]
+        start = max(whole, default=0)
         return [f"{self.folder}/{name}" for name in entries[start:]]
 
     def _all_versions(self) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.functions.keys import all_present
 from clickloom.functions.parsing import strip, utc_time, whole_number
 from clickloom.operators.lookups import attach
-from clickloom.sources.tables import CLICK_FIELDS, CODES
+from clickloom.sources.tables import CLICK_FIELDS, CODES, SCHEMAS
 
 CLICK_COLUMNS = ("click_id", *CLICK_FIELDS)
 
@@ -39,9 +40,12 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("click_time").isNull(), "bad_time")
         .otherwise("ok")
     )
-    typed = {name: F.col(name).cast("int") if name in CODES else F.col(name) for name in CLICK_COLUMNS}
-    if_ok = [F.when(F.col("status") == "ok", value).alias(name) for name, value in typed.items()]
-    return values.withColumn("status", status).select("file_name", "line_no", "line", "status", *if_ok)
+    if_ok = [
+        F.when(F.col("status") == "ok", F.col(field.name).cast(field.dataType)).alias(field.name)
+        for field in StructType.fromDDL(SCHEMAS["test_clicks"])
+    ]
+    judged = values.withColumn("status", status)
+    return judged.select("file_name", "line_no", "line", "status", *if_ok)
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
@@ -60,6 +64,9 @@ def _layouts(lines: DataFrame) -> DataFrame:
     """Per file with a usable header: its field count, and the place of each click column."""
     names = F.transform(F.split("line", ","), strip).alias("names")
     headers = lines.where(F.col("line_no") == 0).select("file_name", names)
-    places = {f"{c}_at": F.expr(f"int(nullif(array_position(names, '{c}'), 0)) - 1") for c in CLICK_COLUMNS}
+    places = {
+        f"{name}_at": F.expr(f"int(nullif(array_position(names, '{name}'), 0)) - 1")
+        for name in CLICK_COLUMNS
+    }
     layouts = headers.withColumns({"width": F.size("names"), **places}).drop("names")
     return layouts.where(all_present(places)).distinct()

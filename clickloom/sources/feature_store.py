@@ -62,5 +62,6 @@ def _entry_name(spec: FeatureSpec) -> str:
     if spec.aggregate:
         raise ValueError(f"{spec.name}: a custom aggregate has no definition to store it under")
     measure = spec.measure
-    parts = [spec.op, measure.value, "by", *measure.keys, "wrap", spec.wrap_days, "to", spec.horizon]
+    options = ["wrap", spec.wrap_days, "horizon", spec.horizon]
+    parts = [spec.op, measure.value, "by", *measure.keys, *options]
     return storage.folder_name("-".join(map(str, parts)))

@@ -46,7 +46,7 @@ def write_scores(
 def submit(
     rows: DataFrame, output_dir: str | None, *, decimals: int | None = DECIMALS, gzip: bool = True
 ) -> DataFrame:
-    """Write ``click_id`` and ``is_attributed`` to ``submission/``, and return the rows, computed once."""
+    """Compute the rows once, write their ``is_attributed`` to ``submission/``, and return them."""
     rows = storage.stage(rows)
     folder = f"{storage.output_folder(rows.sparkSession, output_dir)}/submission"
     write_scores(rows, folder, LABEL, decimals=decimals, gzip=gzip)

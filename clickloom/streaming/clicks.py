@@ -18,7 +18,9 @@ PERIOD_SECONDS = {"minute": 60, "hour": 3_600}
 COUNTED_CODES = ("channel", "app", "device")
 
 
-def stream_ip_time_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ip_time_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each address's clicks per calendar minute and hour, upserted into ``counts/``."""
     output = storage.output_folder(spark, output_dir)
     time = F.col("click_time")
@@ -34,7 +36,9 @@ def stream_ip_time_counts(spark: SparkSession, input_dir: str, output_dir: str |
     return drain_aggregate(counts, output, BatchTable.like(counts, f"{output}/counts", keys))
 
 
-def stream_ip_distinct_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ip_distinct_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each address's clicks and its exact numbers of channels, apps and devices, in ``addresses/``.
 
     Codes lie in 0..65535, which bounds an address's state however many clicks it has.
@@ -46,7 +50,9 @@ def stream_ip_distinct_counts(spark: SparkSession, input_dir: str, output_dir: s
     return drain_aggregate(counts, output, BatchTable.like(counts, f"{output}/addresses", ["ip"]))
 
 
-def stream_duplicate_clicks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_duplicate_clicks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every set of identical clicks with its first and last id, upserted into ``duplicates/``."""
     output = storage.output_folder(spark, output_dir)
     sets = (
@@ -64,7 +70,9 @@ def stream_duplicate_clicks(spark: SparkSession, input_dir: str, output_dir: str
     return drain_aggregate(sets, output, table).drop(*CLICK_FIELDS)
 
 
-def stream_next_click(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_next_click(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each click's gap to its visitor's next one, filled in and corrected in ``next_clicks/``."""
     output = storage.output_folder(spark, output_dir)
     gaps = NextClicks(spark, f"{output}/next_clicks")
@@ -72,7 +80,9 @@ def stream_next_click(spark: SparkSession, input_dir: str, output_dir: str | Non
     return gaps.read().select("click_id", "next_gap")
 
 
-def stream_click_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_click_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Running counts and the previous-click gap as known on arrival, appended to ``history/``."""
     output = storage.output_folder(spark, output_dir)
     history = ClickHistory(spark, f"{output}/history")

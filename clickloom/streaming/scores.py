@@ -23,8 +23,10 @@ ADDRESS_STATS = {
 }
 
 
-def stream_blend_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append a click's mean score to ``blend/`` once the last active model has delivered its own."""
+def stream_blend_scores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append a click's mean score to ``blend/`` once every active model has scored it."""
     output = storage.output_folder(spark, output_dir)
     models = active_models(spark, input_dir)
     scores = stream_table(spark, input_dir, "test_scores").where(F.col("score").isNotNull())
@@ -33,7 +35,9 @@ def stream_blend_scores(spark: SparkSession, input_dir: str, output_dir: str | N
     return drain_aggregate(blend, output, BatchTable.like(blend, f"{output}/blend"))
 
 
-def stream_score_clicks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_clicks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append a score to ``scores/`` for each click that arrives in the ``valid_clicks`` table.
 
     The first run saves ``address_stats/`` and ``model/`` from the train clicks. Later runs reuse
@@ -50,7 +54,8 @@ def stream_score_clicks(spark: SparkSession, input_dir: str, output_dir: str | N
     def score(batch: str, clicks: DataFrame) -> None:
         table.write(batch, model.score(_with_address_stats(clicks, stats)))
 
-    drain(with_time_fields(stream_table(spark, input_dir, "valid_clicks").drop(LABEL)), output, score)
+    arriving = stream_table(spark, input_dir, "valid_clicks").drop(LABEL)
+    drain(with_time_fields(arriving), output, score)
     return table.read()
 
 
