@@ -7,38 +7,56 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.time import SECONDS_PER_DAY
 from clickloom.operators.encoding import value_counts
 from clickloom.operators.scaling import MISSING
 from clickloom.sources.tables import LABEL
 
 FEATURES = "_features"
-MIN_CATEGORY_ROWS = 10
+
+# Ten years: longer than any real gap, and shorter than the time to a horizon.
+LONGEST_GAP = 3_650 * SECONDS_PER_DAY
+
+
+@dataclass(frozen=True)
+class CategoryLimits:
+    """How many codes a category may have, and how many rows a value needs to get its own."""
+
+    codes: int
+    min_rows: int
 
 
 @dataclass(frozen=True)
 class Encoding:
     """The order of the predictors, and for each category the values that keep their own code.
 
-    Rare, unseen and null values share code 0, so any click can be scored.
+    Rare, unseen and null values share code 0, so any click can be scored. ``horizon_gaps`` are the
+    gaps that count up to a horizon where no click follows. Those counts fall with the date, so a
+    later day's would lie below all that were seen in training; they are given one value instead.
     """
 
     predictors: Sequence[str]
     vocabularies: Mapping[str, Sequence[int]]
+    horizon_gaps: Sequence[str] = ()
 
     @classmethod
     def fit(
-        cls, train: DataFrame, predictors: Sequence[str], categories: Sequence[str], codes: int
+        cls,
+        train: DataFrame,
+        predictors: Sequence[str],
+        categories: Sequence[str],
+        limits: CategoryLimits,
     ) -> "Encoding":
-        """Give each integer category at most ``codes`` codes, keeping its most frequent values."""
+        """Give the most frequent values of each integer category their own codes."""
         vocabularies = {name: [] for name in categories}
         if categories:
             # Spark applies the limit on the rank before the shuffle, too.
             by_frequency = Window.partitionBy("column").orderBy(F.desc("count"), "value")
             kept = (
                 value_counts(train, categories)
-                .where(F.col("count") >= MIN_CATEGORY_ROWS)
+                .where(F.col("count") >= limits.min_rows)
                 .withColumn("code", F.row_number().over(by_frequency))
-                .where(F.col("code") < codes)
+                .where(F.col("code") < limits.codes)
             )
             for row in sorted(kept.collect(), key=lambda row: row.code):
                 vocabularies[row.column].append(row.value)
@@ -68,12 +86,17 @@ class Encoding:
                 nominal = {"ml_attr": {"type": "nominal", "num_vals": self.code_count(name)}}
                 columns.append(self.code(name).cast("double").alias(alias, metadata=nominal))
             else:
-                # Single precision hides the last bits of a variance, which depend on row order.
-                value = F.coalesce(name, F.lit(MISSING)).cast("float")
-                columns.append(value.cast("double").alias(alias))
+                columns.append(self._number(name).alias(alias))
         assembler = VectorAssembler(inputCols=list(inputs), outputCol=FEATURES)
         return assembler.transform(rows.select("*", *columns)).drop(*inputs)
 
+    def _number(self, name: str) -> Column:
+        value = F.coalesce(name, F.lit(MISSING))
+        if name in self.horizon_gaps:
+            value = F.least(value, F.lit(LONGEST_GAP))
+        # Single precision hides the last bits of a variance, which depend on row order.
+        return value.cast("float").cast("double")
+
 
 def class_weight(install_weight: float, other_weight: float = 1.0) -> Column:
     """A row's weight in training, which keeps the rare installs from being ignored."""

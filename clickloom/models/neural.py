@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.models.inputs import Encoding, class_weight
+from clickloom.models.inputs import CategoryLimits, Encoding, class_weight
 from clickloom.sources.tables import LABEL
 
 MIN_SHARD_ROWS = 10_000
@@ -25,7 +25,7 @@ MIN_SHARD_ROWS = 10_000
 class NetworkSettings:
     """Sizes and training schedule. Weights are averaged after at most ``shard_rows`` per task."""
 
-    codes: int = 256
+    category_limits: CategoryLimits = CategoryLimits(codes=256, min_rows=10)
     embedding_size: int = 8
     hidden_sizes: tuple[int, int] = (64, 32)
     passes: int = 4
@@ -84,7 +84,7 @@ class Network:
 
         @F.arrow_udf("float")
         def predict(codes: pa.Array, numbers: pa.Array) -> pa.Array:
-            layers = _forward(self._parts(self.weights), _matrix(codes), _matrix(numbers))
+            layers = forward(self._parts(self.weights), _matrix(codes), _matrix(numbers))
             # Single precision hides the last bits, which vary with a row's place in its batch.
             return pa.array(layers[-1].ravel().astype(np.float32))
 
@@ -160,9 +160,9 @@ class Network:
         random, size = np.random.default_rng(settings.seed), settings.batch_rows
         pieces = (batch.slice(i, size) for batch in batches for i in range(0, len(batch), size))
         for step, piece in enumerate(pieces, start=1):
-            gradient = _gradient(self._parts(weights), piece, random, settings.category_dropout)
-            momentum += 0.1 * (gradient - momentum)
-            energy += 0.001 * (gradient**2 - energy)
+            slope = gradient(self._parts(weights), piece, random, settings.category_dropout)
+            momentum += 0.1 * (slope - momentum)
+            energy += 0.001 * (slope**2 - energy)
             scale = np.sqrt(energy / (1 - 0.999**step)) + 1e-8
             weights -= settings.rate * momentum / (1 - 0.9**step) / scale
             rows += len(piece)
@@ -173,7 +173,7 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _forward(
+def forward(
     parts: list[np.ndarray], codes: np.ndarray, numbers: np.ndarray, keep: np.ndarray | float = 1.0
 ) -> list[np.ndarray]:
     """The input, both hidden layers and the probability."""
@@ -184,7 +184,7 @@ def _forward(
     return [inputs, first, second, 0.5 + 0.5 * np.tanh((second @ w3 + b3) / 2)]
 
 
-def _gradient(
+def gradient(
     parts: list[np.ndarray], batch: pa.RecordBatch, random: np.random.Generator, dropout: float
 ) -> np.ndarray:
     """Gradient of the batch's weighted log loss.
@@ -193,7 +193,7 @@ def _gradient(
     """
     codes = _matrix(batch["codes"])
     keep = (random.random((*codes.shape, 1)) >= dropout) / (1 - dropout)
-    *layers, probability = _forward(parts, codes, _matrix(batch["numbers"]), keep)
+    *layers, probability = forward(parts, codes, _matrix(batch["numbers"]), keep)
     error = (batch["weight"].to_numpy() * (probability.ravel() - batch[LABEL].to_numpy()))[:, None]
     gradients = []
     for depth in (2, 1, 0):

@@ -1,6 +1,6 @@
 """Recipes pair a feature set with a learner. A fitted one needs only clicks to score them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,9 +54,9 @@ class Recipe:
 
     def encoding(self, train: DataFrame) -> Encoding:
         """Category codes, from the training rows alone."""
-        settings = self.settings
-        codes = settings.codes if isinstance(settings, NetworkSettings) else settings.bins
-        return Encoding.fit(train, self.features.predictors, self.features.categories, codes)
+        features, limits = self.features, self.settings.category_limits
+        fitted = Encoding.fit(train, features.predictors, features.categories, limits)
+        return replace(fitted, horizon_gaps=features.horizon_gaps)
 
     def fit(self, table: DataFrame) -> ClickModel:
         """Learn from the train split of a stored feature table.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import storage
 from clickloom.functions.constants import small_table
-from clickloom.models.inputs import FEATURES, Encoding, class_weight
+from clickloom.models.inputs import FEATURES, CategoryLimits, Encoding, class_weight
 from clickloom.sources.tables import LABEL
 
 MIN_PARTITION_ROWS = 10_000
@@ -23,7 +23,8 @@ MAX_PARTITION_ROWS = 2_000_000
 class TreeSettings:
     """How to boost. With ``patience``, ``rounds`` is an upper limit for early stopping.
 
-    Rows are sampled per tree and columns per node. ``bins`` also limits a category's codes.
+    Rows are sampled per tree and columns per node. Trees order a category's values by their install
+    rate, which is mostly noise below ``min_category_rows`` clicks; such values are pooled.
     """
 
     rounds: int
@@ -33,10 +34,16 @@ class TreeSettings:
     install_weight: float = 200.0
     min_leaf_rows: int = 100
     bins: int = 100
+    min_category_rows: int = 300
     row_sample: float = 0.7
     column_sample: float = 0.9
     seed: int = 0
 
+    @property
+    def category_limits(self) -> CategoryLimits:
+        """Spark ML needs a bin for each code."""
+        return CategoryLimits(self.bins, self.min_category_rows)
+
 
 @dataclass(frozen=True)
 class BoostedTrees:

@@ -63,7 +63,7 @@ def _save_scorer(train: DataFrame, stats_dir: str, model_dir: str) -> None:
     aggregates = [F.expr(sql).alias(name) for name, sql in ADDRESS_STATS.items()]
     per_address = train.where(F.col("ip").isNotNull()).groupBy("ip").agg(*aggregates)
     stats = storage.write_table(per_address, stats_dir)
-    encoding = Encoding.fit(train, [*BASE, *ADDRESS_STATS], BASE, SHORT_TREES.bins)
+    encoding = Encoding.fit(train, [*BASE, *ADDRESS_STATS], BASE, SHORT_TREES.category_limits)
     model = BoostedTrees.fit(_with_address_stats(train, stats), encoding, SHORT_TREES)
     model.save(train.sparkSession, model_dir)
 

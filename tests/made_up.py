@@ -90,7 +90,7 @@ def write_tables(tables, folder):
 
 
 def odd_tables():
-    """All tables, with nulls, late clicks, tied scores and a third of the clicks as exact copies."""
+    """All tables, with nulls, late clicks, tied scores and one click as a third of the log."""
     random = np.random.default_rng(1)
     train, valid, test = (_odd_clicks(random, size) for size in (300, 90, 80))
     test_scores = _scores(random, test, [*MODELS, ODD_NAME], nulls=0.03)
@@ -114,7 +114,7 @@ def odd_tables():
 
 
 def learnable_tables():
-    """Tables in which installs depend on the app, and on coming from an address that clicks little."""
+    """Tables in which installs depend on the app, and on the address clicking little."""
     random = np.random.default_rng(2)
     sizes = {"2024-02-27": 4000, "2024-02-29": 1200, "2024-03-02": 300}
     train, valid, test = (_learnable_clicks(random, size, day) for day, size in sizes.items())

@@ -56,9 +56,9 @@ def by_id(rows, key="click_id"):
 
 
 def read_csv_folder(folder, **options):
-    """All part files that Spark wrote to a folder."""
-    parts = sorted(Path(folder).glob("part-*"))
-    return pd.concat([pd.read_csv(part, **options) for part in parts], ignore_index=True)
+    """All part files that Spark wrote to a folder, sorted by click_id."""
+    parts = [pd.read_csv(path, **options) for path in Path(folder).glob("part-*")]
+    return pd.concat([part for part in parts if len(part)]).sort_values("click_id")
 
 
 def physical_plan(rows):
