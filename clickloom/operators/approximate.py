@@ -48,7 +48,7 @@ def quantile_cuts(scores: DataFrame, keys: Sequence[str]) -> Cuts:
 def with_estimated_rank_share(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``rank_share`` to within 0.001, as the middle rank of the bucket. No row is shuffled."""
     cuts = quantile_cuts(scores, keys)
-    bucketed = scores.withColumn(SLICE, cuts.slice())
+    bucketed = cuts.assign(scores)
     counts = {"scored": F.count("score"), "rows": F.count("*")}
     earlier, within, _ = slice_totals("scored")
     _, _, group_rows = slice_totals("rows")
@@ -92,7 +92,8 @@ def estimated_kendall(scores: DataFrame, pairs: Pairs, cuts: Cuts) -> DataFrame:
 
 
 def _bucketed(scores: DataFrame, cuts: Cuts) -> DataFrame:
-    return scores.withColumn("score", F.when(F.col("score").isNotNull(), cuts.slice()))
+    bucket = F.when(F.col("score").isNotNull(), F.col(SLICE))
+    return cuts.assign(scores).withColumn("score", bucket).drop(SLICE)
 
 
 def _grid_tau(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:

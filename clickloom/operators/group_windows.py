@@ -30,10 +30,9 @@ def attach_group_windows(
     Values on rows with a null key are meaningless, and are for the caller to blank.
     """
     kept = [*rows.columns, *[spec.name for spec in specs]]
-    slice_number = cuts.slice()
-    rows = rows.withColumn(SLICE, slice_number)
+    rows = cuts.assign(rows)
     if cuts.points:
-        oversized = source.where(cuts.is_cut()).withColumn(SLICE, slice_number)
+        oversized = cuts.assign(source.where(cuts.is_cut()))
         summaries = _summary_rows(oversized, specs, cuts.order, time)
         rows = rows.unionByName(summaries, allowMissingColumns=True)
     rows = rows.repartition(*cuts.keys, SLICE)

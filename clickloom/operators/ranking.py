@@ -99,7 +99,7 @@ def with_dense_rank(
 def with_previous(rows: DataFrame, value: str, order: Sequence[str], name: str) -> DataFrame:
     """Add the preceding row's ``value`` over the whole table. ``order`` must have no ties."""
     cuts = find_cuts(rows, (), order)
-    sliced = rows.withColumn(SLICE, cuts.slice())
+    sliced = cuts.assign(rows)
     in_slice = Window.partitionBy(SLICE).orderBy(*order)
     shifted = sliced.withColumns(
         {name: F.lag(value).over(in_slice), "_opens_slice": F.row_number().over(in_slice) == 1}
@@ -139,8 +139,8 @@ def slice_totals(name: str) -> tuple[Column, Column, Column]:
 def _sliced(rows: DataFrame, cuts: Cuts, row_id: Sequence[str]) -> DataFrame:
     """Rows of a one-value slice need no order among them, so they may be salted freely."""
     salt = F.pmod(key_hash(row_id), F.lit(len(cuts.points) + 1))
-    sliced = rows.withColumn(SLICE, cuts.slice())
-    return sliced.withColumn(_SALT, F.when(holds_one_value(F.col(SLICE)), salt).otherwise(0))
+    salted = holds_one_value(F.col(SLICE))
+    return cuts.assign(rows).withColumn(_SALT, F.when(salted, salt).otherwise(0))
 
 
 def _per_slice(sliced: DataFrame, cuts: Cuts, aggregates: Mapping[str, Column]) -> DataFrame:

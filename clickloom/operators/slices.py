@@ -22,7 +22,7 @@ from clickloom.functions.keys import UNKEYED_HASH, key_hash
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.clickloom.sliceRows"
 
-MIN_SLICE_ROWS = 4_096
+MIN_SLICE_ROWS = 12_500
 MAX_SLICE_ROWS = 4_000_000
 MAX_SLICES = 65_536
 SLICES_PER_TASK = 4
@@ -44,7 +44,8 @@ class Cuts:
         points = rows.select(_point(keys, order).alias("point"))
         found = [tuple(row.point) for row in points.collect()]
         nulls_first = sorted(found, key=lambda point: [(v is not None, v) for v in point])
-        return cls(tuple(keys), tuple(order), points.schema["point"].dataType, nulls_first)
+        point_type = points.schema["point"].dataType.toNullable()
+        return cls(tuple(keys), tuple(order), point_type, nulls_first)
 
     def pooled(self) -> "Cuts":
         """Every group's cut points, applied to all rows alike."""
@@ -59,25 +60,30 @@ class Cuts:
         """True for the rows of groups that are cut."""
         return key_hash(self.keys).isin(*self.per_group())
 
-    def slice(self) -> Column:
-        """A row's slice: 0 in uncut groups, and otherwise rising with the sort order.
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SLICE``: 0 in uncut groups, and otherwise rising with the sort order.
 
         Rows equal to a cut point get an odd slice to themselves, so a heavily tied value never
         shares a slice with other values.
         """
-        points = constant_rows(self.points, self.point_type)
-        point = _point(self.keys, self.order)
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(points, passed + step - 1) <= point
-            return F.when(reached, passed + step).otherwise(passed)
-
-        def number(passed: Column) -> Column:
-            return 2 * passed - F.get(points, passed - 1).eqNullSafe(point).cast("int")
-
-        halving_steps = [2**bit for bit in reversed(range(len(self.points).bit_length()))]
-        search = F.aggregate(F.lit(halving_steps or [1]), F.lit(0), advance, number)
-        return F.when(self.is_cut(), search).otherwise(0) if self.points else search
+        if not self.points:
+            # Spark drops a literal 0 from window keys, which then no longer match a shuffle on it.
+            return rows.withColumn(SLICE, F.pmod(F.hash(*self.keys, *self.order), F.lit(1)))
+
+        def among(points: Sequence[tuple], index: Column) -> Column:
+            return F.get(constant_rows(points, self.point_type), index)
+
+        # A binary search for the number of cut points up to the row, one bit per projection. Unlike
+        # a loop in a lambda function, this stays inside generated code.
+        point, passed = F.col("_point"), F.col(SLICE)
+        own_point = _point(self.keys, self.order).cast(self.point_type)
+        rows = rows.withColumns({"_point": own_point, SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.points).bit_length())):
+            middle = among(self.points[2**bit - 1 :: 2 ** (bit + 1)], passed)
+            rows = rows.withColumn(SLICE, 2 * passed + F.when(middle <= point, 1).otherwise(0))
+        on_cut = among(self.points, passed - 1).eqNullSafe(point).cast("int")
+        number = F.when(self.is_cut(), 2 * passed - on_cut).otherwise(0)
+        return rows.withColumn(SLICE, number).drop("_point")
 
 
 def holds_one_value(slice_number: Column) -> Column:

@@ -20,6 +20,8 @@ from clickloom.sources.tables import (
     FILE_ORDER,
     LABEL,
     SPLITS,
+    TIME_ORDER,
+    VISITOR,
     check_schema,
     read_clicks,
     read_table,
@@ -66,9 +68,15 @@ def flag_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def preview_next_click(spark: SparkSession, input_dir: str, *, rows: int = 30) -> DataFrame:
-    """The first rows of the log, with next-click gaps that are computed over all of it."""
-    gaps = add_features(read_clicks(spark, input_dir), [NEXT_GAP])
-    return gaps.orderBy(*FILE_ORDER).limit(rows).select(*CLICK_KEY, *CLICK_FIELDS, NEXT_GAP.name)
+    """The first rows of the log, with next-click gaps that are taken from all of it.
+
+    The whole log is searched, but only the clicks of the previewed visitors are shuffled.
+    """
+    clicks = read_clicks(spark, input_dir)
+    first = storage.stage(clicks.orderBy(*FILE_ORDER).limit(rows).select(*CLICK_KEY, *CLICK_FIELDS))
+    related = clicks.join(first, list(VISITOR), "semi").select("split", *VISITOR, *TIME_ORDER)
+    gaps = add_features(storage.stage(related), [NEXT_GAP]).select(*CLICK_KEY, NEXT_GAP.name)
+    return first.join(gaps, list(CLICK_KEY), "left")
 
 
 def split_profile(spark: SparkSession, input_dir: str) -> DataFrame:

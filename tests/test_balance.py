@@ -8,7 +8,14 @@ from clickloom.operators.duplicates import with_duplicate_flags
 from clickloom.operators.features import add_features
 from clickloom.operators.lookups import BROADCAST_VALUES_SETTING, attach
 from clickloom.operators.ranking import with_dense_rank, with_position, with_previous, with_rank
-from clickloom.operators.slices import MAX_SLICES, SLICE_ROWS_SETTING, find_cuts, rows_per_slice
+from clickloom.operators.slices import (
+    MAX_SLICES,
+    SLICE,
+    SLICE_ROWS_SETTING,
+    Cuts,
+    find_cuts,
+    rows_per_slice,
+)
 from tests.support import physical_plan
 
 ROWS = 30_000
@@ -53,7 +60,7 @@ def test_no_task_gets_more_than_a_tenth_of_the_rows(skewed, operator):
 
 def test_only_the_oversized_group_is_cut_and_evenly(skewed):
     cuts = find_cuts(skewed, ["ip"], ["t", "click_id"])
-    sizes = skewed.where(cuts.is_cut()).groupBy("ip", cuts.slice()).count().collect()
+    sizes = cuts.assign(skewed.where(cuts.is_cut())).groupBy("ip", SLICE).count().collect()
     assert {row.ip for row in sizes} == {0}
     assert max(row["count"] for row in sizes) < 2 * SLICE_ROWS
 
@@ -65,5 +72,11 @@ def test_a_lookup_is_broadcast_only_within_the_limit(skewed):
     assert large.where("doubled IS DISTINCT FROM if(ip < 51, ip * 2, NULL)").isEmpty()
 
 
+def test_the_greatest_number_of_cuts_still_gives_a_workable_plan(spark):
+    rows = spark.range(2 * MAX_SLICES)
+    cuts = Cuts.at(rows.where("id % 2 = 1"), [], ["id"])
+    assert cuts.assign(rows).agg(F.bool_and(F.col(SLICE) == F.col("id"))).first()[0]
+
+
 def test_the_number_of_cuts_is_bounded_for_any_table(spark):
     assert 10**13 // rows_per_slice(spark, 10**13) <= MAX_SLICES

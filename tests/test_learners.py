@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom import storage
 from clickloom.models import neural
 from clickloom.models.early_stopping import auc_by_round, best_round, boost_until_no_gain
-from clickloom.models.inputs import Encoding
+from clickloom.models.inputs import CategoryLimits, Encoding
 from clickloom.models.recipes import Recipe
 from clickloom.models.trees import TreeSettings
 from clickloom.plans.feature_sets import NEURAL_DENSE
@@ -54,7 +54,7 @@ def test_best_round(aucs, patience, expected):
 
 def test_rare_unseen_and_null_categories_share_a_code(spark):
     train = spark.createDataFrame([(7,)] * 30 + [(2**40,)] * 20 + [(5,)] * 10 + [(1,)], "ip long")
-    encoding = Encoding.fit(train, ["ip"], ["ip"], codes=3)
+    encoding = Encoding.fit(train, ["ip"], ["ip"], CategoryLimits(codes=3, min_rows=10))
     new = spark.createDataFrame([(7,), (2**40,), (5,), (1,), (99,), (None,)], "ip long")
     assert [row[0] for row in new.select(encoding.code("ip")).collect()] == [1, 2, 0, 0, 0, 0]
 
