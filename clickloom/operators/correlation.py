@@ -117,8 +117,8 @@ def _discordant(points: DataFrame, block_rows: int, blocks: int) -> DataFrame:
     Both axes are cut into blocks of equal size. Two clicks share an x block, or only a y block, or
     neither. The first two cases are counted inside each block, the last from the grid of counts.
     """
-    placed = with_position(points, ["x", "y", "click_id"], PAIR, name="x_pos")
-    placed = with_position(placed, ["y", "x", "click_id"], PAIR, name="y_pos")
+    along_x = storage.stage(with_position(points, ["x", "y", "click_id"], PAIR, name="x_pos"))
+    placed = with_position(along_x, ["y", "x", "click_id"], PAIR, name="y_pos")
     placed = storage.stage(placed.select(*PAIR, "x_pos", "y_pos")).selectExpr(
         "*", f"x_pos DIV {block_rows} AS x_block", f"y_pos DIV {block_rows} AS y_block"
     )
