@@ -23,6 +23,11 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(UNKEYED_HASH).cast("long")
 
 
+def opaque_zero(columns: Sequence[str]) -> Column:
+    """A 0 for window keys. Spark drops a literal one, and with it the window's partitioning."""
+    return F.pmod(F.hash(*columns), F.lit(1))
+
+
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     """A stable bucket in ``0..buckets - 1`` for the key, or null if a part of it is null."""
     return F.when(all_present(keys), F.pmod(key_hash(keys), F.lit(buckets)))

@@ -1,5 +1,6 @@
 """Boosting until the validation AUC stops rising."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,6 +19,8 @@ from clickloom.sources.tables import LABEL
 BROADCAST_MARGINS = 2**24
 MIN_ROUNDS_PER_PASS = 16
 
+BUDGET_FACTOR = 0.22
+
 Margins = Callable[[pa.Array], np.ndarray]
 
 
@@ -44,7 +47,11 @@ class Boosting:
 
 
 def boost_until_no_gain(
-    train: DataFrame, valid: DataFrame, encoding: Encoding, settings: TreeSettings
+    train: DataFrame,
+    valid: DataFrame,
+    encoding: Encoding,
+    settings: TreeSettings,
+    first_budget: int | None = None,
 ) -> Boosting:
     """Boost until ``settings.patience`` rounds bring no higher AUC on ``valid``.
 
@@ -52,7 +59,7 @@ def boost_until_no_gain(
     judged round by round, and doubled if the stop lies beyond it. The seed makes a longer fit
     repeat a shorter one's trees, so the outcome is that of checking after every round.
     """
-    budget = min(2 * settings.patience, settings.rounds)
+    budget = min(first_budget or _likely_rounds(train, settings), settings.rounds)
     while True:
         model = BoostedTrees.fit(train, encoding, replace(settings, rounds=budget))
         curve = auc_by_round(model, valid)
@@ -100,6 +107,12 @@ def auc_by_round(
     return curve
 
 
+def _likely_rounds(train: DataFrame, settings: TreeSettings) -> int:
+    """A first budget meant to save a refit: more installs and a lower rate delay overfitting."""
+    installs = train.where(F.col(LABEL) == 1).count()
+    return settings.patience + math.ceil(BUDGET_FACTOR * math.sqrt(installs + 1) / settings.rate)
+
+
 def _margins(values: np.ndarray, start: int, leaves: pa.Array) -> np.ndarray:
     """A row of the clicks' margins for each round from ``start`` to the last tree in ``values``."""
     places = leaves.flatten().to_numpy().reshape(len(leaves), -1).T[: len(values)]

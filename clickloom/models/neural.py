@@ -20,6 +20,9 @@ from clickloom.sources.tables import LABEL
 
 MIN_SHARD_ROWS = 10_000
 
+# The customary decay rates and stabiliser of the Adam optimiser.
+MOMENTUM_DECAY, ENERGY_DECAY, EPSILON = 0.9, 0.999, 1e-8
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -161,10 +164,10 @@ class Network:
         pieces = (batch.slice(i, size) for batch in batches for i in range(0, len(batch), size))
         for step, piece in enumerate(pieces, start=1):
             slope = gradient(self._parts(weights), piece, random, settings.category_dropout)
-            momentum += 0.1 * (slope - momentum)
-            energy += 0.001 * (slope**2 - energy)
-            scale = np.sqrt(energy / (1 - 0.999**step)) + 1e-8
-            weights -= settings.rate * momentum / (1 - 0.9**step) / scale
+            momentum += (1 - MOMENTUM_DECAY) * (slope - momentum)
+            energy += (1 - ENERGY_DECAY) * (slope**2 - energy)
+            scale = np.sqrt(energy / (1 - ENERGY_DECAY**step)) + EPSILON
+            weights -= settings.rate * momentum / (1 - MOMENTUM_DECAY**step) / scale
             rows += len(piece)
         return weights, rows
 

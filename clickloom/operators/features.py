@@ -1,16 +1,19 @@
 """Computing a list of feature specs for every row of an event table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.keys import all_present
 from clickloom.functions.time import SECONDS_PER_DAY
-from clickloom.operators.group_stats import attach_group_stats
+from clickloom.operators.group_stats import stage_group_tables
 from clickloom.operators.group_windows import attach_group_windows
+from clickloom.operators.lookups import attach
 from clickloom.operators.slices import find_cuts
 from clickloom.operators.specs import ORDERED_OPS, FeatureSpec
+from clickloom.session import together
 from clickloom.sources.tables import TIME_ORDER
 
 
@@ -44,14 +47,18 @@ def add_features(
             (ordered if measure.op in ORDERED_OPS else joined).append(measure.named(column))
 
     row_count = events.count()
-    enriched = events
     # The route with fewer features goes first, so that the rows are narrow in both shuffles.
-    for windowed in sorted(filter(None, [ordered, by_entity]), key=len):
-        anchor = [key for key in windowed[0].keys if all(key in m.keys for m in windowed)]
-        cuts = find_cuts(events, anchor, order, row_count)
-        enriched = attach_group_windows(enriched, windowed, events, cuts, time)
-    if joined:
-        enriched = attach_group_stats(enriched, joined, events)
+    routes = sorted(filter(None, [ordered, by_entity]), key=len)
+    tables, *route_cuts = together(
+        events.sparkSession,
+        partial(stage_group_tables, events, joined),
+        *[partial(find_cuts, events, _shared_keys(route), order, row_count) for route in routes],
+    )
+    enriched = events
+    for route, cuts in zip(routes, route_cuts, strict=True):
+        enriched = attach_group_windows(enriched, route, events, cuts, time)
+    for groups, keys, size in tables:
+        enriched = attach(enriched, groups, keys, table_rows=size, keys_like=events)
 
     features = [
         _finish(spec, columns.get(spec.measure), time, row_count).alias(spec.name) for spec in specs
@@ -67,6 +74,10 @@ def add_numbered_features(
     return add_features(events, numbered), [spec.name for spec in numbered]
 
 
+def _shared_keys(specs: Sequence[FeatureSpec]) -> list[str]:
+    return [key for key in specs[0].keys if all(key in spec.keys for spec in specs)]
+
+
 def _finish(spec: FeatureSpec, measure_column: str | None, time: str, row_count: int) -> Column:
     """Turn a shared measure into the feature as it was declared."""
     if measure_column is None:

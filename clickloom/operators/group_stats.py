@@ -1,6 +1,7 @@
 """Statistics of many key sets at once, aggregated on the map side before any shuffle."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,19 @@ from pyspark.sql import functions as F
 from clickloom import storage
 from clickloom.functions.keys import all_present, quoted
 from clickloom.functions.statistics import sample_skewness, sample_variance
-from clickloom.operators.lookups import attach
 from clickloom.operators.specs import FeatureSpec
 
 KEY_SET = "_key_set"
 
 
+class GroupTable(NamedTuple):
+    """A row of statistics for each group of one key set, and the number of groups."""
+
+    groups: DataFrame
+    keys: tuple[str, ...]
+    size: int
+
+
 class KeySets:
     """Several groupings of one table, laid out so that one aggregation serves them all.
 
@@ -59,21 +67,19 @@ def group_table(rows: DataFrame, specs: Sequence[FeatureSpec], key_sets: KeySets
     return both.groupBy(*key_sets.columns).agg(*merged)
 
 
-def attach_group_stats(
-    rows: DataFrame, specs: Sequence[FeatureSpec], source: DataFrame
-) -> DataFrame:
-    """Aggregate ``source`` and join each group's statistics onto ``rows``.
-
-    This suits coarse keys: their tables are small enough to broadcast, so the rows do not move.
-    """
+def stage_group_tables(rows: DataFrame, specs: Sequence[FeatureSpec]) -> list[GroupTable]:
+    """Compute the specs in one job, and return a stored table for each key set."""
+    if not specs:
+        return []
     key_sets = KeySets(specs)
-    table = storage.stage(group_table(source, specs, key_sets))
+    table = storage.stage(group_table(rows, specs, key_sets))
     sizes = dict(table.groupBy(KEY_SET).count().collect())
+    tables = []
     for number, keys in enumerate(key_sets.sets):
         names = [spec.name for spec in specs if spec.keys == keys]
         groups = table.where(key_sets.is_set(keys)).select(*key_sets.keys(keys), *names)
-        rows = attach(rows, groups, keys, table_rows=sizes.get(number, 0), keys_like=source)
-    return rows
+        tables.append(GroupTable(groups, keys, sizes.get(number, 0)))
+    return tables
 
 
 def _statistic(spec: FeatureSpec) -> Column:

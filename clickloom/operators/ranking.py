@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickloom.functions.keys import key_hash
+from clickloom.functions.keys import key_hash, opaque_zero
 from clickloom.operators.slices import SLICE, Cuts, find_cuts, holds_one_value
 
 _SALT = "_salt"
@@ -149,8 +149,8 @@ def _per_slice(sliced: DataFrame, cuts: Cuts, aggregates: Mapping[str, Column])
 
 
 def _across_slices(cuts: Cuts) -> WindowSpec:
-    """A window over one row per slice. The always-true key serves when there is no other."""
-    return Window.partitionBy(*cuts.keys, F.col(SLICE) >= 0).orderBy(SLICE)
+    """A window over one row per slice, whose number is bounded."""
+    return Window.partitionBy(*cuts.keys, opaque_zero([SLICE])).orderBy(SLICE)
 
 
 def _join_per_slice(rows: DataFrame, table: DataFrame, cuts: Cuts) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.functions.constants import constant_rows
-from clickloom.functions.keys import UNKEYED_HASH, key_hash
+from clickloom.functions.keys import UNKEYED_HASH, key_hash, opaque_zero
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.clickloom.sliceRows"
@@ -67,8 +67,7 @@ class Cuts:
         shares a slice with other values.
         """
         if not self.points:
-            # Spark drops a literal 0 from window keys, which then no longer match a shuffle on it.
-            return rows.withColumn(SLICE, F.pmod(F.hash(*self.keys, *self.order), F.lit(1)))
+            return rows.withColumn(SLICE, opaque_zero([*self.keys, *self.order]))
 
         def among(points: Sequence[tuple], index: Column) -> Column:
             return F.get(constant_rows(points, self.point_type), index)
@@ -96,7 +95,8 @@ def find_cuts(
 ) -> Cuts:
     """Find the groups that exceed a task's share of ``rows``, and even cuts for each of them.
 
-    There are about ``MAX_SLICES`` cuts at most, however large the table is.
+    However large the table is, there are at most about ``MAX_SLICES`` cuts, and the sample has
+    ``SAMPLES_PER_SLICE`` rows for each.
     """
     row_count = rows.count() if row_count is None else row_count
     slice_rows = rows_per_slice(rows.sparkSession, row_count)
@@ -106,7 +106,7 @@ def find_cuts(
 
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.sample(per_slice / slice_rows, seed=0)
-    in_order = Window.partitionBy(*keys).orderBy(*(order or keys))
+    in_order = Window.partitionBy(*keys, opaque_zero(rows.columns)).orderBy(*(order or keys))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     oversized = F.count("*").over(whole) > SLICES_PER_TASK * per_slice
     ends_slice = F.row_number().over(in_order) % per_slice == 0

@@ -17,7 +17,7 @@ from clickloom.operators.metrics import Pairs, ks_distances, roc_auc
 from clickloom.operators.ranking import with_rank
 from clickloom.operators.scores import model_columns, model_names, stacked
 from clickloom.plans.blending import LEAD_MODEL
-from clickloom.session import in_parallel
+from clickloom.session import together
 from clickloom.sources.catalogues import active_models, read_feature_specs
 from clickloom.sources.tables import (
     CLICK_KEY,
@@ -133,12 +133,13 @@ def model_diversity(spark: SparkSession, input_dir: str, *, model: str = LEAD_MO
     scores = read_table(spark, input_dir, "test_scores")
     pairs = [(model, other) for other in model_names(scores) if other != model]
     vectors = storage.stage(score_vectors(scores, pairs))
-    measures = [
+    measures = together(
+        spark,
         lambda: pearson_and_spearman(vectors, pairs),
         lambda: kendall_tau(vectors, pairs),
         lambda: ks_distances(scores, "model", pairs),
-    ]
-    report = _pair_report(spark, pairs, *in_parallel(spark, lambda measure: measure(), measures))
+    )
+    report = _pair_report(spark, pairs, *measures)
     scaled = F.expr("ks * sqrt(try_divide(double(rows_a) * rows_b, rows_a + rows_b))")
     tested = report.withColumn("x", scaled).withColumn("ks_p", kolmogorov_tail(F.col("x")))
     statistics = ["pairs", "pearson", "spearman", "kendall", "ks", "ks_p"]
@@ -158,8 +159,11 @@ def approx_model_diversity(spark: SparkSession, input_dir: str) -> DataFrame:
     scores = read_table(spark, input_dir, "test_scores")
     pairs = list(combinations(model_names(scores), 2))
     cuts = approximate.quantile_cuts(scores, ["model"])
-    estimates = [approximate.estimated_kendall, approximate.estimated_ks]
-    measures = in_parallel(spark, lambda estimate: estimate(scores, pairs, cuts), estimates)
+    measures = together(
+        spark,
+        lambda: approximate.estimated_kendall(scores, pairs, cuts),
+        lambda: approximate.estimated_ks(scores, pairs, cuts),
+    )
     return _pair_report(spark, pairs, *measures).drop("rows_a", "rows_b")
 
 

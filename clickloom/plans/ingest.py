@@ -11,9 +11,15 @@ from clickloom import storage
 from clickloom.operators.scores import model_names
 from clickloom.session import in_parallel
 from clickloom.sources.batch_table import BatchTable
+from clickloom.sources.catalogues import model_files
 from clickloom.sources.click_files import latest_versions, parse_click_lines, refused_lines
 from clickloom.sources.lines import read_lines
-from clickloom.sources.score_files import align_keyless_scores, load_keyed_scores, write_scores
+from clickloom.sources.score_files import (
+    align_keyless_scores,
+    lines_by_model,
+    load_keyed_scores,
+    write_scores,
+)
 from clickloom.sources.tables import CLICK_FIELDS, LABEL, SCHEMAS, read_scores, read_table
 
 
@@ -69,7 +75,7 @@ def ingest_test_score_files(
     """
     output = storage.output_folder(spark, output_dir)
     lines = _lines(spark, input_dir, "score_lines", csv_dir)
-    files = _model_files(spark, input_dir, "test_path")
+    files = model_files(spark, input_dir, "test_path")
     scores, refused = load_keyed_scores(lines, files)
     storage.write_table(refused, f"{output}/quarantine")
 
@@ -77,8 +83,7 @@ def ingest_test_score_files(
         rows = scores.where(F.col("model") == model)
         storage.write_table(rows, f"{output}/scores/of-{storage.folder_name(model)}")
 
-    delivered = files.join(lines.select("file_name").distinct(), "file_name")
-    in_parallel(spark, replace_model, model_names(delivered))
+    in_parallel(spark, replace_model, model_names(lines_by_model(lines, files)))
     return scores
 
 
@@ -92,7 +97,7 @@ def align_valid_score_files(
     output = storage.output_folder(spark, output_dir)
     scores, refused = align_keyless_scores(
         _lines(spark, input_dir, "score_lines", csv_dir),
-        _model_files(spark, input_dir, "val_path"),
+        model_files(spark, input_dir, "val_path"),
         read_table(spark, input_dir, "valid_clicks"),
     )
     storage.write_table(refused, f"{output}/refused_files")
@@ -117,8 +122,3 @@ def write_score_files(
 
 def _lines(spark: SparkSession, input_dir: str, table: str, csv_dir: str | None) -> DataFrame:
     return read_lines(spark, csv_dir) if csv_dir else read_table(spark, input_dir, table)
-
-
-def _model_files(spark: SparkSession, input_dir: str, path_column: str) -> DataFrame:
-    models = read_table(spark, input_dir, "base_models").where(F.col(path_column).isNotNull())
-    return models.select("model", F.col(path_column).alias("file_name"))

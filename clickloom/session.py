@@ -6,12 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+PARALLEL_JOBS_SETTING = "spark.clickloom.parallelJobs"
 PARALLEL_JOBS = 8
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A stage with many windows generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,6 +32,12 @@ def build_session(
 
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Run ``job(item)`` for several items at once, so that short Spark stages fill the cluster."""
-    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+    at_once = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(PARALLEL_JOBS)))
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -3,12 +3,14 @@
 Outside models also deliver validation scores without ids, one per line in click_id order.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
+from clickloom.functions.constants import small_table
 from clickloom.functions.parsing import probability, strip, whole_number
 from clickloom.operators.lookups import attach
 from clickloom.operators.ranking import with_position
@@ -59,16 +61,15 @@ def read_written_scores(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumnRenamed(LABEL, "score")
 
 
-def load_keyed_scores(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse the ``click_id,score`` lines of the ``files``, given as (model, file_name).
+def load_keyed_scores(lines: DataFrame, files: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Parse the ``click_id,score`` lines of the ``files``, a file name for each model.
 
     Returns (model, click_id, score) and the refused lines. An unreadable score becomes null. Lines
     that repeat a click count once if they agree, and are all refused if they do not.
     """
     fields = F.split("line", ",")
     parsed = (
-        _score_lines(lines)
-        .join(files, "file_name")
+        _score_lines(lines, files)
         .withColumn("click_id", F.when(F.size(fields) == 2, whole_number(strip(F.get(fields, 0)))))
         .withColumn("score", probability(strip(F.get(fields, 1))))
     )
@@ -89,30 +90,38 @@ def load_keyed_scores(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, Da
 
 
 def align_keyless_scores(
-    lines: DataFrame, files: DataFrame, clicks: DataFrame
+    lines: DataFrame, files: Mapping[str, str], clicks: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Give the k-th score of each of the ``files`` to the k-th click by click_id.
+    """Give the k-th score in each model's file to the k-th click by click_id.
 
     Returns (model, click_id, score, is_attributed) and the refused files. A file of the wrong
     length is refused whole, since there is no telling where it went out of step.
     """
-    body = _score_lines(lines)
-    lengths = body.groupBy("file_name").agg(F.count("*").alias("found_lines"))
-    checked = storage.stage(
-        files.join(lengths, "file_name", "left")
-        .fillna(0, "found_lines")
-        .withColumn("expected_lines", F.lit(clicks.count()).cast("long"))
+    expected = clicks.count()
+    found = Counter(dict(_score_lines(lines, files).groupBy("model").count().collect()))
+    fitting = {model: name for model, name in files.items() if found[model] == expected}
+    refused = small_table(
+        lines.sparkSession,
+        [(model, files[model], found[model], expected) for model in files if model not in fitting],
+        "model string, file_name string, found_lines bigint, expected_lines bigint",
     )
-    fits = F.col("found_lines") == F.col("expected_lines")
-    scores = body.join(checked.where(fits), "file_name").select(
+    scores = _score_lines(lines, fitting).select(
         "model", "line_no", probability(strip(F.col("line"))).alias("score")
     )
     aligned = with_position(scores, ["line_no"], ["model"]).join(
         with_position(clicks.select("click_id", LABEL), ["click_id"]), "row_pos"
     )
-    return aligned.select("model", "click_id", "score", LABEL), checked.where(~fits)
+    return aligned.select("model", "click_id", "score", LABEL), refused
 
 
-def _score_lines(lines: DataFrame) -> DataFrame:
+def lines_by_model(lines: DataFrame, files: Mapping[str, str]) -> DataFrame:
+    """The lines of each model's file, tagged with the model. Models may share a file."""
+    catalogue = small_table(lines.sparkSession, files.items(), "model string, file_name string")
+    named = lines.where(F.col("file_name").isin(*files.values()))
+    return named.join(F.broadcast(catalogue), "file_name")
+
+
+def _score_lines(lines: DataFrame, files: Mapping[str, str]) -> DataFrame:
     """Leave out null and blank lines, and headers, which recur in concatenated files."""
-    return lines.where((strip(F.col("line")) != "") & ~F.col("line").contains(LABEL))
+    line = F.col("line")
+    return lines_by_model(lines, files).where((strip(line) != "") & ~line.contains(LABEL))

@@ -47,15 +47,17 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{shared_root(spark)}/stage-{uuid.uuid4().hex}"
-    staged = write_table(rows, folder, *partition_by)
+    staged = write_table(rows, folder, *partition_by, mode="errorifexists")
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return staged
 
 
-def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, *partition_by: str, mode: str = "overwrite"
+) -> DataFrame:
     """Store ``rows`` as a Parquet table in place of an earlier version, and read them back."""
-    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder, mode=mode, partitionBy=list(partition_by) or None)
     schema = rows.schema.toNullable()
     return rows.sparkSession.read.schema(schema).parquet(folder).to(schema)
 

@@ -75,7 +75,8 @@ def test_the_curve_is_the_same_in_several_passes_and_without_a_broadcast(model,
 
 def test_growing_the_budget_stops_where_checking_every_round_would(model, table, curve):
     train, valid = in_splits(table, "train"), in_splits(table, "valid")
-    run = boost_until_no_gain(train, valid, model.encoding, replace(SETTINGS, patience=2))
+    impatient = replace(SETTINGS, patience=2)
+    run = boost_until_no_gain(train, valid, model.encoding, impatient, first_budget=4)
     assert run.best_round == best_round(curve, 2) > 2
     assert run.valid_auc == pytest.approx(curve[: run.best_round + 2], abs=1e-12)
     assert run.best.rounds == run.best_round
