@@ -19,7 +19,8 @@ from clickloom.sources.tables import LABEL
 BROADCAST_MARGINS = 2**24
 MIN_ROUNDS_PER_PASS = 16
 
-BUDGET_FACTOR = 0.22
+# A rule of thumb for the best round times the rate, per cube root of the training installs.
+BUDGET_FACTOR = 0.55
 
 Margins = Callable[[pa.Array], np.ndarray]
 
@@ -110,7 +111,7 @@ def auc_by_round(
 def _likely_rounds(train: DataFrame, settings: TreeSettings) -> int:
     """A first budget meant to save a refit: more installs and a lower rate delay overfitting."""
     installs = train.where(F.col(LABEL) == 1).count()
-    return settings.patience + math.ceil(BUDGET_FACTOR * math.sqrt(installs + 1) / settings.rate)
+    return settings.patience + math.ceil(BUDGET_FACTOR * installs ** (1 / 3) / settings.rate)
 
 
 def _margins(values: np.ndarray, start: int, leaves: pa.Array) -> np.ndarray:

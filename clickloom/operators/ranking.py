@@ -66,6 +66,19 @@ def with_position(
     return totals.select(*rows.columns, (F.col(f"{_UNIT}_through") - 1).alias(name))
 
 
+def at_positions(rows: DataFrame, order: Sequence[str], start: int, stop: int) -> DataFrame:
+    """The rows with ``start <= row_pos < stop``. Only the slices that hold any are shuffled."""
+    cuts = find_cuts(rows, (), order)
+    sliced = cuts.assign(rows)
+    earlier, within, _ = slice_totals("rows")
+    overlapping = join_slice_totals(sliced, sliced, cuts, {"rows": F.count("*")}).where(
+        (earlier < stop) & (within.isNull() | (earlier + within > start))
+    )
+    position = earlier + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)) - 1
+    numbered = overlapping.select(*rows.columns, position.alias("row_pos"))
+    return numbered.where(F.col("row_pos").between(start, stop - 1))
+
+
 def with_rank(
     rows: DataFrame, keys: Sequence[str], value: str = "score", row_id: str = "click_id"
 ) -> DataFrame:

@@ -23,6 +23,7 @@ from clickloom.sources.tables import CLICK_KEY, SCORED_SPLITS, in_splits, read_c
 
 SCORE_FOLDERS = {"valid": "valid_scores", "test": "submission"}
 
+# The tuned settings of the base models. Those not named are the defaults of TreeSettings.
 DEEP_TREES = TreeSettings(
     rounds=100, depth=6, rate=0.1406, install_weight=500, bins=256, row_sample=1, column_sample=0.1
 )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,14 @@ from clickloom.operators.lookups import attach
 _VERSION = "_version"
 
 
+class _Entry(NamedTuple):
+    """The parts of a batch's folder name."""
+
+    version: str
+    kind: str
+    batch: str
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """Each batch is one folder that holds only its own rows, so a write costs what the batch costs.
@@ -34,21 +43,20 @@ class BatchTable:
 
     def has(self, batch: str) -> bool:
         """Whether this batch is already part of the table."""
-        name = storage.folder_name(batch)
-        return any(entry.split("-", 2)[2] == name for entry in self._entries())
+        return storage.folder_name(batch) in {entry.batch for entry in self._entries()}
 
     def write(self, batch: str, rows: DataFrame) -> None:
         """Append the rows, or upsert them if the table has keys. A known batch changes nothing."""
         if self.has(batch):
             return
-        version = len(self._entries())
+        version = max((int(entry.version) for entry in self._entries()), default=0) + 1
         stored = self._all_versions()
         rows = rows.withColumn(_VERSION, F.lit(version)).to(stored.schema)
-        whole = bool(self.keys) and (version + 1) % self.compact_every == 0
+        whole = bool(self.keys) and version % self.compact_every == 0
         if whole:
             rows = self._newest(stored.unionByName(rows))
-        name = f"{version:010d}-{'whole' if whole else 'batch'}-{storage.folder_name(batch)}"
-        rows.write.parquet(f"{self.folder}/{name}", mode="overwrite")
+        entry = _Entry(f"{version:010d}", "whole" if whole else "batch", storage.folder_name(batch))
+        rows.write.parquet(self._path(entry), mode="overwrite")
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -62,14 +70,17 @@ class BatchTable:
         marked = attach(self._all_versions(), wanted.withColumn("_wanted", F.lit(True)), on)
         return self._current(marked.where("_wanted").drop("_wanted"))
 
-    def _entries(self) -> list[str]:
-        return storage.complete_subfolders(self.spark, self.folder)
+    def _entries(self) -> list[_Entry]:
+        names = storage.complete_subfolders(self.spark, self.folder)
+        return [_Entry(*name.split("-", 2)) for name in names]
+
+    def _path(self, entry: _Entry) -> str:
+        return f"{self.folder}/{'-'.join(entry)}"
 
     def _live_folders(self) -> list[str]:
         entries = self._entries()
-        whole = [i for i, name in enumerate(entries) if name.split("-")[1] == "whole"]
-        start = max(whole, default=0)
-        return [f"{self.folder}/{name}" for name in entries[start:]]
+        start = max((i for i, entry in enumerate(entries) if entry.kind == "whole"), default=0)
+        return [self._path(entry) for entry in entries[start:]]
 
     def _all_versions(self) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {_VERSION} int")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from clickloom.sources.batch_table import BatchTable
 
+POLL_INTERVAL_SETTING = "spark.clickloom.pollInterval"
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -17,12 +19,16 @@ def drain(
 
     After a stop, Spark replays the unfinished batch with the same name and rows. A handler that
     ignores known names therefore takes every row exactly once.
+
+    With ``spark.clickloom.pollInterval`` set, the stream keeps watching until it is stopped.
     """
+    interval = stream.sparkSession.conf.get(POLL_INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{output}/checkpoint")
         .foreachBatch(lambda rows, number: handle(str(number), rows))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     writer.start().awaitTermination()
 

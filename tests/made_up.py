@@ -132,6 +132,18 @@ def learnable_tables():
     }
 
 
+def random_specs(seed, size):
+    """Features of every kind on random keys, most of which include the address."""
+    random = np.random.default_rng(seed)
+    ops = "count uniq uniq mean var skew freq before after next prev".split()
+    columns = ["ip", "app", "os", "channel", "day"]
+    rows = []
+    for number in range(size):
+        keys = [*random.choice(columns, random.integers(3)), "ip" if number % 4 else "device"]
+        rows.append((f"f{number}", random.choice(ops), keys, random.choice(columns)))
+    return _specs(rows)
+
+
 def score_files(valid_clicks):
     """Lines of delivered score files, among them some that are broken on purpose."""
     keyless = ["0.5", " 3e-05\r", "1", "1.5", "nan", "-0.25", "0,5", ".5", "1E-1"]

@@ -21,7 +21,8 @@ from clickloom.sources.tables import (
     read_clicks,
     with_time_fields,
 )
-from tests.support import by_id, physical_plan
+from tests import made_up
+from tests.support import assert_same_rows, by_id, expected_by_sql, physical_plan
 
 # Clicks 0 and 1 are copies, 3 is alone in its group, and 4 and 5 are 25 hours apart.
 SEQUENCE = [
@@ -107,6 +108,14 @@ def test_sliced_features_equal_plain_windows_when_one_key_holds_most_rows(spark)
     assert sorted(map(tuple, enriched.collect())) == sorted(map(tuple, plain.collect()))
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_random_catalogues_of_specs_match_sql(cramped, odd_tables, tmp_path, seed):
+    tables = odd_tables | {"feature_specs": made_up.random_specs(seed, 24)}
+    folder = made_up.write_tables(tables, tmp_path)
+    values = candidates.apply_feature_specs(cramped, folder).toArrow()
+    assert_same_rows(values, expected_by_sql("apply_feature_specs", folder))
+
+
 def test_features_on_the_address_share_one_shuffle(spark, sample_dir):
     by_address = [spec for spec in feature_sets.MAIN.specs if "ip" in spec.keys]
     plan = physical_plan(add_features(read_clicks(spark, sample_dir), by_address))

@@ -1,6 +1,8 @@
 """Streams give the batch answer however their input is cut up, and across crashes."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.tables import FILES_PER_BATCH_SETTING
 from clickloom.streaming import clicks, scores
+from clickloom.streaming.runner import POLL_INTERVAL_SETTING
 from tests import made_up
 from tests.support import assert_same_rows, auc, by_id, expected_by_sql, run_together
 
@@ -24,11 +27,12 @@ STREAMED_TABLES = {
 
 
 def deliver(folder, table, rows, number):
-    path = folder / f"{table}.parquet" / f"{number}.parquet"
-    path.parent.mkdir(exist_ok=True)
-    made_up.write_table(table, rows, path)
+    hidden = folder / f"{table}.parquet" / ".incoming"
+    hidden.parent.mkdir(exist_ok=True)
+    made_up.write_table(table, rows, hidden)
     arrival = folder.stat().st_mtime + number
-    os.utime(path, (arrival, arrival))
+    os.utime(hidden, (arrival, arrival))
+    hidden.rename(hidden.with_name(f"{number}.parquet"))
 
 
 def forget_commit(output, batch):
@@ -93,6 +97,24 @@ def test_click_history_survives_a_crash_between_its_tables(
         run()
 
 
+def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, odd_tables, tmp_path):
+    session, rows, output = spark.newSession(), odd_tables["train_clicks"], tmp_path / "out"
+    session.conf.set(POLL_INTERVAL_SETTING, "100 milliseconds")
+    (tmp_path / "train_clicks.parquet").mkdir()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(clicks.stream_ip_distinct_counts, session, str(tmp_path), str(output))
+        for number, part in enumerate([rows[:100], rows[100:]]):
+            deliver(tmp_path, "train_clicks", part, number)
+            commit = output / "checkpoint" / "commits" / str(number)
+            deadline = time.monotonic() + 120
+            while not (commit.exists() or running.done() or time.monotonic() > deadline):
+                time.sleep(0.1)
+        for query in session.streams.active:
+            query.stop()
+    expected = expected_by_sql("stream_ip_distinct_counts", tmp_path)
+    assert_same_rows(running.result().toArrow(), expected)
+
+
 def test_arriving_clicks_are_scored_once_by_the_saved_model(spark, learnable_tables, tmp_path):
     folder = made_up.write_tables({"train_clicks": learnable_tables["train_clicks"]}, tmp_path)
     valid, output = learnable_tables["valid_clicks"], tmp_path / "out"
