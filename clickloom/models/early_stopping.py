@@ -19,7 +19,9 @@ from clickloom.sources.tables import LABEL
 BROADCAST_MARGINS = 2**24
 MIN_ROUNDS_PER_PASS = 16
 
-# A rule of thumb for the best round times the rate, per cube root of the training installs.
+# A rule of thumb for where the best round lies: within MIN_BUDGET rounds on small tables, and
+# otherwise within BUDGET_FACTOR times the cube root of the training installs, divided by the rate.
+MIN_BUDGET = 75
 BUDGET_FACTOR = 0.55
 
 Margins = Callable[[pa.Array], np.ndarray]
@@ -111,7 +113,8 @@ def auc_by_round(
 def _likely_rounds(train: DataFrame, settings: TreeSettings) -> int:
     """A first budget meant to save a refit: more installs and a lower rate delay overfitting."""
     installs = train.where(F.col(LABEL) == 1).count()
-    return settings.patience + math.ceil(BUDGET_FACTOR * installs ** (1 / 3) / settings.rate)
+    best = max(MIN_BUDGET, math.ceil(BUDGET_FACTOR * installs ** (1 / 3) / settings.rate))
+    return best + settings.patience
 
 
 def _margins(values: np.ndarray, start: int, leaves: pa.Array) -> np.ndarray:

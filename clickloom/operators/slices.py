@@ -24,10 +24,12 @@ SLICE_ROWS_SETTING = "spark.clickloom.sliceRows"
 
 MIN_SLICE_ROWS = 12_500
 MAX_SLICE_ROWS = 4_000_000
-MAX_SLICES = 65_536
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 64
 
+# Enough to keep about 8,000 cores evenly busy, while the cut points stay around a megabyte.
+MAX_SLICES = 32_768
+
 
 @dataclass(frozen=True)
 class Cuts:

@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A stage with many windows generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streaming state is large and each batch changes little of it, so upload only the changes.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording the Python call site of every Column dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
