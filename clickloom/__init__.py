@@ -7,5 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few functions that run inside Python tasks travel with the task, so executors need NumPy,
-# pandas and PyArrow but not this package.
+# pandas and PyArrow but not this package. They should refer only to plain data and functions.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom import storage
 from clickloom.models.inputs import Encoding
 from clickloom.models.trees import BoostedTrees, TreeSettings
 from clickloom.operators.metrics import roc_auc
@@ -145,6 +146,7 @@ def _wins_by_broadcast(leaves: DataFrame, margins: Margins) -> list[float]:
     return [wins for _, wins in totals]
 
 
+@storage.short_lived_stages()
 def _auc_by_ranking(leaves: DataFrame, margins: Margins) -> list[float]:
     scores = _margin_rows(leaves, margins).withColumn("score", F.explode("scores"))
     return [row.auc for row in sorted(roc_auc(scores, ["round"]).collect())]

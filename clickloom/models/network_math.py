@@ -1,0 +1,103 @@
+"""The arithmetic that one task does for the network, on Arrow batches of its own rows.
+
+All weights are one vector. ``shapes`` cuts it into its *parts*: the embedding table, followed by a
+matrix and a bias for each of the three layers.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+# The customary decay rates and stabiliser of the Adam optimiser.
+MOMENTUM_DECAY, ENERGY_DECAY, EPSILON = 0.9, 0.999, 1e-8
+
+Shapes = Sequence[Sequence[int]]
+
+
+def initial_weights(
+    table: tuple[int, int], widths: list[int], seed: int
+) -> tuple[Shapes, np.ndarray]:
+    """Embeddings near zero, and layers scaled to keep the size of their inputs."""
+    random = np.random.default_rng(seed)
+    parts = [random.normal(0, 0.01, table)]
+    for inputs, outputs in zip(widths, widths[1:]):
+        parts += [random.normal(0, math.sqrt(2 / inputs), (inputs, outputs)), np.zeros(outputs)]
+    return [part.shape for part in parts], np.concatenate([part.ravel() for part in parts])
+
+
+def predict(shapes: Shapes, weights: np.ndarray, codes: pa.Array, numbers: pa.Array) -> pa.Array:
+    """Probabilities in single precision, as the last bits vary with a row's place in a batch."""
+    *_, probability = forward(_parts(shapes, weights), _matrix(codes), _matrix(numbers))
+    return pa.array(probability.ravel().astype(np.float32))
+
+
+def train_shard(
+    batches: Iterator[pa.RecordBatch],
+    *,
+    shapes: Shapes,
+    start: np.ndarray,
+    rate: float,
+    batch_rows: int,
+    dropout: float,
+    seed: int,
+) -> Iterator[pa.RecordBatch]:
+    """One pass of Adam from ``start``. Yields each new weight with the shard's number of rows."""
+    weights, momentum, energy = start.copy(), np.zeros_like(start), np.zeros_like(start)
+    random, rows = np.random.default_rng(seed), 0
+    pieces = (b.slice(i, batch_rows) for b in batches for i in range(0, len(b), batch_rows))
+    for step, piece in enumerate(pieces, start=1):
+        slope = gradient(_parts(shapes, weights), piece, random, dropout)
+        momentum += (1 - MOMENTUM_DECAY) * (slope - momentum)
+        energy += (1 - ENERGY_DECAY) * (slope**2 - energy)
+        scale = np.sqrt(energy / (1 - ENERGY_DECAY**step)) + EPSILON
+        weights -= rate * momentum / (1 - MOMENTUM_DECAY**step) / scale
+        rows += len(piece)
+    if rows:
+        positions = np.arange(len(weights))
+        sizes = np.full_like(positions, rows)
+        yield pa.record_batch({"position": positions, "value": weights, "rows": sizes})
+
+
+def forward(
+    parts: list[np.ndarray], codes: np.ndarray, numbers: np.ndarray, keep: np.ndarray | float = 1.0
+) -> list[np.ndarray]:
+    """The input, both hidden layers and the probability."""
+    table, w1, b1, w2, b2, w3, b3 = parts
+    inputs = np.hstack([(table[codes] * keep).reshape(len(codes), -1), numbers])
+    first = np.maximum(inputs @ w1 + b1, 0)
+    second = np.maximum(first @ w2 + b2, 0)
+    return [inputs, first, second, 0.5 + 0.5 * np.tanh((second @ w3 + b3) / 2)]
+
+
+def gradient(
+    parts: list[np.ndarray], batch: pa.RecordBatch, random: np.random.Generator, dropout: float
+) -> np.ndarray:
+    """Gradient of the weighted log loss of a batch of codes, numbers, labels and row weights.
+
+    Dropping whole categories at random also teaches the network to do without an unseen one.
+    """
+    codes, labels = _matrix(batch["codes"]), batch["label"].to_numpy()
+    keep = (random.random((*codes.shape, 1)) >= dropout) / (1 - dropout)
+    *layers, probability = forward(parts, codes, _matrix(batch["numbers"]), keep)
+    error = (batch["weight"].to_numpy() * (probability.ravel() - labels))[:, None]
+    gradients = []
+    for depth in (2, 1, 0):
+        gradients = [layers[depth].T @ error, error.sum(axis=0), *gradients]
+        error = error @ parts[2 * depth + 1].T
+        if depth:
+            error *= layers[depth] > 0
+    table = np.zeros_like(parts[0])
+    embedded = error[:, : codes.shape[1] * table.shape[1]].reshape(*codes.shape, table.shape[1])
+    np.add.at(table, codes, embedded * keep)
+    return np.concatenate([part.ravel() for part in (table, *gradients)])
+
+
+def _parts(shapes: Shapes, weights: np.ndarray) -> list[np.ndarray]:
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(weights, ends), shapes)]
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

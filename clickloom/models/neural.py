@@ -6,8 +6,9 @@ weights, and an aggregation averages the results. Tasks keep no state, so any of
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
+from clickloom.models import network_math
 from clickloom.models.inputs import CategoryLimits, Encoding, class_weight
 from clickloom.sources.tables import LABEL
 
 MIN_SHARD_ROWS = 10_000
 
-# The customary decay rates and stabiliser of the Adam optimiser.
-MOMENTUM_DECAY, ENERGY_DECAY, EPSILON = 0.9, 0.999, 1e-8
-
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -45,13 +44,12 @@ class NetworkSettings:
 class Network:
     """A fitted network with the encoding of its inputs.
 
-    ``spans`` holds each number's smallest positive and greatest training value. ``shapes`` cuts the
-    vector ``weights`` into the embedding table, followed by a matrix and a bias per layer.
+    ``spans`` holds each number's smallest positive and greatest training value.
     """
 
     encoding: Encoding
     spans: Sequence[Sequence[float]]
-    shapes: Sequence[Sequence[int]]
+    shapes: network_math.Shapes
     weights: np.ndarray
 
     @classmethod
@@ -66,7 +64,7 @@ class Network:
         portions = math.ceil(rows / (shards * settings.shard_rows))
         examples = train.select(
             "click_id",
-            LABEL,
+            F.col(LABEL).alias("label"),
             class_weight(settings.install_weight, settings.other_weight).alias("weight"),
             *network._inputs(),
             F.pmod(F.xxhash64("click_id"), F.lit(portions)).alias("portion"),
@@ -84,12 +82,11 @@ class Network:
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the install probability."""
+        shapes, weights = self.shapes, self.weights
 
         @F.arrow_udf("float")
         def predict(codes: pa.Array, numbers: pa.Array) -> pa.Array:
-            layers = forward(self._parts(self.weights), _matrix(codes), _matrix(numbers))
-            # Single precision hides the last bits, which vary with a row's place in its batch.
-            return pa.array(layers[-1].ravel().astype(np.float32))
+            return network_math.predict(shapes, weights, codes, numbers)
 
         return rows.withColumn(name, predict(*self._inputs()).cast("double"))
 
@@ -114,13 +111,8 @@ class Network:
         spans = [span if span[0] else [1, 1] for span in train.agg(F.array(*extremes)).first()[0]]
         categories = encoding.vocabularies
         widths = [len(categories) * settings.embedding_size + len(spans), *settings.hidden_sizes, 1]
-        random = np.random.default_rng(settings.seed)
-        table_shape = sum(map(encoding.code_count, categories)), settings.embedding_size
-        parts = [random.normal(0, 0.01, table_shape)]
-        for inputs, outputs in zip(widths, widths[1:]):
-            parts += [random.normal(0, math.sqrt(2 / inputs), (inputs, outputs)), np.zeros(outputs)]
-        weights = np.concatenate([part.ravel() for part in parts])
-        return cls(encoding, spans, [part.shape for part in parts], weights)
+        table = sum(map(encoding.code_count, categories)), settings.embedding_size
+        return cls(encoding, spans, *network_math.initial_weights(table, widths, settings.seed))
 
     def _inputs(self) -> list[Column]:
         """Rows of the embedding table, and the non-negative numbers on a centred log scale."""
@@ -137,74 +129,17 @@ class Network:
             F.array(*numbers).cast("array<double>").alias("numbers"),
         ]
 
-    def _parts(self, vector: np.ndarray) -> list[np.ndarray]:
-        ends = np.cumsum([math.prod(shape) for shape in self.shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(vector, ends), self.shapes)]
-
     def _train_and_average(self, shards: DataFrame, settings: NetworkSettings) -> "Network":
-        def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, rows = self._descend(batches, settings)
-            positions = np.arange(len(weights))
-            sizes = np.full_like(positions, rows)
-            yield pa.record_batch({"position": positions, "value": weights, "rows": sizes})
-
+        train_shard = partial(
+            network_math.train_shard,
+            shapes=self.shapes,
+            start=self.weights,
+            rate=settings.rate,
+            batch_rows=settings.batch_rows,
+            dropout=settings.category_dropout,
+            seed=settings.seed,
+        )
         trained = shards.mapInArrow(train_shard, "position long, value double, rows long")
         mean = F.expr("sum(value * rows) / sum(rows) AS value")
-        averaged = trained.where("rows > 0").groupBy("position").agg(mean).toArrow()
-        weights = averaged.sort_by("position")["value"].to_numpy()
-        return replace(self, weights=weights) if len(weights) else self
-
-    def _descend(
-        self, batches: Iterator[pa.RecordBatch], settings: NetworkSettings
-    ) -> tuple[np.ndarray, int]:
-        """One pass of Adam over a shard. Returns the new weights and the number of rows."""
-        weights, rows = self.weights.copy(), 0
-        momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
-        random, size = np.random.default_rng(settings.seed), settings.batch_rows
-        pieces = (batch.slice(i, size) for batch in batches for i in range(0, len(batch), size))
-        for step, piece in enumerate(pieces, start=1):
-            slope = gradient(self._parts(weights), piece, random, settings.category_dropout)
-            momentum += (1 - MOMENTUM_DECAY) * (slope - momentum)
-            energy += (1 - ENERGY_DECAY) * (slope**2 - energy)
-            scale = np.sqrt(energy / (1 - ENERGY_DECAY**step)) + EPSILON
-            weights -= settings.rate * momentum / (1 - MOMENTUM_DECAY**step) / scale
-            rows += len(piece)
-        return weights, rows
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def forward(
-    parts: list[np.ndarray], codes: np.ndarray, numbers: np.ndarray, keep: np.ndarray | float = 1.0
-) -> list[np.ndarray]:
-    """The input, both hidden layers and the probability."""
-    table, w1, b1, w2, b2, w3, b3 = parts
-    inputs = np.hstack([(table[codes] * keep).reshape(len(codes), -1), numbers])
-    first = np.maximum(inputs @ w1 + b1, 0)
-    second = np.maximum(first @ w2 + b2, 0)
-    return [inputs, first, second, 0.5 + 0.5 * np.tanh((second @ w3 + b3) / 2)]
-
-
-def gradient(
-    parts: list[np.ndarray], batch: pa.RecordBatch, random: np.random.Generator, dropout: float
-) -> np.ndarray:
-    """Gradient of the batch's weighted log loss.
-
-    Dropping whole categories at random also teaches the network to do without an unseen one.
-    """
-    codes = _matrix(batch["codes"])
-    keep = (random.random((*codes.shape, 1)) >= dropout) / (1 - dropout)
-    *layers, probability = forward(parts, codes, _matrix(batch["numbers"]), keep)
-    error = (batch["weight"].to_numpy() * (probability.ravel() - batch[LABEL].to_numpy()))[:, None]
-    gradients = []
-    for depth in (2, 1, 0):
-        gradients = [layers[depth].T @ error, error.sum(axis=0), *gradients]
-        error = error @ parts[2 * depth + 1].T
-        if depth:
-            error *= layers[depth] > 0
-    table = np.zeros_like(parts[0])
-    embedded = error[:, : codes.shape[1] * table.shape[1]].reshape(*codes.shape, table.shape[1])
-    np.add.at(table, codes, embedded * keep)
-    return np.concatenate([part.ravel() for part in (table, *gradients)])
+        averaged = trained.groupBy("position").agg(mean).toArrow().sort_by("position")
+        return replace(self, weights=averaged["value"].to_numpy()) if len(averaged) else self

@@ -55,14 +55,9 @@ class BoostedTrees:
     @classmethod
     def fit(cls, train: DataFrame, encoding: Encoding, settings: TreeSettings) -> "BoostedTrees":
         """Fit ``settings.rounds`` trees on clicks with a unique click_id and a label."""
-        spark = train.sparkSession
-        storage.enable_checkpoints(spark)
         examples = encoding.assemble(train).select(
             "click_id", FEATURES, LABEL, class_weight(settings.install_weight).alias("weight")
         )
-        # Row sampling is seeded per partition. A fixed layout makes it repeatable, both between
-        # runs and when a lost executor's partitions are rebuilt.
-        laid_out = examples.repartition(_partitions(spark, train.count()), "click_id")
         classifier = GBTClassifier(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -76,7 +71,11 @@ class BoostedTrees:
             featureSubsetStrategy=str(float(settings.column_sample)),
             seed=settings.seed,
         )
-        return cls(encoding, classifier.fit(laid_out.sortWithinPartitions("click_id")))
+        # Row sampling is seeded per partition. A fixed layout makes it repeatable, both between
+        # runs and when a lost executor's partitions are read again.
+        dealt = examples.repartition(_partitions(train.sparkSession, train.count()), "click_id")
+        with storage.checkpointed(dealt.sortWithinPartitions("click_id")) as laid_out:
+            return cls(encoding, classifier.fit(laid_out))
 
     @property
     def rounds(self) -> int:

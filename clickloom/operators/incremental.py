@@ -36,6 +36,7 @@ class AppUsage:
         )
         self.table = BatchTable(spark, folder, schema, self.KEYS)
 
+    @storage.short_lived_stages()
     def add(self, batch: str, clicks: DataFrame) -> None:
         """Merge the batch into the groups that it touches."""
         if self.table.has(batch):
@@ -87,6 +88,7 @@ class NextClicks:
         )
         self.table = BatchTable(spark, folder, schema, FILE_ORDER)
 
+    @storage.short_lived_stages()
     def add(self, batch: str, clicks: DataFrame) -> None:
         """Insert the batch's clicks, and update the stored clicks whose gap they change."""
         if self.table.has(batch):
@@ -131,6 +133,7 @@ class ClickHistory:
             schema = f"{keys}, clicks bigint, last_id bigint, last_time bigint"
             self.states[spec] = BatchTable(spark, f"{folder}/{spec.name}", schema, spec.keys)
 
+    @storage.short_lived_stages()
     def add(self, batch: str, clicks: DataFrame) -> None:
         """Append the batch's features, then move each key's state on.
 

@@ -34,6 +34,7 @@ def roc_auc(
     )
 
 
+@storage.short_lived_stages()
 def auc_per_column(rows: DataFrame, scores: Sequence[Column | str]) -> list[float | None]:
     """The exact AUC of each score column, all from one pass."""
     values = F.array(*scores).cast("array<double>")

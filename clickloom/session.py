@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,7 +38,10 @@ def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Run ``job(item)`` for several items at once, so that short Spark stages fill the cluster."""
     at_once = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(PARALLEL_JOBS)))
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

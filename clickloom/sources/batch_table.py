@@ -56,7 +56,7 @@ class BatchTable:
         if whole:
             rows = self._newest(stored.unionByName(rows))
         entry = _Entry(f"{version:010d}", "whole" if whole else "batch", storage.folder_name(batch))
-        rows.write.parquet(self._path(entry), mode="overwrite")
+        rows.write.options(**storage.WRITE_OPTIONS).parquet(self._path(entry), mode="overwrite")
 
     def read(self) -> DataFrame:
         """The table's current rows."""

@@ -41,8 +41,8 @@ def write_scores(
     if single_file:
         rows = rows.repartition(*partition_by) if partition_by else rows.repartition(1)
         rows = rows.sortWithinPartitions(*partition_by, "click_id")
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    writer.csv(folder, header=True, compression="gzip" if gzip else "none")
+    writer = rows.write.options(**storage.WRITE_OPTIONS).partitionBy(*partition_by)
+    writer.csv(folder, mode="overwrite", header=True, compression="gzip" if gzip else "none")
 
 
 def submit(

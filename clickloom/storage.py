@@ -4,11 +4,22 @@ import hashlib
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Restarts rely on the _SUCCESS marker, and a rerun must replace all partitions of its table.
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
+
+_staged_in_scope: ContextVar[list | None] = ContextVar("staged_in_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -25,13 +36,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative Spark ML fits cut their lineage under the shared root."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or a new one under the shared root if there is none."""
     if output_dir:
@@ -43,21 +47,60 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a table under the shared root, and read from there.
 
     This cuts the lineage in a way that outlives executors, and later passes read only the columns
-    they need. The folder is made here under a new name and is removed when the application ends.
+    they need. The folder is made here under a new name. It is removed when the application ends,
+    or sooner inside :func:`short_lived_stages`.
     """
     spark = rows.sparkSession
     folder = f"{shared_root(spark)}/stage-{uuid.uuid4().hex}"
     staged = write_table(rows, folder, *partition_by, mode="errorifexists")
     file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    if (scope := _staged_in_scope.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.append((file_system, path))
     return staged
 
 
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """On leaving, remove the folders that :func:`stage` made inside, so loops do not pile them up.
+
+    Also works as a decorator. No DataFrame that reads those folders may be used afterwards.
+    """
+    made = []
+    token = _staged_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+
+
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """A reliable checkpoint of ``rows`` that lasts for the block; its files are then removed.
+
+    Unlike a stage, it keeps the partitions and their row order. Spark ML fits inside the block cut
+    their lineage under the shared root as well.
+    """
+    spark = rows.sparkSession
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    saved = rows.checkpoint()
+    try:
+        yield saved
+    finally:
+        file_system, path = _locate(spark, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        file_system.delete(path, True)
+
+
 def write_table(
     rows: DataFrame, folder: str, *partition_by: str, mode: str = "overwrite"
 ) -> DataFrame:
     """Store ``rows`` as a Parquet table in place of an earlier version, and read them back."""
-    rows.write.parquet(folder, mode=mode, partitionBy=list(partition_by) or None)
+    rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder, mode=mode)
     schema = rows.schema.toNullable()
     return rows.sparkSession.read.schema(schema).parquet(folder).to(schema)
 
@@ -65,7 +108,7 @@ def write_table(
 def write_json(spark: SparkSession, document: dict, folder: str) -> None:
     """Store a small report or model description as one JSON document."""
     text = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)))
-    text.write.mode("overwrite").text(folder)
+    text.write.options(**WRITE_OPTIONS).mode("overwrite").text(folder)
 
 
 def read_json(spark: SparkSession, folder: str) -> dict:

@@ -1,8 +1,12 @@
-"""Running a stream to the end of what has arrived, so that the next run continues from there."""
+"""Running a stream to the end of what has arrived, so that the next run continues from there.
+
+With ``spark.clickloom.pollInterval`` set, a stream instead keeps watching until it is stopped.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.sources.batch_table import BatchTable
 
@@ -11,26 +15,16 @@ POLL_INTERVAL_SETTING = "spark.clickloom.pollInterval"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+BatchHandler = Callable[[str, DataFrame], None]
+
 
-def drain(
-    stream: DataFrame, output: str, handle: Callable[[str, DataFrame], None], mode: str = "append"
-) -> None:
+def drain(stream: DataFrame, output: str, handle: BatchHandler) -> None:
     """Pass each micro-batch to ``handle(name, rows)``, keeping progress in ``output/checkpoint``.
 
     After a stop, Spark replays the unfinished batch with the same name and rows. A handler that
     ignores known names therefore takes every row exactly once.
-
-    With ``spark.clickloom.pollInterval`` set, the stream keeps watching until it is stopped.
     """
-    interval = stream.sparkSession.conf.get(POLL_INTERVAL_SETTING, None)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .foreachBatch(lambda rows, number: handle(str(number), rows))
-        .trigger(**trigger)
-    )
-    writer.start().awaitTermination()
+    _start(stream, output, handle, "append").awaitTermination()
 
 
 def drain_aggregate(stream: DataFrame, output: str, table: BatchTable) -> DataFrame:
@@ -51,8 +45,21 @@ def drain_aggregate(stream: DataFrame, output: str, table: BatchTable) -> DataFr
     chosen = settings.get(_STATE_STORE_SETTING, None)
     settings.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
     try:
-        drain(stream, output, store_changes, mode="update")
+        query = _start(stream, output, store_changes, "update")
     finally:
         if chosen is None:
             settings.unset(_STATE_STORE_SETTING)
+    query.awaitTermination()
     return table.read()
+
+
+def _start(stream: DataFrame, output: str, handle: BatchHandler, mode: str) -> StreamingQuery:
+    interval = stream.sparkSession.conf.get(POLL_INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .foreachBatch(lambda rows, number: handle(str(number), rows))
+        .trigger(**trigger)
+        .start()
+    )

@@ -9,6 +9,7 @@ import pytest
 from clickloom import cli, storage
 from clickloom.functions.constants import MAX_CATALOGUE_ROWS, collect_catalogue
 from clickloom.plans import blending, candidates, clicks, ingest
+from clickloom.session import in_parallel
 from clickloom.sources.lines import read_lines
 from clickloom.sources.tables import SchemaError, read_table
 from tests import made_up
@@ -134,11 +135,25 @@ def test_declared_features_are_also_stored_as_columns(spark, odd_dir, tmp_path):
     assert list(pd.read_parquet(tmp_path / "features").columns[-len(predictors) :]) == predictors
 
 
-def test_staged_tables_go_to_the_configured_shared_folder(spark, tmp_path):
+def test_stages_go_to_the_shared_folder_and_short_lived_ones_are_removed(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert all(str(tmp_path) in file for file in storage.stage(session.range(3)).inputFiles())
+    lasting = storage.stage(session.range(3))
+    with storage.short_lived_stages():
+        in_parallel(session, storage.stage, [lasting, lasting])
+        assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(tmp_path.iterdir())) == 1
+    assert lasting.count() == 3
+
+
+def test_a_checkpoint_keeps_the_layout_and_leaves_no_files(spark):
+    rows = spark.range(20, numPartitions=3)
+    with storage.checkpointed(rows) as saved:
+        folder = Path(storage.absolute_path(spark, spark.sparkContext.getCheckpointDir()))
+        during = set(folder.glob("rdd-*"))
+        assert saved.rdd.glom().collect() == rows.rdd.glom().collect()
+    assert len(during - set(folder.glob("rdd-*"))) == 1
 
 
 def test_a_fingerprint_ignores_row_order_but_not_the_place_of_nulls(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.models import neural
+from clickloom.models import network_math, neural
 from clickloom.models.early_stopping import auc_by_round, best_round, boost_until_no_gain
 from clickloom.models.inputs import CategoryLimits, Encoding
 from clickloom.models.recipes import Recipe
@@ -110,7 +110,7 @@ def test_the_network_gradient_matches_finite_differences():
     weights = np.where(labels, 0.99, 0.01)
 
     def loss():
-        p = neural.forward(parts, codes, numbers)[-1].ravel()
+        p = network_math.forward(parts, codes, numbers)[-1].ravel()
         return -(weights * np.log(np.where(labels, p, 1 - p))).sum()
 
     slopes = []
@@ -120,6 +120,6 @@ def test_the_network_gradient_matches_finite_differences():
             part[index] += 1e-7
             slopes.append((loss() - before) / 1e-7)
             part[index] -= 1e-7
-    columns = {"codes": list(codes), "numbers": list(numbers), "weight": weights, LABEL: labels}
-    found = neural.gradient(parts, pa.record_batch(columns), random, dropout=0)
+    columns = {"codes": list(codes), "numbers": list(numbers), "weight": weights, "label": labels}
+    found = network_math.gradient(parts, pa.record_batch(columns), random, dropout=0)
     assert found == pytest.approx(slopes, abs=1e-5)
