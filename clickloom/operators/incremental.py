@@ -157,10 +157,12 @@ class ClickHistory:
     def _advance(self, spec: specs.FeatureSpec, clicks: DataFrame) -> DataFrame:
         """Per key in the batch: its state after the batch, and as ``old`` the one before."""
         groups = clicks.where(all_present(spec.keys)).groupBy(*spec.keys)
-        new = groups.agg(
-            F.count("*").alias("clicks"),
-            F.max("click_id").alias("last_id"),
-            F.max_by("epoch_seconds", "click_id").alias("last_time"),
+        new = storage.stage(
+            groups.agg(
+                F.count("*").alias("clicks"),
+                F.max("click_id").alias("last_id"),
+                F.max_by("epoch_seconds", "click_id").alias("last_time"),
+            )
         )
         stored = self.states[spec].read_matching(new.select(*spec.keys), spec.keys)
         old = stored.select(*spec.keys, F.struct("clicks", "last_id", "last_time").alias("old"))

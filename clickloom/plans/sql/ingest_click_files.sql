@@ -18,7 +18,7 @@ texts AS (
     FROM lines l LEFT JOIN lines h ON h.file_name = l.file_name AND h.line_no = 0
     WHERE l.line_no <> 0 AND trim(l.line, ' ' || chr(13)) <> ''
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN header IS NULL OR NOT list_has_all(
             header, ['click_id', 'ip', 'app', 'device', 'os', 'channel', 'click_time']
@@ -45,6 +45,6 @@ parsed AS (
         try_cast(if(status = 'ok', os, NULL) AS INT) AS os,
         try_cast(if(status = 'ok', channel, NULL) AS INT) AS channel,
         try_cast(if(status = 'ok', click_time, NULL) AS TIMESTAMP) AS click_time
-    FROM judged
+    FROM checked
 )
 SELECT * FROM parsed

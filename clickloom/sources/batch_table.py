@@ -67,6 +67,7 @@ class BatchTable:
 
         Other rows are dropped before versions are merged, so upserts must never change ``on``.
         """
+        wanted = wanted if self._entries() else wanted.limit(0)
         marked = attach(self._all_versions(), wanted.withColumn("_wanted", F.lit(True)), on)
         return self._current(marked.where("_wanted").drop("_wanted"))
 

@@ -44,8 +44,8 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("status") == "ok", F.col(field.name).cast(field.dataType)).alias(field.name)
         for field in StructType.fromDDL(SCHEMAS["test_clicks"])
     ]
-    judged = values.withColumn("status", status)
-    return judged.select("file_name", "line_no", "line", "status", *if_ok)
+    checked = values.withColumn("status", status)
+    return checked.select("file_name", "line_no", "line", "status", *if_ok)
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
