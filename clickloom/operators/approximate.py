@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import storage
+from clickloom.functions.constants import MAX_CATALOGUE_ROWS
 from clickloom.operators import specs
 from clickloom.operators.correlation import PAIR, kendall_tau, paired_scores, score_vectors
 from clickloom.operators.metrics import Pairs, ks_distances, roc_auc
@@ -41,8 +42,12 @@ def quantile_cuts(scores: DataFrame, keys: Sequence[str]) -> Cuts:
     """Cut each group at ``QUANTILES`` approximate quantiles of its non-null scores."""
     shares = ", ".join(f"{i / QUANTILES!r}D" for i in range(QUANTILES + 1))
     quantiles = F.expr(f"percentile_approx(score, array({shares}), {ACCURACY})")
-    per_group = scores.groupBy(*keys).agg(F.array_distinct(quantiles).alias("quantiles"))
-    return Cuts.at(per_group.withColumn("score", F.explode("quantiles")), keys, ["score"])
+    groups = scores.where(F.col("score").isNotNull()).groupBy(*keys)
+    found = groups.agg(F.array_distinct(quantiles).alias("quantiles")).limit(MAX_CATALOGUE_ROWS + 1)
+    cuts = Cuts.at(found.withColumn("score", F.explode("quantiles")), keys, ["score"])
+    if len(cuts.per_group()) > MAX_CATALOGUE_ROWS:
+        raise ValueError(f"more than {MAX_CATALOGUE_ROWS} groups; use the exact operators")
+    return cuts
 
 
 def with_estimated_rank_share(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -74,7 +74,8 @@ def preview_next_click(spark: SparkSession, input_dir: str, *, rows: int = 30) -
     """
     clicks = read_clicks(spark, input_dir)
     first = storage.stage(clicks.orderBy(*FILE_ORDER).limit(rows).select(*CLICK_KEY, *CLICK_FIELDS))
-    related = clicks.join(first, list(VISITOR), "semi").select("split", *VISITOR, *TIME_ORDER)
+    events = clicks.select("split", *VISITOR, *TIME_ORDER)
+    related = events.join(F.broadcast(first), list(VISITOR), "semi")
     gaps = add_features(storage.stage(related), [NEXT_GAP]).select(*CLICK_KEY, NEXT_GAP.name)
     return first.join(gaps, list(CLICK_KEY), "left")
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickloom.functions.statistics import kolmogorov_tail
+from clickloom.operators.approximate import quantile_cuts
 from clickloom.operators.correlation import count_inversions, kendall_tau, score_vectors
 from clickloom.plans import blending, candidates, evaluation
 from clickloom.sources.tables import read_table
@@ -124,6 +125,12 @@ def test_estimated_diversity_also_where_shared_clicks_fill_few_buckets(spark, aw
         assert distance == pytest.approx(ks(wide[a], wide[b]), abs=0.005)
 
 
+def test_estimates_refuse_more_groups_than_they_can_summarise(spark):
+    scores = spark.range(2000).selectExpr("id AS model", "0.5D AS score")
+    with pytest.raises(ValueError, match="exact operators"):
+        quantile_cuts(scores, ["model"])
+
+
 def test_estimated_distinct_counts(spark, tmp_path, odd_tables):
     clicks = odd_tables["train_clicks"].sample(40_000, replace=True, random_state=0)
     clicks = clicks.reset_index(drop=True).assign(click_id=lambda rows: rows.index)
