@@ -12,6 +12,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.session import in_parallel
+
 # Restarts rely on the _SUCCESS marker, and a rerun must replace all partitions of its table.
 WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -134,6 +136,18 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files just written to ``folder`` a suffix that Spark's writer does not offer."""
+    file_system, pattern = _locate(spark, f"{folder}/part-*{old}")
+
+    def rename(part) -> None:
+        source = part.getPath().toString()
+        if not file_system.rename(part.getPath(), _locate(spark, source.removesuffix(old) + new)[1]):
+            raise OSError(f"could not rename {source}")
+
+    in_parallel(spark, rename, file_system.globStatus(pattern))
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """A location's path from the root of its file system, without scheme or host."""
     file_system, path = _locate(spark, location)

@@ -9,7 +9,11 @@ import pandas as pd
 import clickloom
 from clickloom.session import in_parallel
 
-SQL_FILES = {path.stem: path for path in Path(clickloom.__file__).parent.glob("*/sql/*.sql")}
+SQL_FILES = {
+    path.stem: path
+    for package in ("plans", "streaming")
+    for path in Path(clickloom.__file__).parent.glob(f"{package}/sql/*.sql")
+}
 
 
 def expected_by_sql(job, input_dir):
