@@ -4,9 +4,10 @@ import hashlib
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,17 @@ _staged_in_scope: ContextVar[list | None] = ContextVar("staged_in_scope", defaul
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a folder that lasts until it exits.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
+        folder = tempfile.mkdtemp(prefix="clickloom-")
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+        context.setCheckpointDir(folder)
         root = context.getCheckpointDir()
     return root.rstrip("/")
 
@@ -79,6 +83,18 @@ def short_lived_stages() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Stage a function's result, and remove the tables that it staged on the way."""
+
+    @wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        callers_scope = copy_context()
+        with short_lived_stages():
+            return callers_scope.run(stage, build(*args, **kwargs))
+
+    return run
+
+
 @contextmanager
 def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
     """A reliable checkpoint of ``rows`` that lasts for the block; its files are then removed.
@@ -131,21 +147,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the folders directly inside ``folder`` that were written to the end."""
-    file_system, pattern = _locate(spark, f"{folder}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return [marker.split("/")[-2] for marker in matching_paths(spark, f"{folder}/*/_SUCCESS")]
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted locations that fit a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(path) or [])
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give the part files just written to ``folder`` a suffix that Spark's writer does not offer."""
-    file_system, pattern = _locate(spark, f"{folder}/part-*{old}")
+    """Give the part files just written to ``folder`` a suffix that Spark's writers do not offer."""
 
-    def rename(part) -> None:
-        source = part.getPath().toString()
-        if not file_system.rename(part.getPath(), _locate(spark, source.removesuffix(old) + new)[1]):
-            raise OSError(f"could not rename {source}")
+    def rename(part: str) -> None:
+        file_system, path = _locate(spark, part)
+        if not file_system.rename(path, _locate(spark, part.removesuffix(old) + new)[1]):
+            raise OSError(f"could not rename {part}")
 
-    in_parallel(spark, rename, file_system.globStatus(pattern))
+    in_parallel(spark, rename, matching_paths(spark, f"{folder}/part-*{old}"))
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:

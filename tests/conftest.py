@@ -42,8 +42,10 @@ def any_session(request):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_dir(odd_dir):
+    """The smallest tables under TEST_DATA_DIR, or made-up ones where that is not set."""
+    folder = os.environ.get("TEST_DATA_DIR")
+    return str(Path(folder) / "sf0.001") if folder else odd_dir
 
 
 @pytest.fixture(scope="session")

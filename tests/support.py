@@ -18,11 +18,16 @@ SQL_FILES = {
 
 def expected_by_sql(job, input_dir):
     """What the job's SQL file gives in DuckDB, as an Arrow table."""
+    return run_sql(SQL_FILES[job], input_dir)
+
+
+def run_sql(sql_file, input_dir):
+    """Run a SQL file in DuckDB on the tables of an input folder."""
     with duckdb.connect() as connection:
         for path in Path(input_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.sql(SQL_FILES[job].read_text()).to_arrow_table()
+        return connection.sql(sql_file.read_text()).to_arrow_table()
 
 
 def assert_same_rows(actual, expected):
