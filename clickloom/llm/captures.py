@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.llm.joins import salted_join, sift
+from clickloom.llm.joins import salted_join
+from clickloom.operators.sieve import sift
 
 MAIN_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.llm.joins import sift
 from clickloom.operators.ranking import with_running_totals
+from clickloom.operators.sieve import sift
 
 # A turn counts as its characters plus a fixed charge, which bounds a part's number of turns.
 PART_CHARS = 1_000_000

@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.functions.keys import quoted
-from clickloom.llm.frames import spare_name, with_fields
-from clickloom.llm.joins import sift
+from clickloom.functions.keys import quoted, spare_name
+from clickloom.llm.frames import with_fields
 from clickloom.llm.suffix_automaton import SuffixAutomaton
 from clickloom.llm.words import ALPHANUMERIC, Words, in_chunks
 from clickloom.operators.ranking import with_running_totals
+from clickloom.operators.sieve import sift
 
 WINDOW_WORDS = 13
 MAX_COVERAGE = Fraction(1, 20)

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.llm.frames import keeps_only_result, spare_name
-from clickloom.llm.joins import GROUP_SIZE, flag_possible, members_of, salted_join, sift
+from clickloom.functions.keys import spare_name
+from clickloom.llm.joins import GROUP_SIZE, members_of, salted_join
 from clickloom.llm.words import WHITE_SPACE
+from clickloom.operators.sieve import flag_possible, sift
 
 PREFIX_CHARS = 256
 
@@ -68,7 +69,7 @@ def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     return alone.union(winners.drop(place))
 
 
-@keeps_only_result
+@storage.keeps_only_result
 def _survivors(docs: DataFrame, prefix_chars: int) -> DataFrame:
     """The ids of the rows that share their length and their start with another row."""
     compared = docs.select("doc_id", without_spaces(F.col("text")).alias("text"))

@@ -1,22 +1,9 @@
-"""Working columns and intermediate tables."""
-
-from collections.abc import Callable
-from contextvars import copy_context
-from functools import wraps
+"""Small helpers on DataFrames and their session."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom import storage
-
-
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    name = f"_{name}"
-    while name in taken:
-        name = f"_{name}"
-    return name
+from clickloom.functions.keys import spare_name
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -34,20 +21,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Stage an operator's result, and free the tables and shuffle files it made on the way."""
-
-    @wraps(operator)
-    def run(*args, **kwargs) -> DataFrame:
-        callers_scope = copy_context()
-        with storage.short_lived_stages():
-            result = callers_scope.run(storage.stage, operator(*args, **kwargs))
-        release_shuffles(result.sparkSession)
-        return result
-
-    return run
-
-
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the files of finished shuffles now, not at its half-hourly collection."""
     spark._jvm.System.gc()

@@ -1,52 +1,21 @@
 """Joins that move few texts, and stay balanced when one key holds much of a table."""
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.frames import shuffle_partitions, spare_name
+from clickloom.functions.keys import spare_name
+from clickloom.llm.frames import shuffle_partitions
+from clickloom.operators.sieve import sift
 
 GROUP_SIZE = "group_size"
 
-# A Bloom filter has one 64-bit word for every four keys, up to 32 MB of bits.
-KEYS_PER_WORD = 4
-BITS_PER_KEY = 4
-MAX_FILTER_WORDS = 2**22
-
 # A key outside the largest MAX_HOT_KEYS holds less than that fraction of the rows.
 MAX_HOT_KEYS = 50_000
 ROWS_PER_SALT = 100
 
 
-def flag_possible(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add a column that is true wherever the stored ``table`` has the row's keys, and seldom else.
-
-    It comes from a broadcast Bloom filter of bounded size, so no row moves. Beyond about thirty
-    million keys ever more rows are flagged needlessly, which costs time but loses nothing.
-    """
-    words = min(max(math.ceil(table.count() / KEYS_PER_WORD), 1), MAX_FILTER_WORDS)
-    hashed = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(hashed, 32) % words
-    bits = [one_bit(F.shiftright(hashed, 6 * i)) for i in range(BITS_PER_KEY)]
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-
-    place, content = spare_name(rows, "word"), spare_name(rows, "bits")
-    bloom = table.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(content))
-    probed = rows.join(F.broadcast(bloom), word == F.col(place), "left")
-    present = F.col(content).bitwiseAND(mask).eqNullSafe(mask)
-    return probed.withColumn(name, present).drop(place, content)
-
-
-def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into those whose keys the stored ``table`` may have, and those it has not."""
-    flag = spare_name(rows, "possible")
-    flagged = flag_possible(rows, table, keys, flag)
-    return flagged.where(F.col(flag)).drop(flag), flagged.where(~F.col(flag)).drop(flag)
-
-
 def without(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An anti-join with a stored table, in which rows that surely stay are not shuffled."""
     possible, clear = sift(rows, table, keys)
@@ -90,8 +59,3 @@ def members_of(
 ) -> DataFrame:
     """The rows that belong to one of the stored ``groups``, with its columns. Others do not move."""
     return salted_join(sift(rows, groups, keys)[0], groups, keys, spread)
-
-
-def one_bit(number: Column) -> Column:
-    """A long in which only the bit named by the lowest six bits of ``number`` is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

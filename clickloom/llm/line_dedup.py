@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.llm.frames import keeps_only_result, release_shuffles, shuffle_partitions, spare_name
-from clickloom.llm.joins import GROUP_SIZE, members_of, one_bit, salted_join, sift
+from clickloom.functions.keys import spare_name
+from clickloom.llm.frames import release_shuffles, shuffle_partitions
+from clickloom.llm.joins import GROUP_SIZE, members_of, salted_join
 from clickloom.llm.words import WHITE_SPACE
+from clickloom.operators.sieve import one_bit, sift
 
 THRESHOLD = Fraction(4, 5)
 
@@ -37,7 +39,7 @@ _SET = ["fingerprint", "size", "even", "odd"]
 _ENTRY = ["set_id", "size", "rest", "even", "odd"]
 
 
-@keeps_only_result
+@storage.keeps_only_result
 def find_repeated_lines(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
     """(line, match, similarity) for each line of (doc_id, text) that has an earlier match.
 

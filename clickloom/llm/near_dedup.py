@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.llm.components import connected_components
-from clickloom.llm.frames import keeps_only_result, with_fields
-from clickloom.llm.joins import GROUP_SIZE, members_of, salted_join, sift, without
+from clickloom.llm.frames import release_shuffles, with_fields
+from clickloom.llm.joins import GROUP_SIZE, members_of, salted_join, without
 from clickloom.llm.minhash import MinHash
+from clickloom.operators.sieve import sift
 
 THRESHOLD = Fraction(4, 5)
 
@@ -39,7 +40,7 @@ DOCUMENT_BYTES = 2**12
 MARGIN = 6
 
 
-@keeps_only_result
+@storage.keeps_only_result
 def find_near_duplicates(
     docs: DataFrame,
     threshold: Fraction = THRESHOLD,
@@ -65,6 +66,7 @@ def find_near_duplicates(
     copies = _later_copies(linkable)
     members = _bucket_members(without(linkable, copies, ["doc_id", "digest"]))
     homes = storage.stage(_blocks(members, block_bytes))
+    release_shuffles(docs.sparkSession)
 
     candidates = storage.stage(
         sift(texts, homes, ["doc_id"])[0]

@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickloom import storage
-from clickloom.llm.joins import GROUP_SIZE, salted_join, sift
+from clickloom.llm.joins import GROUP_SIZE, salted_join
+from clickloom.operators.sieve import sift
 
 MIN_REVISIT_BYTES = 1000
 UNDATED = "1970-01-01T00:00:00Z"
