@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.llm.joins import salted_join
+from clickloom.llm.warc import COMPANION_TYPES
 from clickloom.operators.sieve import sift
 
 MAIN_TYPES = ("response", "revisit", "resource")
-COMPANION_TYPES = ("request", "metadata")
 
 _MAIN_FIELDS = (
     "type",
@@ -25,14 +25,14 @@ _MAIN_FIELDS = (
 )
 
 
-def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
+def assemble_captures(records: DataFrame) -> DataFrame:
     """Join the rows of ``warc.read_records`` through their WARC-Concurrent-To identifiers.
 
     Returns (capture_id, response, requests, metadata, original). ``response`` is the response,
     revisit or resource record, whose id names the capture. ``requests`` and ``metadata`` list the
     records that name it or that it names, in whichever archive they lie; metadata comes with its
     ``fields``. For a revisit, ``original`` has the payload's size and digest and the metadata of the
-    capture it refers to, or is null if that is absent. Without ``payloads``, no body is shuffled.
+    capture it refers to, or is null if that is absent.
 
     A request or metadata record without its response gives a capture with a null ``response``. Of
     main records with the same id, one is kept, and repeated companions count once. Records without
@@ -40,11 +40,9 @@ def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
     records give no captures.
     """
     is_main = F.col("type").isin(*MAIN_TYPES)
-    payload = F.col("payload") if payloads else F.when(~is_main, F.col("payload"))
-    usable = records.where(F.isnotnull("record_id") & F.col("type").isin(*MAIN_TYPES, *COMPANION_TYPES))
-    records = storage.stage(
-        usable.select("record_id", "concurrent_to", *_MAIN_FIELDS).withColumn("payload", payload)
-    )
+    usable = F.isnotnull("record_id") & (is_main | F.col("type").isin(*COMPANION_TYPES))
+    records = records.where(usable).select("record_id", "concurrent_to", *_MAIN_FIELDS)
+    records = storage.stage(records)
     mains = records.where(is_main).withColumnRenamed("record_id", "capture_id")
     companions = storage.stage(_companions(records.where(~is_main), mains))
 

@@ -98,7 +98,7 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Write the pages to ``archives/``, and list the captures that reading them back gives."""
     folder = f"{storage.output_folder(spark, output_dir)}/archives"
     warc.write_archives(read_table(spark, input_dir, "pages"), folder)
-    captures = assemble_captures(warc.read_records(spark, folder), payloads=False)
+    captures = assemble_captures(warc.read_records(spark, folder, payloads=False))
 
     def page_id(metadata: str) -> Column:
         return metadata_field(metadata, warc.PAGE_ID_FIELD).cast("long")

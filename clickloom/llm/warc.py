@@ -5,15 +5,16 @@ reaches, a retried task leaves no second copy, and a compressed archive is read
 """
 
 import base64
+import gzip
 import hashlib
 import re
-import zlib
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +29,10 @@ NO_URL = "about:blank"
 PAGE_ID_FIELD = "page-id"
 COMPRESSION_LEVEL = 3
 BATCH_BYTES = 2**23
+ROWS_AT_ONCE = 256
+
+# The records that describe a capture rather than hold its content.
+COMPANION_TYPES = ("request", "metadata")
 
 RECORD_SCHEMA = (
     "archive string, offset long, type string, record_id string, concurrent_to array<string>, "
@@ -38,6 +43,11 @@ RECORD_SCHEMA = (
 _MARKER = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RESPONSE_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+_UNSAFE_IN_URL = re.compile(r"[\x00-\x20]")
+_HOST_AND_TARGET = re.compile("([^/?#]*)/?([^#]*)")
 
 
 def write_archives(
@@ -54,35 +64,41 @@ def write_archives(
     Record ids follow from the row, so a repeated row is written again under the same ids. Other
     columns are ignored, and an empty table gives an archive without records.
     """
-    url = F.coalesce("url", F.lit(NO_URL))
-    for space in " \t\r\n":
-        url = F.replace(url, F.lit(space), F.lit(f"%{ord(space):02X}"))
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", url.alias("url"), payload.alias("payload"))
-    rows = rows.withColumn("digest", F.sha1("payload"))
-    rows = rows.withColumn("page", F.struct("page_id", "url"))
-
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    page = F.struct("page_id", F.coalesce("url", F.lit(NO_URL)).alias("url")).alias("page")
+    rows = pages.select(page, payload).withColumns(
+        {"checksum": F.xxhash64("payload"), "digest": F.sha2("payload", 256)}
+    )
     groups = (
         rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
+        .groupBy("checksum", "digest")
         .agg(F.max("page").alias("original"), F.count("*").alias(GROUP_SIZE))
     )
     shared = storage.stage(groups.where(F.col(GROUP_SIZE) > 1))
-    possible, unique = sift(rows, shared, ["digest"])
-    decided = salted_join(possible, shared, ["digest"], "page", "left")
+    possible, unique = sift(rows, shared, ["checksum"])
+    decided = salted_join(possible, shared, ["checksum", "digest"], "page", "left")
     captures = decided.unionByName(unique, allowMissingColumns=True)
 
-    # The text sink ends every row with a separator, so that supplies each row's last byte.
-    members = captures.select(_gzip_members(_records(date), "digest").cast("string"))
-    members.write.options(**storage.WRITE_OPTIONS).text(folder, compression="none", lineSep="\0")
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The text sink ends every row with a separator, which here supplies the row's last byte.
+        # That is always zero: the highest of the four that give the short last member's length.
+        for part in _slices(batches):
+            members = [_capture(date=date, **row)[:-1] for row in part.to_pylist()]
+            yield pa.record_batch({"members": pa.array(members, pa.binary())})
+
+    members = captures.select("page", "payload", "original").mapInArrow(render, "members binary")
+    writer = members.select(F.col("members").cast("string")).write.options(**storage.WRITE_OPTIONS)
+    writer.text(folder, compression="none", lineSep="\0")
     storage.change_suffix(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row per record in the ``.warc.gz`` and ``.warc`` files at or below ``folder``.
 
     An HTTP block is split into ``http_head`` and ``payload``, which is left as it was sent. Its size
     and hex SHA-1 are computed; ``declared_digest`` is the header's, in hex if it is a SHA-1.
+    Without ``payloads``, only those of requests and metadata are returned.
+
     ``offset`` counts uncompressed bytes. A malformed or cut record gives a row with an ``error``,
     and reading goes on at the next. Uncompressed files are loaded whole, so compress large ones.
     """
@@ -94,14 +110,15 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         return rows.select("_metadata.file_path", F.col("value").cast("binary"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256))
-        rows = (row for part in slices for row in zip(*part.to_pydict().values()))
+        rows = (row for part in _slices(batches) for row in zip(*part.to_pydict().values()))
         records, held = [], 0
         for archive, own in groupby(rows, itemgetter(0)):
             chunks = (_MARKER * bool(n) + piece for n, (_, piece) in enumerate(own))
             for record in parse_records(chunks):
+                if not payloads and record.get("type") not in COMPANION_TYPES:
+                    record.pop("payload", None)
                 records.append(record | {"archive": archive})
-                held += record.get("payload_bytes", 0) + 2**10
+                held += len(record.get("payload", b"")) + 2**10
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(records, arrow_schema)
                     records, held = [], 0
@@ -180,73 +197,56 @@ def _record(headers: dict[str, list[str]], block: bytes) -> dict:
     }
 
 
-def _record_id(page: Column, kind: str) -> Column:
-    """A name-based UUID of the page, its payload and the kind of record."""
-    digits = F.md5(F.concat_ws(" ", F.lit(kind), "digest", page["url"], page["page_id"].cast("string")))
-    pattern = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
-    return F.regexp_replace(digits, pattern, "<urn:uuid:$1-$2-3$3-8$4-$5>")
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch[start : start + ROWS_AT_ONCE]
+
 
+def _capture(page: dict, payload: bytes, original: dict | None, date: str) -> bytes:
+    """The gzip members of a page's response or revisit, request and metadata."""
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
-def _records(date: str) -> Column:
-    """The response or revisit, request and metadata of a row. The first lacks its digest header."""
-    page = F.col("page")
-    original = F.when(F.col("original") != page, F.col("original"))
-    main_id = _record_id(page, "response")
+    def address(of: dict) -> str:
+        return _UNSAFE_IN_URL.sub(lambda match: f"%{ord(match[0]):02X}", of["url"])
 
-    def lines(fields: dict) -> Column:
-        written = [F.concat(F.lit(f"{name}: "), F.lit(v), F.lit("\r\n")) for name, v in fields.items()]
-        return F.concat_ws("", *written)
+    def record_id(of: dict, kind: str) -> str:
+        name = f"{kind} {digest} {of['page_id']} {of['url']}"
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
-    def record(fields: dict, *block: Column) -> Column:
-        content = F.concat(*[part.cast("binary") for part in block])
-        fields |= {"WARC-Date": date, "WARC-Target-URI": page["url"]}
-        head = F.concat(lines(fields | {"Content-Length": F.length(content)}), F.lit("\r\n"))
-        return F.concat(head.cast("binary"), content, F.lit(_BLANK_LINE))
+    def member(fields: dict, block: bytes) -> bytes:
+        fields |= {"WARC-Date": date, "WARC-Target-URI": url, "Content-Length": len(block)}
+        head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
+        record = f"WARC/1.1\r\n{head}\r\n".encode() + block + _BLANK_LINE
+        return gzip.compress(record, COMPRESSION_LEVEL, mtime=0)
 
-    def companion(kind: str, content_type: str, block: Column) -> Column:
-        fields = {"WARC-Type": kind, "WARC-Record-ID": _record_id(page, kind)}
-        return record(fields | {"WARC-Concurrent-To": main_id, "Content-Type": content_type}, block)
+    def companion(kind: str, content_type: str, block: str) -> bytes:
+        own = {"WARC-Type": kind, "WARC-Record-ID": record_id(page, kind)}
+        tie = {"WARC-Concurrent-To": main["WARC-Record-ID"], "Content-Type": content_type}
+        return member(own | tie, block.encode())
 
-    is_revisit = original.isNotNull()
-    of_revisits = {
-        "WARC-Profile": F.lit(_REVISIT_PROFILE),
-        "WARC-Refers-To": _record_id(original, "response"),
-        "WARC-Refers-To-Target-URI": original["url"],
-        "WARC-Refers-To-Date": F.lit(date),
+    url, response = address(page), _RESPONSE_HEAD % len(payload)
+    main = {
+        "WARC-Type": "response",
+        "WARC-Record-ID": record_id(page, "response"),
+        "WARC-Payload-Digest": f"sha1:{digest}",
+        "Content-Type": "application/http; msgtype=response",
     }
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
-    response = record(
-        {
-            "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
-            "WARC-Record-ID": main_id,
-            **{name: F.when(is_revisit, value) for name, value in of_revisits.items()},
-            "Content-Type": "application/http; msgtype=response",
-        },
-        F.concat(F.lit("HTTP/1.1 200 OK\r\n"), lines(http_fields), F.lit("\r\n")),
-        F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
+    if original in (None, page):
+        response += payload
+    else:
+        main |= {
+            "WARC-Type": "revisit",
+            "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Refers-To": record_id(original, "response"),
+            "WARC-Refers-To-Target-URI": address(original),
+            "WARC-Refers-To-Date": date,
+        }
+    host, target = _HOST_AND_TARGET.match(url.partition("://")[2]).groups()
+    request = f"GET /{target} HTTP/1.1\r\nHost: {host}\r\n\r\n"
+    metadata = "" if page["page_id"] is None else f"{PAGE_ID_FIELD}: {page['page_id']}\r\n"
+    return (
+        member(main, response)
+        + companion("request", "application/http; msgtype=request", request)
+        + companion("metadata", "application/warc-fields", metadata)
     )
-    host, target = (F.regexp_extract(page["url"], "://([^/?#]*)/?([^#]*)", part) for part in (1, 2))
-    get = F.concat(F.lit("GET /"), target, F.lit(" HTTP/1.1\r\nHost: "), host, F.lit("\r\n\r\n"))
-    return F.array(
-        response,
-        companion("request", "application/http; msgtype=request", get),
-        companion("metadata", "application/warc-fields", lines({PAGE_ID_FIELD: page["page_id"]})),
-    )
-
-
-def _gzip_members(records: Column, digest: str) -> Column:
-    """A capture's records with version line and base32 digest, compressed, less a last zero byte."""
-
-    def member(content: bytes) -> bytes:
-        return zlib.compress(content, COMPRESSION_LEVEL, wbits=31)
-
-    def capture(parts: list[bytes], sha1: str) -> bytes:
-        parts[0] = b"WARC-Payload-Digest: sha1:%b\r\n%b" % (base64.b32encode(bytes.fromhex(sha1)), parts[0])
-        # A member ends with its length as four bytes, the highest last, and metadata is short.
-        return b"".join(member(b"WARC/1.1\r\n" + part) for part in parts)[:-1]
-
-    @F.arrow_udf("binary")
-    def compress(captures: pa.Array, digests: pa.Array) -> pa.Array:
-        return pa.array([capture(c.as_py(), d.as_py()) for c, d in zip(captures, digests)], pa.binary())
-
-    return compress(records, digest)
