@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,6 @@ from clickloom.functions.constants import constant_rows
 from clickloom.llm.frames import with_fields
 from clickloom.llm.markov import MarkovModel, count_grams, longest_grams
 from clickloom.llm.words import in_chunks, run_sums
-from clickloom.session import in_parallel
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -25,8 +24,6 @@ CALIBRATION_FOLDS = 5
 
 # Ratios are bounded by the smoothing, so their histogram is too.
 BINS_PER_NAT = 256
-CALIBRATION_STEPS = 100
-CALIBRATION_RIDGE = 1e-3
 
 
 class UrlRule(NamedTuple):
@@ -39,42 +36,38 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Models of accepted and rejected URLs, and the logistic curve that calibrates their ratio."""
+    """Models of accepted and rejected URLs, and a rising curve from ratios to probabilities."""
 
     accepted: MarkovModel
     rejected: MarkovModel
-    slope: float = 0.0
-    intercept: float = 0.0
+    ratios: Sequence[float] = (0.0,)
+    probabilities: Sequence[float] = (0.5,)
 
     @classmethod
     def fit(
         cls, examples: DataFrame, order: int = ORDER, min_support: float = MIN_SUPPORT
     ) -> "UrlModel":
-        """Count all rows of (url, rejected) with a non-null label, repeats included.
+        """Learn from all rows of (url, rejected) with a non-null label, repeats included.
 
-        The curve is fitted on a fifth of the URLs, as judged by models of the rest. If a class is
-        absent from the examples, there is nothing to tell apart and every probability is 0.5.
+        Four fifths of the URLs are counted, and the rest calibrate the ratio. If a class is absent
+        from those counted, there is nothing to tell apart and every probability is 0.5.
         """
+        rows = examples.select("url", "rejected").dropna(subset="rejected")
         held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
-        rows = examples.select("url", "rejected", held_out.alias("held_out")).dropna(subset="rejected")
-        group = F.col("rejected").cast("int") + 2 * F.col("held_out").cast("int")
+        texts = rows.where(~held_out).select(F.col("rejected").cast("int"), "url")
         with storage.short_lived_stages():
-            texts = rows.select(group.alias("group"), F.col("url").alias("text"))
-            counts = storage.stage(count_grams(texts, order))
+            counts = storage.stage(count_grams(texts.toDF("group", "text"), order))
+            models = [
+                MarkovModel.from_counts(counts.where(F.col("group") == label), order, min_support)
+                for label in (0, 1)
+            ]
+        if not all(len(model.grams) for model in models):
+            return cls(*models)
 
-            def model_of(groups: Sequence[int]) -> MarkovModel:
-                chosen = counts.where(F.col("group").isin(*groups))
-                return MarkovModel.from_counts(chosen, order, min_support)
-
-            models = in_parallel(examples.sparkSession, model_of, [(0,), (1,), (0, 2), (1, 3)])
-
-        trial, final = cls(*models[:2]), cls(*models[2:])
-        if not (len(final.accepted.grams) and len(final.rejected.grams)):
-            return final
         binned = F.round(F.col("log_ratio") * BINS_PER_NAT) / BINS_PER_NAT
-        histogram = trial.score(rows.where("held_out")).groupBy(binned, "rejected").count()
-        slope, intercept = _calibration(np.array(sorted(histogram.collect()), float).reshape(-1, 3))
-        return replace(final, slope=slope, intercept=intercept)
+        bins = cls(*models).score(rows.where(held_out)).groupBy(binned)
+        histogram = sorted(bins.agg(F.count_if("rejected"), F.count("*")).collect())
+        return cls(*models, *_isotonic_curve(histogram))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``log_ratio`` and the calibrated ``block_probability`` of each row's ``url``.
@@ -82,11 +75,11 @@ class UrlModel:
         The ratio is the log likelihood as a rejected URL minus that as an accepted one, divided by
         the length. A null URL is scored as an empty one.
         """
-        order = self.accepted.order
+        order, curve = self.accepted.order, (self.ratios, self.probabilities)
         shared = rows.sparkSession.sparkContext.broadcast([vars(self.accepted), vars(self.rejected)])
 
-        @F.arrow_udf("double")
-        def log_ratio(urls: pa.Array) -> pa.Array:
+        @F.arrow_udf("log_ratio double, block_probability double")
+        def judge(urls: pa.Array) -> pa.Array:
             accepted, rejected = (MarkovModel(**fields) for fields in shared.value)
             ratios = []
             for chunk in in_chunks(urls):
@@ -94,11 +87,11 @@ class UrlModel:
                 distinct, places = np.unique(grams, return_inverse=True)
                 evidence = np.log(rejected.probabilities(distinct) / accepted.probabilities(distinct))
                 ratios.append(run_sums(evidence[places], bounds) / np.diff(bounds))
-            return pa.array(np.concatenate(ratios))
+            ratios = np.concatenate(ratios)
+            columns = [ratios, np.interp(ratios, *curve)]
+            return pa.StructArray.from_arrays(columns, ["log_ratio", "block_probability"])
 
-        scored = with_fields(rows, F.struct(log_ratio("url").alias("log_ratio")))
-        margin = self.slope * F.col("log_ratio") + self.intercept
-        return scored.withColumn("block_probability", 1 / (1 + F.exp(-margin)))
+        return with_fields(rows, judge("url"))
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -139,25 +132,18 @@ def judge_urls(
     return model.score(ruled).withColumn("verdict", F.coalesce("verdict", learned))
 
 
-def _calibration(histogram: np.ndarray) -> tuple[float, float]:
-    """Platt scaling of (ratio, rejected, count), which falls back to the plain ratio without data."""
-    ratio, rejected, count = histogram.T
-    positives, negatives = count @ rejected, count @ (1 - rejected)
-    target = np.where(rejected, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs, plain = np.column_stack([ratio, np.ones_like(ratio)]), np.array([1.0, 0.0])
-    if not (positives and negatives):
-        return 1.0, 0.0
-
-    def loss(curve: np.ndarray) -> float:
-        margin = inputs @ curve
-        penalty = CALIBRATION_RIDGE * np.sum((curve - plain) ** 2) / 2
-        return count @ (np.logaddexp(0, margin) - target * margin) + penalty
-
-    curve = np.zeros(2)
-    for _ in range(CALIBRATION_STEPS):
-        chance = (1 + np.tanh(inputs @ curve / 2)) / 2
-        gradient = inputs.T @ (count * (chance - target)) + CALIBRATION_RIDGE * (curve - plain)
-        bend = (inputs.T * count * chance * (1 - chance)) @ inputs + CALIBRATION_RIDGE * np.eye(2)
-        newton = np.linalg.solve(bend, gradient)
-        curve = min((curve - newton / 4**halvings for halvings in range(6)), key=loss)
-    return float(curve[0]), float(curve[1])
+def _isotonic_curve(histogram: Sequence[tuple[float, int, int]]) -> tuple[list, list]:
+    """Ratios and rising shares of rejections, by pooling adjacent bins of (ratio, rejected, all).
+
+    Without both classes among the bins, the sign of the ratio decides.
+    """
+    pools = []
+    for ratio, rejected, count in histogram:
+        pool = np.array([ratio * count, rejected, count])
+        while pools and pools[-1][1] * pool[2] >= pool[1] * pools[-1][2]:
+            pool += pools.pop()
+        pools.append(pool)
+    if not 0 < sum(pool[1] for pool in pools) < sum(pool[2] for pool in pools):
+        return [-1.0, 1.0], [0.0, 1.0]
+    summed_ratios, rejections, counts = np.transpose(pools)
+    return (summed_ratios / counts).tolist(), (rejections / counts).tolist()
