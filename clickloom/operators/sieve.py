@@ -13,6 +13,7 @@ from clickloom.functions.keys import spare_name
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 4
 MAX_FILTER_WORDS = 2**22
+WORDS_PER_TASK = 2**13
 
 
 def flag_possible(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -29,7 +30,8 @@ def flag_possible(rows: DataFrame, table: DataFrame, keys: Sequence[str], name:
 
     place, content = spare_name(rows, "word"), spare_name(rows, "bits")
     bloom = table.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(content))
-    probed = rows.join(F.broadcast(bloom), word == F.col(place), "left")
+    gathered = bloom.coalesce(math.ceil(words / WORDS_PER_TASK))
+    probed = rows.join(F.broadcast(gathered), word == F.col(place), "left")
     present = F.col(content).bitwiseAND(mask).eqNullSafe(mask)
     return probed.withColumn(name, present).drop(place, content)
 
