@@ -21,21 +21,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _stored(links)
     for step in cycle((_large_star, _small_star)):
         nodes = storage.stage(_neighbourhoods(links))
-        if nodes.where((F.col("lowest") < F.col("node")) & (F.col(GROUP_SIZE) > 1)).isEmpty():
-            return links.toDF("node", "component")
+        attached = nodes.where(F.col("lowest") < F.col("node"))
+        if attached.where(F.col("highest") != F.col("lowest")).isEmpty():
+            return attached.select("node", F.col("lowest").alias("component"))
         links = _stored(step(links, nodes))
 
 
 def _stored(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     ordered = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    return storage.stage(ordered.distinct())
+    return storage.stage(ordered)
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """Per node, its number of links and the lowest of itself and its neighbours."""
-    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    return ends.groupBy("node").agg(F.min("low").alias("lowest"), F.count("*").alias(GROUP_SIZE))
+    """Per node: the lowest of itself and its neighbours, the highest neighbour, and its links."""
+    ends = links.withColumn("node", F.explode(F.array("high", "low")))
+    neighbour = F.when(F.col("node") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return ends.groupBy("node").agg(
+        F.min("low").alias("lowest"),
+        F.max(neighbour).alias("highest"),
+        F.count("*").alias(GROUP_SIZE),
+    )
 
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -23,17 +23,23 @@ def without(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: Column | str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, dealing each hot key over many tasks.
 
-    ``spread`` tells the rows of a key apart. Keys are counted in ``rows``, unless the table has one
-    row per key and states its ``group_size``.
+    ``spread`` tells the rows of a key apart. Keys are counted in ``rows``, unless ``sizes`` or else
+    the table has one row per key and states its ``group_size``.
     """
     hot_key, salts, salt = (spare_name(rows, name) for name in ("hot_key", "salts", "salt"))
     hashed = F.xxhash64(*keys)
-    if GROUP_SIZE in table.columns:
-        sizes = table.select(hashed.alias(hot_key), GROUP_SIZE)
+    sizes = table if sizes is None else sizes
+    if GROUP_SIZE in sizes.columns:
+        sizes = sizes.select(hashed.alias(hot_key), GROUP_SIZE)
     else:
         sizes = rows.groupBy(hashed.alias(hot_key)).agg(F.count("*").alias(GROUP_SIZE))
     needed = F.least(F.ceil(F.col(GROUP_SIZE) / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))

@@ -33,7 +33,7 @@ from clickloom.operators.sieve import sift
 THRESHOLD = Fraction(4, 5)
 
 # A document counts as its text plus a fixed charge, which bounds a block's number of members.
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
 DOCUMENT_BYTES = 2**12
 
 # An estimate this many standard errors below the threshold rules a pair out.
@@ -57,27 +57,24 @@ def find_near_duplicates(
     texts, and each gets its result. Texts of any length are read whole, other columns are ignored,
     and an empty table gives an empty result.
     """
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sized = texts.select("*", digest, (F.octet_length("text") + DOCUMENT_BYTES).alias("bytes"))
-    sketches = storage.stage(with_fields(sized, minhash.sketch(F.col("text"))).drop("text"))
-
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = _later_copies(linkable)
-    members = _bucket_members(without(linkable, copies, ["doc_id", "digest"]))
-    homes = storage.stage(_blocks(members, block_bytes))
+    sketches = storage.stage(
+        _sketched(texts, minhash).select(
+            "doc_id",
+            "n_shingles",
+            "bands",
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+            (F.octet_length("text") + DOCUMENT_BYTES).alias("bytes"),
+        )
+    )
+    originals, copy_links = _merge_copies(_linkable(sketches))
+    homes = _deal(_bucket_members(originals), block_bytes)
     release_shuffles(docs.sparkSession)
 
-    candidates = storage.stage(
-        sift(texts, homes, ["doc_id"])[0]
-        .select("*", digest)
-        .join(sift(linkable, homes, ["doc_id"])[0], ["doc_id", "digest"])
-        .dropDuplicates(["doc_id", "digest"])
-        .select("doc_id", "text", "bands", "signature")
-    )
+    # Few documents share a bucket. Sketching those again is cheaper than joining all signatures.
+    candidates = storage.stage(_linkable(_sketched(sift(texts, homes, ["doc_id"])[0], minhash)))
     link = partial(_links_in_blocks, candidates=candidates, threshold=threshold, minhash=minhash)
-    links = _all_links(members.join(homes, "doc_id"), link, block_bytes)
-    components = connected_components(links.union(copies.select("doc_id", "original")))
+    components = connected_components(_all_links(homes, link, block_bytes).union(copy_links))
 
     labelled = _with_component(sketches.select("doc_id", "n_shingles"), components)
     kept = F.col("component").eqNullSafe(F.col("doc_id"))
@@ -93,76 +90,94 @@ def drop_near_duplicates(
     return without(docs, dropped.select(F.col("doc_id").cast(id_type)), ["doc_id"])
 
 
-def _later_copies(sketches: DataFrame) -> DataFrame:
-    """(digest, doc_id, original) for documents whose text also comes under a smaller id."""
-    digests = sketches.select("digest", "doc_id")
-    groups = _shared(digests, "digest", "original")
-    copies = members_of(digests, groups, ["digest"], "doc_id")
-    return storage.stage(copies.where(F.col("doc_id") != F.col("original")).drop(GROUP_SIZE))
+def _sketched(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    return with_fields(texts, minhash.sketch(F.col("text")))
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """(bucket, doc_id, bytes, leader) for the buckets with several members."""
-    banded = sketches.select(F.explode("bands").alias("bucket"), "doc_id", "bytes")
-    buckets = _shared(banded, "bucket", "leader")
-    return storage.stage(members_of(banded, buckets, ["bucket"], "doc_id").drop(GROUP_SIZE))
+def _linkable(sketches: DataFrame) -> DataFrame:
+    return sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
 
-def _shared(rows: DataFrame, key: str, first: str) -> DataFrame:
-    groups = rows.groupBy(key).agg(F.min("doc_id").alias(first), F.count("*").alias(GROUP_SIZE))
-    return storage.stage(groups.where(F.col(GROUP_SIZE) > 1))
+def _merge_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per distinct text under its smallest id, and links to that from all its ids."""
+    same = [F.first(name).alias(name) for name in ("bands", "bytes")]
+    texts = sketches.groupBy("digest")
+    texts = texts.agg(F.min("doc_id").alias("original"), F.count("*").alias(GROUP_SIZE), *same)
+    texts = storage.stage(texts)
+    shared = texts.where(F.col(GROUP_SIZE) > 1).select("digest", "original", GROUP_SIZE)
+    copies = members_of(sketches.select("digest", "doc_id"), shared, ["digest"], "doc_id")
+    return texts.withColumnRenamed("original", "doc_id"), copies.select("doc_id", "original")
 
 
-def _blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """(doc_id, block): documents with the same smallest leader, dealt into blocks that fit."""
-    docs = members.groupBy("doc_id").agg(F.min("leader"), F.max("bytes"))
-    docs = docs.toDF("doc_id", "anchor", "bytes")
-    circles = docs.groupBy("anchor").agg(
-        F.ceil(F.sum("bytes") / block_bytes).alias("blocks"), F.count("*").alias(GROUP_SIZE)
+def _bucket_members(sketches: DataFrame) -> DataFrame:
+    """(bucket, doc_id, bytes, leader, load) for the buckets with several members."""
+    banded = sketches.select(F.explode("bands").alias("bucket"), "doc_id", "bytes")
+    buckets = banded.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"),
+        F.sum("bytes").alias("load"),
+        F.count("*").alias(GROUP_SIZE),
     )
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    return salted_join(docs, circles, ["anchor"], "doc_id").select("doc_id", block.alias("block"))
+    shared = storage.stage(buckets.where(F.col(GROUP_SIZE) > 1))
+    return members_of(banded, shared, ["bucket"], "doc_id")
+
+
+def _deal(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Per document, its ``buckets`` and a ``block`` with others that have the same smallest leader.
+
+    Of any one bucket, a block takes about ``block_bytes`` at most. Its members all come from the
+    buckets of one leader, so the number of bands bounds its size.
+    """
+    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.max("load") / block_bytes)))).cast("long")
+    block = F.xxhash64(F.min("leader"), F.pmod(F.xxhash64("doc_id"), parts))
+    buckets = F.collect_set(F.struct("bucket", "leader", "bytes"))
+    docs = members.groupBy("doc_id").agg(block.alias("block"), buckets.alias("buckets"))
+    return storage.stage(docs)
 
 
 def _all_links(
-    members: DataFrame, link: Callable[[DataFrame], DataFrame], block_bytes: int
+    homes: DataFrame, link: Callable[[DataFrame], DataFrame], block_bytes: int
 ) -> DataFrame:
     """Enough links to connect every similar pair that shares a bucket."""
-    at_home = members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id"), "block")
-    groups = connected_components(link(at_home.distinct().withColumn("component", F.col("doc_id"))))
+    attending = F.explode(F.array_union(F.array("doc_id"), "buckets.leader"))
+    visits = homes.select(attending.alias("doc_id"), "block").distinct()
+    groups = connected_components(link(visits.withColumn("component", F.col("doc_id"))))
 
-    followers = members.where(F.col("doc_id") != F.col("leader"))
-    followers = storage.stage(_with_component(followers, groups))
+    members = _with_component(homes, groups).select("*", F.inline("buckets")).drop("buckets")
+    followers = storage.stage(members.where(F.col("doc_id") != F.col("leader")))
     unsettled = storage.stage(_unsettled_buckets(followers))
     if unsettled.isEmpty():
         return groups
-    contested = members_of(followers, unsettled, ["bucket"], "doc_id").drop(GROUP_SIZE)
-    meetings = _meetings(storage.stage(contested), block_bytes)
-    return groups.union(link(_with_component(meetings, groups)))
+    return groups.union(link(_with_component(_meetings(followers, unsettled, block_bytes), groups)))
 
 
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that span several groups and several blocks, each with its ``main`` group."""
+    """The buckets that span several groups and blocks, with the main group and the others' load."""
     shares = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("members"), F.min("block").alias("low"), F.max("block").alias("high")
+        F.count("*").alias(GROUP_SIZE),
+        F.sum("bytes").alias("bytes"),
+        F.min("block").alias("low"),
+        F.max("block").alias("high"),
     )
     buckets = shares.groupBy("bucket").agg(
-        F.max(F.struct("members", "component"))["component"].alias("main"),
-        F.sum("members").alias(GROUP_SIZE),
+        F.max(F.struct("bytes", "component"))["component"].alias("main"),
+        (F.sum("bytes") - F.max("bytes")).alias("load"),
+        F.sum(GROUP_SIZE).alias(GROUP_SIZE),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("unsettled"),
     )
     return buckets.where("unsettled").drop("unsettled")
 
 
-def _meetings(members: DataFrame, block_bytes: int) -> DataFrame:
+def _meetings(members: DataFrame, unsettled: DataFrame, block_bytes: int) -> DataFrame:
     """(doc_id, block), so that each member outside a bucket's main group meets all the others."""
-    outside = members.where(F.col("component") != F.col("main"))
-    parties = _blocks(outside, block_bytes).withColumnRenamed("block", "party")
-    guests = storage.stage(outside.select("bucket", "doc_id").join(parties, "doc_id"))
+    members = storage.stage(members_of(members, unsettled, ["bucket"], "doc_id"))
+    parties = _deal(members.where(F.col("component") != F.col("main")), block_bytes)
+    guests = parties.select(F.explode("buckets.bucket").alias("bucket"), "doc_id", "block")
+    guests = guests.withColumnRenamed("block", "party")
     hosts = members.select("bucket", "doc_id", "block")
 
     def attending(side: DataFrame, other_side: DataFrame) -> DataFrame:
-        met = salted_join(side, other_side.drop("doc_id").distinct(), ["bucket"], "doc_id")
+        places = other_side.drop("doc_id").distinct()
+        met = salted_join(side, places, ["bucket"], "doc_id", sizes=unsettled)
         return met.select("doc_id", F.xxhash64("party", "block").alias("block"))
 
     return attending(guests, hosts).union(attending(hosts, guests)).distinct()
