@@ -13,6 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.keys import quoted
 from clickloom.session import in_parallel
 
 # Restarts rely on the _SUCCESS marker, and a rerun must replace all partitions of its table.
@@ -119,8 +120,8 @@ def write_table(
 ) -> DataFrame:
     """Store ``rows`` as a Parquet table in place of an earlier version, and read them back."""
     rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder, mode=mode)
-    schema = rows.schema.toNullable()
-    return rows.sparkSession.read.schema(schema).parquet(folder).to(schema)
+    stored = rows.sparkSession.read.schema(rows.schema.toNullable()).parquet(folder)
+    return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
 
 def write_json(spark: SparkSession, document: dict, folder: str) -> None:
