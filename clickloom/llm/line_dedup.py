@@ -10,6 +10,7 @@ do, and the rest are verified on their words. One earlier match settles a line,
 against a few early ones first, and a large group of similar lines costs linear work.
 """
 
+import json
 from fractions import Fraction
 from functools import reduce
 
@@ -20,14 +21,13 @@ from clickloom import storage
 from clickloom.functions.keys import spare_name
 from clickloom.llm.frames import release_shuffles, shuffle_partitions
 from clickloom.llm.joins import GROUP_SIZE, members_of, salted_join
-from clickloom.llm.words import WHITE_SPACE
 from clickloom.operators.sieve import one_bit, sift
 
 THRESHOLD = Fraction(4, 5)
 
 # Words are counted in a hashed table of bounded size, on a scale of this many steps per doubling.
 # Any order of the words gives the exact result; a better one gives fewer candidates.
-MAX_COUNTERS = 2**20
+MAX_COUNTERS = 2**18
 STEPS_PER_DOUBLING = 2
 COUNTERS_PER_ROW = 2**10
 
@@ -48,8 +48,8 @@ def find_repeated_lines(docs: DataFrame, threshold: Fraction = THRESHOLD) -> Dat
     """
     texts = docs.select("doc_id", _version(), "text").dropna()
     commonness, crowded_from = _commonness(texts)
-    sets, copies = _distinct_sets(texts, commonness, threshold)
-    entries = _contested_entries(sets, commonness, crowded_from, threshold)
+    sets, copies = _distinct_sets(texts, commonness, crowded_from, threshold)
+    entries = _contested_entries(sets, threshold)
     return reduce(DataFrame.union, _similar_sets(texts, entries, threshold), copies)
 
 
@@ -104,20 +104,13 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _words(text: str) -> Column:
     """The lower-case words, with an empty string wherever white space repeats."""
-    spaced = F.lower(text)
-    for other_space in WHITE_SPACE.replace(" ", ""):
-        spaced = F.replace(spaced, F.lit(other_space), F.lit(" "))
-    return F.split(spaced, " ")
+    return F.split(F.lower(text), r"\s")
 
 
-def _token(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(2**_HASH_BITS - 1)
-
-
-def _commonness(texts: DataFrame) -> tuple[bytes, int]:
+def _commonness(texts: DataFrame) -> tuple[list[int], int]:
     """The table of word counts on a log scale, and the level from which a word would fill a task."""
     words = texts.select(F.explode(_words("text")).alias("word"))
-    counts = words.groupBy(_token(F.col("word")).bitwiseAND(MAX_COUNTERS - 1).alias("counter")).count()
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(MAX_COUNTERS - 1).alias("counter")).count()
     level = F.floor(STEPS_PER_DOUBLING * F.log2("count"))
     packed = counts.groupBy(F.floor(F.col("counter") / COUNTERS_PER_ROW)).agg(
         F.collect_list(F.col("counter") * 128 + level).alias("levels"), F.sum("count").alias("words")
@@ -131,43 +124,49 @@ def _commonness(texts: DataFrame) -> tuple[bytes, int]:
             counter, value = divmod(entry, 128)
             table[counter % len(table)] = max(table[counter % len(table)], value)
     task_share = sum(row.words for row in rows) // shuffle_partitions(texts)
-    return bytes(table), STEPS_PER_DOUBLING * (task_share // 16).bit_length()
-
-
-def _level(token: Column, commonness: bytes) -> Column:
-    counter = token.bitwiseAND(len(commonness) - 1).cast("int")
-    return F.ascii(F.substring(F.lit(commonness), counter + 1, F.lit(1)).cast("string"))
+    return list(table), STEPS_PER_DOUBLING * (task_share // 16).bit_length()
 
 
 def _distinct_sets(
-    texts: DataFrame, commonness: bytes, threshold: Fraction
+    texts: DataFrame, commonness: list[int], crowded_from: int, threshold: Fraction
 ) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets with their first place and prefix, and the later lines of each as matches."""
+    """The distinct sets with their first place and prefix, and their later lines as matches.
+
+    In a prefix, the words that would fill a task are negative.
+    """
+    levels = F.from_json(F.lit(json.dumps(commonness)), "array<long>")
+
+    def ranked(hashed: Column) -> Column:
+        level = levels[hashed.bitwiseAND(len(commonness) - 1)]
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed.bitwiseAND(2**_HASH_BITS - 1))
 
-    def ranked(token: Column) -> Column:
-        return F.shiftleft(_level(token, commonness).cast("long"), _HASH_BITS) + token
+    def parity(half: str) -> Column:
+        bit = f"shiftleft(shiftright({half}token, 6) & 1, int(token & 63))"
+        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {bit})")
 
-    def parity(half: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            in_half = token.bitwiseAND(64) == 64 * half
-            return F.when(in_half, bits.bitwiseXOR(one_bit(token))).otherwise(bits)
+    def shortened(token: Column) -> Column:
+        short = token.bitwiseAND(2**31 - 1).cast("int")
+        return F.when(token < crowded_from << _HASH_BITS, short).otherwise(F.bitwise_not(short))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def step(rows: DataFrame, tokens: Column) -> DataFrame:
+        # Inside a lambda function nothing is compiled, and a generator keeps the steps apart.
+        return rows.select("place", F.explode(F.array(tokens)).alias("tokens"))
 
-    tokens = F.array_except(F.transform(_words("text"), _token), F.array(_token(F.lit(""))))
-    by_rarity = F.sort_array(F.transform(tokens, ranked))
-    ordered = _lines(texts).select("place", F.explode(F.array(by_rarity)).alias("tokens"))
+    hashed = F.transform(_words("text"), lambda word: F.xxhash64(word))
+    lines = step(_lines(texts), F.transform(hashed, ranked))
+    in_set = F.array_except("tokens", F.array(ranked(F.xxhash64(F.lit("")))))
     size, spare = F.size("tokens"), 1 - threshold
     prefix_size = F.floor(size.cast("long") * spare.numerator / spare.denominator).cast("int") + 1
-    prefix = F.transform(F.slice("tokens", 1, prefix_size), lambda t: t.bitwiseAND(2**31 - 1))
     lines = storage.stage(
-        ordered.where(size > 0).select(
+        step(lines, F.sort_array(in_set))
+        .where(size > 0)
+        .select(
             "place",
             F.xxhash64("tokens").alias("fingerprint"),
             size.alias("size"),
-            parity(0).alias("even"),
-            parity(1).alias("odd"),
-            prefix.cast("array<int>").alias("prefix"),
+            parity("~").alias("even"),
+            parity("").alias("odd"),
+            F.transform(F.slice("tokens", 1, prefix_size), shortened).alias("prefix"),
         )
     )
     sets = lines.groupBy(*_SET).agg(
@@ -201,20 +200,20 @@ def _may_match(threshold: Fraction) -> Column:
     return by_length & by_position & by_parity
 
 
-def _contested_entries(
-    sets: DataFrame, commonness: bytes, crowded_from: int, threshold: Fraction
-) -> DataFrame:
+def _contested_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix entries that pass the filters with any other, each with its set's first place.
 
     Entries of very common words skip this screening, so that they never meet in one task.
     """
     entries = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.withColumn("rest", F.expr("size - position")).select("token", *_ENTRY)
-    crowded = _level(F.col("token"), commonness) >= crowded_from
-    usual = entries.where(~crowded)
-    others = _as_other(usual).withColumnRenamed("token", "other_token")
+    entries = entries.withColumn("rest", F.expr("size - position"))
+    # Without nullable columns both sides get the same filters, and so share one shuffle.
+    entries = entries.select(*[F.coalesce(name, F.lit(0)).alias(name) for name in ("token", *_ENTRY)])
+    usual = entries.where(F.col("token") >= 0)
+    others = _as_other(usual).withColumnRenamed("token", "other_token").hint("merge")
     partners = F.expr("token = other_token AND set_id != other_set_id") & _may_match(threshold)
-    contested = storage.stage(usual.join(others, partners, "left_semi").union(entries.where(crowded)))
+    screened = usual.join(others, partners, "left_semi")
+    contested = storage.stage(screened.union(entries.where(F.col("token") < 0)))
     release_shuffles(sets.sparkSession)
     places = sift(sets.select("set_id", F.col("first").alias("place")), contested, ["set_id"])[0]
     return storage.stage(contested.join(places, "set_id"))
