@@ -1,21 +1,25 @@
-"""Features kept current batch by batch, for scheduled refreshes and streams alike.
+"""Features and blends kept current batch by batch, for scheduled refreshes and streams alike.
 
-Each class owns stored tables in a folder. ``add`` takes a named batch of clicks with time fields.
-It touches only the stored rows that share a key with the batch, ignores a batch it already has, and
-may be repeated after a stop.
+Each class owns stored tables in a folder. ``add`` takes a named batch, of clicks with time fields
+or of scores. It reads only the buckets and shuffles only the stored rows that share a key with the
+batch, ignores a batch it already has, and may be repeated after a stop.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.functions.keys import all_present
+from clickloom.functions.statistics import row_mean
 from clickloom.operators import specs
 from clickloom.operators.features import add_features
 from clickloom.operators.lookups import attach
+from clickloom.operators.scores import model_columns
 from clickloom.session import in_parallel
 from clickloom.sources.batch_table import BatchTable
-from clickloom.sources.tables import FILE_ORDER, TIME_ORDER, VISITOR
+from clickloom.sources.tables import FILE_ORDER, LABEL, TIME_ORDER, VISITOR
 
 
 class AppUsage:
@@ -34,7 +38,7 @@ class AppUsage:
             "channel_squares decimal(24,0), hour_sum bigint, "
             "systems array<int>, channels array<int>"
         )
-        self.table = BatchTable(spark, folder, schema, self.KEYS)
+        self.table = BatchTable(spark, folder, schema, self.KEYS, bucket_by=self.KEYS)
 
     @storage.short_lived_stages()
     def add(self, batch: str, clicks: DataFrame) -> None:
@@ -53,7 +57,7 @@ class AppUsage:
                 F.collect_set("channel").alias("channels"),
             )
         )
-        stored = self.table.read_matching(new.select(*self.KEYS), self.KEYS)
+        stored = self.table.read_matching(new.select(*self.KEYS))
         old = stored.select(*self.KEYS, F.struct(*self.SUMS, *self.SETS).alias("old"))
         merged = new.join(old, list(self.KEYS), "left").selectExpr(
             *self.KEYS,
@@ -79,14 +83,20 @@ class AppUsage:
 
 
 class NextClicks:
-    """Each click's seconds to its visitor's next click, corrected when late clicks fall between."""
+    """Each click's seconds to its visitor's next click, corrected when late clicks fall between.
+
+    Stored gaps are sorted by the time they end, with the open ones apart at the back. So the scan
+    for a batch skips the gaps that closed before its earliest click.
+    """
+
+    NEVER = 2**63 - 1
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = (
             "split string, split_rank int, click_id bigint, ip bigint, app int, device int, "
-            "os int, epoch_seconds bigint, next_gap bigint, revised boolean"
+            "os int, epoch_seconds bigint, next_gap bigint, ends bigint, revised boolean"
         )
-        self.table = BatchTable(spark, folder, schema, FILE_ORDER)
+        self.table = BatchTable(spark, folder, schema, FILE_ORDER, VISITOR, sort_by=["ends"])
 
     @storage.short_lived_stages()
     def add(self, batch: str, clicks: DataFrame) -> None:
@@ -94,15 +104,21 @@ class NextClicks:
         if self.table.has(batch):
             return
         rows = clicks.select("split", *VISITOR, *TIME_ORDER)
-        arrivals = rows.groupBy(*VISITOR).agg(F.min("epoch_seconds").alias("earliest"))
-        # A gap that ends before the visitor's earliest new click cannot change.
-        reachable = self.table.read_matching(storage.stage(arrivals), VISITOR).where(
-            "next_gap IS NULL OR epoch_seconds + next_gap >= earliest"
-        )
-        stored = reachable.select(*rows.columns, F.struct("next_gap").alias("old"))
+        visitors = rows.where(all_present(VISITOR)).groupBy(*VISITOR)
+        arrivals = storage.stage(visitors.agg(F.min("epoch_seconds").alias("earliest")))
+        earliest = arrivals.agg(F.min("earliest")).first()[0]
+        reachable = self.table.read_matching(arrivals, F.col("ends") >= F.lit(earliest))
+        old = F.struct("next_gap", "earliest").alias("old")
+        stored = reachable.where("ends >= earliest").select(*rows.columns, old)
+
         together = storage.stage(rows.unionByName(stored, allowMissingColumns=True))
         gaps = add_features(together, [specs.next_gap(*VISITOR).named("next_gap")])
-        changed = gaps.where("old IS NULL OR next_gap IS DISTINCT FROM old.next_gap")
+        gaps = gaps.withColumn("ends", F.expr(f"ifnull(epoch_seconds + next_gap, {self.NEVER})"))
+        # A gap that ends before the visitor's earliest new click cannot change. It was read only
+        # because the scan skipped its current version and found an earlier, longer one.
+        changed = gaps.where(
+            "old IS NULL OR (ends >= old.earliest AND next_gap IS DISTINCT FROM old.next_gap)"
+        )
         # A gap only ever shrinks, so one that has changed never returns to its first value.
         self.table.write(batch, changed.withColumn("revised", F.col("old").isNotNull()))
 
@@ -131,7 +147,8 @@ class ClickHistory:
         for spec in self.SPECS:
             keys = ", ".join(f"{key} {'bigint' if key == 'ip' else 'int'}" for key in spec.keys)
             schema = f"{keys}, clicks bigint, last_id bigint, last_time bigint"
-            self.states[spec] = BatchTable(spark, f"{folder}/{spec.name}", schema, spec.keys)
+            own = f"{folder}/{spec.name}"
+            self.states[spec] = BatchTable(spark, own, schema, spec.keys, bucket_by=spec.keys)
 
     @storage.short_lived_stages()
     def add(self, batch: str, clicks: DataFrame) -> None:
@@ -164,7 +181,7 @@ class ClickHistory:
                 F.max_by("epoch_seconds", "click_id").alias("last_time"),
             )
         )
-        stored = self.states[spec].read_matching(new.select(*spec.keys), spec.keys)
+        stored = self.states[spec].read_matching(new.select(*spec.keys))
         old = stored.select(*spec.keys, F.struct("clicks", "last_id", "last_time").alias("old"))
         both = new.join(old, list(spec.keys), "left")
         return storage.stage(both.withColumn("clicks", F.expr("clicks + ifnull(old.clicks, 0)")))
@@ -178,3 +195,37 @@ class ClickHistory:
         out_of_order = F.col("click_id") <= F.col("old.last_id")
         failure = F.raise_error(F.lit("clicks must arrive in click_id order"))
         return F.when(out_of_order, failure).otherwise(value)
+
+
+class Blend:
+    """The mean of several models' scores, for each click as soon as all of them have scored it."""
+
+    def __init__(self, spark: SparkSession, folder: str, models: Sequence[str]):
+        self.models = models
+        self.table = BatchTable(spark, f"{folder}/blend", f"click_id bigint, {LABEL} double")
+        schema, key = "click_id bigint, scores map<string, double>", ["click_id"]
+        waiting = f"{folder}/pending"
+        self.pending = BatchTable(spark, waiting, schema, key, key, deleted="scores IS NULL")
+
+    @storage.short_lived_stages()
+    def add(self, batch: str, scores: DataFrame) -> None:
+        """Append the clicks that (click_id, model, score) rows complete; the others wait."""
+        if self.pending.has(batch):
+            return
+        wanted = scores.where(F.col("score").isNotNull() & F.col("model").isin(*self.models))
+        # A model scores a click only once, which bounds the list.
+        by_model = F.map_from_entries(F.collect_set(F.struct("model", "score")))
+        new = storage.stage(wanted.groupBy("click_id").agg(by_model.alias("new")))
+        both = new.join(self.pending.read_matching(new.select("click_id")), "click_id", "left")
+
+        columns = model_columns(self.models)
+        known = [F.coalesce(F.col("new")[model], F.col("scores")[model]) for model in self.models]
+        wide = both.withColumns(dict(zip(columns, known, strict=True)))
+        merged = storage.stage(wide.withColumn(LABEL, row_mean(columns)))
+        finished = F.col(LABEL).isNotNull()
+        self.table.write(batch, merged.where(finished))
+
+        pairs = [part for pair in zip(map(F.lit, self.models), columns) for part in pair]
+        waiting = F.when(~finished, F.create_map(*pairs).cast("map<string, double>"))
+        changed = merged.where(~finished | F.col("scores").isNotNull())
+        self.pending.write(batch, changed.withColumn("scores", waiting))

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom import storage
 from clickloom.functions.keys import key_hash, quoted
+from clickloom.operators.sieve import sift
 from clickloom.operators.slices import find_cuts
 
 BROADCAST_VALUES_SETTING = "spark.clickloom.broadcastValues"
 BROADCAST_VALUES = 4_000_000
 
 _SALT = "_salt"
+_FOUND = "_found"
 
 
 def attach(
@@ -29,9 +32,7 @@ def attach(
     needs. ``table_rows`` saves counting the table, and ``keys_like`` names a cheaper DataFrame with
     the same keys as ``rows`` in which to look for oversized ones.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_VALUES_SETTING, str(BROADCAST_VALUES)))
-    table_rows = table.count() if table_rows is None else table_rows
-    if table_rows * len(table.columns) <= limit:
+    if _fits_broadcast(table, table.count() if table_rows is None else table_rows):
         return rows.join(F.broadcast(table), list(keys), "left")
 
     cuts = find_cuts(rows if keys_like is None else keys_like, keys, order=())
@@ -40,3 +41,17 @@ def attach(
     spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
+
+
+def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`attach`, but only the rows with a partner. Hardly any other row is shuffled."""
+    table_rows = table.count()
+    if not _fits_broadcast(table, table_rows):
+        rows = storage.stage(sift(rows, table, keys)[0])
+    marked = attach(rows, table.withColumn(_FOUND, F.lit(True)), keys, table_rows=table_rows)
+    return marked.where(_FOUND).drop(_FOUND)
+
+
+def _fits_broadcast(table: DataFrame, table_rows: int) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_VALUES_SETTING, str(BROADCAST_VALUES)))
+    return table_rows * len(set(table.columns) - {_FOUND}) <= limit

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 PARALLEL_JOBS_SETTING = "spark.clickloom.parallelJobs"
 PARALLEL_JOBS = 8
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +19,7 @@ DEFAULT_SETTINGS = {
     # A stage with many windows generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state is large and each batch changes little of it, so upload only the changes.
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording the Python call site of every Column dominates the time to build wide plans.

@@ -1,97 +1,143 @@
 """A Parquet table that takes each named batch of appends or upserts exactly once."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.operators.lookups import attach
-
-_VERSION = "_version"
+from clickloom.operators.lookups import matching
 
+BUCKETS_SETTING = "spark.clickloom.tableBuckets"
+BUCKETS = 8
 
-class _Entry(NamedTuple):
-    """The parts of a batch's folder name."""
-
-    version: str
-    kind: str
-    batch: str
+_VERSION = "_version"
+_PART = "_part"
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """Each batch is one folder that holds only its own rows, so a write costs what the batch costs.
 
-    A folder counts once Spark has marked it complete; one left by a stopped run is ignored. With
-    ``keys``, the newest row per key wins, and every ``compact_every``-th batch holds the whole
-    table, so that readers can start there. There must be only one writer at a time.
+    A folder counts once Spark has marked it complete; one left by a stopped run is ignored. There
+    must be only one writer at a time.
+
+    With ``keys``, one row per key wins: the greatest by ``newest_by``, and then the latest written.
+    A winner for which the SQL condition ``deleted`` holds removes its key. Rows are kept in buckets
+    by ``bucket_by``, which upserts must never change, and sorted by ``sort_by``. A lookup reads
+    only the buckets of its keys. A bucket that has gathered ``compact_every`` to twice as many
+    batches is written whole with its next, so that buckets take turns.
+    ``spark.clickloom.tableBuckets`` gives their number when the table is first written.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str] = ()
-    compact_every: int = 50
-
-    @classmethod
-    def like(cls, rows: DataFrame, folder: str, keys: Sequence[str] = ()) -> "BatchTable":
-        """A table with the columns of ``rows``, which may be a stream."""
-        return cls(rows.sparkSession, folder, rows.schema.toNullable().toDDL(), keys)
+    bucket_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
+    deleted: str = "false"
+    compact_every: int = 32
 
     def has(self, batch: str) -> bool:
         """Whether this batch is already part of the table."""
-        return storage.folder_name(batch) in {entry.batch for entry in self._entries()}
+        return storage.folder_name(batch) in {name.split("-", 2)[2] for name in self._batches()}
 
+    @storage.short_lived_stages()
     def write(self, batch: str, rows: DataFrame) -> None:
         """Append the rows, or upsert them if the table has keys. A known batch changes nothing."""
         if self.has(batch):
             return
-        version = max((int(entry.version) for entry in self._entries()), default=0) + 1
-        stored = self._all_versions()
-        rows = rows.withColumn(_VERSION, F.lit(version)).to(stored.schema)
-        whole = bool(self.keys) and version % self.compact_every == 0
-        if whole:
-            rows = self._newest(stored.unionByName(rows))
-        entry = _Entry(f"{version:010d}", "whole" if whole else "batch", storage.folder_name(batch))
-        rows.write.options(**storage.WRITE_OPTIONS).parquet(self._path(entry), mode="overwrite")
+        version = max((int(name.split("-")[0]) for name in self._batches()), default=0) + 1
+        rows = rows.withColumn(_VERSION, F.lit(version)).to(self._versions([]).schema)
+        due = {
+            bucket: folders
+            for bucket, folders in self._live_folders().items()
+            if self.keys and len(folders) >= self.compact_every + bucket % self.compact_every
+        }
+        buckets = self._bucket_count()
+        bucket = self._bucket(buckets)
+        if due:
+            rows = storage.stage(rows)
+            due = self._touched(due, rows)
+            stored = self._versions(chain(*due.values()))
+            whole = self._winners(stored.union(rows.where(bucket.isin(*due))))
+            rows = rows.where(~bucket.isin(*due)).union(self._without_deleted(whole, bucket))
+
+        kind = F.when(bucket.isin(*due), "whole").otherwise("batch")
+        rows = rows.withColumn(_PART, F.concat_ws("-", bucket, kind))
+        if self.bucket_by:
+            rows = rows.hint("rebalance", _PART)
+        name = f"{version:010d}-{buckets}-{storage.folder_name(batch)}"
+        writer = rows.sortWithinPartitions(_PART, *self.sort_by).write.partitionBy(_PART)
+        writer.options(**storage.WRITE_OPTIONS).parquet(f"{self.folder}/{name}", mode="overwrite")
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._current(self._all_versions())
+        live = self._live_folders()
+        return self._current(self._versions(chain(*live.values())), live.values())
 
-    def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Current rows joined with ``wanted``, a stored table with one row per value of ``on``.
+    def read_matching(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """Current rows joined with ``wanted``, a stored table unique in ``bucket_by``.
 
-        Other rows are dropped before versions are merged, so upserts must never change ``on``.
+        Other rows are dropped before any shuffle. ``where`` reaches the scan and so comes before
+        the merging of versions: a row whose current version fails it may appear in an earlier one.
         """
-        wanted = wanted if self._entries() else wanted.limit(0)
-        marked = attach(self._all_versions(), wanted.withColumn("_wanted", F.lit(True)), on)
-        return self._current(marked.where("_wanted").drop("_wanted"))
-
-    def _entries(self) -> list[_Entry]:
-        names = storage.complete_subfolders(self.spark, self.folder)
-        return [_Entry(*name.split("-", 2)) for name in names]
-
-    def _path(self, entry: _Entry) -> str:
-        return f"{self.folder}/{'-'.join(entry)}"
-
-    def _live_folders(self) -> list[str]:
-        entries = self._entries()
-        start = max((i for i, entry in enumerate(entries) if entry.kind == "whole"), default=0)
-        return [self._path(entry) for entry in entries[start:]]
-
-    def _all_versions(self) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_VERSION} int")
-        return reader.parquet(*self._live_folders())
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        may_repeat_keys = self.keys and len(self._live_folders()) > 1
-        return (self._newest(versions) if may_repeat_keys else versions).drop(_VERSION)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
+        live = self._touched(self._live_folders(), wanted)
+        versions = self._versions(chain(*live.values()))
+        versions = versions if where is None else versions.where(where)
+        found = matching(versions, wanted if live else wanted.limit(0), self.bucket_by)
+        return self._current(found, live.values())
+
+    def _batches(self) -> list[str]:
+        """Folder names of the form version-buckets-batch."""
+        return storage.complete_subfolders(self.spark, self.folder)
+
+    def _bucket_count(self) -> int:
+        if batches := self._batches():
+            return int(batches[0].split("-")[1])
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(BUCKETS))) if self.bucket_by else 1
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)) if self.bucket_by else F.lit(0)
+
+    def _live_folders(self) -> dict[int, list[str]]:
+        """Per bucket, its folders from the last whole one on."""
+        complete, live = set(self._batches()), defaultdict(list)
+        for path in storage.matching_paths(self.spark, f"{self.folder}/*/{_PART}=*"):
+            batch, part = path.split("/")[-2:]
+            bucket, kind = part.removeprefix(f"{_PART}=").split("-")
+            if batch in complete:
+                earlier = live[int(bucket)] if kind == "batch" else []
+                live[int(bucket)] = [*earlier, f"{self.folder}/{batch}/{part}"]
+        return dict(live)
+
+    def _touched(self, folders: dict[int, list[str]], rows: DataFrame) -> dict[int, list[str]]:
+        """Those of the buckets in which any of the rows belongs."""
+        if not folders:
+            return {}
+        touched = rows.select(self._bucket(self._bucket_count())).distinct().collect()
+        return {bucket: folders[bucket] for (bucket,) in touched if bucket in folders}
+
+    def _versions(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {_VERSION} int").parquet(*folders)
+
+    def _current(self, versions: DataFrame, folders: Iterable[list[str]]) -> DataFrame:
+        may_repeat_keys = self.keys and any(len(of_bucket) > 1 for of_bucket in folders)
+        winners = self._winners(versions) if may_repeat_keys else versions
+        return winners.where(~F.expr(self.deleted)).drop(_VERSION)
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
         others = [name for name in versions.columns if name not in self.keys]
-        newest = [F.max_by(name, _VERSION).alias(name) for name in others]
+        rank = F.struct(*self.newest_by, _VERSION) if self.newest_by else F.col(_VERSION)
+        newest = [F.max_by(name, rank).alias(name) for name in others]
         return versions.groupBy(*self.keys).agg(*newest).select(*versions.columns)
+
+    def _without_deleted(self, winners: DataFrame, bucket: Column) -> DataFrame:
+        """One deletion per bucket stays, since a bucket without rows would get no whole folder."""
+        deletions = winners.where(self.deleted).withColumn(_PART, bucket).dropDuplicates([_PART])
+        return winners.where(~F.expr(self.deleted)).union(deletions.drop(_PART))

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom import storage
+from clickloom.functions.constants import small_table
 from clickloom.functions.time import time_fields
 
 FILES_PER_BATCH_SETTING = "spark.clickloom.filesPerBatch"
 
+# By default, Spark skips a new file that is dated over a week before the newest it has seen.
+ANY_FILE_AGE = "365000d"
+
+TABLE_FORMATS = ("parquet", "csv", "csv.gz")
+
 SPLITS = ("train", "valid", "test")
 LABELLED_SPLITS = ("train", "valid")
 SCORED_SPLITS = ("valid", "test")
@@ -64,6 +70,13 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS[name])
 
 
+def read_optional(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but a table that is not there is empty."""
+    if any(storage.exists(spark, f"{input_dir}/{name}.{suffix}") for suffix in TABLE_FORMATS):
+        return read_table(spark, input_dir, name)
+    return small_table(spark, [], SCHEMAS[name])
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read well-formed CSV by header name, whatever its column order. A bad value fails the job."""
     declared = StructType.fromDDL(schema)
@@ -94,13 +107,17 @@ def check_schema(spark: SparkSession, input_dir: str, name: str) -> None:
         raise SchemaError(f"{path}: {'; '.join(problems)}")
 
 
-def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a Parquet table as a stream of its files, oldest first, with its declared schema.
+def stream_table(
+    spark: SparkSession, input_dir: str, name: str, all_waiting: bool = False
+) -> DataFrame:
+    """Read a Parquet table as a stream of its files, however old, with its declared schema.
 
-    A micro-batch takes all waiting files, or at most ``spark.clickloom.filesPerBatch`` of them.
+    A micro-batch takes the oldest ``spark.clickloom.filesPerBatch`` of the waiting files. It takes
+    them all without that setting, or with ``all_waiting``.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
+    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, None)
+    if files_per_batch and not all_waiting:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may name either a folder of files or a single file.
     return reader.parquet(f"{input_dir}/{{{name}.parquet}}")
@@ -141,7 +158,7 @@ def read_scores(
 
 
 def _find(spark: SparkSession, input_dir: str, name: str) -> str:
-    for suffix in ("parquet", "csv", "csv.gz"):
+    for suffix in TABLE_FORMATS:
         if storage.exists(spark, path := f"{input_dir}/{name}.{suffix}"):
             return path
     raise FileNotFoundError(f"{input_dir} holds no table {name}")

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from clickloom import storage
 from clickloom.functions.time import period_start
 from clickloom.operators.incremental import ClickHistory, NextClicks
-from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.tables import CLICK_FIELDS, as_split, stream_table, with_time_fields
-from clickloom.streaming.runner import drain, drain_aggregate
+from clickloom.streaming.runner import drain, drain_aggregate, stateful_session
 
 PERIOD_SECONDS = {"minute": 60, "hour": 3_600}
 COUNTED_CODES = ("channel", "app", "device")
@@ -27,13 +26,13 @@ def stream_ip_time_counts(
     periods = [F.struct(F.lit(unit), period_start(time, n)) for unit, n in PERIOD_SECONDS.items()]
     keys = ["ip", "unit", "window_start"]
     counts = (
-        _clicks(spark, input_dir)
+        _clicks(stateful_session(spark), input_dir)
         .where(F.col("ip").isNotNull())
         .select("ip", F.inline(F.array(*periods)).alias("unit", "window_start"))
         .groupBy(*keys)
         .agg(F.count("*").alias("clicks"))
     )
-    return drain_aggregate(counts, output, BatchTable.like(counts, f"{output}/counts", keys))
+    return drain_aggregate(spark, counts, output, "counts", keys)
 
 
 def stream_ip_distinct_counts(
@@ -45,9 +44,9 @@ def stream_ip_distinct_counts(
     """
     output = storage.output_folder(spark, output_dir)
     variety = [F.size(F.collect_set(c)).cast("long").alias(f"uniq_{c}") for c in COUNTED_CODES]
-    addresses = _clicks(spark, input_dir).where(F.col("ip").isNotNull()).groupBy("ip")
-    counts = addresses.agg(F.count("*").alias("clicks"), *variety)
-    return drain_aggregate(counts, output, BatchTable.like(counts, f"{output}/addresses", ["ip"]))
+    clicks = _clicks(stateful_session(spark), input_dir).where(F.col("ip").isNotNull())
+    counts = clicks.groupBy("ip").agg(F.count("*").alias("clicks"), *variety)
+    return drain_aggregate(spark, counts, output, "addresses", ["ip"])
 
 
 def stream_duplicate_clicks(
@@ -56,7 +55,7 @@ def stream_duplicate_clicks(
     """Every set of identical clicks with its first and last id, upserted into ``duplicates/``."""
     output = storage.output_folder(spark, output_dir)
     sets = (
-        _clicks(spark, input_dir)
+        _clicks(stateful_session(spark), input_dir)
         .groupBy(*CLICK_FIELDS)
         .agg(
             F.min("click_id").alias("first_click_id"),
@@ -66,8 +65,7 @@ def stream_duplicate_clicks(
         .where(F.col("copies") > 1)
     )
     # A late copy can lower the first id, so sets are stored under the click's fields.
-    table = BatchTable.like(sets, f"{output}/duplicates", CLICK_FIELDS)
-    return drain_aggregate(sets, output, table).drop(*CLICK_FIELDS)
+    return drain_aggregate(spark, sets, output, "duplicates", CLICK_FIELDS).drop(*CLICK_FIELDS)
 
 
 def stream_next_click(
@@ -83,12 +81,16 @@ def stream_next_click(
 def stream_click_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Running counts and the previous-click gap as known on arrival, appended to ``history/``."""
+    """Running counts and the previous-click gap as known on arrival, appended to ``history/``.
+
+    The parts of a parallel write finish in any order, so each batch takes all waiting files.
+    """
     output = storage.output_folder(spark, output_dir)
     history = ClickHistory(spark, f"{output}/history")
-    drain(_clicks(spark, input_dir), output, history.add)
+    drain(_clicks(spark, input_dir, all_waiting=True), output, history.add)
     return history.read()
 
 
-def _clicks(spark: SparkSession, input_dir: str) -> DataFrame:
-    return with_time_fields(as_split(stream_table(spark, input_dir, "train_clicks"), "train"))
+def _clicks(spark: SparkSession, input_dir: str, all_waiting: bool = False) -> DataFrame:
+    arriving = stream_table(spark, input_dir, "train_clicks", all_waiting)
+    return with_time_fields(as_split(arriving, "train"))

@@ -3,36 +3,49 @@
 With ``spark.clickloom.pollInterval`` set, a stream instead keeps watching until it is stopped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.session import DEFAULT_SETTINGS, STATE_STORE_SETTING
 from clickloom.sources.batch_table import BatchTable
 
 POLL_INTERVAL_SETTING = "spark.clickloom.pollInterval"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 BatchHandler = Callable[[str, DataFrame], None]
 
 
-def drain(stream: DataFrame, output: str, handle: BatchHandler) -> None:
+def drain(stream: DataFrame, output: str, handle: BatchHandler, mode: str = "append") -> None:
     """Pass each micro-batch to ``handle(name, rows)``, keeping progress in ``output/checkpoint``.
 
     After a stop, Spark replays the unfinished batch with the same name and rows. A handler that
     ignores known names therefore takes every row exactly once.
     """
-    _start(stream, output, handle, "append").awaitTermination()
+    interval = stream.sparkSession.conf.get(POLL_INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+    handled = writer.outputMode(mode).foreachBatch(lambda rows, number: handle(str(number), rows))
+    handled.trigger(**trigger).start().awaitTermination()
 
 
-def drain_aggregate(stream: DataFrame, output: str, table: BatchTable) -> DataFrame:
-    """Write the rows that each micro-batch changes in a streaming aggregate, and read the table.
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session for streaming aggregates, whose state keeps every key because no click is too late.
 
-    No click is too late, so there is no watermark and the state keeps every key. Unless the session
-    chooses a state store, it is kept in RocksDB rather than on the heap.
+    That is the caller's if it chooses a state store. Otherwise it is a copy that keeps the state in
+    RocksDB rather than on the heap, so that the caller's settings are never changed.
     """
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        return spark
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(STATE_STORE_SETTING, DEFAULT_SETTINGS[STATE_STORE_SETTING])
+    return session
+
+
+def drain_aggregate(
+    spark: SparkSession, stream: DataFrame, output: str, name: str, keys: Sequence[str]
+) -> DataFrame:
+    """Upsert what each micro-batch changes in a streaming aggregate into a table, and read that."""
+    table = BatchTable(spark, f"{output}/{name}", stream.schema.toNullable().toDDL(), keys, keys)
 
     def store_changes(batch: str, changes: DataFrame) -> None:
         if table.has(batch):
@@ -41,25 +54,5 @@ def drain_aggregate(stream: DataFrame, output: str, table: BatchTable) -> DataFr
         else:
             table.write(batch, changes)
 
-    settings = stream.sparkSession.conf
-    chosen = settings.get(_STATE_STORE_SETTING, None)
-    settings.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-    try:
-        query = _start(stream, output, store_changes, "update")
-    finally:
-        if chosen is None:
-            settings.unset(_STATE_STORE_SETTING)
-    query.awaitTermination()
+    drain(stream, output, store_changes, "update")
     return table.read()
-
-
-def _start(stream: DataFrame, output: str, handle: BatchHandler, mode: str) -> StreamingQuery:
-    interval = stream.sparkSession.conf.get(POLL_INTERVAL_SETTING, None)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .foreachBatch(lambda rows, number: handle(str(number), rows))
-        .trigger(**trigger)
-        .start()
-    )

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.functions.statistics import row_mean
 from clickloom.models.inputs import Encoding
 from clickloom.models.screening import SHORT_TREES
 from clickloom.models.trees import BoostedTrees
+from clickloom.operators.incremental import Blend
 from clickloom.operators.lookups import attach
-from clickloom.operators.scores import model_columns, side_by_side
 from clickloom.plans.feature_sets import BASE
 from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.catalogues import active_models
 from clickloom.sources.tables import LABEL, read_clicks, stream_table, with_time_fields
-from clickloom.streaming.runner import drain, drain_aggregate
+from clickloom.streaming.runner import drain
 
 ADDRESS_STATS = {
     "ip_clicks": "count(*)",
@@ -26,13 +25,14 @@ ADDRESS_STATS = {
 def stream_blend_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append a click's mean score to ``blend/`` once every active model has scored it."""
+    """Append a click's mean score to ``blend/`` once every active model has scored it.
+
+    Until then its scores wait in ``pending/``, which finished clicks leave.
+    """
     output = storage.output_folder(spark, output_dir)
-    models = active_models(spark, input_dir)
-    scores = stream_table(spark, input_dir, "test_scores").where(F.col("score").isNotNull())
-    mean = row_mean(model_columns(models)).alias(LABEL)
-    blend = side_by_side(scores, models).select("click_id", mean)
-    return drain_aggregate(blend, output, BatchTable.like(blend, f"{output}/blend"))
+    blend = Blend(spark, output, active_models(spark, input_dir))
+    drain(stream_table(spark, input_dir, "test_scores"), output, blend.add)
+    return blend.table.read()
 
 
 def stream_score_clicks(
@@ -63,7 +63,7 @@ def _save_scorer(train: DataFrame, stats_dir: str, model_dir: str) -> None:
     aggregates = [F.expr(sql).alias(name) for name, sql in ADDRESS_STATS.items()]
     per_address = train.where(F.col("ip").isNotNull()).groupBy("ip").agg(*aggregates)
     stats = storage.write_table(per_address, stats_dir)
-    encoding = Encoding.fit(train, [*BASE, *ADDRESS_STATS], BASE, SHORT_TREES.category_limits)
+    encoding = Encoding.fit(train, [*BASE, *ADDRESS_STATS], BASE)
     model = BoostedTrees.fit(_with_address_stats(train, stats), encoding, SHORT_TREES)
     model.save(train.sparkSession, model_dir)
 

@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickloom.operators.incremental import Blend
+from clickloom.session import STATE_STORE_SETTING
 from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.tables import FILES_PER_BATCH_SETTING
 from clickloom.streaming import clicks, scores
-from clickloom.streaming.runner import POLL_INTERVAL_SETTING
+from clickloom.streaming.runner import POLL_INTERVAL_SETTING, stateful_session
 from tests import made_up
 from tests.support import assert_same_rows, auc, by_id, expected_by_sql, run_together
 
@@ -24,27 +26,31 @@ STREAMED_TABLES = {
     clicks.stream_click_history: "train_clicks",
     scores.stream_blend_scores: "test_scores",
 }
+YEAR = 365 * 86_400
 
 
 def deliver(folder, table, rows, number):
+    """Each file is dated a year before the one delivered before it, as a backfill would be."""
     hidden = folder / f"{table}.parquet" / ".incoming"
     hidden.parent.mkdir(exist_ok=True)
     made_up.write_table(table, rows, hidden)
-    arrival = folder.stat().st_mtime + number
+    arrival = folder.stat().st_mtime - number * YEAR
     os.utime(hidden, (arrival, arrival))
     hidden.rename(hidden.with_name(f"{number}.parquet"))
 
 
-def forget_commit(output, batch):
+def forget_last_commit(output):
     """Leave the checkpoint as a crash does that comes after the sink's write."""
-    for name in (f"{batch}", f".{batch}.crc"):
-        (output / "checkpoint" / "commits" / name).unlink()
+    last = max((output / "checkpoint" / "commits").glob("[0-9]"))
+    for path in (last, last.with_name(f".{last.name}.crc")):
+        path.unlink()
 
 
 @pytest.fixture(scope="module")
 def interrupted(spark, odd_tables, tmp_path_factory):
     def run(job, table, folder, output):
         session = spark.newSession()
+        session.conf.unset(STATE_STORE_SETTING)
         session.conf.set(FILES_PER_BATCH_SETTING, "1")
         session.conf.set("spark.sql.shuffle.partitions", "2")
         made_up.write_tables({"base_models": odd_tables["base_models"]}, folder)
@@ -56,7 +62,7 @@ def interrupted(spark, odd_tables, tmp_path_factory):
         deliver(folder, table, parts[0], 0)
         deliver(folder, table, parts[1], 1)
         job(session, str(folder), str(output))
-        forget_commit(output, 1)
+        forget_last_commit(output)
         deliver(folder, table, parts[2], 2)
         return job(session, str(folder), str(output)).toArrow()
 
@@ -69,10 +75,31 @@ def interrupted(spark, odd_tables, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_three_batches_with_one_replayed_give_the_batch_answer(interrupted, odd_dir, job):
+def test_ever_older_files_and_a_replayed_batch_give_the_batch_answer(interrupted, odd_dir, job):
     assert_same_rows(interrupted(job), expected_by_sql(job.__name__, odd_dir))
 
 
+def test_a_stream_chooses_its_state_store_without_touching_the_callers_session(spark):
+    session = spark.newSession()
+    session.conf.unset(STATE_STORE_SETTING)
+    session.conf.set(FILES_PER_BATCH_SETTING, "3")
+    own = stateful_session(session)
+    assert "RocksDB" in own.conf.get(STATE_STORE_SETTING)
+    assert own.conf.get(FILES_PER_BATCH_SETTING) == "3"
+    assert session.conf.get(STATE_STORE_SETTING, None) is None
+
+
+def test_finished_blends_leave_the_pending_table(spark, tmp_path):
+    blend = Blend(spark, str(tmp_path), ["a", "b"])
+    batches = [[(1, "a", 0.25), (2, "a", 0.5), (3, "a", 0.0), (3, "b", 1.0)], [(1, "b", 0.5)]]
+    for number, rows in enumerate(batches):
+        blend.add(
+            str(number), spark.createDataFrame(rows, "click_id long, model string, score double")
+        )
+    assert sorted(blend.table.read().collect()) == [(1, 0.375), (3, 0.5)]
+    assert blend.pending.read().collect() == [(2, {"a": 0.5, "b": None})]
+
+
 def test_click_history_survives_a_crash_between_its_tables(
     spark, odd_tables, tmp_path, monkeypatch
 ):
