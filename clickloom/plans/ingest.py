@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
+from clickloom.operators.ranking import with_position
 from clickloom.operators.scores import model_names
 from clickloom.session import in_parallel
 from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.catalogues import model_files
-from clickloom.sources.click_files import latest_versions, parse_click_lines, refused_lines
+from clickloom.sources.click_files import (
+    LOG_COLUMNS,
+    SOURCE_LINE,
+    latest_versions,
+    parse_click_lines,
+    refused_lines,
+)
 from clickloom.sources.lines import read_lines
 from clickloom.sources.score_files import (
     align_keyless_scores,
@@ -20,7 +27,16 @@ from clickloom.sources.score_files import (
     load_keyed_scores,
     write_scores,
 )
-from clickloom.sources.tables import CLICK_FIELDS, LABEL, SCHEMAS, read_scores, read_table
+from clickloom.sources.tables import (
+    CLICK_FIELDS,
+    CLICK_KEY,
+    LABEL,
+    LABELLED_SPLITS,
+    SCHEMAS,
+    read_clicks,
+    read_scores,
+    read_table,
+)
 
 
 def ingest_click_files(
@@ -40,12 +56,14 @@ def merge_click_files(
 ) -> DataFrame:
     """Upsert new, re-sent and corrected clicks into ``test_clicks/``, a stored copy of the input.
 
-    A delivery is known by its content, so loading it again changes nothing. ``action`` tells how
-    each stored click compares with the input table.
+    Each click remembers its line, and the greatest (file_name, line_no) wins in whatever order and
+    however often the files are loaded. ``action`` tells how each stored click compares with the
+    input table.
     """
     output = storage.output_folder(spark, output_dir)
     original = read_table(spark, input_dir, "test_clicks")
-    table = BatchTable(spark, f"{output}/test_clicks", SCHEMAS["test_clicks"], ["click_id"])
+    schema = f"{SCHEMAS['test_clicks']}, file_name string, line_no bigint"
+    table = BatchTable(spark, f"{output}/test_clicks", schema, ["click_id"], newest_by=SOURCE_LINE)
     table.write("original", original)
 
     lines = _lines(spark, input_dir, "click_lines", csv_dir)
@@ -57,7 +75,7 @@ def merge_click_files(
 
     fields = F.struct(*CLICK_FIELDS)
     before = original.select("click_id", fields.alias("old"))
-    compared = table.read().join(before, "click_id", "left")
+    compared = table.read().drop(*SOURCE_LINE).join(before, "click_id", "left")
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(fields.eqNullSafe(F.col("old")), "unchanged")
@@ -66,6 +84,29 @@ def merge_click_files(
     return compared.withColumn("action", action).drop("old")
 
 
+def prepare_labelled_log(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cut: str | None = None
+) -> DataFrame:
+    """Turn a folder of labelled CSV logs without ids into the train and valid input tables.
+
+    A click's id is its position among the log's clicks, by file name and then line. Clicks from the
+    time ``cut`` on are valid, by default those of the latest date. Writes ``train_clicks.parquet``
+    and ``valid_clicks.parquet``, and returns what they hold.
+    """
+    output = storage.output_folder(spark, output_dir)
+    with storage.short_lived_stages():
+        parsed = storage.stage(parse_click_lines(read_lines(spark, input_dir), LOG_COLUMNS))
+        storage.write_table(refused_lines(parsed), f"{output}/quarantine")
+        accepted = parsed.where(F.col("status") == "ok").select(*SOURCE_LINE, *LOG_COLUMNS)
+        cut = cut or accepted.agg(F.max("click_time").cast("date").cast("string")).first()[0]
+        numbered = with_position(accepted, SOURCE_LINE, name="click_id")
+        clicks = storage.stage(numbered.select("click_id", *LOG_COLUMNS))
+        is_valid = F.col("click_time") >= F.lit(cut).cast("timestamp_ntz")
+        storage.write_table(clicks.where(~is_valid), f"{output}/train_clicks.parquet")
+        storage.write_table(clicks.where(is_valid), f"{output}/valid_clicks.parquet")
+    return read_clicks(spark, output, LABELLED_SPLITS).select(*CLICK_KEY, *LOG_COLUMNS)
+
+
 def ingest_test_score_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:

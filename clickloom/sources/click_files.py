@@ -1,5 +1,7 @@
 """Parsing delivered click CSV files, whose columns vary and whose lines may be broken."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,50 +9,56 @@ from pyspark.sql.types import StructType
 from clickloom.functions.keys import all_present
 from clickloom.functions.parsing import strip, utc_time, whole_number
 from clickloom.operators.lookups import attach
-from clickloom.sources.tables import CLICK_FIELDS, CODES, SCHEMAS
+from clickloom.sources.tables import CLICK_FIELDS, CODES, LABEL, SCHEMAS
 
 CLICK_COLUMNS = ("click_id", *CLICK_FIELDS)
+LOG_COLUMNS = (*CLICK_FIELDS, LABEL)
+SOURCE_LINE = ("file_name", "line_no")
 
 # Addresses are unsigned 32-bit numbers and category codes unsigned 16-bit ones.
-MAXIMA = {"ip": 2**32 - 1} | dict.fromkeys(CODES, 2**16 - 1)
+MAXIMA = {"click_id": None, "ip": 2**32 - 1, LABEL: 1} | dict.fromkeys(CODES, 2**16 - 1)
+NEVER_EMPTY = ("click_id", LABEL)
 
 
-def parse_click_lines(lines: DataFrame) -> DataFrame:
+def parse_click_lines(lines: DataFrame, columns: Sequence[str] = CLICK_COLUMNS) -> DataFrame:
     """Give each non-blank line after the header a ``status``, and click columns if that is 'ok'.
 
     Line 0 names its file's columns. The other statuses, of which the first that applies counts, are
     'bad_header', 'bad_width', 'bad_number' and 'bad_time'. A line delivered twice counts once.
     """
     body = lines.where((F.col("line_no") != 0) & (strip(F.col("line")) != ""))
-    laid_out = attach(body.distinct(), _layouts(lines), ["file_name"], keys_like=body)
+    laid_out = attach(body.distinct(), _layouts(lines, columns), ["file_name"], keys_like=body)
     split = laid_out.withColumn("fields", F.split("line", ","))
     texts = split.withColumns(
-        {f"{name}_text": strip(F.get("fields", f"{name}_at")) for name in CLICK_COLUMNS}
+        {f"{name}_text": strip(F.get("fields", f"{name}_at")) for name in columns}
     )
+    numbers = [name for name in columns if name in MAXIMA]
     values = texts.withColumns(
-        {name: whole_number(F.col(f"{name}_text"), maximum) for name, maximum in MAXIMA.items()}
-        | {"click_id": whole_number(F.col("click_id_text"))}
+        {name: whole_number(F.col(f"{name}_text"), MAXIMA[name]) for name in numbers}
         | {"click_time": utc_time(F.col("click_time_text"))}
     )
-    unreadable = " OR ".join(f"({name} IS NULL AND {name}_text != '')" for name in MAXIMA)
+    unreadable = " OR ".join(
+        f"({name} IS NULL AND ({name in NEVER_EMPTY} OR {name}_text != ''))" for name in numbers
+    )
     status = (
         F.when(F.col("width").isNull(), "bad_header")
         .when(F.size("fields") != F.col("width"), "bad_width")
-        .when(F.col("click_id").isNull() | F.expr(unreadable), "bad_number")
+        .when(F.expr(unreadable), "bad_number")
         .when(F.col("click_time").isNull(), "bad_time")
         .otherwise("ok")
     )
     if_ok = [
         F.when(F.col("status") == "ok", F.col(field.name).cast(field.dataType)).alias(field.name)
-        for field in StructType.fromDDL(SCHEMAS["test_clicks"])
+        for field in StructType.fromDDL(SCHEMAS["train_clicks"])
+        if field.name in columns
     ]
     checked = values.withColumn("status", status)
     return checked.select("file_name", "line_no", "line", "status", *if_ok)
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
-    """Per click_id, the click of the accepted line with the greatest (file_name, line_no)."""
-    newest = F.max_by(F.struct(*CLICK_FIELDS), F.struct("file_name", "line_no")).alias("click")
+    """Per click_id, the accepted line with the greatest (file_name, line_no), and its click."""
+    newest = F.max(F.struct(*SOURCE_LINE, *CLICK_FIELDS)).alias("click")
     accepted = parsed.where(F.col("status") == "ok")
     return accepted.groupBy("click_id").agg(newest).select("click_id", "click.*")
 
@@ -60,13 +68,13 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select("file_name", "line_no", "status", "line")
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file with a usable header: its field count, and the place of each click column."""
     names = F.transform(F.split("line", ","), strip).alias("names")
     headers = lines.where(F.col("line_no") == 0).select("file_name", names)
     places = {
         f"{name}_at": F.expr(f"int(nullif(array_position(names, '{name}'), 0)) - 1")
-        for name in CLICK_COLUMNS
+        for name in columns
     }
     layouts = headers.withColumns({"width": F.size("names"), **places}).drop("names")
     return layouts.where(all_present(places)).distinct()

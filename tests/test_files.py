@@ -11,7 +11,7 @@ from clickloom.functions.constants import MAX_CATALOGUE_ROWS, collect_catalogue
 from clickloom.plans import blending, candidates, clicks, ingest
 from clickloom.session import in_parallel
 from clickloom.sources.lines import read_lines
-from clickloom.sources.tables import SchemaError, read_table
+from clickloom.sources.tables import SchemaError, check_schema, read_table
 from tests import made_up
 from tests.support import assert_same_rows, expected_by_sql, read_csv_folder
 
@@ -70,17 +70,47 @@ def test_click_files_from_a_folder_are_loaded_or_quarantined(spark, odd_dir, tmp
     assert len(pd.read_parquet(tmp_path / "clicks")) == result.num_rows - len(refused)
 
 
-def test_merging_again_changes_nothing_and_a_later_delivery_wins(spark, odd_dir, tmp_path):
+def test_merging_again_changes_nothing_and_a_resent_file_undoes_no_correction(
+    spark, odd_dir, tmp_path
+):
     output = str(tmp_path / "out")
     for _ in range(2):
         merged = ingest.merge_click_files(spark, odd_dir, output).toArrow()
         assert_same_rows(merged, expected_by_sql("merge_click_files", odd_dir))
 
     header = made_up.CLICK_FILES["inbox/a.csv"][0]
-    later = write_files(tmp_path / "in", {"a.csv": [header, "9013,3,,,,,2024-03-03 00:00:00"]})
-    corrected = ingest.merge_click_files(spark, odd_dir, output, csv_dir=later)
-    assert corrected.count() == merged.num_rows
-    assert corrected.where("click_id = 9013").first()[1:3] == (3, None)
+    first = {"later/a.csv": [header, "9013,3,,,,,2024-03-03 00:00:00"]}
+    correction = {"later/b.csv": [header, "9013,4,,,,,2024-03-03 00:00:00"]}
+    for number, files in enumerate([first | correction, first]):
+        folder = write_files(tmp_path / f"delivery{number}", files)
+        corrected = ingest.merge_click_files(spark, odd_dir, output, csv_dir=folder)
+        assert corrected.count() == merged.num_rows
+        assert corrected.where("click_id = 9013").first()[1:3] == (4, None)
+
+
+@pytest.mark.parametrize("cut, valid", [(None, [0, 3]), ("2024-03-01 23:59:59", [0, 1, 2, 3])])
+def test_a_labelled_log_is_numbered_and_split(cramped, tmp_path, cut, valid):
+    first = ["ip,app,device,os,channel,click_time,is_attributed", "1,2,3,4,5,2024-03-02 00:00:00,1"]
+    second = [
+        "is_attributed,click_time,note,channel,os,device,app,ip",
+        *["0,2024-03-01 23:59:59,x,,,,,4294967295"] * 2,
+        "2,2024-03-01 00:00:00,x,1,1,1,1,1",
+        "0,2024-03-02 09:00:00,x,1,1,1,1,",
+        "0,2024-02-29 09:00:00,x,1,1,1,1,7",
+    ]
+    write_files(tmp_path / "log", {"B.csv": first}, ".gz")
+    folder = write_files(tmp_path / "log", {"a.csv": second})
+    rows = ingest.prepare_labelled_log(cramped, folder, str(tmp_path), cut).orderBy("click_id")
+    assert [(row.click_id, row.ip, row.app, row.is_attributed) for row in rows.collect()] == [
+        (0, 1, 2, 1),
+        (1, 4294967295, None, 0),
+        (2, 4294967295, None, 0),
+        (3, None, 1, 0),
+        (4, 7, 1, 0),
+    ]
+    check_schema(cramped, str(tmp_path), "train_clicks")
+    assert sorted(pd.read_parquet(tmp_path / "valid_clicks.parquet").click_id) == valid
+    assert list(pd.read_parquet(tmp_path / "quarantine").status) == ["bad_number"]
 
 
 def test_score_files_may_be_gzip_and_refusals_are_reported(spark, odd_dir, odd_tables, tmp_path):
