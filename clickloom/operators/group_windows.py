@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clickloom import storage
 from clickloom.functions.statistics import sample_skewness
 from clickloom.operators.group_stats import KeySets, group_table
 from clickloom.operators.slices import SLICE, Cuts
@@ -32,7 +33,9 @@ def attach_group_windows(
     kept = [*rows.columns, *[spec.name for spec in specs]]
     rows = cuts.assign(rows)
     if cuts.points:
-        oversized = cuts.assign(source.where(cuts.is_cut()))
+        used = {*cuts.order, time, *(name for spec in specs for name in _with_value(spec))}
+        oversized = source.where(cuts.is_cut()).select(*[c for c in source.columns if c in used])
+        oversized = storage.stage(cuts.assign(oversized).repartition(SLICE))
         summaries = _summary_rows(oversized, specs, cuts.order, time)
         rows = rows.unionByName(summaries, allowMissingColumns=True)
     rows = rows.repartition(*cuts.keys, SLICE)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,14 +50,22 @@ def load_or_compute(clicks: DataFrame, specs: Sequence[FeatureSpec], store: str)
         in_parallel(spark, save, {folders[spec]: spec for spec in missing}.values())
         parts.append(fresh)
 
-    table = reduce(lambda left, right: left.join(right, list(CLICK_KEY)), parts)
     return StoredFeatures(
-        table.select(*CLICK_KEY, *[spec.name for spec in specs]),
+        _side_by_side(parts).select(*CLICK_KEY, *[spec.name for spec in specs]),
         reused=[spec.name for spec in reused],
         computed=[spec.name for spec in missing],
     )
 
 
+def _side_by_side(parts: Sequence[DataFrame]) -> DataFrame:
+    """Line up tables that each have a row per click, in one shuffle however many there are."""
+    if len(parts) == 1:
+        return parts[0]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    features = [F.max(name).alias(name) for name in stacked.columns if name not in CLICK_KEY]
+    return stacked.groupBy(*CLICK_KEY).agg(*features)
+
+
 def _entry_name(spec: FeatureSpec) -> str:
     if spec.aggregate:
         raise ValueError(f"{spec.name}: a custom aggregate has no definition to store it under")

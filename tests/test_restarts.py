@@ -1,21 +1,22 @@
 """Stored state comes out the same after repeats and stops."""
 
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.operators import specs
 from clickloom.operators.features import add_features
+from clickloom.operators.incremental import NextClicks
 from clickloom.plans import refresh
-from clickloom.sources.batch_table import BatchTable
+from clickloom.sources.batch_table import BUCKETS_SETTING, BatchTable
 from clickloom.sources.feature_store import load_or_compute
 from clickloom.sources.tables import CLICK_KEY, read_clicks
-from tests.support import assert_same_rows, expected_by_sql
+from tests.support import assert_same_rows, expected_by_sql, physical_plan
 
 
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     schema = "key int, value string"
-    table = BatchTable(spark, str(tmp_path), schema, ["key"], compact_every=3)
+    table = BatchTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
     assert table.read().isEmpty()
     batches = {
         "one": [(1, "a"), (2, "a"), (None, "a")],
@@ -28,24 +29,55 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     table.write("two-b/c", spark.createDataFrame([(9, "ignored")], schema))
 
     assert set(table.read().collect()) == {(1, "d"), (2, None), (3, "c"), (None, "b")}
-    assert {file.split("/")[-2].split("-")[-1] for file in table.read().inputFiles()} == {
+    assert {file.split("/")[-3].split("-")[-1] for file in table.read().inputFiles()} == {
         "three",
         "four",
     }
 
 
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    def table_with(buckets):
+        session = spark.newSession()
+        session.conf.set(BUCKETS_SETTING, str(buckets))
+        layout = {"bucket_by": ["id"], "deleted": "value < 0", "compact_every": 1}
+        return BatchTable(session, str(tmp_path), "id long, value long", ["id"], **layout)
+
+    table_with(4).write("all", spark.range(400).withColumn("value", F.col("id")))
+    table, wanted = table_with(64), spark.range(7, 8)
+    found = table.read_matching(wanted)
+    assert found.collect() == [(7, 7)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 4)
+
+    whole_bucket = spark.range(400).where("pmod(xxhash64(id), 4) = pmod(xxhash64(7L), 4)")
+    table.write("gone", whole_bucket.withColumn("value", F.lit(-1)))
+    (rewritten,) = tmp_path.glob("*-gone/*=*")
+    assert spark.read.parquet(str(rewritten)).count() == 1
+    assert table.read().count() == 400 - whole_bucket.count()
+
+
+def test_gaps_stay_right_when_the_scan_skips_closed_ones(spark, odd_dir, tmp_path):
+    clicks = storage.stage(read_clicks(spark, odd_dir, ["train"]))
+    gaps = NextClicks(spark, str(tmp_path))
+    late = F.col("click_id") % 10 == 0
+    day_by_day = [~late & (F.col("day") == day) for day in (28, 29, 1, 2)]
+    for number, chosen in enumerate([*day_by_day, late]):
+        gaps.add(str(number), clicks.where(chosen))
+    expected = expected_by_sql("stream_next_click", odd_dir)
+    assert_same_rows(gaps.read().select("click_id", "next_gap").toArrow(), expected)
+
+
 @pytest.mark.parametrize("job", [refresh.refresh_group_stats, refresh.refresh_next_click])
 def test_a_refresh_resumes_after_a_stop_within_a_batch(spark, odd_dir, tmp_path, job):
     job(spark, odd_dir, str(tmp_path), ["train", "valid"])
     (marker,) = tmp_path.glob("*/*-valid/_SUCCESS")
     marker.unlink()
-    first_batch = set(tmp_path.glob("*/*-train/part-*"))
+    first_batch = set(tmp_path.glob("*/*-train/*/part-*"))
 
     result = job(spark, odd_dir, str(tmp_path), ["train", "valid", "test", "valid"])
     assert_same_rows(result.toArrow(), expected_by_sql(job.__name__, odd_dir))
-    assert set(tmp_path.glob("*/*-train/part-*")) == first_batch
+    assert set(tmp_path.glob("*/*-train/*/part-*")) == first_batch
     (last_batch,) = tmp_path.glob("*/*-test")
-    assert len(pd.read_parquet(last_batch)) < result.count()
+    assert first_batch and 0 < spark.read.parquet(str(last_batch)).count() < result.count()
 
 
 def test_group_statistics_do_not_depend_on_the_order_of_batches(spark, odd_dir):
@@ -58,6 +90,8 @@ def test_the_feature_store_reuses_only_finished_entries_of_the_same_input(spark,
         stored = load_or_compute(clicks, declared, str(tmp_path))
         fresh = add_features(clicks, declared).select(*CLICK_KEY, *[s.name for s in declared])
         assert stored.reused == reused
+        plan = physical_plan(stored.table)
+        assert plan.count("Exchange") <= 1 and "Join" not in plan
         assert_same_rows(stored.table.toArrow(), fresh.toArrow())
 
     clicks = storage.stage(read_clicks(spark, odd_dir))
