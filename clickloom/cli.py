@@ -4,10 +4,12 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from clickloom import storage
+from clickloom.models.stopping_metrics import Metric
 from clickloom.plans import (
     blending,
     candidates,
@@ -43,6 +45,7 @@ JOB_MODULES = (
 OPTION_KINDS = {
     str: {},
     str | None: {},
+    str | Metric: {},
     int: {"type": int},
     bool: {"action": "store_true"},
     Fraction: {"type": Fraction},
@@ -51,25 +54,25 @@ OPTION_KINDS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of (spark, input_dir) whose other arguments a command line can give."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if _is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(
         prog="clickloom", description="Run a job and store its result under OUTPUT_DIR/result."
     )
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("input_dir")
@@ -82,10 +85,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the arguments name."""
-    arguments = build_parser().parse_args(argv)
-    job = jobs()[arguments.job]
+    arguments = build_parser(modules).parse_args(argv)
+    job = jobs(modules)[arguments.job]
     accepted = inspect.signature(job).parameters
     given = {name: value for name, value in vars(arguments).items() if name in accepted}
     result = job(build_session(arguments.master), **given)

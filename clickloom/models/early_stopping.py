@@ -1,52 +1,65 @@
-"""Boosting until the validation AUC stops rising."""
+"""Boosting until a validation metric stops improving.
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+Spark ML's booster can neither stop on such a metric nor add trees to a model. So each round fits
+one of its regression trees to the Newton step of the weighted log loss, and the clicks carry their
+log odds from stage to stage. No tree is fitted twice, or after the round at which boosting stops.
+"""
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, ExitStack
+from dataclasses import dataclass
+
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.models.inputs import Encoding
-from clickloom.models.trees import BoostedTrees, TreeSettings
-from clickloom.operators.metrics import roc_auc
+from clickloom.models.inputs import Encoding, class_weight
+from clickloom.models.stopping_metrics import AUC, Metric, chosen_metric
+from clickloom.models.trees import BoostedTrees, Split, TreeSettings, laid_out, nodes_of
 from clickloom.sources.tables import LABEL
 
-# Margins of installs that may be broadcast at once (128 MB).
-BROADCAST_MARGINS = 2**24
-MIN_ROUNDS_PER_PASS = 16
-
-# A rule of thumb for where the best round lies: within MIN_BUDGET rounds on small tables, and
-# otherwise within BUDGET_FACTOR times the cube root of the training installs, divided by the rate.
-MIN_BUDGET = 75
-BUDGET_FACTOR = 0.55
+# The log odds are stored after this many rounds, which bounds the trees that any plan evaluates.
+ROUNDS_PER_STAGE = 16
 
-Margins = Callable[[pa.Array], np.ndarray]
+# A confidently wrong click would otherwise ask for an unbounded step.
+MAX_STEP = 4.0
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """A finished run: all trees up to the round at which it stopped, and the AUC after each."""
+    """A finished run: all trees up to the round at which it stopped, and the metric after each."""
 
-    all_rounds: BoostedTrees
-    valid_auc: Sequence[float | None]
+    encoding: Encoding
+    rate: float
+    trees: Sequence[DecisionTreeRegressionModel]
+    metric: Metric
+    curve: Sequence[float | None]
     best_round: int
 
     @property
     def best(self) -> BoostedTrees:
         """The model to score with."""
-        return self.all_rounds.first(self.best_round)
-
-    def report(self, auc_name: str = "valid_auc") -> dict:
-        """The best round, its validation AUC and the number of rounds run."""
+        return self.after(self.best_round)
+
+    def after(self, rounds: int) -> BoostedTrees:
+        """The model as it was after ``rounds`` rounds."""
+        return BoostedTrees.of(self.encoding, self.trees[:rounds], self.rate)
+
+    def measure(self, clicks: DataFrame, metric: Metric) -> list[float | None]:
+        """Any metric of the first 1, 2, ... trees on all the labelled ``clicks``."""
+        steps, curve = [_step(tree, self.encoding, self.rate) for tree in self.trees], []
+        with _Margins(self.encoding.encode(clicks), self.encoding) as margins:
+            for start in range(0, len(steps), ROUNDS_PER_STAGE):
+                curve += margins.measure(steps[start : start + ROUNDS_PER_STAGE], metric)
+        return curve
+
+    def report(self, split: str = "valid") -> dict:
+        """The best round, its metric on the named split and the number of rounds run."""
         return {
             "best_round": self.best_round,
-            auc_name: self.valid_auc[self.best_round - 1],
-            "rounds": len(self.valid_auc),
+            f"{split}_{self.metric.name}": self.curve[self.best_round - 1],
+            "rounds": len(self.curve),
         }
 
 
@@ -55,113 +68,106 @@ def boost_until_no_gain(
     valid: DataFrame,
     encoding: Encoding,
     settings: TreeSettings,
-    first_budget: int | None = None,
+    metric: str | Metric = AUC,
 ) -> Boosting:
-    """Boost until ``settings.patience`` rounds bring no higher AUC on ``valid``.
+    """Boost until ``settings.patience`` rounds bring no better ``metric`` on ``valid``.
 
-    Spark ML can neither stop on AUC nor add trees to a model. So a budget of trees is fitted and
-    judged round by round, and doubled if the stop lies beyond it. The seed makes a longer fit
-    repeat a shorter one's trees, so the outcome is that of checking after every round.
+    The metric and the valid labels only choose where to stop, and change no tree.
     """
-    budget = min(first_budget or _likely_rounds(train, settings), settings.rounds)
-    while True:
-        model = BoostedTrees.fit(train, encoding, replace(settings, rounds=budget))
-        curve = auc_by_round(model, valid)
-        best = best_round(curve, settings.patience)
-        last = min(best + settings.patience, settings.rounds)
-        if last <= budget:
-            return Boosting(model.first(last), curve[:last], best)
-        budget = min(2 * budget, settings.rounds)
-
-
-def best_round(curve: Sequence[float | None], patience: int) -> int:
+    metric = chosen_metric(metric, settings.install_weight)
+    trees, curve, best = [], [], 1
+    with (
+        laid_out(train, encoding) as examples,
+        _Margins(examples, encoding) as fitting,
+        _Margins(encoding.encode(valid), encoding) as checking,
+    ):
+        while certain := min(best + settings.patience, settings.rounds) - len(trees):
+            steps = []
+            for _ in range(min(certain, ROUNDS_PER_STAGE)):
+                trees.append(_fit_tree(fitting.current(), encoding, settings, len(trees)))
+                steps.append(_step(trees[-1], encoding, settings.rate))
+                fitting.add(steps[-1:])
+            curve += checking.measure(steps, metric)
+            best = best_round(curve, settings.patience, metric)
+    return Boosting(encoding, settings.rate, trees, metric, curve, best)
+
+
+def best_round(curve: Sequence[float | None], patience: int, metric: Metric = AUC) -> int:
     """The earliest round, from 1, that none of the next ``patience`` rounds beats."""
     best = 1
-    for number, auc in enumerate(curve, start=1):
-        if number > best + patience:
-            break
-        if auc is not None and auc > curve[best - 1]:
+    for number, value in enumerate(curve, start=1):
+        if number <= best + patience and metric.beats(value, curve[best - 1]):
             best = number
     return best
 
 
-def auc_by_round(
-    model: BoostedTrees, clicks: DataFrame, broadcast_margins: int = BROADCAST_MARGINS
-) -> list[float | None]:
-    """The exact AUC of the first 1, 2, ... trees on all ``clicks``; None if a class is missing.
+class _Margins(AbstractContextManager):
+    """Encoded clicks with their log odds: a stored ``margin`` plus the steps taken since.
+
+    Each checkpoint replaces the one before and keeps its layout. Leaving removes the last.
+    """
 
-    Installs are rare. While their margins fit the broadcast limit, the other clicks are compared
-    with them in place. Beyond it, every round is ranked by the general, shuffling AUC.
+    def __init__(self, encoded: DataFrame, encoding: Encoding):
+        self._rows = encoded.select(LABEL, *encoding.inputs, F.lit(0.0).alias("margin"))
+        self._steps = []
+        self._stored = ExitStack()
+
+    def __exit__(self, *error) -> None:
+        self._stored.close()
+
+    def current(self) -> DataFrame:
+        """The clicks with their margin after all steps."""
+        return self._rows.withColumn("margin", F.expr(" + ".join(["margin", *self._steps])))
+
+    def add(self, steps: Sequence[str]) -> None:
+        """Take further steps, each a SQL expression over the inputs."""
+        if len(self._steps) + len(steps) > ROUNDS_PER_STAGE:
+            with self._stored.pop_all():
+                self._rows = self._stored.enter_context(storage.checkpointed(self.current()))
+            self._steps = []
+        self._steps += steps
+
+    @storage.short_lived_stages()
+    def measure(self, steps: Sequence[str], metric: Metric) -> list[float | None]:
+        """Take the steps, and return the metric after each."""
+        self.add(steps)
+        names = [f"step_{number}" for number in range(len(self._steps))]
+        taken = self._rows.withColumns(dict(zip(names, map(F.expr, self._steps), strict=True)))
+        sums = [" + ".join(["margin", *names[: number + 1]]) for number in range(len(names))]
+        rounds = F.posexplode(F.array(*map(F.expr, sums[-len(steps) :]))).alias("round", "margin")
+        scores = taken.select(LABEL, rounds).withColumn("score", 1 / (1 + F.exp(-F.col("margin"))))
+        values = dict(metric.measure(scores.select("round", LABEL, "score")).collect())
+        return [values.get(number) for number in range(len(steps))]
+
+
+def _fit_tree(
+    rows: DataFrame, encoding: Encoding, settings: TreeSettings, number: int
+) -> DecisionTreeRegressionModel:
+    """Least squares on gradient over curvature, weighted by the curvature, is a Newton step.
+
+    A forest of one tree is used because only forests sample rows and columns.
     """
-    classes = dict(clicks.groupBy(LABEL).count().collect())
-    installs, others = classes.get(1, 0), classes.get(0, 0)
-    if not (installs and others):
-        return [None] * model.rounds
-
-    leaves, values = model.with_leaves(clicks).select(LABEL, "leaves"), model.leaf_values()
-    affordable = broadcast_margins // installs
-    step = max(affordable, MIN_ROUNDS_PER_PASS)
-    curve = []
-    for start in range(0, model.rounds, step):
-        margins = partial(_margins, values[: start + step], start)
-        if affordable >= MIN_ROUNDS_PER_PASS:
-            curve += [wins / (installs * others) for wins in _wins_by_broadcast(leaves, margins)]
-        else:
-            curve += _auc_by_ranking(leaves, margins)
-    return curve
-
-
-def _likely_rounds(train: DataFrame, settings: TreeSettings) -> int:
-    """A first budget meant to save a refit: more installs and a lower rate delay overfitting."""
-    installs = train.where(F.col(LABEL) == 1).count()
-    best = max(MIN_BUDGET, math.ceil(BUDGET_FACTOR * installs ** (1 / 3) / settings.rate))
-    return best + settings.patience
-
-
-def _margins(values: np.ndarray, start: int, leaves: pa.Array) -> np.ndarray:
-    """A row of the clicks' margins for each round from ``start`` to the last tree in ``values``."""
-    places = leaves.flatten().to_numpy().reshape(len(leaves), -1).T[: len(values)]
-    return np.take_along_axis(values, places.astype(np.intp), axis=1).cumsum(axis=0)[start:]
-
-
-def _wins_by_broadcast(leaves: DataFrame, margins: Margins) -> list[float]:
-    """Per round, the (install, other) pairs in which the install is ahead, ties counting half."""
-    of_installs = _margin_rows(leaves.where(F.col(LABEL) == 1), margins).toArrow().sort_by("round")
-    rounds = len(of_installs["round"].unique())
-    matrix = of_installs["scores"].combine_chunks().flatten().to_numpy().reshape(rounds, -1)
-    installs = leaves.sparkSession.sparkContext.broadcast(np.sort(matrix, axis=1))
-
-    def count_wins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wins = np.zeros(rounds)
-        for batch in batches:
-            for i, others in enumerate(np.sort(margins(batch["leaves"]), axis=1)):
-                rivals = installs.value[i]
-                behind = [np.searchsorted(rivals, others, side).sum() for side in ("left", "right")]
-                wins[i] += len(rivals) * len(others) - sum(behind) / 2
-        yield pa.record_batch({"round": np.arange(rounds), "wins": wins})
-
-    per_task = leaves.where(F.col(LABEL) == 0).mapInArrow(count_wins, "round long, wins double")
-    totals = sorted(per_task.groupBy("round").agg(F.sum("wins")).collect())
-    installs.unpersist()
-    return [wins for _, wins in totals]
-
-
-@storage.short_lived_stages()
-def _auc_by_ranking(leaves: DataFrame, margins: Margins) -> list[float]:
-    scores = _margin_rows(leaves, margins).withColumn("score", F.explode("scores"))
-    return [row.auc for row in sorted(roc_auc(scores, ["round"]).collect())]
-
-
-def _margin_rows(leaves: DataFrame, margins: Margins) -> DataFrame:
-    """The margins in packs, each for one label and round."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix, labels = margins(batch["leaves"]), batch[LABEL].to_numpy()
-            rounds = np.arange(len(matrix))
-            for label in np.unique(labels):
-                scores = pa.array(list(matrix[:, labels == label]))
-                same_label = np.full_like(rounds, label)
-                yield pa.record_batch({LABEL: same_label, "round": rounds, "scores": scores})
-
-    return leaves.mapInArrow(pack, f"{LABEL} long, round long, scores array<double>")
+    miss = rows.withColumn("miss", F.expr(f"{LABEL} - 1 / (1 + exp(-margin))"))
+    bend = F.expr(f"greatest(abs(miss) * greatest(1 - abs(miss), {1 / MAX_STEP}D), 1e-16D)")
+    examples = miss.select(
+        encoding.vector(),
+        (F.col("miss") / bend).alias("label"),
+        (class_weight(settings.install_weight) * bend).alias("weight"),
+    )
+    seed = settings.seed * settings.rounds + number
+    forest = RandomForestRegressor(
+        weightCol="weight", numTrees=1, bootstrap=False, seed=seed << 20, **settings.per_tree
+    )
+    return forest.fit(examples).trees[0]
+
+
+def _step(tree: DecisionTreeRegressionModel, encoding: Encoding, rate: float) -> str:
+    """What a tree adds to the log odds, as SQL."""
+
+    def sql(node: Split | float) -> str:
+        if not isinstance(node, Split):
+            return f"{rate * node!r}D"
+        test = f"{encoding.inputs[node.predictor]} <= {node.threshold!r}D"
+        return f"IF({test}, {sql(node.left)}, {sql(node.right)})"
+
+    return sql(nodes_of(tree))

@@ -1,103 +1,125 @@
-"""Turning predictor columns into model inputs."""
+"""Turning predictor columns into inputs for trees."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.time import SECONDS_PER_DAY
-from clickloom.operators.encoding import value_counts
+from clickloom import storage
+from clickloom.operators.lookups import attach
 from clickloom.operators.scaling import MISSING
 from clickloom.sources.tables import LABEL
 
 FEATURES = "_features"
 
-# Ten years: longer than any real gap, and shorter than the time to a horizon.
-LONGEST_GAP = 3_650 * SECONDS_PER_DAY
+# A value's install rate is smoothed as if it had this many average clicks more.
+PRIOR_CLICKS = 100
+FOLDS = 5
 
-
-@dataclass(frozen=True)
-class CategoryLimits:
-    """How many codes a category may have, and how many rows a value needs to get its own."""
-
-    codes: int
-    min_rows: int
+_RATES_SCHEMA = "column string, value bigint, lifts array<double>"
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The order of the predictors, and for each category the values that keep their own code.
+    """The order of the predictors, and for every train value of each category its *lift*.
 
-    Rare, unseen and null values share code 0, so any click can be scored. ``horizon_gaps`` are the
-    gaps that count up to a horizon where no click follows. Those counts fall with the date, so a
-    later day's would lie below all that were seen in training; they are given one value instead.
+    The lift is the value's smoothed install rate relative to the overall one, which is the order in
+    which a tree would sort the values anyway. No value is left out for being rare; unseen and null
+    ones have a lift of 1. ``categories`` gives each one's number of values. Numbers enter as they
+    are, with -1 for null.
     """
 
     predictors: Sequence[str]
-    vocabularies: Mapping[str, Sequence[int]]
-    horizon_gaps: Sequence[str] = ()
+    categories: Mapping[str, int] = field(default_factory=dict)
+    rates: DataFrame | None = None
 
     @classmethod
     def fit(
-        cls,
-        train: DataFrame,
-        predictors: Sequence[str],
-        categories: Sequence[str],
-        limits: CategoryLimits,
+        cls, train: DataFrame, predictors: Sequence[str], categories: Sequence[str]
     ) -> "Encoding":
-        """Give the most frequent values of each integer category their own codes."""
-        vocabularies = {name: [] for name in categories}
-        if categories:
-            # Spark applies the limit on the rank before the shuffle, too.
-            by_frequency = Window.partitionBy("column").orderBy(F.desc("count"), "value")
-            kept = (
-                value_counts(train, categories)
-                .where(F.col("count") >= limits.min_rows)
-                .withColumn("code", F.row_number().over(by_frequency))
-                .where(F.col("code") < limits.codes)
-            )
-            for row in sorted(kept.collect(), key=lambda row: row.code):
-                vocabularies[row.column].append(row.value)
-        return cls(list(predictors), vocabularies)
+        """Measure the values of the integer categories, in one pass over the labelled clicks.
+
+        Each gets a lift without each fold of the clicks, and one from all of them.
+        """
+        if not categories:
+            return cls(list(predictors))
+        overall = train.agg(F.avg(LABEL)).first()[0] or 1.0
+        cells = train.unpivot([_fold().alias("fold"), LABEL], list(categories), "column", "value")
+
+        def lift(left_out: int) -> Column:
+            counted = F.col("fold") != left_out
+            installs = F.count_if(counted & (F.col(LABEL) == 1))
+            return (installs / overall + PRIOR_CLICKS) / (F.count_if(counted) + PRIOR_CLICKS)
+
+        values = cells.dropna().groupBy("column", F.col("value").cast("long").alias("value"))
+        rates = storage.stage(values.agg(F.array(*map(lift, range(FOLDS + 1))).alias("lifts")))
+        sizes = dict(rates.groupBy("column").count().collect())
+        return cls(list(predictors), {name: sizes.get(name, 0) for name in categories}, rates)
 
     @property
-    def numbers(self) -> list[str]:
-        """The predictors that are not categories."""
-        return [name for name in self.predictors if name not in self.vocabularies]
+    def inputs(self) -> list[str]:
+        """Names of the columns that :meth:`encode` adds."""
+        return [f"_input_{name}" for name in self.predictors]
+
+    def only(self, predictors: Sequence[str]) -> "Encoding":
+        """The same encoding for some of the predictors."""
+        categories = {name: size for name, size in self.categories.items() if name in predictors}
+        return replace(self, predictors=list(predictors), categories=categories)
+
+    def encode(self, rows: DataFrame, for_training: bool = False) -> DataFrame:
+        """Add one double per predictor.
+
+        For training, a click's lifts come from the other folds. Otherwise a rare value's lift would
+        give away the labels of its own clicks.
+        """
+        encoded, kinds = rows, dict(rows.dtypes)
+        for name, size in self.categories.items():
+            table = self.rates.where(F.col("column") == name).select(
+                F.col("value").cast(kinds[name]).alias(name), F.col("lifts").alias(f"_input_{name}")
+            )
+            encoded = attach(encoded, table, [name], table_rows=size, keys_like=rows)
+
+        def value(name: str) -> Column:
+            if name in self.categories:
+                lift = F.col(f"_input_{name}")[_fold() if for_training else FOLDS]
+                return F.coalesce(lift, F.lit(1.0))
+            # Single precision hides the last bits of a variance, which depend on row order.
+            number = F.col(name).cast("float") if kinds[name] == "double" else F.col(name)
+            return F.coalesce(number.cast("double"), F.lit(float(MISSING)))
 
-    def code_count(self, category: str) -> int:
-        """How many codes a category has, the shared one included."""
-        return len(self.vocabularies[category]) + 1
+        return encoded.withColumns(dict(zip(self.inputs, map(value, self.predictors), strict=True)))
 
-    def code(self, category: str) -> Column:
-        """A row's code for a category."""
-        values = F.expr(f"array({', '.join(f'{v}L' for v in self.vocabularies[category])})")
-        place = F.array_position(values.cast("array<long>"), F.col(category).cast("long"))
-        return F.coalesce(place, F.lit(0)).cast("int")
+    def vector(self) -> Column:
+        """The encoded columns as one dense vector."""
+        size = {"ml_attr": {"num_attrs": len(self.predictors)}}
+        return array_to_vector(F.array(*self.inputs)).alias(FEATURES, metadata=size)
 
     def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add the predictors as one vector, in which trees can tell categories from numbers."""
-        inputs = {f"_input_{i}": name for i, name in enumerate(self.predictors)}
-        columns = []
-        for alias, name in inputs.items():
-            if name in self.vocabularies:
-                nominal = {"ml_attr": {"type": "nominal", "num_vals": self.code_count(name)}}
-                columns.append(self.code(name).cast("double").alias(alias, metadata=nominal))
-            else:
-                columns.append(self._number(name).alias(alias))
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol=FEATURES)
-        return assembler.transform(rows.select("*", *columns)).drop(*inputs)
-
-    def _number(self, name: str) -> Column:
-        value = F.coalesce(name, F.lit(MISSING))
-        if name in self.horizon_gaps:
-            value = F.least(value, F.lit(LONGEST_GAP))
-        # Single precision hides the last bits of a variance, which depend on row order.
-        return value.cast("float").cast("double")
+        """Add the predictors as the vector to score."""
+        return self.encode(rows).select(*rows.columns, self.vector())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the lifts, and last the description."""
+        if self.categories:
+            storage.write_table(self.rates, f"{folder}/lifts")
+        description = {"predictors": list(self.predictors), "categories": dict(self.categories)}
+        storage.write_json(spark, description, f"{folder}/encoding")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Encoding":
+        """Read what :meth:`save` stored."""
+        saved = cls(**storage.read_json(spark, f"{folder}/encoding"))
+        if not saved.categories:
+            return saved
+        return replace(saved, rates=spark.read.schema(_RATES_SCHEMA).parquet(f"{folder}/lifts"))
 
 
 def class_weight(install_weight: float, other_weight: float = 1.0) -> Column:
     """A row's weight in training, which keeps the rare installs from being ignored."""
     return F.when(F.col(LABEL) == 1, float(install_weight)).otherwise(float(other_weight))
+
+
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("click_id"), F.lit(FOLDS))

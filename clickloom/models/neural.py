@@ -1,40 +1,39 @@
-"""A class-weighted network with category embeddings and two hidden layers.
+"""A class-weighted network with two hidden layers, fitted by Spark ML.
 
-Spark ML's perceptron has neither embeddings nor row weights, so this one is trained data-parallel:
-Spark deals the clicks into shards, each task runs mini-batch steps on its shard from the shared
-weights, and an aggregation averages the results. Tasks keep no state, so any of them can be rerun.
+Categories enter one-hot, so the first layer holds a learned representation of each value.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.models import network_math
-from clickloom.models.inputs import CategoryLimits, Encoding, class_weight
+from clickloom.models.inputs import FEATURES, class_weight
 from clickloom.sources.tables import LABEL
 
-MIN_SHARD_ROWS = 10_000
+# The perceptron holds each partition as dense blocks, with a column for every category value.
+PARTITION_ROWS = 4_000
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Sizes and training schedule. Weights are averaged after at most ``shard_rows`` per task."""
-
-    category_limits: CategoryLimits = CategoryLimits(codes=256, min_rows=10)
-    embedding_size: int = 8
-    hidden_sizes: tuple[int, int] = (64, 32)
-    passes: int = 4
-    batch_rows: int = 512
-    shard_rows: int = 1_000_000
-    rate: float = 0.004
-    category_dropout: float = 0.2
+    """Sizes and training schedule.
+
+    The perceptron takes no row weights. It learns from about ``max_examples`` labelled rows
+    instead, in which each click is expected in proportion to its class weight. Stopping after few
+    ``passes`` keeps it from learning the repeated installs by heart.
+    """
+
+    hidden_sizes: tuple[int, int] = (16, 8)
+    passes: int = 15
+    max_examples: int = 32_000
     install_weight: float = 0.99
     other_weight: float = 0.01
     seed: int = 0
@@ -47,99 +46,90 @@ class Network:
     ``spans`` holds each number's smallest positive and greatest training value.
     """
 
-    encoding: Encoding
-    spans: Sequence[Sequence[float]]
-    shapes: network_math.Shapes
-    weights: np.ndarray
+    spans: Mapping[str, Sequence[float]]
+    pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, train: DataFrame, encoding: Encoding, settings: NetworkSettings) -> "Network":
-        """Train on weighted log loss. Every pass sees every click once."""
-        rows = train.count()
-        if not rows:
-            raise ValueError("there are no clicks to train on")
-        network = cls._untrained(train, encoding, settings)
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        shards = max(1, min(cores, rows // MIN_SHARD_ROWS))
-        portions = math.ceil(rows / (shards * settings.shard_rows))
-        examples = train.select(
-            "click_id",
-            F.col(LABEL).alias("label"),
-            class_weight(settings.install_weight, settings.other_weight).alias("weight"),
-            *network._inputs(),
-            F.pmod(F.xxhash64("click_id"), F.lit(portions)).alias("portion"),
-        )
-        examples = storage.stage(examples, "portion")
-        steps = settings.passes * portions
-        for step in range(steps):
-            portion = examples.where(F.col("portion") == step % portions)
-            shuffled = F.xxhash64("click_id", F.lit(step))
-            dealt = portion.repartition(shards, shuffled).sortWithinPartitions(shuffled)
-            rate = settings.rate * (1 - step / steps)
-            schedule = replace(settings, rate=rate, seed=settings.seed + step)
-            network = network._train_and_average(dealt, schedule)
-        return network
+    def fit(
+        cls,
+        train: DataFrame,
+        predictors: Sequence[str],
+        categories: Sequence[str],
+        settings: NetworkSettings,
+    ) -> "Network":
+        """Train on log loss. Every category value among the examples gets an input of its own."""
+        numbers = [name for name in predictors if name not in categories]
+        extremes = [F.array(F.min(F.when(F.col(n) > 0, F.col(n))), F.max(n)) for n in numbers]
+        found = [span if span[0] else [1, 1] for span in train.agg(F.array(*extremes)).first()[0]]
+        spans = dict(zip(numbers, found, strict=True))
+
+        examples = _scaled(rebalanced(train, settings), spans)
+        partitions = math.ceil(settings.max_examples / PARTITION_ROWS)
+        dealt = examples.repartition(partitions, "click_id").sortWithinPartitions("click_id")
+        with storage.checkpointed(dealt) as laid_out:
+            encoder = _encoder(categories, numbers).fit(laid_out)
+            encoded = encoder.transform(laid_out)
+            width = encoded.schema[FEATURES].metadata["ml_attr"]["num_attrs"]
+            perceptron = MultilayerPerceptronClassifier(
+                featuresCol=FEATURES,
+                labelCol=LABEL,
+                probabilityCol="_probability",
+                rawPredictionCol="",
+                predictionCol="",
+                layers=[width, *settings.hidden_sizes, 2],
+                maxIter=settings.passes,
+                seed=settings.seed,
+            )
+            return cls(spans, PipelineModel([*encoder.stages, perceptron.fit(encoded)]))
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the install probability."""
-        shapes, weights = self.shapes, self.weights
-
-        @F.arrow_udf("float")
-        def predict(codes: pa.Array, numbers: pa.Array) -> pa.Array:
-            return network_math.predict(shapes, weights, codes, numbers)
-
-        return rows.withColumn(name, predict(*self._inputs()).cast("double"))
+        """Add the install probability. Null and unseen values share one input per category."""
+        scored = self.pipeline.transform(_scaled(rows, self.spans))
+        return scored.select(*rows.columns, vector_to_array("_probability")[1].alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store everything that scoring needs."""
-        document = asdict(self) | {"weights": self.weights.tolist()}
-        storage.write_json(spark, document, f"{folder}/network")
+        self.pipeline.write().overwrite().save(f"{folder}/network")
+        storage.write_json(spark, dict(self.spans), f"{folder}/spans")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Network":
         """Read what :meth:`save` stored."""
-        saved = storage.read_json(spark, f"{folder}/network")
-        weights = np.array(saved["weights"])
-        return cls(Encoding(**saved["encoding"]), saved["spans"], saved["shapes"], weights)
+        spans = storage.read_json(spark, f"{folder}/spans")
+        return cls(spans, PipelineModel.load(f"{folder}/network"))
 
-    @classmethod
-    def _untrained(
-        cls, train: DataFrame, encoding: Encoding, settings: NetworkSettings
-    ) -> "Network":
-        numbers = map(F.col, encoding.numbers)
-        extremes = [F.array(F.min(F.when(value > 0, value)), F.max(value)) for value in numbers]
-        spans = [span if span[0] else [1, 1] for span in train.agg(F.array(*extremes)).first()[0]]
-        categories = encoding.vocabularies
-        widths = [len(categories) * settings.embedding_size + len(spans), *settings.hidden_sizes, 1]
-        table = sum(map(encoding.code_count, categories)), settings.embedding_size
-        return cls(encoding, spans, *network_math.initial_weights(table, widths, settings.seed))
-
-    def _inputs(self) -> list[Column]:
-        """Rows of the embedding table, and the non-negative numbers on a centred log scale."""
-        codes, offset = [], 0
-        for category in self.encoding.vocabularies:
-            codes.append(self.encoding.code(category) + offset)
-            offset += self.encoding.code_count(category)
-        numbers = [
-            F.coalesce(4 * F.log1p(F.col(name) / low) / math.log1p(high / low) - 2, F.lit(0.0))
-            for name, (low, high) in zip(self.encoding.numbers, self.spans, strict=True)
-        ]
-        return [
-            F.array(*codes).cast("array<int>").alias("codes"),
-            F.array(*numbers).cast("array<double>").alias("numbers"),
-        ]
-
-    def _train_and_average(self, shards: DataFrame, settings: NetworkSettings) -> "Network":
-        train_shard = partial(
-            network_math.train_shard,
-            shapes=self.shapes,
-            start=self.weights,
-            rate=settings.rate,
-            batch_rows=settings.batch_rows,
-            dropout=settings.category_dropout,
-            seed=settings.seed,
-        )
-        trained = shards.mapInArrow(train_shard, "position long, value double, rows long")
-        mean = F.expr("sum(value * rows) / sum(rows) AS value")
-        averaged = trained.groupBy("position").agg(mean).toArrow().sort_by("position")
-        return replace(self, weights=averaged["value"].to_numpy()) if len(averaged) else self
+
+def rebalanced(train: DataFrame, settings: NetworkSettings) -> DataFrame:
+    """The clicks, repeated or thinned by their ids so that the classes count as they are weighted.
+
+    A table small enough for that keeps every click of the lighter class.
+    """
+    weight = class_weight(settings.install_weight, settings.other_weight)
+    total = train.agg(F.sum(weight.cast("decimal(20,10)"))).first()[0]
+    if not total:
+        raise ValueError("there are no clicks to train on")
+    lighter = min(settings.install_weight, settings.other_weight)
+    expected = weight * min(settings.max_examples / float(total), 1 / lighter)
+    draw = F.pmod(F.xxhash64("click_id", F.lit(settings.seed)), F.lit(2**52)) / 2**52
+    copies = F.array_repeat(F.lit(0), F.floor(expected + draw).cast("int"))
+    return train.withColumn("_copy", F.explode(copies)).drop("_copy")
+
+
+def _scaled(rows: DataFrame, spans: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add the non-negative numbers on a centred log scale."""
+    scaled = {
+        f"_scaled_{name}": 4 * F.log1p(F.col(name) / low) / math.log1p(high / low) - 2
+        for name, (low, high) in spans.items()
+    }
+    return rows.withColumns(scaled).fillna(0.0, list(scaled))
+
+
+def _encoder(categories: Sequence[str], numbers: Sequence[str]) -> Pipeline:
+    codes, flags = ([f"_{kind}_{name}" for name in categories] for kind in ("code", "flags"))
+    one_hot = [
+        StringIndexer(inputCols=list(categories), outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False),
+    ]
+    inputs = [*flags, *[f"_scaled_{name}" for name in numbers]]
+    assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES)
+    return Pipeline(stages=[*one_hot, assembler] if categories else [assembler])

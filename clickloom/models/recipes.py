@@ -1,13 +1,14 @@
 """Recipes pair a feature set with a learner. A fitted one needs only clicks to score them."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import storage
-from clickloom.models.early_stopping import boost_until_no_gain
+from clickloom.models.early_stopping import Boosting, boost_until_no_gain
 from clickloom.models.inputs import Encoding
 from clickloom.models.neural import Network, NetworkSettings
+from clickloom.models.stopping_metrics import AUC, Metric
 from clickloom.models.trees import BoostedTrees, TreeSettings
 from clickloom.operators.feature_set import FeatureSet
 from clickloom.sources.tables import in_splits
@@ -53,24 +54,27 @@ class Recipe:
     settings: TreeSettings | NetworkSettings
 
     def encoding(self, train: DataFrame) -> Encoding:
-        """Category codes, from the training rows alone."""
-        features, limits = self.features, self.settings.category_limits
-        fitted = Encoding.fit(train, features.predictors, features.categories, limits)
-        return replace(fitted, horizon_gaps=features.horizon_gaps)
+        """The inputs for trees, from the training rows alone."""
+        return Encoding.fit(train, self.features.predictors, self.features.categories)
 
-    def fit(self, table: DataFrame) -> ClickModel:
+    def boost(self, table: DataFrame, metric: str | Metric = AUC) -> Boosting:
+        """Boost on the train split of a stored feature table until the valid split says to stop."""
+        train, valid = in_splits(table, "train"), in_splits(table, "valid")
+        return boost_until_no_gain(train, valid, self.encoding(train), self.settings, metric)
+
+    def fit(self, table: DataFrame, metric: str | Metric = AUC) -> ClickModel:
         """Learn from the train split of a stored feature table.
 
-        Valid labels are read only with early stopping, and only to choose the round.
+        Valid labels and the metric are used only with early stopping, to choose the round.
         """
-        train, settings = in_splits(table, "train"), self.settings
-        encoding = self.encoding(train)
+        train, features, settings = in_splits(table, "train"), self.features, self.settings
         if isinstance(settings, NetworkSettings):
-            learner, report = Network.fit(train, encoding, settings), {"passes": settings.passes}
+            learner = Network.fit(train, features.predictors, features.categories, settings)
+            report = {"passes": settings.passes}
         elif settings.patience is None:
-            learner = BoostedTrees.fit(train, encoding, settings)
+            learner = BoostedTrees.fit(train, self.encoding(train), settings)
             report = {"rounds": settings.rounds}
         else:
-            run = boost_until_no_gain(train, in_splits(table, "valid"), encoding, settings)
+            run = self.boost(table, metric)
             learner, report = run.best, run.report()
-        return ClickModel(self.features, learner, report)
+        return ClickModel(features, learner, report)

@@ -1,18 +1,20 @@
 """Class-weighted gradient-boosted trees, fitted by Spark ML."""
 
 import math
-import re
 from collections import Counter
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import storage
 from clickloom.functions.constants import small_table
-from clickloom.models.inputs import FEATURES, CategoryLimits, Encoding, class_weight
+from clickloom.models.inputs import FEATURES, Encoding, class_weight
 from clickloom.sources.tables import LABEL
 
 MIN_PARTITION_ROWS = 10_000
@@ -23,8 +25,7 @@ MAX_PARTITION_ROWS = 2_000_000
 class TreeSettings:
     """How to boost. With ``patience``, ``rounds`` is an upper limit for early stopping.
 
-    Rows are sampled per tree and columns per node. Trees order a category's values by their install
-    rate, which is mostly noise below ``min_category_rows`` clicks; such values are pooled.
+    Rows are sampled per tree and columns per node.
     """
 
     rounds: int
@@ -34,15 +35,30 @@ class TreeSettings:
     install_weight: float = 200.0
     min_leaf_rows: int = 100
     bins: int = 100
-    min_category_rows: int = 300
     row_sample: float = 0.7
     column_sample: float = 0.9
     seed: int = 0
 
     @property
-    def category_limits(self) -> CategoryLimits:
-        """Spark ML needs a bin for each code."""
-        return CategoryLimits(self.bins, self.min_category_rows)
+    def per_tree(self) -> dict:
+        """The settings of a single tree, under their names in Spark ML."""
+        return {
+            "featuresCol": FEATURES,
+            "maxDepth": self.depth,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "maxBins": self.bins,
+            "subsamplingRate": self.row_sample,
+            "featureSubsetStrategy": str(float(self.column_sample)),
+        }
+
+
+class Split(NamedTuple):
+    """An inner node, whose children are splits or leaf values. Low inputs go left."""
+
+    predictor: int
+    threshold: float
+    left: "Split | float"
+    right: "Split | float"
 
 
 @dataclass(frozen=True)
@@ -55,27 +71,44 @@ class BoostedTrees:
     @classmethod
     def fit(cls, train: DataFrame, encoding: Encoding, settings: TreeSettings) -> "BoostedTrees":
         """Fit ``settings.rounds`` trees on clicks with a unique click_id and a label."""
-        examples = encoding.assemble(train).select(
-            "click_id", FEATURES, LABEL, class_weight(settings.install_weight).alias("weight")
-        )
+        with laid_out(train, encoding) as examples:
+            return cls.fit_laid_out(examples, encoding, settings)
+
+    @classmethod
+    def fit_laid_out(
+        cls, examples: DataFrame, encoding: Encoding, settings: TreeSettings
+    ) -> "BoostedTrees":
+        """Fit on the rows of :func:`laid_out`, which may hold more predictors than are used."""
+        weight = class_weight(settings.install_weight).alias("weight")
         classifier = GBTClassifier(
-            featuresCol=FEATURES,
             labelCol=LABEL,
             weightCol="weight",
             maxIter=settings.rounds,
-            maxDepth=settings.depth,
             stepSize=settings.rate,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.bins,
-            subsamplingRate=settings.row_sample,
-            featureSubsetStrategy=str(float(settings.column_sample)),
             seed=settings.seed,
+            **settings.per_tree,
+        )
+        return cls(encoding, classifier.fit(examples.select(encoding.vector(), LABEL, weight)))
+
+    @classmethod
+    def of(
+        cls, encoding: Encoding, trees: Sequence[DecisionTreeRegressionModel], rate: float
+    ) -> "BoostedTrees":
+        """The model whose log odds are ``rate`` times the sum of the trees.
+
+        PySpark cannot put an ensemble together, so this calls its constructor in the JVM. Spark
+        takes the weighted sum as half the log odds.
+        """
+        gateway = SparkSession.active().sparkContext._gateway
+        ml = gateway.jvm.org.apache.spark.ml
+        members = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(trees))
+        weights = gateway.new_array(gateway.jvm.double, len(trees))
+        for place, tree in enumerate(trees):
+            members[place], weights[place] = tree._java_obj, rate / 2
+        ensemble = ml.classification.GBTClassificationModel(
+            GBTClassifier().uid, members, weights, len(encoding.predictors), 2
         )
-        # Row sampling is seeded per partition. A fixed layout makes it repeatable, both between
-        # runs and when a lost executor's partitions are read again.
-        dealt = examples.repartition(_partitions(train.sparkSession, train.count()), "click_id")
-        with storage.checkpointed(dealt.sortWithinPartitions("click_id")) as laid_out:
-            return cls(encoding, classifier.fit(laid_out))
+        return cls(encoding, GBTClassificationModel(ensemble).setFeaturesCol(FEATURES))
 
     @property
     def rounds(self) -> int:
@@ -89,37 +122,10 @@ class BoostedTrees:
         scored = trees.transform(self.encoding.assemble(rows), outputs)
         return scored.withColumn(name, vector_to_array(name)[1]).drop(FEATURES)
 
-    def with_leaves(self, rows: DataFrame) -> DataFrame:
-        """Add ``leaves``: per tree, the row's place in :meth:`leaf_values`."""
-        placed = self.trees.transform(self.encoding.assemble(rows), {self.trees.leafCol: "leaves"})
-        return placed.select(*rows.columns, vector_to_array("leaves", "float32").alias("leaves"))
-
-    def leaf_values(self) -> np.ndarray:
-        """A matrix of what each tree's leaves add to the margin, from which the score rises."""
-        listings = re.split(r"\n *Tree \d+", self.trees.toDebugString)[1:]
-        leaves = [np.array(re.findall(r"Predict: (\S+)", tree), dtype=float) for tree in listings]
-        width = max(map(len, leaves))
-        padded = np.stack([np.pad(values, (0, width - len(values))) for values in leaves])
-        return padded * np.array(self.trees.treeWeights)[:, None]
-
-    def first(self, rounds: int) -> "BoostedTrees":
-        """The model as it was after ``rounds`` rounds.
-
-        PySpark cannot shorten an ensemble, so this calls the model's constructor in the JVM.
-        """
-        jvm, full = SparkSession.active()._jvm, self.trees._java_obj
-        trees, weights = full.trees()[:rounds], full.treeWeights()[:rounds]
-        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            full.uid(), trees, weights, full.numFeatures(), full.numClasses()
-        )
-        model = GBTClassificationModel(shorter)
-        model.setFeaturesCol(FEATURES)
-        return BoostedTrees(self.encoding, model)
-
     def split_counts(self) -> Counter:
         """How many tree nodes test each predictor."""
-        tested = re.findall(r"If \(feature (\d+) ", self.trees.toDebugString)
-        return Counter(self.encoding.predictors[int(index)] for index in tested)
+        splits = (split for tree in self.trees.trees for split in _splits(nodes_of(tree)))
+        return Counter(self.encoding.predictors[split.predictor] for split in splits)
 
     def top_predictors(self, spark: SparkSession, limit: int = 10) -> DataFrame:
         """(place, feature, splits) for the predictors with most splits, ties by name."""
@@ -128,9 +134,9 @@ class BoostedTrees:
         return small_table(spark, rows, "place int, feature string, splits bigint")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the trees, the predictor order and the category codes."""
+        """Store the trees, the predictor order and the categories' lifts."""
         self.trees.write().overwrite().save(f"{folder}/trees")
-        storage.write_json(spark, asdict(self.encoding), f"{folder}/encoding")
+        self.encoding.save(spark, folder)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -140,11 +146,37 @@ class BoostedTrees:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
         """Read what :meth:`save` stored."""
-        encoding = Encoding(**storage.read_json(spark, f"{folder}/encoding"))
-        return cls(encoding, GBTClassificationModel.load(f"{folder}/trees"))
+        return cls(Encoding.load(spark, folder), GBTClassificationModel.load(f"{folder}/trees"))
+
+
+def laid_out(train: DataFrame, encoding: Encoding) -> AbstractContextManager[DataFrame]:
+    """A checkpoint of the label and the encoded inputs, in a layout that only the clicks decide.
+
+    Spark ML seeds its samples per partition. So a fixed layout gives the same trees on any cluster,
+    in any run, and when a lost executor's partitions are read again.
+    """
+    examples = encoding.encode(train, for_training=True).select("click_id", LABEL, *encoding.inputs)
+    dealt = examples.repartition(_partitions(train.count()), "click_id")
+    return storage.checkpointed(dealt.sortWithinPartitions("click_id").drop("click_id"))
+
+
+def nodes_of(tree: DecisionTreeRegressionModel) -> Split | float:
+    """A tree as plain values."""
+
+    def read(node) -> Split | float:
+        if not node.numDescendants():
+            return node.prediction()
+        test, children = node.split(), (node.leftChild(), node.rightChild())
+        return Split(test.featureIndex(), test.threshold(), *map(read, children))
+
+    return read(tree._java_obj.rootNode())
+
+
+def _splits(node: Split | float) -> Iterator[Split]:
+    if isinstance(node, Split):
+        yield from (node, *_splits(node.left), *_splits(node.right))
 
 
-def _partitions(spark: SparkSession, rows: int) -> int:
-    """Every tree level is a Spark job, so use one task per core, within limits on its size."""
-    per_core = min(spark.sparkContext.defaultParallelism, rows // MIN_PARTITION_ROWS)
-    return max(per_core, math.ceil(rows / MAX_PARTITION_ROWS), 1)
+def _partitions(rows: int) -> int:
+    """Every tree level is a Spark job, so tasks grow in size as in number, up to a limit."""
+    return max(math.isqrt(rows // MIN_PARTITION_ROWS), math.ceil(rows / MAX_PARTITION_ROWS), 1)

@@ -34,11 +34,6 @@ class FeatureSet:
         """Names of all predictors, in a fixed order."""
         return [*self.copied, *self.features]
 
-    @property
-    def horizon_gaps(self) -> list[str]:
-        """Names of the gaps that count up to a horizon where no click follows."""
-        return [spec.name for spec in self.specs if spec.horizon is not None]
-
     def build(self, clicks: DataFrame) -> DataFrame:
         """One row per click: split, click_id, the label and the predictors."""
         table = add_features(clicks, self.specs).select(*CLICK_KEY, LABEL, *self.predictors)

@@ -2,26 +2,37 @@
 
 Each ``train_score_*`` job returns (split, click_id, score) and fills its output folder with
 ``valid_scores/`` and ``submission/`` (gzip CSV), ``model/`` and ``report/``, and for trees also
-``top_features/``.
+``top_features/``. Jobs that stop early take the ``metric`` to stop on: ``auc``, ``log_loss`` or a
+:class:`Metric` of the caller's.
 """
 
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.functions.constants import small_table
-from clickloom.models.early_stopping import auc_by_round, boost_until_no_gain
 from clickloom.models.neural import NetworkSettings
 from clickloom.models.recipes import ClickModel, Recipe
 from clickloom.models.screening import SHORT_TREES
+from clickloom.models.stopping_metrics import AUC, Metric
 from clickloom.models.trees import BoostedTrees, TreeSettings
 from clickloom.operators.feature_set import FeatureSet
+from clickloom.operators.metrics import auc_per_column
 from clickloom.plans import feature_sets
-from clickloom.sources.score_files import DECIMALS, write_scores
-from clickloom.sources.tables import CLICK_KEY, SCORED_SPLITS, in_splits, read_clicks
-
-SCORE_FOLDERS = {"valid": "valid_scores", "test": "submission"}
+from clickloom.session import in_parallel
+from clickloom.sources.score_files import DECIMALS, write_split_scores
+from clickloom.sources.tables import (
+    CLICK_KEY,
+    LABEL,
+    LABELLED_SPLITS,
+    SCORED_SPLITS,
+    in_splits,
+    read_clicks,
+)
 
 # The tuned settings of the base models. Those not named are the defaults of TreeSettings.
 DEEP_TREES = TreeSettings(
@@ -50,6 +61,18 @@ SIMPLE_COUNTS = Recipe(
 NEURAL_EMBEDDING = Recipe(feature_sets.NEURAL_EMBEDDING, NetworkSettings())
 NEURAL_DENSE = Recipe(feature_sets.NEURAL_DENSE, NetworkSettings())
 NEXT_CLICK_ONLY = Recipe(feature_sets.NEXT_CLICK_ONLY, SHORT_TREES)
+SHORT_MAIN = Recipe(feature_sets.MAIN, SHORT_TREES)
+
+ONE_OF_EACH_KIND = {
+    "train_score_main": MAIN,
+    "train_score_simple_counts_deep": deep(feature_sets.SIMPLE_COUNTS),
+    "train_score_neural_dense": NEURAL_DENSE,
+}
+
+_BACKTEST_SCHEMA = (
+    "split string, click_id bigint, click_date date, fit_clicks bigint, score double, "
+    "date_auc double"
+)
 
 
 def train_and_score(
@@ -57,64 +80,62 @@ def train_and_score(
     input_dir: str,
     output_dir: str | None,
     recipe: Recipe,
+    metric: str | Metric = "auc",
     decimals: int | None = DECIMALS,
 ) -> DataFrame:
     """Run any recipe from an input folder to an output folder."""
     output = storage.output_folder(spark, output_dir)
     table = _feature_table(spark, input_dir, recipe)
-    model = recipe.fit(table)
+    model = recipe.fit(table, metric)
     model.save(spark, f"{output}/model")
     storage.write_json(spark, model.report, f"{output}/report")
     if isinstance(model.learner, BoostedTrees):
         storage.write_table(model.learner.top_predictors(spark), f"{output}/top_features")
 
     scored = model.learner.score(in_splits(table, *SCORED_SPLITS))
-    scores = storage.stage(scored.select(*CLICK_KEY, "score"))
-    for split, folder in SCORE_FOLDERS.items():
-        write_scores(in_splits(scores, split), f"{output}/{folder}", decimals=decimals)
-    return scores
+    return write_split_scores(scored, output, decimals)
 
 
 def train_score_main(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, metric: str | Metric = "auc"
 ) -> DataFrame:
     """Shallow trees with early stopping on the main features, with scores in full precision."""
-    return train_and_score(spark, input_dir, output_dir, MAIN, decimals=None)
+    return train_and_score(spark, input_dir, output_dir, MAIN, metric, decimals=None)
 
 
 def train_score_group_stats(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, metric: str | Metric = "auc"
 ) -> DataFrame:
     """Shallow trees with early stopping on group statistics."""
-    return train_and_score(spark, input_dir, output_dir, GROUP_STATS)
+    return train_and_score(spark, input_dir, output_dir, GROUP_STATS, metric)
 
 
 def train_score_gaps(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, metric: str | Metric = "auc"
 ) -> DataFrame:
     """Shallow trees with early stopping on group statistics and click gaps."""
-    return train_and_score(spark, input_dir, output_dir, GAPS)
+    return train_and_score(spark, input_dir, output_dir, GAPS, metric)
 
 
 def train_score_wide_gaps(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, metric: str | Metric = "auc"
 ) -> DataFrame:
     """Shallow trees with early stopping on the wide set of click gaps."""
-    return train_and_score(spark, input_dir, output_dir, WIDE_GAPS)
+    return train_and_score(spark, input_dir, output_dir, WIDE_GAPS, metric)
 
 
 def train_score_hourly_counts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, metric: str | Metric = "auc"
 ) -> DataFrame:
     """Shallow trees with early stopping on weekday and hour counts."""
-    return train_and_score(spark, input_dir, output_dir, HOURLY_COUNTS)
+    return train_and_score(spark, input_dir, output_dir, HOURLY_COUNTS, metric)
 
 
 def train_score_simple_counts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, metric: str | Metric = "auc"
 ) -> DataFrame:
     """Shallow trees with early stopping on counts down to the minute, with ip as a category."""
-    return train_and_score(spark, input_dir, output_dir, SIMPLE_COUNTS)
+    return train_and_score(spark, input_dir, output_dir, SIMPLE_COUNTS, metric)
 
 
 def train_score_group_stats_deep(
@@ -160,27 +181,111 @@ def train_score_neural_dense(
 
 
 def early_stopping_curve(
-    spark: SparkSession, input_dir: str, *, recipe: Recipe = MAIN
+    spark: SparkSession, input_dir: str, *, recipe: Recipe = MAIN, metric: str | Metric = "auc"
 ) -> DataFrame:
     """Exact train and valid AUC after each round of boosting, up to the early stop."""
-    table = _feature_table(spark, input_dir, recipe)
-    train, valid = in_splits(table, "train"), in_splits(table, "valid")
-    run = boost_until_no_gain(train, valid, recipe.encoding(train), recipe.settings)
-    curves = zip(auc_by_round(run.all_rounds, train), run.valid_auc, strict=True)
-    rows = [(n, *aucs, n == run.best_round) for n, aucs in enumerate(curves, start=1)]
-    schema = "round int, train_auc double, valid_auc double, is_best boolean"
-    return small_table(spark, rows, schema)
+    curves = {"train_auc": ("train", AUC), "valid_auc": ("valid", AUC)}
+    return _trace(spark, input_dir, recipe, metric, curves)
+
+
+def early_stopping_by_metric(
+    spark: SparkSession, input_dir: str, *, recipe: Recipe = MAIN, metric: str | Metric = "log_loss"
+) -> DataFrame:
+    """Stop boosting on a chosen metric, and trace it on both splits beside the valid AUC."""
+    curves = {
+        "train_loss": ("train", None),
+        "valid_loss": ("valid", None),
+        "valid_auc": ("valid", AUC),
+    }
+    return _trace(spark, input_dir, recipe, metric, curves)
 
 
-def top_features(spark: SparkSession, input_dir: str, *, recipe: Recipe = MAIN) -> DataFrame:
+def top_features(
+    spark: SparkSession, input_dir: str, *, recipe: Recipe = MAIN, metric: str | Metric = "auc"
+) -> DataFrame:
     """The ten predictors that the trees split on most, up to the best round."""
-    return recipe.fit(_feature_table(spark, input_dir, recipe)).learner.top_predictors(spark)
+    model = recipe.fit(_feature_table(spark, input_dir, recipe), metric)
+    return model.learner.top_predictors(spark)
 
 
-def score_clicks(spark: SparkSession, input_dir: str, *, model_dir: str) -> DataFrame:
-    """Score the valid and test clicks with a saved model. Train clicks only add to the features."""
-    scored = ClickModel.load(spark, model_dir).score(read_clicks(spark, input_dir))
-    return in_splits(scored, *SCORED_SPLITS).select(*CLICK_KEY, "score")
+def backtest_by_day(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, recipe: Recipe = SHORT_MAIN
+) -> DataFrame:
+    """Score each date's labelled clicks with a short model fitted on all earlier dates.
+
+    Features are computed over the clicks up to the end of the date, so neither later clicks nor the
+    date's own labels affect a score. A date whose earlier clicks lack a class is left out. Each
+    date's AUC is on its rows and in ``report/``.
+    """
+    output = storage.output_folder(spark, output_dir)
+    clicks = read_clicks(spark, input_dir, LABELLED_SPLITS)
+    clicks = clicks.withColumn("click_date", F.col("click_time").cast("date"))
+    dated = replace(recipe.features, copied=(*recipe.features.copied, "click_date"))
+
+    earlier_clicks, earlier_installs, fit_clicks = 0, 0, {}
+    per_date = clicks.groupBy("click_date").agg(F.count("*"), F.sum(LABEL))
+    for date, count, installs in sorted(per_date.collect()):
+        if 0 < earlier_installs < earlier_clicks:
+            fit_clicks[date] = earlier_clicks
+        earlier_clicks, earlier_installs = earlier_clicks + count, earlier_installs + installs
+
+    @storage.keeps_only_result
+    def scores_on(date) -> DataFrame:
+        table = storage.stage(dated.build(clicks.where(F.col("click_date") <= date)))
+        # Ids recur across the splits, and a fit needs unique ones.
+        as_train = {"split": F.lit("train"), "click_id": F.xxhash64(*CLICK_KEY)}
+        model = recipe.fit(table.where(F.col("click_date") < date).withColumns(as_train))
+        scored = model.learner.score(table.where(F.col("click_date") == date))
+        return scored.select(*CLICK_KEY, "click_date", LABEL, "score")
+
+    parts = dict(zip(fit_clicks, in_parallel(spark, scores_on, fit_clicks), strict=True))
+    aucs = in_parallel(spark, lambda part: auc_per_column(part, ["score"])[0], parts.values())
+    storage.write_json(spark, dict(zip(map(str, parts), aucs, strict=True)), f"{output}/report")
+
+    result = small_table(spark, [], _BACKTEST_SCHEMA)
+    for (date, part), auc in zip(parts.items(), aucs, strict=True):
+        of_date = {"fit_clicks": F.lit(fit_clicks[date]), "date_auc": F.lit(auc)}
+        result = result.unionByName(part.withColumns(of_date).drop(LABEL))
+    return result
+
+
+def score_from_folder(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model_dir: str
+) -> DataFrame:
+    """Score the valid and test clicks with the ``model/`` folder of any training job.
+
+    Fits nothing and reads no label; train clicks only add to the features. Writes ``valid_scores/``
+    and ``submission/``.
+    """
+    clicks = read_clicks(spark, input_dir).withColumn(LABEL, F.lit(None).cast("int"))
+    scored = in_splits(ClickModel.load(spark, model_dir).score(clicks), *SCORED_SPLITS)
+    return write_split_scores(scored, storage.output_folder(spark, output_dir), decimals=None)
+
+
+def score_clicks(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    recipes: Mapping[str, Recipe] = ONE_OF_EACH_KIND,
+) -> DataFrame:
+    """Fit and save a model of each kind, then score the clicks from nothing but its folder.
+
+    Each has a sub-folder with its ``model/`` and scores. ``fitted_score`` is from before saving.
+    """
+    output = storage.output_folder(spark, output_dir)
+
+    @storage.keeps_only_result
+    def round_trip(name: str) -> DataFrame:
+        folder = f"{output}/{storage.folder_name(name)}"
+        table = _feature_table(spark, input_dir, recipes[name])
+        model = recipes[name].fit(table)
+        model.save(spark, f"{folder}/model")
+        fitted = model.learner.score(in_splits(table, *SCORED_SPLITS), "fitted_score")
+        loaded = score_from_folder(spark, input_dir, folder, model_dir=f"{folder}/model")
+        both = fitted.select(*CLICK_KEY, "fitted_score").join(loaded, list(CLICK_KEY))
+        return both.select(F.lit(name).alias("model"), "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, round_trip, recipes))
 
 
 def score_with_saved_model(
@@ -192,8 +297,31 @@ def score_with_saved_model(
     model = NEXT_CLICK_ONLY.fit(table)
     model.save(spark, model_dir)
     fitted = model.learner.score(in_splits(table, *SCORED_SPLITS), "fitted_score")
-    loaded = score_clicks(spark, input_dir, model_dir=model_dir)
-    return fitted.select(*CLICK_KEY, "fitted_score").join(loaded, list(CLICK_KEY))
+    both = ClickModel.load(spark, model_dir).learner.score(fitted)
+    return both.select(*CLICK_KEY, "fitted_score", "score")
+
+
+def _trace(
+    spark: SparkSession,
+    input_dir: str,
+    recipe: Recipe,
+    metric: str | Metric,
+    curves: Mapping[str, tuple[str, Metric | None]],
+) -> DataFrame:
+    """A row per round, with a column for each (split, metric). None is the metric to stop on."""
+    table = _feature_table(spark, input_dir, recipe)
+    run = recipe.boost(table, metric)
+
+    def curve(name: str) -> list[float | None]:
+        split, measured = curves[name][0], curves[name][1] or run.metric
+        if (split, measured) == ("valid", run.metric):
+            return run.curve
+        return run.measure(in_splits(table, split), measured)
+
+    rounds = enumerate(zip(*in_parallel(spark, curve, curves), strict=True), start=1)
+    rows = [(number, *values, number == run.best_round) for number, values in rounds]
+    columns = "".join(f"{name} double, " for name in curves)
+    return small_table(spark, rows, f"round int, {columns}is_best boolean")
 
 
 def _feature_table(spark: SparkSession, input_dir: str, recipe: Recipe) -> DataFrame:

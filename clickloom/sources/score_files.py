@@ -14,10 +14,13 @@ from clickloom.functions.constants import small_table
 from clickloom.functions.parsing import probability, strip, whole_number
 from clickloom.operators.lookups import attach
 from clickloom.operators.ranking import with_position
-from clickloom.sources.tables import LABEL
+from clickloom.sources.tables import CLICK_KEY, LABEL, in_splits
 
 DECIMALS = 8
 
+# Where a training or scoring job writes the scores of each split.
+SCORE_FOLDERS = {"valid": "valid_scores", "test": "submission"}
+
 
 def write_scores(
     scores: DataFrame,
@@ -55,6 +58,14 @@ def submit(
     return rows
 
 
+def write_split_scores(scored: DataFrame, output: str, decimals: int | None) -> DataFrame:
+    """Compute (split, click_id, score) once, write each split to its folder, and return them."""
+    scores = storage.stage(scored.select(*CLICK_KEY, "score"))
+    for split, folder in SCORE_FOLDERS.items():
+        write_scores(in_splits(scores, split), f"{output}/{folder}", decimals=decimals)
+    return scores
+
+
 def read_written_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Read (click_id, score) from files that :func:`write_scores` wrote."""
     rows = spark.read.csv(folder, f"click_id bigint, {LABEL} double", header=True, mode="FAILFAST")
@@ -114,6 +125,13 @@ def align_keyless_scores(
     return aligned.select("model", "click_id", "score", LABEL), refused
 
 
+def keyed_files(lines: DataFrame, files: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``files`` in which most score lines have two fields, the first being an id."""
+    has_id = F.col("line").rlike(r"\A[ \r]*[0-9]+[ \r]*,[^,]*\z").cast("int")
+    shares = _score_lines(lines, files).groupBy("model").agg(F.avg(has_id)).collect()
+    return {model: files[model] for model, share in sorted(shares) if share > 0.5}
+
+
 def lines_by_model(lines: DataFrame, files: Mapping[str, str]) -> DataFrame:
     """The lines of each model's file, tagged with the model. Models may share a file."""
     catalogue = small_table(lines.sparkSession, files.items(), "model string, file_name string")

@@ -3,21 +3,24 @@
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from clickloom import storage
-from clickloom.models import network_math, neural
-from clickloom.models.early_stopping import auc_by_round, best_round, boost_until_no_gain
-from clickloom.models.inputs import CategoryLimits, Encoding
+from clickloom.models.early_stopping import best_round
+from clickloom.models.inputs import FEATURES, PRIOR_CLICKS, Encoding
+from clickloom.models.neural import NetworkSettings, rebalanced
 from clickloom.models.recipes import Recipe
+from clickloom.models.stopping_metrics import AUC, Metric, chosen_metric, log_loss
 from clickloom.models.trees import TreeSettings
 from clickloom.plans.feature_sets import NEURAL_DENSE
+from clickloom.session import together
 from clickloom.sources.tables import LABEL, in_splits, read_clicks
 from tests.support import auc, by_id
 
-SETTINGS = TreeSettings(rounds=18, install_weight=5)
+SETTINGS = TreeSettings(rounds=18, patience=18, install_weight=5)
 
 
 @pytest.fixture(scope="module")
@@ -26,13 +29,8 @@ def table(spark, learnable_dir):
 
 
 @pytest.fixture(scope="module")
-def model(table):
-    return Recipe(NEURAL_DENSE, SETTINGS).fit(table).learner
-
-
-@pytest.fixture(scope="module")
-def curve(model, table):
-    return auc_by_round(model, in_splits(table, "valid"))
+def run(table):
+    return Recipe(NEURAL_DENSE, SETTINGS).boost(table)
 
 
 def scores(model, table):
@@ -52,74 +50,72 @@ def test_best_round(aucs, patience, expected):
     assert best_round(aucs, patience) == expected
 
 
-def test_rare_unseen_and_null_categories_share_a_code(spark):
-    train = spark.createDataFrame([(7,)] * 30 + [(2**40,)] * 20 + [(5,)] * 10 + [(1,)], "ip long")
-    encoding = Encoding.fit(train, ["ip"], ["ip"], CategoryLimits(codes=3, min_rows=10))
-    new = spark.createDataFrame([(7,), (2**40,), (5,), (1,), (99,), (None,)], "ip long")
-    assert [row[0] for row in new.select(encoding.code("ip")).collect()] == [1, 2, 0, 0, 0, 0]
+def test_every_train_value_keeps_its_own_lift_however_rare(spark):
+    train = spark.range(1000).selectExpr("id AS click_id", "id AS ip", f"int(id < 100) AS {LABEL}")
+    encoding = Encoding.fit(train, ["ip"], ["ip"])
+    assert encoding.categories == {"ip": 1000}
+
+    new = spark.createDataFrame([(7,), (999,), (2**40,), (None,)], "ip long")
+    expected = [(10 + PRIOR_CLICKS) / (1 + PRIOR_CLICKS), PRIOR_CLICKS / (1 + PRIOR_CLICKS), 1, 1]
+    assert [row[FEATURES][0] for row in encoding.assemble(new).collect()] == pytest.approx(expected)
+    in_training = encoding.encode(train, for_training=True).select(*encoding.inputs)
+    assert in_training.distinct().collect() == [(1.0,)]
+
 
+def test_whole_numbers_reach_the_vector_exactly(spark):
+    gaps = spark.createDataFrame([(1_290_000_001,), (None,)], "next_click long")
+    vectors = Encoding(["next_click"]).assemble(gaps).collect()
+    assert [row[FEATURES][0] for row in vectors] == [1_290_000_001, -1]
 
-@pytest.mark.parametrize("rounds", [1, 5, 18])
-def test_the_curve_gives_the_auc_of_the_shortened_model(model, table, curve, rounds):
-    scored = scores(model.first(rounds), table)
-    assert curve[rounds - 1] == pytest.approx(auc(scored[LABEL], scored.score), abs=1e-12)
 
+def test_the_curves_give_the_metrics_of_the_shortened_models(run, table):
+    losses = run.measure(in_splits(table, "valid"), log_loss(200))
+    for rounds in (1, 5, 18):
+        scored = scores(run.after(rounds), table)
+        assert run.curve[rounds - 1] == pytest.approx(auc(scored[LABEL], scored.score), abs=1e-12)
+        truth = np.where(scored[LABEL], scored.score, 1 - scored.score)
+        weighted = np.average(-np.log(truth), weights=np.where(scored[LABEL], 200, 1))
+        assert losses[rounds - 1] == pytest.approx(weighted)
+    assert run.measure(table.where(F.col(LABEL) == 1), AUC) == [None] * 18
 
-def test_the_curve_is_the_same_in_several_passes_and_without_a_broadcast(model, table, curve):
-    valid = in_splits(table, "valid")
-    installs = valid.where(F.col(LABEL) == 1)
-    for limit in (16 * installs.count(), 0):
-        assert auc_by_round(model, valid, limit) == pytest.approx(curve, abs=1e-12)
-    assert auc_by_round(model, installs) == [None] * 18
 
+def test_another_metric_moves_the_stop_but_changes_and_wastes_no_tree(run, table, monkeypatch):
+    fits, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *given: fits.append(1) or fit(*given))
+    contrary = Metric("contrary", AUC.measure, higher_is_better=False)
+    stopped = Recipe(NEURAL_DENSE, replace(SETTINGS, patience=2)).boost(table, contrary)
 
-def test_growing_the_budget_stops_where_checking_every_round_would(model, table, curve):
-    train, valid = in_splits(table, "train"), in_splits(table, "valid")
-    impatient = replace(SETTINGS, patience=2)
-    run = boost_until_no_gain(train, valid, model.encoding, impatient, first_budget=4)
-    assert run.best_round == best_round(curve, 2) > 2
-    assert run.valid_auc == pytest.approx(curve[: run.best_round + 2], abs=1e-12)
-    assert run.best.rounds == run.best_round
+    assert stopped.best_round == best_round([-value for value in run.curve], 2) != run.best_round
+    assert stopped.curve == pytest.approx(run.curve[: stopped.best_round + 2], abs=1e-12)
+    assert (stopped.best.rounds, len(fits)) == (stopped.best_round, stopped.best_round + 2)
+    assert "valid_contrary" in stopped.report()
+    with pytest.raises(ValueError, match="unknown metric"):
+        chosen_metric("accuracy", 1)
 
 
 @pytest.mark.parametrize(
-    "settings", [replace(SETTINGS, rounds=3), neural.NetworkSettings(passes=2, shard_rows=2000)]
+    "settings",
+    [TreeSettings(rounds=3), TreeSettings(rounds=1, patience=1), NetworkSettings(passes=3)],
 )
-def test_valid_labels_and_row_layout_do_not_affect_scores(table, settings):
+def test_valid_labels_row_layout_and_cluster_size_do_not_affect_scores(
+    spark, table, settings, monkeypatch
+):
+    copies = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(10))))
+    large = copies.withColumn("click_id", F.expr("click_id * 11 + copy"))
     flipped = F.when(F.col("split") == "valid", 1 - F.col(LABEL)).otherwise(F.col(LABEL))
-    disturbed = table.withColumn(LABEL, flipped).repartition(5, "app")
     recipe = Recipe(NEURAL_DENSE, settings)
-    first, second = (recipe.fit(rows).learner for rows in (table, disturbed))
-    assert scores(first, table).score.tolist() == scores(second, table).score.tolist()
-
-
-def test_the_network_learns_when_shards_are_averaged(table, monkeypatch):
-    monkeypatch.setattr(neural, "MIN_SHARD_ROWS", 1000)
-    network = Recipe(NEURAL_DENSE, neural.NetworkSettings(batch_rows=64)).fit(table).learner
-    scored = scores(network, table)
-    assert auc(scored[LABEL], scored.score) > 0.75
-    assert scored.score.mean() > 3 * scored[LABEL].mean()
-
-
-def test_the_network_gradient_matches_finite_differences():
-    random = np.random.default_rng(0)
-    shapes = [(5, 2), (5, 4), (4,), (4, 3), (3,), (3, 1), (1,)]
-    parts = [random.normal(0, 0.5, shape) for shape in shapes]
-    codes, numbers = random.integers(0, 5, (6, 2)), random.normal(size=(6, 1))
-    labels = np.array([0, 1, 0, 0, 1, 0])
-    weights = np.where(labels, 0.99, 0.01)
-
-    def loss():
-        p = network_math.forward(parts, codes, numbers)[-1].ravel()
-        return -(weights * np.log(np.where(labels, p, 1 - p))).sum()
-
-    slopes = []
-    for part in parts:
-        for index in np.ndindex(part.shape):
-            before = loss()
-            part[index] += 1e-7
-            slopes.append((loss() - before) / 1e-7)
-            part[index] -= 1e-7
-    columns = {"codes": list(codes), "numbers": list(numbers), "weight": weights, "label": labels}
-    found = network_math.gradient(parts, pa.record_batch(columns), random, dropout=0)
-    assert found == pytest.approx(slopes, abs=1e-5)
+    first = recipe.fit(large).learner
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    second = recipe.fit(large.withColumn(LABEL, flipped).repartition(5, "app")).learner
+    found = together(spark, lambda: scores(first, table), lambda: scores(second, table))
+    np.testing.assert_allclose(found[0].score, found[1].score, rtol=0, atol=1e-10)
+
+
+@pytest.mark.parametrize("max_examples", [8_000, 10**6])
+def test_the_network_sees_the_classes_as_they_are_weighted(table, max_examples):
+    train = in_splits(table, "train")
+    examples = rebalanced(train, NetworkSettings(max_examples=max_examples))
+    given, seen = (dict(rows.groupBy(LABEL).count().collect()) for rows in (train, examples))
+    assert (seen[1] / given[1]) / (seen[0] / given[0]) == pytest.approx(99, rel=0.1)
+    whole = 99 * given[1] + given[0]
+    assert sum(seen.values()) == pytest.approx(min(max_examples, whole), rel=0.02)
