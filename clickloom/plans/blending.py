@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom import storage
 from clickloom.functions.statistics import row_mean, row_median
 from clickloom.operators.approximate import with_estimated_rank_share
 from clickloom.operators.ranking import with_rank
@@ -17,11 +18,14 @@ from clickloom.operators.scores import (
     with_dense_score,
 )
 from clickloom.sources.score_files import submit
+from clickloom.sources.score_sources import gather_scores
 from clickloom.sources.tables import LABEL, read_scores, read_table
 
 LEAD_MODEL = "alder"
 JOINED_MODELS = ("alder", "birch", "cedar", "elm", "fir", "gorse")
 
+Combine = Callable[[Sequence[str]], Column]
+
 
 def rank_normalize(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each score's relative rank within its model and split, which puts all models on one scale."""
@@ -47,12 +51,40 @@ def blend_mean_submission(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Submit the mean of all models' test scores per click."""
-    return submit(_blend(spark, input_dir, row_mean), output_dir, decimals=None)
+    return submit(_blend_all(spark, input_dir, row_mean), output_dir, decimals=None)
+
+
+def blend_score_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    sources: Sequence[str] = (),
+) -> DataFrame:
+    """Submit the mean of delivered prediction files and the active and trained models' scores.
+
+    A click needs a row from each. See :func:`gather_scores` for ``csv_dir`` and ``sources``.
+    ``report/`` gives each model's source and its number of clicks left out, and ``quarantine/`` the
+    refused lines.
+    """
+    output = storage.output_folder(spark, output_dir)
+    gathered = gather_scores(spark, input_dir, ["test"], csv_dir, sources)
+    gathered.write_refusals(output)
+    means = _blend(gathered.scores, sorted(gathered.chosen), row_mean)
+    blend = submit(means, output, decimals=None)
+
+    blended, scored = blend.count(), dict(gathered.scores.groupBy("model").count().collect())
+    report = {
+        model: {"source": source, "clicks_left_out": scored.get(model, 0) - blended}
+        for model, source in gathered.chosen.items()
+    }
+    storage.write_json(spark, report, f"{output}/report")
+    return blend
 
 
 def blend_median(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Submit the median of all models' test scores, which one bad model cannot move far."""
-    return submit(_blend(spark, input_dir, row_median), output_dir, decimals=None)
+    return submit(_blend_all(spark, input_dir, row_median), output_dir, decimals=None)
 
 
 def dense_rank_submission(
@@ -81,10 +113,11 @@ def extrapolate_scores(
     return submit(pushed.withColumnRenamed("score", LABEL), output_dir, gzip=False)
 
 
-def _blend(
-    spark: SparkSession, input_dir: str, combine: Callable[[Sequence[str]], Column]
-) -> DataFrame:
+def _blend_all(spark: SparkSession, input_dir: str, combine: Combine) -> DataFrame:
     scores = read_table(spark, input_dir, "test_scores")
-    models = model_names(scores)
+    return _blend(scores, model_names(scores), combine)
+
+
+def _blend(scores: DataFrame, models: Sequence[str], combine: Combine) -> DataFrame:
     blended = combine(model_columns(models))
     return side_by_side(scores, models).select("click_id", blended.alias(LABEL))

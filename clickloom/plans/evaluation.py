@@ -1,6 +1,7 @@
 """Jobs that measure models and features, and how models differ from one another."""
 
 import math
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from clickloom.operators.scores import model_columns, model_names, stacked
 from clickloom.plans.blending import LEAD_MODEL
 from clickloom.session import together
 from clickloom.sources.catalogues import active_models, read_feature_specs
+from clickloom.sources.score_sources import gather_scores
 from clickloom.sources.tables import (
     CLICK_KEY,
     LABEL,
@@ -132,18 +134,21 @@ def model_diversity(spark: SparkSession, input_dir: str, *, model: str = LEAD_MO
     """
     scores = read_table(spark, input_dir, "test_scores")
     pairs = [(model, other) for other in model_names(scores) if other != model]
-    vectors = storage.stage(score_vectors(scores, pairs))
-    measures = together(
-        spark,
-        lambda: pearson_and_spearman(vectors, pairs),
-        lambda: kendall_tau(vectors, pairs),
-        lambda: ks_distances(scores, "model", pairs),
-    )
-    report = _pair_report(spark, pairs, *measures)
-    scaled = F.expr("ks * sqrt(try_divide(double(rows_a) * rows_b, rows_a + rows_b))")
-    tested = report.withColumn("x", scaled).withColumn("ks_p", kolmogorov_tail(F.col("x")))
-    statistics = ["pairs", "pearson", "spearman", "kendall", "ks", "ks_p"]
-    return tested.select(F.col("model_b").alias("model"), *statistics)
+    return _diversity(scores, pairs).drop("candidate")
+
+
+def compare_score_files(
+    spark: SparkSession, input_dir: str, csv_dir: str | None = None, sources: Sequence[str] = ()
+) -> DataFrame:
+    """How each delivered test prediction file differs from every other file and loaded model.
+
+    The measures are those of :func:`model_diversity`. See :func:`gather_scores` for ``csv_dir`` and
+    ``sources``, whose models are candidates too.
+    """
+    gathered = gather_scores(spark, input_dir, ["test"], csv_dir, sources)
+    models = model_names(gathered.scores)
+    pairs = [(one, other) for one in sorted(gathered.delivered) for other in models if other != one]
+    return _diversity(gathered.scores, pairs)
 
 
 def score_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -172,6 +177,26 @@ def _labelled_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "valid_scores").join(labels, "click_id", "left")
 
 
+def _diversity(scores: DataFrame, pairs: Pairs) -> DataFrame:
+    """A row per (candidate, model). The measures are symmetric, so each is taken once."""
+    spark = scores.sparkSession
+    distinct = sorted({tuple(sorted(pair)) for pair in pairs})
+    vectors = storage.stage(score_vectors(scores, distinct))
+    measures = together(
+        spark,
+        lambda: storage.stage(pearson_and_spearman(vectors, distinct)),
+        lambda: kendall_tau(vectors, distinct),
+        lambda: storage.stage(ks_distances(scores, "model", distinct)),
+    )
+    names = "candidate string, model string, model_a string, model_b string"
+    wanted = small_table(spark, [(*pair, *sorted(pair)) for pair in pairs], names)
+    report = wanted.join(_pair_report(spark, distinct, *measures), ["model_a", "model_b"])
+    scaled = F.expr("ks * sqrt(try_divide(double(rows_a) * rows_b, rows_a + rows_b))")
+    tested = report.withColumn("x", scaled).withColumn("ks_p", kolmogorov_tail(F.col("x")))
+    statistics = ["pairs", "pearson", "spearman", "kendall", "ks", "ks_p"]
+    return tested.select("candidate", "model", *statistics)
+
+
 def _pair_report(spark: SparkSession, pairs: Pairs, *measures: DataFrame) -> DataFrame:
     """One row for every pair, also for those that share no click."""
     report = small_table(spark, pairs, "a string, b string")
