@@ -31,8 +31,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     Returns (capture_id, response, requests, metadata, original). ``response`` is the response,
     revisit or resource record, whose id names the capture. ``requests`` and ``metadata`` list the
     records that name it or that it names, in whichever archive they lie; metadata comes with its
-    ``fields``. For a revisit, ``original`` has the payload's size and digest and the metadata of the
-    capture it refers to, or is null if that is absent.
+    ``fields``. For a revisit, ``original`` has the payload's size and digest and the metadata of
+    the capture it refers to, or is null if that is absent.
 
     A request or metadata record without its response gives a capture with a null ``response``. Of
     main records with the same id, one is kept, and repeated companions count once. Records without
@@ -65,7 +65,8 @@ def _fields(payload: str) -> Column:
         parts = F.split(line, ":", 2)
         return F.struct(F.trim(parts[0]).alias("name"), F.trim(parts[1]).alias("value"))
 
-    lines = F.split(F.make_valid_utf8(F.coalesce(F.col(payload).cast("string"), F.lit(""))), "\r?\n")
+    text = F.make_valid_utf8(F.coalesce(F.col(payload).cast("string"), F.lit("")))
+    lines = F.split(text, "\r?\n")
     return F.transform(F.filter(lines, lambda line: line.contains(":")), field)
 
 
@@ -99,4 +100,5 @@ def _originals(mains: DataFrame, companions: DataFrame) -> DataFrame:
     sizes = referred(mains.select("capture_id", "payload_bytes", "payload_digest"))
     targets = sizes.dropDuplicates(["refers_to"]).join(referred(companions), "refers_to", "left")
     original = F.struct("payload_bytes", "payload_digest", "metadata").alias("original")
-    return salted_join(revisits, targets, ["refers_to"], "capture_id").select("capture_id", original)
+    resolved = salted_join(revisits, targets, ["refers_to"], "capture_id")
+    return resolved.select("capture_id", original)

@@ -103,7 +103,8 @@ def _with_part(rows: DataFrame, part_chars: int) -> DataFrame:
 
 def _cast(turn: Column, template: ChatTemplate) -> Column:
     """A turn's role, name and header as the row's participant sees it."""
-    is_own, is_system = turn.speaker == F.col("participant"), turn.speaker == template.system_speaker
+    is_own = turn.speaker == F.col("participant")
+    is_system = turn.speaker == template.system_speaker
     name = F.coalesce(turn.speaker, F.lit(template.unknown_speaker))
     role = F.when(is_own, "assistant").when(is_system, "system").otherwise("user")
     header = F.when(is_own, template.assistant).when(is_system, template.system)

@@ -32,6 +32,7 @@ MAX_COVERAGE = Fraction(1, 20)
 SHARD_BYTES = 2**21
 
 _SPANS = "array<struct<start: long, stop: long>>"
+_HITS = f"struct<longest_match: long, items: array<string>, spans: {_SPANS}>"
 _OVERLAP = (
     f"n_words long, n_hit long, longest_match long, items array<string>, spans {_SPANS}, "
     "clean_text string"
@@ -125,15 +126,15 @@ def _index(shard: DataFrame, window: int) -> Broadcast:
     tokens = np.split(encoded.indices.to_numpy(), words.bounds[1:-1])
     items = [(item, own.tolist()) for item, own in zip(table["item_id"].to_pylist(), tokens)]
     shortest = min([window, *(len(own) for own in tokens if len(own))])
-    automaton = SuffixAutomaton.of(items, window)
-    return shard.sparkSession.sparkContext.broadcast((encoded.dictionary, shortest, vars(automaton)))
+    fields = vars(SuffixAutomaton.of(items, window))
+    return shard.sparkSession.sparkContext.broadcast((encoded.dictionary, shortest, fields))
 
 
 def _with_earlier_hits(
     docs: DataFrame, shards: list[DataFrame], window: int, name: str
 ) -> DataFrame:
     """Add a struct of the hits in these shards, or null. Only rows with hits are shuffled."""
-    nothing = F.lit(None).cast(f"struct<longest_match: long, items: array<string>, spans: {_SPANS}>")
+    nothing = F.lit(None).cast(_HITS)
     if not shards:
         return docs.withColumn(name, nothing)
 

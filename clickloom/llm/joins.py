@@ -63,5 +63,5 @@ def salted_join(
 def members_of(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread: Column | str
 ) -> DataFrame:
-    """The rows that belong to one of the stored ``groups``, with its columns. Others do not move."""
+    """The rows in one of the stored ``groups``, with its columns. Hardly any other row moves."""
     return salted_join(sift(rows, groups, keys)[0], groups, keys, spread)

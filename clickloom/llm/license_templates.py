@@ -2,8 +2,8 @@
 
 _GNU_NOTICE = (
     "This {work} is free software: you can redistribute it and/or modify it under the terms of the "
-    "{title} as published by the Free Software Foundation, either version {version} of the License, "
-    "or (at your option) any later version."
+    "{title} as published by the Free Software Foundation, either version {version} of the "
+    "License, or (at your option) any later version."
 )
 
 # Identifier, title, version and the kind of work that the standard notice speaks of.
@@ -26,11 +26,12 @@ _CREATIVE_COMMONS = (
 )
 
 _BSD_TERMS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code must "
+    "retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
 )
 
 _OTHER_WORDINGS = (
@@ -39,12 +40,12 @@ _OTHER_WORDINGS = (
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files (the Software), to deal in the Software without "
-        "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
-        "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom "
-        "the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the Software.",
+        "software and associated documentation files (the Software), to deal in the Software "
+        "without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
     ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -68,8 +69,8 @@ _OTHER_WORDINGS = (
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this permission "
-        "notice appear in all copies.",
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies.",
     ),
     ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
     (
@@ -85,8 +86,7 @@ _OTHER_WORDINGS = (
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
-def standard_templates() -> list[tuple[str, str]]:
-    """(licence, wording) pairs: short and standard notices, and each licence's SPDX tag."""
+def _templates() -> tuple[tuple[str, str], ...]:
     wordings = list(_OTHER_WORDINGS)
     for family, title, version, work in _GNU_LICENSES:
         name = f"{family}-{float(version)}"
@@ -97,4 +97,8 @@ def standard_templates() -> list[tuple[str, str]]:
         wordings.append((name, f"Licensed under CC {short} 4.0."))
         wordings.append((name, f"Creative Commons {written_out} 4.0 International License"))
     tags = [(name, f"SPDX-License-Identifier: {name}") for name in dict(wordings)]
-    return [*wordings, *tags, (RESERVED, "All rights reserved.")]
+    return (*wordings, *tags, (RESERVED, "All rights reserved."))
+
+
+# Pairs of licence and wording: short and standard notices, and each licence's SPDX tag.
+STANDARD_TEMPLATES = _templates()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickloom import storage
 from clickloom.functions.constants import small_table
 from clickloom.llm.joins import GROUP_SIZE, salted_join
-from clickloom.llm.license_templates import RESERVED, standard_templates
+from clickloom.llm.license_templates import RESERVED, STANDARD_TEMPLATES
 
 MIN_SIMILARITY = 0.6
 UNRECOGNISED = "NOASSERTION"
@@ -27,10 +27,10 @@ _SENTENCE_BREAK = r"\n|(?<=[a-z0-9]{2}[.!?]|\.[0-9]\.) "
 
 def scan_licenses(
     files: DataFrame,
-    templates: Sequence[tuple[str, str]] | None = None,
+    templates: Sequence[tuple[str, str]] = STANDARD_TEMPLATES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """(doc_id, path, license, similarity, origin, license_path) for each row of (doc_id, path, text).
+    """(doc_id, path, license, similarity, origin, license_path) per row of (doc_id, path, text).
 
     A file's headers are the paragraphs and sentences, anywhere in its whole text, that mention
     licensing; a licence file is also taken as a whole. The template (licence, wording) with the
@@ -56,21 +56,23 @@ def scan_licenses(
         is_license_file.eqNullSafe(True).alias("is_license_file"),
         F.lower("text").alias("text"),
     )
-    numbered = lowered.withColumns({"row": F.monotonically_increasing_id(), "passages": _passages()})
-    rows = storage.stage(numbered.drop("text"))
+    numbered = lowered.withColumn("row", F.monotonically_increasing_id())
+    rows = storage.stage(numbered.withColumn("passages", _passages()).drop("text"))
 
-    matches = _best_matches(rows, standard_templates() if templates is None else templates, min_similarity)
+    matches = _best_matches(rows, templates, min_similarity)
     own = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
-    judged = storage.stage(rows.drop("passages").join(matches, "row", "left").withColumn("license", own))
+    matched = rows.drop("passages").join(matches, "row", "left")
+    judged = storage.stage(matched.withColumn("license", own))
     resolved = salted_join(judged, _inherited(judged), ["folders"], "row", "left")
 
     origin = F.when(F.col("is_license_file"), "license_file").otherwise("header")
     finding = F.when(F.isnotnull("license"), _finding(origin)).otherwise(F.col("inherited"))
-    return resolved.select("doc_id", "path", finding.alias("found")).select("doc_id", "path", "found.*")
+    return resolved.withColumn("found", finding).select("doc_id", "path", "found.*")
 
 
 def _finding(origin: Column) -> Column:
-    return F.struct("license", "similarity", origin.alias("origin"), F.col("path").alias("license_path"))
+    stated_in = F.col("path").alias("license_path")
+    return F.struct("license", "similarity", origin.alias("origin"), stated_in)
 
 
 def _has_cue(text: Column) -> Column:
@@ -81,11 +83,12 @@ def _passages() -> Column:
     text = F.col("text")
     parts = F.concat(F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
     headers = F.when(_has_cue(text), F.filter(parts, _has_cue)).otherwise(F.array())
-    return F.array_union(headers, F.when(F.col("is_license_file"), F.array(text)).otherwise(F.array()))
+    whole = F.when(F.col("is_license_file"), F.array(text)).otherwise(F.array())
+    return F.array_union(headers, whole)
 
 
 def _template_vectors(templates: Sequence[tuple[str, str]]) -> tuple[list, list, float]:
-    """(term, idf) rows, (term, template, license, weight) rows of unit length, and an unseen idf."""
+    """Rows of (term, idf), unit vectors as (term, template, license, share), and the unseen idf."""
     counts = [Counter(re.findall(TERM, wording.lower())) for _, wording in templates]
     spread = Counter(term for terms in counts for term in terms)
 
@@ -103,13 +106,14 @@ def _template_vectors(templates: Sequence[tuple[str, str]]) -> tuple[list, list,
 def _best_matches(
     rows: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
-    """(row, license, similarity). Only the terms that a passage shares with a template are joined."""
+    """(row, license, similarity). Passages meet templates only in the terms that they share."""
     spark = rows.sparkSession
     idfs, entries, unseen_idf = _template_vectors(templates)
     idfs = small_table(spark, idfs, "term string, idf double")
     entries = small_table(spark, entries, "term string, template int, license string, share double")
 
-    passages = rows.select("row", F.posexplode("passages").alias("passage", "text")).repartition("row")
+    passages = rows.select("row", F.posexplode("passages").alias("passage", "text"))
+    passages = passages.repartition("row")
     terms = F.explode(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("term")
     counts = passages.select("row", "passage", terms).groupBy("row", "passage", "term").count()
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(unseen_idf))
@@ -136,10 +140,11 @@ def _preference(*last: str) -> Column:
 
 
 def _inherited(files: DataFrame) -> DataFrame:
-    """Per directory, its number of files and what they inherit. Directories are joined, not files."""
+    """Per directory, its number of files and what they inherit from its ancestors."""
     best = F.min_by(_finding(F.lit("inherited")), _preference("path")).alias("inherited")
     licensed = files.where("is_license_file").groupBy(F.col("folders").alias("ancestor")).agg(best)
-    directories = files.dropna(subset="folders").groupBy("folders").agg(F.count("*").alias(GROUP_SIZE))
+    placed = files.dropna(subset="folders")
+    directories = placed.groupBy("folders").agg(F.count("*").alias(GROUP_SIZE))
     depths = F.sequence(F.lit(0), F.size("folders"))
     ancestors = F.explode(F.transform(depths, lambda depth: F.slice("folders", 1, depth)))
     chains = directories.withColumn("ancestor", ancestors)

@@ -88,7 +88,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: Fraction = THRESHOLD) -> D
         "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
         "removed": F.coalesce(found, F.array()),
     }
-    return rows.withColumn(lines, F.split("text", "\n")).withColumns(results).drop(key, found, lines)
+    return rows.withColumn(lines, F.split("text", "\n")).withColumns(results).drop(
+        key, found, lines
+    )
 
 
 def _version() -> Column:
@@ -113,7 +115,9 @@ def _commonness(texts: DataFrame) -> tuple[list[int], int]:
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(MAX_COUNTERS - 1).alias("counter")).count()
     level = F.floor(STEPS_PER_DOUBLING * F.log2("count"))
     packed = counts.groupBy(F.floor(F.col("counter") / COUNTERS_PER_ROW)).agg(
-        F.collect_list(F.col("counter") * 128 + level).alias("levels"), F.sum("count").alias("words")
+        F.collect_list(F.col("counter") * 128 + level).alias("levels"), F.sum("count").alias(
+            "words"
+        )
     )
     rows = packed.collect()
 
@@ -170,7 +174,9 @@ def _distinct_sets(
         )
     )
     sets = lines.groupBy(*_SET).agg(
-        F.min("place").alias("first"), F.count("*").alias(GROUP_SIZE), F.first("prefix").alias("prefix")
+        F.min("place").alias("first"), F.count("*").alias(GROUP_SIZE), F.first("prefix").alias(
+            "prefix"
+        )
     )
     sets = storage.stage(sets.withColumn("set_id", F.monotonically_increasing_id()))
     release_shuffles(texts.sparkSession)
@@ -208,7 +214,9 @@ def _contested_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     entries = sets.select("*", F.posexplode("prefix").alias("position", "token"))
     entries = entries.withColumn("rest", F.expr("size - position"))
     # Without nullable columns both sides get the same filters, and so share one shuffle.
-    entries = entries.select(*[F.coalesce(name, F.lit(0)).alias(name) for name in ("token", *_ENTRY)])
+    entries = entries.select(
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("token", *_ENTRY)]
+    )
     usual = entries.where(F.col("token") >= 0)
     others = _as_other(usual).withColumnRenamed("token", "other_token").hint("merge")
     partners = F.expr("token = other_token AND set_id != other_set_id") & _may_match(threshold)
@@ -242,7 +250,9 @@ def _similar_sets(texts: DataFrame, entries: DataFrame, threshold: Fraction) ->
 def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> DataFrame:
     """(set_id, line, match, similarity) with each set's earliest partner that is truly similar."""
     pairs = storage.stage(pairs.select("set_id", "other_set_id").distinct())
-    both = salted_join(pairs, _as_other(spelled), ["other_set_id"], "set_id").join(spelled, "set_id")
+    both = salted_join(pairs, _as_other(spelled), ["other_set_id"], "set_id").join(
+        spelled, "set_id"
+    )
     own, other = (F.array_remove(_words(text), "") for text in ("text", "other_text"))
     counts = F.struct(
         F.size(F.array_intersect(own, other)).cast("long").alias("shared"),
@@ -252,6 +262,8 @@ def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> Data
     similar = both.select("set_id", "place", "other_place", F.inline(F.array(counts))).where(
         threshold.denominator * shared >= threshold.numerator * whole
     )
-    best = F.min(F.struct(F.col("other_place").alias("match"), (shared / whole).alias("similarity")))
+    best = F.min(
+        F.struct(F.col("other_place").alias("match"), (shared / whole).alias("similarity"))
+    )
     chosen = similar.groupBy("set_id", F.col("place").alias("line")).agg(best.alias("best"))
     return chosen.select("set_id", "line", "best.*")

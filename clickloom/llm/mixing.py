@@ -47,8 +47,9 @@ class Mix:
     """A planned mix.
 
     ``documents`` has each document's doc_id, source, size in words, source_size and the source's
-    target. ``pieces`` says which ``words`` from ``first_word`` on of a document go to which ``slot``
-    at which ``slot_offset``, and in which ``epoch``. Only a source's last block can be short.
+    target. ``pieces`` says which ``words`` from ``first_word`` on of a document go to which
+    ``slot`` at which ``slot_offset``, and in which ``epoch``. Only a source's last block can be
+    short.
     """
 
     documents: DataFrame
@@ -145,7 +146,7 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def _with_targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
-    """(stream, source_size, group_size, target, quota), where quota is the target in whole words."""
+    """(stream, source_size, group_size, target, quota), the last being the target rounded."""
     given = weights.groupBy(_stream()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     totals = sized.groupBy("stream").agg(
         F.sum("size").alias("source_size"), F.count("*").alias(GROUP_SIZE)
@@ -209,8 +210,8 @@ def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     # Points and ranges meet in cells of equal width, so no source's points land in one task.
     width = slots // (count + SLICES_PER_TASK * shuffle_partitions(sources)) + 1
     covered = F.sequence(_quotient(F.col("low"), width), _quotient(F.col("high"), width))
-    point = (F.col("slot").cast("decimal(19,0)") * golden_stride(slots) % max(slots, 1)).cast("long")
-    points = sources.sparkSession.range(slots).toDF("slot").withColumn("point", point)
+    point = F.col("slot").cast("decimal(19,0)") * golden_stride(slots) % max(slots, 1)
+    points = sources.sparkSession.range(slots).toDF("slot").withColumn("point", point.cast("long"))
     owned = (
         points.withColumn("cell", _quotient(F.col("point"), width))
         .join(ranges.withColumn("cell", F.explode(covered)), "cell")

@@ -159,7 +159,8 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
     content = np.frombuffer(words.content, np.uint8)
-    shapes = ((hashes == np.roll(hashes, 1)) & (np.roll(words.remaining(), 1) > 1)).astype(np.uint64)
+    repeats = (hashes == np.roll(hashes, 1)) & (np.roll(words.remaining(), 1) > 1)
+    shapes = repeats.astype(np.uint64)
     for places in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1):
         shapes = shapes << 8 | _SHAPES[content[places]]
     return shapes

@@ -11,6 +11,7 @@ from clickloom.llm.captures import assemble_captures, metadata_field
 from clickloom.llm.chat import rotate_perspectives
 from clickloom.llm.decontamination import find_overlaps
 from clickloom.llm.exact_dedup import content_digest, mark_copies
+from clickloom.llm.licenses import scan_licenses
 from clickloom.llm.line_dedup import remove_repeated_lines
 from clickloom.llm.minhash import MinHash
 from clickloom.llm.mixing import Mix, MixSettings, plan_mix
@@ -45,7 +46,7 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def exact_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the documents that differ only in white space, with each one's digest for a manifest."""
+    """Group the documents that differ only in white space, and give each one's digest."""
     digest = content_digest(F.col("text")).alias("text_sha256")
     marked = mark_copies(read_table(spark, input_dir, "documents").select("doc_id", "text", digest))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
@@ -69,10 +70,15 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def file_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each source file's licence, from its own header or the nearest licence file above it."""
+    return scan_licenses(read_table(spark, input_dir, "files"))
+
+
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Allow or block each page's URL by rule, or else by a model of what the rules decide."""
     judged = judge_urls(read_table(spark, input_dir, "pages"), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")
+    return judged.drop("url", "html")
 
 
 def source_mix_usage(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ WITH worded AS (
   FROM worded WHERE is_item AND len(words) > 0
 ), windows AS (
   SELECT item_id,
-         unnest(list_transform(range(1, len(words) - width + 2), i -> words[i:i + width - 1])) AS run
+         unnest(list_transform(range(1, len(words) - width + 2), lambda i: words[i:i + width - 1])) AS run
   FROM items
 ), runs AS (
   SELECT id AS doc_id, width,
          unnest(range(1, len(words) - width + 2)) AS first,
-         unnest(list_transform(range(1, len(words) - width + 2), i -> words[i:i + width - 1])) AS run
+         unnest(list_transform(range(1, len(words) - width + 2), lambda i: words[i:i + width - 1])) AS run
   FROM worded JOIN (SELECT DISTINCT width FROM items) ON width <= len(words)
   WHERE NOT is_item
 ), hits AS (

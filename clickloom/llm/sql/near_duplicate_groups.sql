@@ -9,7 +9,7 @@ WITH RECURSIVE worded AS (
   SELECT doc_id,
          list_distinct(list_transform(
            range(1, least(len(words), greatest(len(words) - 2, 1)) + 1),
-           i -> array_to_string(words[i:i + 2], ' '))) AS shingles
+           lambda i: array_to_string(words[i:i + 2], ' '))) AS shingles
   FROM worded
 ), entries AS (
   SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

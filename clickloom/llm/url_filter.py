@@ -76,7 +76,8 @@ class UrlModel:
         the length. A null URL is scored as an empty one.
         """
         order, curve = self.accepted.order, (self.ratios, self.probabilities)
-        shared = rows.sparkSession.sparkContext.broadcast([vars(self.accepted), vars(self.rejected)])
+        models = [vars(self.accepted), vars(self.rejected)]
+        shared = rows.sparkSession.sparkContext.broadcast(models)
 
         @F.arrow_udf("log_ratio double, block_probability double")
         def judge(urls: pa.Array) -> pa.Array:
@@ -85,8 +86,8 @@ class UrlModel:
             for chunk in in_chunks(urls):
                 grams, bounds = longest_grams(chunk, order)
                 distinct, places = np.unique(grams, return_inverse=True)
-                evidence = np.log(rejected.probabilities(distinct) / accepted.probabilities(distinct))
-                ratios.append(run_sums(evidence[places], bounds) / np.diff(bounds))
+                odds = rejected.probabilities(distinct) / accepted.probabilities(distinct)
+                ratios.append(run_sums(np.log(odds)[places], bounds) / np.diff(bounds))
             ratios = np.concatenate(ratios)
             columns = [ratios, np.interp(ratios, *curve)]
             return pa.StructArray.from_arrays(columns, ["log_ratio", "block_probability"])
@@ -123,11 +124,11 @@ def judge_urls(
     """Give every row a ``verdict``: its rule's, or else block above a probability of ``limit``.
 
     Without a ``model``, one is learned from the rows that the rules decide. The result has the
-    columns of :func:`apply_rules` and :meth:`UrlModel.score`. Rows are judged one by one, on URLs of
-    any length, so repeated rows stay repeated and an empty table stays empty.
+    columns of :func:`apply_rules` and :meth:`UrlModel.score`. Rows are judged one by one, on URLs
+    of any length, so repeated rows stay repeated and an empty table stays empty.
     """
     ruled = apply_rules(pages, rules)
-    model = model or UrlModel.fit(ruled.select("url", (F.col("verdict") == BLOCK).alias("rejected")))
+    model = model or UrlModel.fit(ruled.withColumn("rejected", F.col("verdict") == BLOCK))
     learned = F.when(F.col("block_probability") > limit, BLOCK).otherwise(ALLOW)
     return model.score(ruled).withColumn("verdict", F.coalesce("verdict", learned))
 

@@ -59,10 +59,10 @@ def write_archives(
     it as concurrent. Of equal payloads from ``min_revisit_bytes`` on, only the largest page_id
     keeps its response; the others get a revisit record that refers to it.
 
-    A null html is empty, and html of any length is stored whole. A null url becomes ``about:blank``,
-    and its white space is percent-encoded. A null id is left out of the metadata and ranks lowest.
-    Record ids follow from the row, so a repeated row is written again under the same ids. Other
-    columns are ignored, and an empty table gives an archive without records.
+    A null html is empty, and html of any length is stored whole. A null url becomes
+    ``about:blank``, and its white space is percent-encoded. A null id is left out of the metadata
+    and ranks lowest. Record ids follow from the row, so a repeated row is written again under the
+    same ids. Other columns are ignored, and an empty table gives an archive without records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     page = F.struct("page_id", F.coalesce("url", F.lit(NO_URL)).alias("url")).alias("page")
@@ -95,8 +95,8 @@ def write_archives(
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row per record in the ``.warc.gz`` and ``.warc`` files at or below ``folder``.
 
-    An HTTP block is split into ``http_head`` and ``payload``, which is left as it was sent. Its size
-    and hex SHA-1 are computed; ``declared_digest`` is the header's, in hex if it is a SHA-1.
+    An HTTP block is split into ``http_head`` and ``payload``, which is left as it was sent. Its
+    size and hex SHA-1 are computed; ``declared_digest`` is the header's, in hex if it is a SHA-1.
     Without ``payloads``, only those of requests and metadata are returned.
 
     ``offset`` counts uncompressed bytes. A malformed or cut record gives a row with an ``error``,

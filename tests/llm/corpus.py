@@ -44,7 +44,9 @@ def prose(seed, size):
 def edited(words, seed, edits):
     """The words with some of them replaced."""
     changed = list(words)
-    for place, word in zip(random.Random(seed).sample(range(len(words)), edits), prose(seed, edits)):
+    for place, word in zip(
+        random.Random(seed).sample(range(len(words)), edits), prose(seed, edits)
+    ):
         changed[place] = word
     return changed
 

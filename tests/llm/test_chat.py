@@ -28,7 +28,13 @@ def test_each_participant_is_the_assistant_once(spark):
         "<|im_start|>user name=cy\nNo<|im_end|>\n"
         "<|im_start|>user name=ada\nTwo<|im_end|>\n"
     )
-    assert [m.role for m in samples["bo"].messages] == ["system", "user", "assistant", "user", "user"]
+    assert [m.role for m in samples["bo"].messages] == [
+        "system",
+        "user",
+        "assistant",
+        "user",
+        "user",
+    ]
     assert sorted(samples) == ["ada", "bo", "cy"]
     for name, sample in samples.items():
         own = [f"{text}<|im_end|>" for speaker, text in said if speaker == name]
@@ -48,7 +54,9 @@ def test_odd_turns(spark):
         (2, 0, "system", "alone"),
         (None, 0, "a", long),
     ]
-    rows = frame(spark, [(*turn, 9, "x") for turn in turns], f"{TURNS}, part int, participant string")
+    rows = frame(
+        spark, [(*turn, 9, "x") for turn in turns], f"{TURNS}, part int, participant string"
+    )
     samples = rotate_perspectives(rows, template=PLAIN).collect()
     assert {(row.conv_id, row.part, row.participant): row.text for row in samples} == {
         (1, 0, "a"): "me: twice.|unknown: tied.|b: .|me: last.|",

@@ -9,7 +9,9 @@ from clickloom.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import DOCS, as_tuples, frame, in_order, prose
 
 ITEMS = "item_id bigint, text string"
-QUESTION, ANSWER, FILLER = (" ".join(prose(seed, size)) for seed, size in enumerate((20, 15, 100_000)))
+QUESTION, ANSWER, FILLER = (
+    " ".join(prose(seed, size)) for seed, size in enumerate((20, 15, 100_000))
+)
 BENCHMARK = [(10, QUESTION), (10, QUESTION), (9, ANSWER), (None, "Tiny item"), (5, None), (6, "?!")]
 ROWS = [
     (1, f"{QUESTION.replace(' ', ', ').replace('a', 'A')} - {ANSWER}"),
@@ -21,7 +23,11 @@ ROWS = [
 ]
 
 
-@given(st.lists(st.text("abc", max_size=9), max_size=5), st.text("abcd", max_size=25), st.integers(1, 5))
+@given(
+    st.lists(st.text("abc", max_size=9), max_size=5),
+    st.text("abcd", max_size=25),
+    st.integers(1, 5),
+)
 @settings(max_examples=500, deadline=None)
 def test_the_automaton_finds_every_window_and_the_longest_match(items, text, window):
     automaton = SuffixAutomaton.of(list(enumerate(items)), window)
@@ -42,7 +48,9 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, text, win
 
 @pytest.mark.parametrize("shard_bytes", [10**6, 8])
 def test_the_report_is_the_same_for_one_shard_and_for_many(spark, shard_bytes):
-    found = find_overlaps(frame(spark, ROWS), frame(spark, BENCHMARK, ITEMS), shard_bytes=shard_bytes)
+    found = find_overlaps(
+        frame(spark, ROWS), frame(spark, BENCHMARK, ITEMS), shard_bytes=shard_bytes
+    )
     columns = "doc_id n_words n_hit longest_match items spans.start clean_text contaminated".split()
     assert as_tuples(found.select(*columns)) == in_order(
         [
@@ -57,9 +65,13 @@ def test_the_report_is_the_same_for_one_shard_and_for_many(spark, shard_bytes):
 
 
 def test_decontaminating_drops_or_cuts_and_keeps_other_columns(spark):
-    docs = frame(spark, [(*row, "x", "y") for row in ROWS], f"{DOCS}, contaminated string, row string")
+    docs = frame(
+        spark, [(*row, "x", "y") for row in ROWS], f"{DOCS}, contaminated string, row string"
+    )
     benchmark = frame(spark, BENCHMARK, ITEMS)
     staying = [(2, f"{FILLER} () end"), ROWS[2], (5, None), (6, "")]
-    assert as_tuples(decontaminate(docs, benchmark)) == in_order((*row, "x", "y") for row in staying)
+    assert as_tuples(decontaminate(docs, benchmark)) == in_order(
+        (*row, "x", "y") for row in staying
+    )
     assert as_tuples(decontaminate(docs, benchmark.limit(0))) == as_tuples(docs)
     assert decontaminate(docs.limit(0), benchmark).isEmpty()

@@ -5,13 +5,15 @@ import re
 import numpy as np
 import pytest
 
-from clickloom.llm.license_templates import RESERVED, standard_templates
+from clickloom.llm.license_templates import RESERVED, STANDARD_TEMPLATES
 from clickloom.llm.licenses import TERM, UNRECOGNISED, scan_licenses
 from tests.llm.corpus import as_tuples, frame, in_order, prose
 
 FILES = "doc_id bigint, path string, text string"
 CODE = "\n".join(prose(0, 50_000))
-MIT_FILE = "Copyright (c) Nobody\n\n" + max(w for name, w in standard_templates() if w.startswith("Permission is"))
+MIT_TERMS = max((wording for name, wording in STANDARD_TEMPLATES if name == "MIT"), key=len)
+MIT_FILE = f"Copyright (c) Nobody\n\n{MIT_TERMS}"
+APACHE_TAG = "SPDX-License-Identifier: Apache-2.0"
 GPL_HEADER = """# Copyright Nobody. All rights reserved.
 #
 # This program is free software: you can redistribute it and/or modify
@@ -28,7 +30,7 @@ TREE = [
     ("./a//license.py", "def licensed(): pass", "MIT", "inherited", "a/LICENSE.txt"),
     ("a/gnu.py", GPL_HEADER + "\n" + CODE, "GPL-2.0", "header", "a/gnu.py"),
     ("a/tail.md", CODE + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "a/tail.md"),
-    ("a/lib/LICENCE", "SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "license_file", "a/lib/LICENCE"),
+    ("a/lib/LICENCE", APACHE_TAG, "Apache-2.0", "license_file", "a/lib/LICENCE"),
     *[("a/lib/sub/y.c", None, "Apache-2.0", "inherited", "a/lib/LICENCE")] * 2,
     ("a/library/z.c", "", "MIT", "inherited", "a/LICENSE.txt"),
     ("a/vendor/LICENSE", None, UNRECOGNISED, "license_file", "a/vendor/LICENSE"),
@@ -42,15 +44,21 @@ TREE = [
 
 
 def test_own_licences_and_the_nearest_ancestor(spark):
-    files = frame(spark, [(None, path, text, "x", 1) for path, text, *_ in TREE], f"{FILES}, license string, row int")
+    files = frame(
+        spark,
+        [(None, path, text, "x", 1) for path, text, *_ in TREE],
+        f"{FILES}, license string, row int",
+    )
     found = scan_licenses(files).select("path", "license", "origin", "license_path")
     assert as_tuples(found) == in_order((path, *finding) for path, _, *finding in TREE)
     assert scan_licenses(files.limit(0)).isEmpty()
 
 
 def test_every_template_is_recognised_as_its_own_licence(spark):
-    templates = standard_templates()
-    files = frame(spark, [(n, f"{n}/LICENSE", wording) for n, (_, wording) in enumerate(templates)], FILES)
+    templates = STANDARD_TEMPLATES
+    files = frame(
+        spark, [(n, f"{n}/LICENSE", wording) for n, (_, wording) in enumerate(templates)], FILES
+    )
     found = sorted(scan_licenses(files).select("doc_id", "license", "similarity").collect())
     assert found == [(n, name, 1.0) for n, (name, _) in enumerate(templates)]
 
@@ -59,11 +67,13 @@ def test_the_sparse_cosine_equals_the_dense_one_and_ties_go_to_the_first_name(sp
     templates = [("Z", "red green green"), ("A", "red green green"), ("B", "blue red")]
     text = "green red red violet"
     terms = ["red", "green", "blue", "violet"]
-    counts = np.array([[re.findall(TERM, w).count(t) for t in terms] for w in [text, *dict(templates).values()]])
+    counts = np.array(
+        [[re.findall(TERM, w).count(t) for t in terms] for w in [text, *dict(templates).values()]]
+    )
     idf = 1 + np.log(4 / (1 + (counts[1:] > 0).sum(axis=0)))
     vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
     files = frame(spark, [(1, "LICENSE", text), (2, "any/where.txt", "")], FILES)
-    found = scan_licenses(files, templates, min_similarity=0.1).select("license", "similarity").collect()
-    assert [tuple(row) for row in found] == [("A", pytest.approx(vectors[0] @ vectors[1]))] * 2
+    found = scan_licenses(files, templates, min_similarity=0.1).select("license", "similarity")
+    assert as_tuples(found) == [("A", pytest.approx(vectors[0] @ vectors[1]))] * 2

@@ -43,8 +43,13 @@ def similarity(a, b):
 
 @pytest.fixture(scope="module")
 def result(spark):
-    clashing = frame(spark, [(*row, "x", "y") for row in ODD_ROWS], f"{DOCS}, _key string, n_lines string")
-    work = {t: lambda t=t: remove_repeated_lines(frame(spark, corpus()), t).collect() for t in THRESHOLDS}
+    clashing = frame(
+        spark, [(*row, "x", "y") for row in ODD_ROWS], f"{DOCS}, _key string, n_lines string"
+    )
+    work = {
+        t: lambda t=t: remove_repeated_lines(frame(spark, corpus()), t).collect()
+        for t in THRESHOLDS
+    }
     work["odd"] = lambda: as_tuples(remove_repeated_lines(clashing).drop("removed"))
     work["empty"] = lambda: remove_repeated_lines(frame(spark, [])).collect()
     return run_together(spark, work)
@@ -57,7 +62,7 @@ def test_exactly_the_lines_with_an_earlier_match_go(result, threshold):
     repeated = {
         place
         for number, (place, own) in enumerate(zip(lines, sets))
-        if any(len(own & other) >= threshold * len(own | other) for other in sets[:number] if own & other)
+        if any(len(own & other) >= threshold * len(own | other) for other in sets[:number])
     }
     assert 200 < len(repeated) < 800
     rows = result(threshold)
@@ -69,7 +74,8 @@ def test_exactly_the_lines_with_an_earlier_match_go(result, threshold):
         for cut in row.removed:
             place, match = (row.doc_id, cut.line_no), (cut.match_id, cut.match_line_no)
             assert match < place
-            assert cut.similarity == float(similarity(lines[place], lines[match])) >= float(threshold)
+            exact = similarity(lines[place], lines[match])
+            assert exact >= threshold and cut.similarity == float(exact)
 
 
 def test_odd_rows(result):

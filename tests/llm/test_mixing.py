@@ -7,7 +7,7 @@ import pytest
 
 from clickloom.llm.mixing import MixSettings, golden_stride, plan_mix
 from clickloom.llm.queries import weighted_mix
-from tests.llm.corpus import as_tuples, frame, prose, words_of
+from tests.llm.corpus import frame, prose, words_of
 from tests.support import run_together
 
 SCHEMA = "doc_id bigint, source string, text string, size string"
@@ -44,7 +44,9 @@ def source_sizes():
 def result(spark, cramped):
     def mix(session, rows):
         docs = frame(session, rows, SCHEMA)
-        planned = plan_mix(docs, frame(session, WEIGHTS.items(), "source string, weight double"), SETTINGS)
+        planned = plan_mix(
+            docs, frame(session, WEIGHTS.items(), "source string, weight double"), SETTINGS
+        )
         pieces = planned.texts(docs).orderBy("slot", "slot_offset").collect()
         return sorted(planned.usage().collect(), key=repr), pieces
 
@@ -54,9 +56,7 @@ def result(spark, cramped):
             "plain": lambda: mix(spark, ROWS),
             "reordered, with repeats": lambda: mix(cramped, [*reversed(ROWS), *ROWS[:9]]),
             "empty": lambda: mix(spark, []),
-            "in turn": lambda: as_tuples(
-                weighted_mix(frame(spark, ROWS, SCHEMA)).documents.select("source", "target").distinct()
-            ),
+            "in turn": lambda: weighted_mix(frame(spark, ROWS, SCHEMA)).documents.collect(),
         },
     )
 
@@ -69,7 +69,8 @@ def test_every_source_gives_its_target_and_no_document_more_than_twice(result):
     assert len(usage) == len(ROWS)
     assert {row.source: row.target for row in usage} == pytest.approx(targets)
     for source, target in targets.items():
-        assert sum(row.taken for row in usage if row.source == source) == pytest.approx(target, abs=0.5)
+        taken = sum(row.taken for row in usage if row.source == source)
+        assert taken == pytest.approx(target, abs=0.5)
     assert all(row.taken <= 2 * row.size and row.source_size == sizes[row.source] for row in usage)
 
 
@@ -94,7 +95,9 @@ def test_the_pieces_of_an_epoch_give_the_text_back(result):
         joined[piece.doc_id, piece.epoch] += piece.text
     assert all(texts[doc_id].startswith(text) for (doc_id, _), text in joined.items())
     assert sum(text != texts[doc_id] for (doc_id, _), text in joined.items()) <= 1
-    first, second = ([doc for doc, epoch in joined if epoch == e and doc in range(120, 170)] for e in (0, 1))
+    first, second = (
+        [doc for doc, epoch in joined if epoch == e and doc in range(120, 170)] for e in (0, 1)
+    )
     assert sorted(first) == sorted(second) != first != second
 
 
@@ -106,7 +109,7 @@ def test_reruns_agree_and_an_empty_table_gives_an_empty_mix(result):
 def test_sources_weigh_three_one_two_by_name_with_null_last(result):
     names, sizes = ["big", "blank", "mid", "muted", "small", "unlisted", None], source_sizes()
     expected = reshared(sizes, dict(zip(names, [3, 1, 2, 3, 1, 2, 3])), 1.5 * sizes.total())
-    assert dict(result("in turn")) == pytest.approx(expected)
+    assert {row.source: row.target for row in result("in turn")} == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("slots", [1, 2, 6, 30_030, 2**40])

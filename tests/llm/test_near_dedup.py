@@ -30,7 +30,9 @@ ODD_ROWS = [(None, A), (1, A), (1, A), (5, A), (5, B), (7, B), (8, None)]
 
 def shingles(text, width=5):
     words = words_of(text)
-    return {tuple(words[i : i + width]) for i in range(min(len(words), max(len(words) - width + 1, 1)))}
+    return {
+        tuple(words[i : i + width]) for i in range(min(len(words), max(len(words) - width + 1, 1)))
+    }
 
 
 def by_all_pairs(rows):
@@ -46,12 +48,16 @@ def by_all_pairs(rows):
 
 @pytest.fixture(scope="module")
 def result(spark):
-    clashing = frame(spark, [(*row, "x", "y") for row in ODD_ROWS], f"{DOCS}, kept string, _word string")
+    clashing = frame(
+        spark, [(*row, "x", "y") for row in ODD_ROWS], f"{DOCS}, kept string, _word string"
+    )
     return run_together(
         spark,
         {
             "whole": lambda: as_tuples(find_near_duplicates(frame(spark, ROWS))),
-            "tiny blocks": lambda: as_tuples(find_near_duplicates(frame(spark, ROWS), block_bytes=20_000)),
+            "tiny blocks": lambda: as_tuples(
+                find_near_duplicates(frame(spark, ROWS), block_bytes=20_000)
+            ),
             "odd": lambda: as_tuples(find_near_duplicates(clashing)),
             "dropped": lambda: as_tuples(drop_near_duplicates(clashing)),
         },
@@ -69,7 +75,9 @@ def test_null_and_repeated_ids(result):
 
 
 def test_dropping_keeps_the_other_columns(result):
-    assert result("dropped") == in_order((*row, "x", "y") for row in ODD_ROWS if row[0] not in (5, 7))
+    assert result("dropped") == in_order(
+        (*row, "x", "y") for row in ODD_ROWS if row[0] not in (5, 7)
+    )
 
 
 @pytest.mark.parametrize("bits", [1, 2, 4])
@@ -91,4 +99,6 @@ def test_exact_sets_overlap_as_the_shingles_do():
     texts = ["a b c a b c a", "A b", "a b", "c a b x", ""]
     found = [set(own) for own in MinHash(shingle_words=3).exact_sets(pa.array(texts))]
     expected = [shingles(text, 3) for text in texts]
-    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
+    assert [len(a & b) for a in found for b in found] == [
+        len(a & b) for a in expected for b in expected
+    ]

@@ -22,7 +22,12 @@ PLANTED = [
 ]
 TEXTS = CLEAN | {600: f"{FILLER} {ITEM}"} | {n: text for own in PLANTED for n, text in own.items()}
 DOCUMENTS = [(n, text, "en", "abc"[n % 3], len(text)) for n, text in TEXTS.items()]
-ODD = [(None, CLEAN[0], None, None, None), *[DOCUMENTS[1]] * 2, (7, None, None, "a", None), (8, "", "en", "a", 0)]
+ODD = [
+    (None, CLEAN[0], None, None, None),
+    *[DOCUMENTS[1]] * 2,
+    (7, None, None, "a", None),
+    (8, "", "en", "a", 0),
+]
 
 
 @pytest.fixture(scope="module")

@@ -27,18 +27,24 @@ def result(spark, tmp_path_factory):
     def job(folder, flipped):
         labels = [(n, good ^ (flipped and is_held_out(n)), 0) for n, good in GOOD.items()]
         documents = [(*row, "en", "web", 0) for row in ROWS]
-        return by_id(queries.quality_scores(spark, write_tables(folder, documents=documents, labels=labels)), "doc_id")
+        inputs = write_tables(folder, documents=documents, labels=labels)
+        return by_id(queries.quality_scores(spark, inputs), "doc_id")
 
     taught = list(GOOD.items())[:400]
-    odd_docs, odd_labels = [*reversed(ROWS), *ROWS[:50], (None, "x")], [*taught, *taught[:9], (None, 1), (500, None), (9999, 0)]
+    odd_docs = [*reversed(ROWS), *ROWS[:50], (None, "x")]
+    odd_labels = [*taught, *taught[:9], (None, 1), (500, None), (9999, 0)]
     folders = [tmp_path_factory.mktemp("in") for _ in range(2)]
     return run_together(
         spark,
         {
             "job": lambda: job(folders[0], False),
             "flipped": lambda: job(folders[1], True),
-            "sharded": lambda: QualityModel.fit(frame(spark, ROWS), frame(spark, taught, LABELS), ftrl=SHARDED),
-            "odd": lambda: QualityModel.fit(frame(spark, odd_docs), frame(spark, odd_labels, LABELS), ftrl=SHARDED),
+            "sharded": lambda: QualityModel.fit(
+                frame(spark, ROWS), frame(spark, taught, LABELS), ftrl=SHARDED
+            ),
+            "odd": lambda: QualityModel.fit(
+                frame(spark, odd_docs), frame(spark, odd_labels, LABELS), ftrl=SHARDED
+            ),
             "untaught": lambda: QualityModel.fit(frame(spark, ROWS), frame(spark, [], LABELS)),
         },
     )
@@ -63,7 +69,9 @@ def test_a_saved_model_scores_odd_rows_on_their_whole_text(spark, result, tmp_pa
     model = QualityModel.load(spark, str(tmp_path / "model"))
     spoiled = " ".join(prose(1, 2_000)) + " " + junk(3, 200_000)
     texts = [None, "", " ", ROWS[1][1], ROWS[1][1], spoiled]
-    docs = frame(spark, [(None, text, "x", "y") for text in texts], f"{DOCS}, score string, _fields string")
+    docs = frame(
+        spark, [(None, text, "x", "y") for text in texts], f"{DOCS}, score string, _fields string"
+    )
     scored = model.score(docs).collect()
     scores = [row.score for row in scored]
     assert scores[:3] == [pytest.approx(1 / (1 + math.exp(-model.weights[-1])))] * 3
@@ -87,10 +95,8 @@ def test_the_update_is_ftrl_proximal():
     for label in random.integers(0, 2, 50):
         example = dict(zip(random.permutation(6)[:3], random.random(3)))
         ftrl.learn(state, np.array(list(example)), np.array(list(example.values())), label)
-        weight = {
-            i: 0 if abs(z[i]) <= 0.2 else (math.copysign(0.2, z[i]) - z[i]) / ((1 + n[i] ** 0.5) / 0.5 + 0.3)
-            for i in example
-        }
+        pull = {i: 0 if abs(z[i]) <= 0.2 else math.copysign(0.2, z[i]) - z[i] for i in example}
+        weight = {i: pull[i] / ((1 + n[i] ** 0.5) / 0.5 + 0.3) for i in example}
         chance = 1 / (1 + math.exp(-sum(weight[i] * x for i, x in example.items())))
         for i, x in example.items():
             gradient = (chance - label) * x

@@ -33,8 +33,8 @@ def labelled(seed, size):
     """URLs whose label follows their style nine times in ten."""
     draw = random.Random(seed)
     for word in prose(seed, size):
-        shady = draw.random() < 0.4
-        url = f"http://{word}-win{draw.randrange(99)}.test/x" if shady else f"https://{word}.test/docs"
+        shady, number = draw.random() < 0.4, draw.randrange(99)
+        url = f"http://{word}-win{number}.test/x" if shady else f"https://{word}.test/docs"
         yield url, int(shady != (draw.random() < 0.1))
 
 
@@ -44,7 +44,9 @@ def witten_bell(texts, context, symbol):
     shorter = witten_bell(texts, context[1:] if context else None, symbol)
     padded = [f"^^{text}$" for text in texts]
     after = Counter(t[i] for t in padded for i in range(2, len(t)) if t[:i].endswith(context))
-    return (after[symbol] + len(after) * shorter) / (after.total() + len(after)) if after else shorter
+    if not after:
+        return shorter
+    return (after[symbol] + len(after) * shorter) / (after.total() + len(after))
 
 
 def test_the_longest_fitting_rule_wins(spark):
@@ -82,10 +84,18 @@ def test_new_urls_get_accurate_and_calibrated_probabilities(spark):
 
 
 def test_rules_decide_where_they_fit_and_the_model_elsewhere(spark):
-    taught = [f"http://{w}.{end}" for w in prose(3, 200) for end in ("com/docs/page", "net/es/casino")]
-    untaught = ["http://x.org/docs/page", "http://x.org/es/casino", "http://x.org/" + "casino" * 50_000]
+    taught = [
+        f"http://{w}.{end}" for w in prose(3, 200) for end in ("com/docs/page", "net/es/casino")
+    ]
+    untaught = [
+        "http://x.org/docs/page",
+        "http://x.org/es/casino",
+        "http://x.org/" + "casino" * 50_000,
+    ]
     urls = [*taught, *untaught, None, None, ""]
-    pages = frame(spark, [(url, "x", "y") for url in urls], "url string, host string, rejected string")
+    pages = frame(
+        spark, [(url, "x", "y") for url in urls], "url string, host string, rejected string"
+    )
     judged = judge_urls(pages, URL_RULES).collect()
     verdicts = {row.url: row.verdict for row in judged}
     assert [verdicts[url] for url in untaught] == ["allow", "block", "block"]

@@ -80,7 +80,13 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
     first = [
         record("warcinfo", "info"),
         record("request", "asked"),
-        record("response", "one", b"HTTP/1.1 200 OK\r\n\r\n\xff\xfe", WARC_Concurrent_To="<asked>", **http),
+        record(
+            "response",
+            "one",
+            b"HTTP/1.1 200 OK\r\n\r\n\xff\xfe",
+            WARC_Concurrent_To="<asked>",
+            **http,
+        ),
         record("request", "unanswered", WARC_Concurrent_To="<lost>"),
         record("revisit", "again", WARC_Refers_To="<elsewhere>"),
     ]
@@ -93,7 +99,9 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
     (tmp_path / "b.warc").write_bytes(b"".join(second))
 
     records = warc.read_records(spark, str(tmp_path))
-    assert [row.offset for row in records.dropna(subset="error").collect()] == [sum(map(len, second[:3]))]
+    assert [row.offset for row in records.dropna(subset="error").collect()] == [
+        sum(map(len, second[:3]))
+    ]
     found = {row.capture_id: row for row in assemble_captures(records).collect()}
     assert sorted(found) == ["<again>", "<lost>", "<one>"]
     assert found["<one>"].response.payload == b"\xff\xfe"
@@ -103,7 +111,9 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
     assert found["<again>"].original is None and found["<again>"].metadata == []
 
 
-@given(st.lists(st.binary(max_size=30) | st.just(DISGUISED.encode()), max_size=4), st.integers(1, 90))
+@given(
+    st.lists(st.binary(max_size=30) | st.just(DISGUISED.encode()), max_size=4), st.integers(1, 90)
+)
 @settings(deadline=None)
 def test_parsing_skips_rubbish_however_the_stream_is_cut(blocks, size):
     stream = b"rubbish".join(record("resource", "r", block) for block in blocks)
