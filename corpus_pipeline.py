@@ -20,8 +20,8 @@ from clickloom.llm.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality classifier scores below 0.3.
 
-    Null and empty texts get the score of the intercept, repeated rows share their fate, and where no
-    document has a label, all stay.
+    Null and empty texts get the score of the intercept, repeated rows share their fate, and where
+    no document has a label, all stay.
     """
     score = spare_name(docs, "score")
     model = queries.quality_model(docs, read_table(spark, sf_dir, "labels"))
