@@ -1,7 +1,8 @@
-"""Removing repeated lines by an exact set-similarity join, in DataFrame functions alone.
+"""Removing repeated lines by an exact set-similarity join.
 
-A line is the set of its lower-case words. It goes if any earlier line of the corpus, by doc_id and
-then by position, has a Jaccard similarity of at least the threshold with it.
+A line is the set of its words, split at ASCII white space and with A-Z in lower case. It goes if
+any earlier line of the corpus, by doc_id and then by position, has a Jaccard similarity of at least
+the threshold with it.
 
 Equal sets are merged first. Each remaining set is ordered from its rarest word on, and similar sets
 must share a word of their short prefixes (Xiao et al., "Efficient Similarity Joins for Near
@@ -10,7 +11,7 @@ do, and the rest are verified on their words. One earlier match settles a line,
 against a few early ones first, and a large group of similar lines costs linear work.
 """
 
-import json
+import string
 from fractions import Fraction
 from functools import reduce
 
@@ -19,24 +20,17 @@ from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.functions.keys import spare_name
-from clickloom.llm.frames import release_shuffles, shuffle_partitions
-from clickloom.llm.joins import GROUP_SIZE, members_of, salted_join
-from clickloom.operators.sieve import one_bit, sift
+from clickloom.llm.frames import release_shuffles, with_fields
+from clickloom.llm.joins import GROUP_SIZE, salted_join, without
+from clickloom.llm.line_sets import contested_entries, count_words, describe_sets, may_match
+from clickloom.operators.sieve import sift
 
 THRESHOLD = Fraction(4, 5)
 
-# Words are counted in a hashed table of bounded size, on a scale of this many steps per doubling.
-# Any order of the words gives the exact result; a better one gives fewer candidates.
-MAX_COUNTERS = 2**18
-STEPS_PER_DOUBLING = 2
-COUNTERS_PER_ROW = 2**10
-
 # How many of a word's earliest lines each attempt compares with. The last takes all.
 ATTEMPTS = (2, 32, None)
 
-_HASH_BITS = 56
 _SET = ["fingerprint", "size", "even", "odd"]
-_ENTRY = ["set_id", "size", "rest", "even", "odd"]
 
 
 @storage.keeps_only_result
@@ -47,10 +41,16 @@ def find_repeated_lines(docs: DataFrame, threshold: Fraction = THRESHOLD) -> Dat
     0. A match counts even if it is itself repeated. Lines end at line feeds.
     """
     texts = docs.select("doc_id", _version(), "text").dropna()
-    commonness, crowded_from = _commonness(texts)
-    sets, copies = _distinct_sets(texts, commonness, crowded_from, threshold)
-    entries = _contested_entries(sets, threshold)
-    return reduce(DataFrame.union, _similar_sets(texts, entries, threshold), copies)
+    sets = describe_sets(_lines(texts), count_words(texts), threshold)
+    sets = storage.stage(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    copies = _later_copies(sets)
+
+    prefix_words = sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
+    entries = contested_entries(without(sets, copies, ["set_id"]), prefix_words, threshold)
+    entries = storage.stage(entries)
+    release_shuffles(docs.sparkSession)
+    similar = _similar_sets(texts, sets, entries, threshold)
+    return reduce(DataFrame.union, similar, copies).drop("set_id")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
@@ -104,166 +104,66 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.select(place.alias("place"), F.col("col").alias("text"))
 
 
-def _words(text: str) -> Column:
-    """The lower-case words, with an empty string wherever white space repeats."""
-    return F.split(F.lower(text), r"\s")
-
-
-def _commonness(texts: DataFrame) -> tuple[list[int], int]:
-    """The table of word counts on a log scale, and the level from which a word would fill a task."""
-    words = texts.select(F.explode(_words("text")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(MAX_COUNTERS - 1).alias("counter")).count()
-    level = F.floor(STEPS_PER_DOUBLING * F.log2("count"))
-    packed = counts.groupBy(F.floor(F.col("counter") / COUNTERS_PER_ROW)).agg(
-        F.collect_list(F.col("counter") * 128 + level).alias("levels"), F.sum("count").alias(
-            "words"
-        )
-    )
-    rows = packed.collect()
-
-    in_use = sum(len(row.levels) for row in rows)
-    table = bytearray(min(2 ** (4 * in_use).bit_length(), MAX_COUNTERS))
-    for row in rows:
-        for entry in row.levels:
-            counter, value = divmod(entry, 128)
-            table[counter % len(table)] = max(table[counter % len(table)], value)
-    task_share = sum(row.words for row in rows) // shuffle_partitions(texts)
-    return list(table), STEPS_PER_DOUBLING * (task_share // 16).bit_length()
+def _later_copies(sets: DataFrame) -> DataFrame:
+    """(set_id, line, match, similarity) for all but the first line of each set."""
+    counts = sets.groupBy("fingerprint").agg(F.count("*").alias(GROUP_SIZE))
+    shared = storage.stage(counts.where(F.col(GROUP_SIZE) > 1))
+    lines = sift(sets.drop("prefix"), shared, ["fingerprint"])[0]
+    firsts = lines.groupBy(*_SET).agg(F.min("place").alias("match"), F.count("*").alias(GROUP_SIZE))
+    paired = salted_join(lines, storage.stage(firsts), _SET, "set_id").where("place != match")
+    return storage.stage(paired.selectExpr("set_id", "place AS line", "match", "1D AS similarity"))
 
 
-def _distinct_sets(
-    texts: DataFrame, commonness: list[int], crowded_from: int, threshold: Fraction
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets with their first place and prefix, and their later lines as matches.
-
-    In a prefix, the words that would fill a task are negative.
-    """
-    levels = F.from_json(F.lit(json.dumps(commonness)), "array<long>")
-
-    def ranked(hashed: Column) -> Column:
-        level = levels[hashed.bitwiseAND(len(commonness) - 1)]
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed.bitwiseAND(2**_HASH_BITS - 1))
-
-    def parity(half: str) -> Column:
-        bit = f"shiftleft(shiftright({half}token, 6) & 1, int(token & 63))"
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {bit})")
-
-    def shortened(token: Column) -> Column:
-        short = token.bitwiseAND(2**31 - 1).cast("int")
-        return F.when(token < crowded_from << _HASH_BITS, short).otherwise(F.bitwise_not(short))
-
-    def step(rows: DataFrame, tokens: Column) -> DataFrame:
-        # Inside a lambda function nothing is compiled, and a generator keeps the steps apart.
-        return rows.select("place", F.explode(F.array(tokens)).alias("tokens"))
-
-    hashed = F.transform(_words("text"), lambda word: F.xxhash64(word))
-    lines = step(_lines(texts), F.transform(hashed, ranked))
-    in_set = F.array_except("tokens", F.array(ranked(F.xxhash64(F.lit("")))))
-    size, spare = F.size("tokens"), 1 - threshold
-    prefix_size = F.floor(size.cast("long") * spare.numerator / spare.denominator).cast("int") + 1
-    lines = storage.stage(
-        step(lines, F.sort_array(in_set))
-        .where(size > 0)
-        .select(
-            "place",
-            F.xxhash64("tokens").alias("fingerprint"),
-            size.alias("size"),
-            parity("~").alias("even"),
-            parity("").alias("odd"),
-            F.transform(F.slice("tokens", 1, prefix_size), shortened).alias("prefix"),
-        )
-    )
-    sets = lines.groupBy(*_SET).agg(
-        F.min("place").alias("first"), F.count("*").alias(GROUP_SIZE), F.first("prefix").alias(
-            "prefix"
-        )
-    )
-    sets = storage.stage(sets.withColumn("set_id", F.monotonically_increasing_id()))
-    release_shuffles(texts.sparkSession)
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({c: f"other_{c}" for c in rows.columns if c != "token"})
 
-    shared = sets.where(F.col(GROUP_SIZE) > 1).select(*_SET, "first", GROUP_SIZE)
-    copies = members_of(lines.drop("prefix"), shared, _SET, "place")
-    later = copies.where(F.col("place") != F.col("first")).select("place", "first", F.lit(1.0))
-    return sets, later.toDF("line", "match", "similarity")
 
-
-def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.withColumnsRenamed({c: f"other_{c}" for c in entries.columns if c != "token"})
-
-
-def _may_match(threshold: Fraction) -> Column:
-    """The filters on two prefix entries of one word. None rejects a similar pair's first shared word.
-
-    ``rest`` counts a set's words from the shared one on, which bounds the overlap. Each word flips
-    one of 128 parity bits, so the bits that differ are at most the words that differ.
-    """
-    shared, whole = (F.lit(n).cast("long") for n in threshold.as_integer_ratio())
-    sizes = F.col("size") + F.col("other_size")
-    differing = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("even", "odd")]
-    by_length = whole * F.least("size", "other_size") >= shared * F.greatest("size", "other_size")
-    by_position = (whole + shared) * F.least("rest", "other_rest") >= shared * sizes
-    by_parity = (whole + shared) * (differing[0] + differing[1]) <= (whole - shared) * sizes
-    return by_length & by_position & by_parity
-
-
-def _contested_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix entries that pass the filters with any other, each with its set's first place.
-
-    Entries of very common words skip this screening, so that they never meet in one task.
-    """
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.withColumn("rest", F.expr("size - position"))
-    # Without nullable columns both sides get the same filters, and so share one shuffle.
-    entries = entries.select(
-        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("token", *_ENTRY)]
-    )
-    usual = entries.where(F.col("token") >= 0)
-    others = _as_other(usual).withColumnRenamed("token", "other_token").hint("merge")
-    partners = F.expr("token = other_token AND set_id != other_set_id") & _may_match(threshold)
-    screened = usual.join(others, partners, "left_semi")
-    contested = storage.stage(screened.union(entries.where(F.col("token") < 0)))
-    release_shuffles(sets.sparkSession)
-    places = sift(sets.select("set_id", F.col("first").alias("place")), contested, ["set_id"])[0]
-    return storage.stage(contested.join(places, "set_id"))
-
-
-def _similar_sets(texts: DataFrame, entries: DataFrame, threshold: Fraction) -> list[DataFrame]:
-    """Tables of (line, match, similarity) for the sets that are similar to an earlier one."""
-    places = storage.stage(entries.select("set_id", "place", "place.doc_id").distinct())
+def _similar_sets(
+    texts: DataFrame, sets: DataFrame, entries: DataFrame, threshold: Fraction
+) -> list[DataFrame]:
+    """Tables of (set_id, line, match, similarity) for the sets that resemble an earlier one."""
+    places = sift(sets.select("set_id", "place"), entries, ["set_id"])[0]
+    places = storage.stage(places.withColumn("doc_id", F.col("place.doc_id")))
     lines = sift(_lines(sift(texts, places, ["doc_id"])[0]), places, ["place"])[0]
-    spelled = storage.stage(lines.join(places.drop("doc_id"), "place").dropDuplicates(["place"]))
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.array_except(F.split(lowered, r"\s"), F.array(F.lit(""))).alias("words")
+    spelled = storage.stage(lines.join(places, "place").distinct().select("set_id", "place", words))
 
+    sides = [{c: F.col(side + c).cast("long") for c in ("size", "rest")} for side in ("", "other_")]
+    differing = F.expr("bigint(bit_count(even ^ other_even) + bit_count(odd ^ other_odd))")
+    worth_verifying = may_match(*sides, differing, threshold) & F.expr("other_place < place")
     in_order = F.row_number().over(Window.partitionBy("token").orderBy("place", "rest"))
-    matches, waiting = [], entries
+
+    waiting = entries = storage.stage(entries.join(places.drop("doc_id"), "set_id"))
+    sizes = storage.stage(entries.groupBy("token").agg(F.count("*").alias(GROUP_SIZE)))
+    matches = []
     for earliest in ATTEMPTS:
         rivals = entries
         if earliest:
             rivals = entries.withColumn("rank", in_order).where(F.col("rank") <= earliest)
-        pairs = salted_join(waiting, _as_other(rivals), ["token"], "set_id")
-        pairs = pairs.where(_may_match(threshold) & (F.col("other_place") < F.col("place")))
-        found = storage.stage(_verified(pairs, spelled, threshold))
-        matches.append(found.drop("set_id"))
-        waiting = waiting.join(found.select("set_id"), "set_id", "left_anti")
+        pairs = salted_join(waiting, _as_other(rivals), ["token"], "set_id", sizes=sizes)
+        matches.append(_verified(pairs.where(worth_verifying), spelled, threshold))
+
+        # Only words with more lines than were tried, and lines without a match, go on.
+        if not earliest or (sizes := sizes.where(F.col(GROUP_SIZE) > earliest + 1)).isEmpty():
+            break
+        entries, waiting = (sift(rows, sizes, ["token"])[0] for rows in (entries, waiting))
+        waiting = storage.stage(waiting.join(matches[-1], "set_id", "left_anti"))
     return matches
 
 
 def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> DataFrame:
-    """(set_id, line, match, similarity) with each set's earliest partner that is truly similar."""
+    """Each set's earliest partner among the pairs that is truly similar."""
     pairs = storage.stage(pairs.select("set_id", "other_set_id").distinct())
-    both = salted_join(pairs, _as_other(spelled), ["other_set_id"], "set_id").join(
-        spelled, "set_id"
-    )
-    own, other = (F.array_remove(_words(text), "") for text in ("text", "other_text"))
-    counts = F.struct(
-        F.size(F.array_intersect(own, other)).cast("long").alias("shared"),
-        F.size(F.array_union(own, other)).cast("long").alias("whole"),
-    )
-    shared, whole = F.col("shared"), F.col("whole")
-    similar = both.select("set_id", "place", "other_place", F.inline(F.array(counts))).where(
-        threshold.denominator * shared >= threshold.numerator * whole
-    )
-    best = F.min(
-        F.struct(F.col("other_place").alias("match"), (shared / whole).alias("similarity"))
+    partnered = salted_join(pairs, _as_other(spelled), ["other_set_id"], "set_id")
+    overlap = F.struct(
+        F.size(F.array_intersect("words", "other_words")).cast("long").alias("shared")
     )
-    chosen = similar.groupBy("set_id", F.col("place").alias("line")).agg(best.alias("best"))
-    return chosen.select("set_id", "line", "best.*")
+    compared = with_fields(partnered.join(spelled, "set_id"), overlap)
+
+    shared = F.col("shared")
+    whole = F.size("words") + F.size("other_words") - shared
+    similar = compared.where(threshold.denominator * shared >= threshold.numerator * whole)
+    found = F.struct(F.col("other_place").alias("match"), (shared / whole).alias("similarity"))
+    chosen = similar.groupBy("set_id", F.col("place").alias("line")).agg(F.min(found).alias("best"))
+    return storage.stage(chosen.select("set_id", "line", "best.*"))

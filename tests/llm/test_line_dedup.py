@@ -2,9 +2,11 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
+from clickloom.llm import line_sets
 from clickloom.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import DOCS, as_tuples, edited, frame, in_order, prose, words_of
 from tests.support import run_together
@@ -16,7 +18,7 @@ ODD_ROWS = [
     (1, "Same line\n\n \nsame\tLINE\r\n\nÉ"),
     (2, "line same"),
     (2, "line same"),
-    (3, "é\nnew"),
+    (3, "é\nÉ\nnew"),
     (None, "same line"),
     (4, None),
     (5, ""),
@@ -37,7 +39,7 @@ def corpus():
 
 
 def similarity(a, b):
-    a, b = set(words_of(a.lower())), set(words_of(b.lower()))
+    a, b = set(words_of(a)), set(words_of(b))
     return Fraction(len(a & b), len(a | b))
 
 
@@ -78,8 +80,25 @@ def test_exactly_the_lines_with_an_earlier_match_go(result, threshold):
             assert exact >= threshold and cut.similarity == float(exact)
 
 
+@pytest.mark.parametrize("crowding, partners", [(99, 256), (99, 3), (8, 256)])
+def test_screening_leaves_every_similar_pair_a_shared_entry(spark, monkeypatch, crowding, partners):
+    monkeypatch.setattr(line_sets, "MAX_SCREENED_PARTNERS", partners)
+    lines = list(enumerate(line for _, text in corpus() for line in text.split("\n")))
+    rows, threshold = frame(spark, lines, "place bigint, text string"), THRESHOLDS[0]
+    rarity = line_sets.count_words(rows)._replace(crowding=crowding)
+    sets = line_sets.describe_sets(rows, rarity, threshold).withColumnRenamed("place", "set_id")
+    kept = {number: set() for number, _ in lines}
+    for entry in line_sets.contested_entries(sets, 0, threshold).collect():
+        kept[entry.set_id].add(entry.token)
+
+    words = [set(line.split()) for _, line in lines]
+    for a, b in combinations(kept, 2):
+        assert kept[a] & kept[b] or 5 * len(words[a] & words[b]) < 4 * len(words[a] | words[b])
+    assert not all(kept.values())
+
+
 def test_odd_rows(result):
-    cut = {1: "Same line\n\n \n\nÉ", 2: "", 3: "new", 7: ""}
+    cut = {1: "Same line\n\n \n\nÉ", 2: "", 3: "é\nnew", 7: ""}
     expected = [
         (doc_id, cut.get(doc_id, text), "x", 0 if text is None else text.count("\n") + 1)
         for doc_id, text in ODD_ROWS
