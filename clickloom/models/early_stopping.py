@@ -167,7 +167,7 @@ def _step(tree: DecisionTreeRegressionModel, encoding: Encoding, rate: float) ->
     def sql(node: Split | float) -> str:
         if not isinstance(node, Split):
             return f"{rate * node!r}D"
-        test = f"{encoding.inputs[node.predictor]} <= {node.threshold!r}D"
+        test = f"{encoding.inputs[node.input]} <= {node.threshold!r}D"
         return f"IF({test}, {sql(node.left)}, {sql(node.right)})"
 
     return sql(nodes_of(tree))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
+from clickloom.functions.time import SECONDS_PER_DAY
 from clickloom.operators.lookups import attach
 from clickloom.operators.scaling import MISSING
 from clickloom.sources.tables import LABEL
@@ -18,6 +19,9 @@ FEATURES = "_features"
 PRIOR_CLICKS = 100
 FOLDS = 5
 
+# Ten years: longer than any real gap, and shorter than the time to a horizon.
+HORIZON_EDGE = 3_650 * SECONDS_PER_DAY
+
 _RATES_SCHEMA = "column string, value bigint, lifts array<double>"
 
 
@@ -29,11 +33,17 @@ class Encoding:
     which a tree would sort the values anyway. No value is left out for being rare; unseen and null
     ones have a lift of 1. ``categories`` gives each one's number of values. Numbers enter as they
     are, with -1 for null.
+
+    ``horizon_gaps`` count up to a horizon where no click follows. Spark ML splits only at
+    quantiles, so it may have no split between those counts and the real gaps, and the lower counts
+    of a later day would then pass for real. One further input for each such gap offers exactly that
+    split.
     """
 
     predictors: Sequence[str]
     categories: Mapping[str, int] = field(default_factory=dict)
     rates: DataFrame | None = None
+    horizon_gaps: Sequence[str] = ()
 
     @classmethod
     def fit(
@@ -61,15 +71,22 @@ class Encoding:
     @property
     def inputs(self) -> list[str]:
         """Names of the columns that :meth:`encode` adds."""
-        return [f"_input_{name}" for name in self.predictors]
+        edges = [f"_edge_{name}" for name in self.horizon_gaps]
+        return [*[f"_input_{name}" for name in self.predictors], *edges]
+
+    @property
+    def origins(self) -> list[str]:
+        """For each of the inputs, the predictor that it comes from."""
+        return [*self.predictors, *self.horizon_gaps]
 
     def only(self, predictors: Sequence[str]) -> "Encoding":
         """The same encoding for some of the predictors."""
         categories = {name: size for name, size in self.categories.items() if name in predictors}
-        return replace(self, predictors=list(predictors), categories=categories)
+        gaps = [name for name in self.horizon_gaps if name in predictors]
+        return Encoding(list(predictors), categories, self.rates, gaps)
 
     def encode(self, rows: DataFrame, for_training: bool = False) -> DataFrame:
-        """Add one double per predictor.
+        """Add the inputs as doubles.
 
         For training, a click's lifts come from the other folds. Otherwise a rare value's lift would
         give away the labels of its own clicks.
@@ -89,11 +106,13 @@ class Encoding:
             number = F.col(name).cast("float") if kinds[name] == "double" else F.col(name)
             return F.coalesce(number.cast("double"), F.lit(float(MISSING)))
 
-        return encoded.withColumns(dict(zip(self.inputs, map(value, self.predictors), strict=True)))
+        edges = [(value(name) > HORIZON_EDGE).cast("double") for name in self.horizon_gaps]
+        values = [*map(value, self.predictors), *edges]
+        return encoded.withColumns(dict(zip(self.inputs, values, strict=True)))
 
     def vector(self) -> Column:
         """The encoded columns as one dense vector."""
-        size = {"ml_attr": {"num_attrs": len(self.predictors)}}
+        size = {"ml_attr": {"num_attrs": len(self.inputs)}}
         return array_to_vector(F.array(*self.inputs)).alias(FEATURES, metadata=size)
 
     def assemble(self, rows: DataFrame) -> DataFrame:
@@ -104,8 +123,7 @@ class Encoding:
         """Store the lifts, and last the description."""
         if self.categories:
             storage.write_table(self.rates, f"{folder}/lifts")
-        description = {"predictors": list(self.predictors), "categories": dict(self.categories)}
-        storage.write_json(spark, description, f"{folder}/encoding")
+        storage.write_json(spark, vars(replace(self, rates=None)), f"{folder}/encoding")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encoding":

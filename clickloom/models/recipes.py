@@ -1,6 +1,6 @@
 """Recipes pair a feature set with a learner. A fitted one needs only clicks to score them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,7 +55,8 @@ class Recipe:
 
     def encoding(self, train: DataFrame) -> Encoding:
         """The inputs for trees, from the training rows alone."""
-        return Encoding.fit(train, self.features.predictors, self.features.categories)
+        fitted = Encoding.fit(train, self.features.predictors, self.features.categories)
+        return replace(fitted, horizon_gaps=self.features.horizon_gaps)
 
     def boost(self, table: DataFrame, metric: str | Metric = AUC) -> Boosting:
         """Boost on the train split of a stored feature table until the valid split says to stop."""

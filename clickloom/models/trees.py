@@ -55,7 +55,7 @@ class TreeSettings:
 class Split(NamedTuple):
     """An inner node, whose children are splits or leaf values. Low inputs go left."""
 
-    predictor: int
+    input: int
     threshold: float
     left: "Split | float"
     right: "Split | float"
@@ -106,7 +106,7 @@ class BoostedTrees:
         for place, tree in enumerate(trees):
             members[place], weights[place] = tree._java_obj, rate / 2
         ensemble = ml.classification.GBTClassificationModel(
-            GBTClassifier().uid, members, weights, len(encoding.predictors), 2
+            GBTClassifier().uid, members, weights, len(encoding.inputs), 2
         )
         return cls(encoding, GBTClassificationModel(ensemble).setFeaturesCol(FEATURES))
 
@@ -125,7 +125,7 @@ class BoostedTrees:
     def split_counts(self) -> Counter:
         """How many tree nodes test each predictor."""
         splits = (split for tree in self.trees.trees for split in _splits(nodes_of(tree)))
-        return Counter(self.encoding.predictors[split.predictor] for split in splits)
+        return Counter(self.encoding.origins[split.input] for split in splits)
 
     def top_predictors(self, spark: SparkSession, limit: int = 10) -> DataFrame:
         """(place, feature, splits) for the predictors with most splits, ties by name."""

@@ -62,10 +62,10 @@ def test_every_train_value_keeps_its_own_lift_however_rare(spark):
     assert in_training.distinct().collect() == [(1.0,)]
 
 
-def test_whole_numbers_reach_the_vector_exactly(spark):
-    gaps = spark.createDataFrame([(1_290_000_001,), (None,)], "next_click long")
-    vectors = Encoding(["next_click"]).assemble(gaps).collect()
-    assert [row[FEATURES][0] for row in vectors] == [1_290_000_001, -1]
+def test_a_gap_reaches_the_vector_exactly_and_can_be_split_at_the_horizon(spark):
+    gaps = spark.createDataFrame([(1_290_000_001,), (86_401,), (None,)], "next_click long")
+    vectors = Encoding(["next_click"], horizon_gaps=["next_click"]).assemble(gaps).collect()
+    assert [list(row[FEATURES]) for row in vectors] == [[1_290_000_001, 1], [86_401, 0], [-1, 0]]
 
 
 def test_the_curves_give_the_metrics_of_the_shortened_models(run, table):
