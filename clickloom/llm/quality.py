@@ -17,6 +17,9 @@ from clickloom import storage
 from clickloom.llm.frames import with_fields
 from clickloom.llm.words import Words, as_lists, in_chunks, mix, run_sums
 
+# The longest phrase whose immediate repetition counts as stutter.
+STUTTER_WORDS = 8
+
 
 def _shape_of(byte: int) -> int:
     """Capitals count as A, other letters as a and digits as 0. Punctuation stands for itself."""
@@ -34,13 +37,18 @@ class HashedNgrams:
     """Runs of up to ``order`` words, and of their shapes, hashed into ``2 ** bits`` features.
 
     Words are split at white space. A shape is the kind of a word's first and last two characters
-    and whether it repeats its predecessor, so that shouting, debris and stutter are recognised in
-    words never seen before. A value is the square root of the feature's share, which gives texts of
-    all lengths the same norm. One further feature, the last, is always 1.
+    and whether it has just come after the same word, so that shouting, debris and stutter are
+    recognised in words never seen before.
+
+    A value is the feature's share of the text's runs to the power ``damping``. The runs are counted
+    with ``padding`` more, so that a text of few words is judged mildly. One further feature, the
+    last, is always 1.
     """
 
     order: int = 2
     bits: int = 18
+    damping: float = 0.75
+    padding: int = 50
 
     @property
     def size(self) -> int:
@@ -62,7 +70,7 @@ class HashedNgrams:
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         owners, features = np.divmod(keys, 2 ** (self.bits + 1))
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        values = np.sqrt(counts / run_sums(counts, bounds)[owners])
+        values = (counts / (run_sums(counts, bounds) + self.padding)[owners]) ** self.damping
         values[bounds[1:] - 1] = 1
         return features.astype(np.int32), values.astype(np.float32), bounds
 
@@ -74,10 +82,10 @@ class Ftrl:
     max_examples: int = 20_000
     shard_examples: int = 4_000
     passes: int = 4
-    alpha: float = 1.0
+    alpha: float = 12.0
     beta: float = 0.1
-    l1: float = 0.01
-    l2: float = 0.01
+    l1: float = 0.001
+    l2: float = 0.001
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The regularised leader, from summed adjusted gradients and summed squared gradients."""
@@ -159,7 +167,10 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
     content = np.frombuffer(words.content, np.uint8)
-    repeats = (hashes == np.roll(hashes, 1)) & (np.roll(words.remaining(), 1) > 1)
+    pairs, repeats = mix(np.roll(hashes, 1)) + hashes, np.zeros(len(hashes), bool)
+    position = np.arange(len(hashes)) - words.bounds[words.owners()]
+    for back in range(1, STUTTER_WORDS + 1):
+        repeats[back:] |= (pairs[back:] == pairs[:-back]) & (position[back:] > back)
     shapes = repeats.astype(np.uint64)
     for places in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1):
         shapes = shapes << 8 | _SHAPES[content[places]]
