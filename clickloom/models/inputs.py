@@ -92,23 +92,26 @@ class Encoding:
         give away the labels of its own clicks.
         """
         encoded, kinds = rows, dict(rows.dtypes)
+        folds = range(FOLDS) if for_training else [FOLDS]
+        lifts = {name: [f"_lift_{fold}_{name}" for fold in folds] for name in self.categories}
         for name, size in self.categories.items():
-            table = self.rates.where(F.col("column") == name).select(
-                F.col("value").cast(kinds[name]).alias(name), F.col("lifts").alias(f"_input_{name}")
+            table = self.rates.where(F.col("column") == name).selectExpr(
+                f"CAST(value AS {kinds[name]})", *[f"lifts[{fold}]" for fold in folds]
             )
+            table = table.toDF(name, *lifts[name])
             encoded = attach(encoded, table, [name], table_rows=size, keys_like=rows)
 
         def value(name: str) -> Column:
             if name in self.categories:
-                lift = F.col(f"_input_{name}")[_fold() if for_training else FOLDS]
-                return F.coalesce(lift, F.lit(1.0))
+                return F.coalesce(F.array(*lifts[name])[_fold() if for_training else 0], F.lit(1.0))
             # Single precision hides the last bits of a variance, which depend on row order.
             number = F.col(name).cast("float") if kinds[name] == "double" else F.col(name)
             return F.coalesce(number.cast("double"), F.lit(float(MISSING)))
 
         edges = [(value(name) > HORIZON_EDGE).cast("double") for name in self.horizon_gaps]
         values = [*map(value, self.predictors), *edges]
-        return encoded.withColumns(dict(zip(self.inputs, values, strict=True)))
+        inputs = [value.alias(name) for name, value in zip(self.inputs, values, strict=True)]
+        return encoded.select(*rows.columns, *inputs)
 
     def vector(self) -> Column:
         """The encoded columns as one dense vector."""
