@@ -3,11 +3,14 @@
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from clickloom import cli
+from clickloom.llm import queries
 from clickloom.llm.license_templates import RESERVED, STANDARD_TEMPLATES
 from clickloom.llm.licenses import TERM, UNRECOGNISED, scan_licenses
-from tests.llm.corpus import as_tuples, frame, in_order, prose
+from tests.llm.corpus import as_tuples, frame, in_order, prose, write_tables
 
 FILES = "doc_id bigint, path string, text string"
 CODE = "\n".join(prose(0, 50_000))
@@ -54,6 +57,13 @@ def test_own_licences_and_the_nearest_ancestor(spark):
     assert scan_licenses(files.limit(0)).isEmpty()
 
 
+def test_the_command_line_scans_a_table_of_files(spark, tmp_path):
+    folder = write_tables(tmp_path, files=[(1, "a/LICENSE", APACHE_TAG), (2, "a/b.c", "")])
+    cli.main(["file_licenses", folder, folder], [queries])
+    assert list(pd.read_parquet(tmp_path / "result").license) == ["Apache-2.0"] * 2
+    assert len(cli.jobs([queries])) == 10
+
+
 def test_every_template_is_recognised_as_its_own_licence(spark):
     templates = STANDARD_TEMPLATES
     files = frame(
