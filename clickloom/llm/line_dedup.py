@@ -30,6 +30,7 @@ THRESHOLD = Fraction(4, 5)
 # How many of a word's earliest lines each attempt compares with. The last takes all.
 ATTEMPTS = (2, 32, None)
 
+_PLACE = ["doc_id", "version", "line_no"]
 _SET = ["fingerprint", "size", "even", "odd"]
 
 
@@ -41,8 +42,9 @@ def find_repeated_lines(docs: DataFrame, threshold: Fraction = THRESHOLD) -> Dat
     0. A match counts even if it is itself repeated. Lines end at line feeds.
     """
     texts = docs.select("doc_id", _version(), "text").dropna()
-    sets = describe_sets(_lines(texts), count_words(texts), threshold)
+    sets = describe_sets(texts, count_words(texts), threshold)
     sets = storage.stage(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    sets = sets.withColumn("place", F.struct(*_PLACE)).drop(*_PLACE)
     copies = _later_copies(sets)
 
     prefix_words = sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
@@ -99,9 +101,8 @@ def _version() -> Column:
 
 def _lines(texts: DataFrame) -> DataFrame:
     """(place, text), where places sort in corpus order."""
-    lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")))
-    place = F.struct("doc_id", "version", F.col("pos").alias("line_no"))
-    return lines.select(place.alias("place"), F.col("col").alias("text"))
+    lines = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+    return texts.select("doc_id", "version", lines).select(F.struct(*_PLACE).alias("place"), "text")
 
 
 def _later_copies(sets: DataFrame) -> DataFrame:

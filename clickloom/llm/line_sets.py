@@ -20,6 +20,7 @@ from clickloom.llm.words import Words, as_lists, in_chunks, mix
 # Words are counted in a hashed table of fixed size, and ranked on a log scale of their count. Any
 # order of the words gives the exact result; a better one gives fewer candidates.
 COUNTERS = 2**18
+COUNTERS_PER_ROW = 2**6
 LEVELS_PER_DOUBLING = 2
 
 # One sort key holds a line's number in its chunk, a word's level and the word's hash.
@@ -66,40 +67,47 @@ def count_words(texts: DataFrame) -> Rarity:
         counts = np.zeros(COUNTERS, np.int64)
         for chunk in (chunk for batch in batches for chunk in in_chunks(batch["text"])):
             np.add.at(counts, _counters(Words.of(chunk).hashes()), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"counter": used, "count": counts[used]})
+        bounds = np.arange(0, COUNTERS + 1, COUNTERS_PER_ROW)
+        yield pa.record_batch({"first": bounds[:-1], "counts": as_lists(counts, bounds)})
 
-    partial = texts.select("text").mapInArrow(count, "counter long, count long")
-    used, found = partial.groupBy("counter").agg(F.sum("count")).toArrow().columns
+    partial = texts.select("text").mapInArrow(count, "first long, counts array<long>")
+    cells = partial.repartition("first").select("first", F.posexplode("counts")).where("col > 0")
+    totals = cells.groupBy("first", "pos").agg(F.sum("col").alias("count"))
+    used, found = totals.selectExpr("first + pos", "count").toArrow().columns
     counts = np.ones(COUNTERS)
     counts[used.to_numpy()] = found.to_numpy()
     crowding = LEVELS_PER_DOUBLING * np.log2(4 * np.median(counts) + CROWDING_WORDS)
     return Rarity((LEVELS_PER_DOUBLING * np.log2(counts)).astype(np.uint8), crowding)
 
 
-def describe_sets(lines: DataFrame, rarity: Rarity, threshold: Fraction) -> DataFrame:
-    """For each (place, text) with words: its set's fingerprint, size, parity and ``prefix``.
+def describe_sets(texts: DataFrame, rarity: Rarity, threshold: Fraction) -> DataFrame:
+    """For each line with words: its line_no, and its set's fingerprint, size, parity and prefix.
 
     The prefix holds the rarest words, of which a similar set must share one. Crowding ones are
-    negative.
+    negative. A document's columns beside ``text`` are repeated on its lines.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            split = pc.split_pattern(batch["text"], "\n")
+            lines, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
+            line_no = (np.arange(len(lines)) - split.offsets.to_numpy()[owners]).astype(np.int32)
+            places = batch.drop_columns("text").take(owners).append_column(
+                "line_no", pa.array(line_no)
+            )
             parts, done = [], 0
-            while done < len(batch):
-                chunk = next(in_chunks(batch["text"][done : done + LINES_PER_CHUNK]))
+            while done < len(lines):
+                chunk = next(in_chunks(lines[done : done + LINES_PER_CHUNK]))
                 numbers, columns = _sets(chunk, rarity, threshold)
-                parts.append(
-                    pa.record_batch({"place": batch["place"].take(done + numbers)} | columns)
-                )
+                own = dict(zip(places.column_names, places.take(done + numbers).columns))
+                parts.append(pa.record_batch(own | columns))
                 done += len(chunk)
             if parts:
                 yield pa.concat_batches(parts)
 
-    place = lines.schema["place"].dataType.simpleString()
-    schema = f"place {place}, fingerprint long, size int, even long, odd long, prefix array<int>"
-    return lines.select("place", "text").mapInArrow(describe, schema)
+    described = "line_no int, fingerprint long, size int, even long, odd long, prefix array<int>"
+    carried = texts.drop("text").schema.toNullable().toDDL()
+    return texts.mapInArrow(describe, f"{carried}, {described}")
 
 
 def contested_entries(sets: DataFrame, entries: int, threshold: Fraction) -> DataFrame:

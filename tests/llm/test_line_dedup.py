@@ -84,9 +84,9 @@ def test_exactly_the_lines_with_an_earlier_match_go(result, threshold):
 def test_screening_leaves_every_similar_pair_a_shared_entry(spark, monkeypatch, crowding, partners):
     monkeypatch.setattr(line_sets, "MAX_SCREENED_PARTNERS", partners)
     lines = list(enumerate(line for _, text in corpus() for line in text.split("\n")))
-    rows, threshold = frame(spark, lines, "place bigint, text string"), THRESHOLDS[0]
+    rows, threshold = frame(spark, lines, "set_id bigint, text string"), THRESHOLDS[0]
     rarity = line_sets.count_words(rows)._replace(crowding=crowding)
-    sets = line_sets.describe_sets(rows, rarity, threshold).withColumnRenamed("place", "set_id")
+    sets = line_sets.describe_sets(rows, rarity, threshold)
     kept = {number: set() for number, _ in lines}
     for entry in line_sets.contested_entries(sets, 0, threshold).collect():
         kept[entry.set_id].add(entry.token)
