@@ -92,9 +92,8 @@ def describe_sets(texts: DataFrame, rarity: Rarity, threshold: Fraction) -> Data
             split = pc.split_pattern(batch["text"], "\n")
             lines, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
             line_no = (np.arange(len(lines)) - split.offsets.to_numpy()[owners]).astype(np.int32)
-            places = batch.drop_columns("text").take(owners).append_column(
-                "line_no", pa.array(line_no)
-            )
+            places = batch.drop_columns("text").take(owners)
+            places = places.append_column("line_no", pa.array(line_no))
             parts, done = [], 0
             while done < len(lines):
                 chunk = next(in_chunks(lines[done : done + LINES_PER_CHUNK]))
@@ -111,7 +110,7 @@ def describe_sets(texts: DataFrame, rarity: Rarity, threshold: Fraction) -> Data
 
 
 def contested_entries(sets: DataFrame, entries: int, threshold: Fraction) -> DataFrame:
-    """Of the sets' prefix entries, at most so many, those that may match another set's."""
+    """The prefix entries that may match another set's. There are at most ``entries`` in all."""
     cells = max(entries // ENTRIES_PER_CELL, shuffle_partitions(sets))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,9 +181,7 @@ def _contested(rows: np.ndarray, threshold: Fraction) -> np.ndarray:
     keys = rows["token"].astype(np.int64) << 32 | rows["size"]
     order = np.argsort(keys)
     rows, keys = rows.take(order), keys[order]
-    size, rest, even, odd = (
-        rows[name].astype(np.int64) for name in ("size", "rest", "even", "odd")
-    )
+    size, rest, even, odd = (rows[c].astype(np.int64) for c in ("size", "rest", "even", "odd"))
 
     shared, whole = threshold.as_integer_ratio()
     headroom = np.minimum((whole + shared) * rest // shared - 2 * size, 2**31)

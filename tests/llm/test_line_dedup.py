@@ -54,6 +54,7 @@ def result(spark):
     }
     work["odd"] = lambda: as_tuples(remove_repeated_lines(clashing).drop("removed"))
     work["empty"] = lambda: remove_repeated_lines(frame(spark, [])).collect()
+    work["blank"] = lambda: remove_repeated_lines(frame(spark, [(1, " \n")])).collect()
     return run_together(spark, work)
 
 
@@ -105,3 +106,4 @@ def test_odd_rows(result):
     ]
     assert result("odd") == in_order(expected)
     assert result("empty") == []
+    assert result("blank") == [(1, " \n", 2, [])]
