@@ -25,7 +25,7 @@ def flag_possible(rows: DataFrame, table: DataFrame, keys: Sequence[str], name:
     words = min(max(math.ceil(table.count() / KEYS_PER_WORD), 1), MAX_FILTER_WORDS)
     hashed = F.xxhash64(*keys)
     word = F.shiftrightunsigned(hashed, 32) % words
-    bits = [one_bit(F.shiftright(hashed, 6 * i)) for i in range(BITS_PER_KEY)]
+    bits = [_one_bit(F.shiftright(hashed, 6 * i)) for i in range(BITS_PER_KEY)]
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
 
     place, content = spare_name(rows, "word"), spare_name(rows, "bits")
@@ -43,6 +43,6 @@ def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     return flagged.where(F.col(flag)).drop(flag), flagged.where(~F.col(flag)).drop(flag)
 
 
-def one_bit(number: Column) -> Column:
+def _one_bit(number: Column) -> Column:
     """A long in which only the bit named by the lowest six bits of ``number`` is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -28,9 +28,9 @@ class BatchTable:
     With ``keys``, one row per key wins: the greatest by ``newest_by``, and then the latest written.
     A winner for which the SQL condition ``deleted`` holds removes its key. Rows are kept in buckets
     by ``bucket_by``, which upserts must never change, and sorted by ``sort_by``. A lookup reads
-    only the buckets of its keys. A bucket that has gathered ``compact_every`` to twice as many
-    batches is written whole with its next, so that buckets take turns.
-    ``spark.clickloom.tableBuckets`` gives their number when the table is first written.
+    only the buckets of its keys. ``spark.clickloom.tableBuckets`` gives their number when the table
+    is first written. A bucket is written whole after at least ``compact_every`` batches have
+    touched it; the exact number differs, so that buckets take turns.
     """
 
     spark: SparkSession
