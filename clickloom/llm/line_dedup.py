@@ -11,7 +11,6 @@ do, and the rest are verified on their words. One earlier match settles a line,
 against a few early ones first, and a large group of similar lines costs linear work.
 """
 
-import string
 from fractions import Fraction
 from functools import reduce
 
@@ -22,7 +21,13 @@ from clickloom import storage
 from clickloom.functions.keys import spare_name
 from clickloom.llm.frames import release_shuffles, with_fields
 from clickloom.llm.joins import GROUP_SIZE, salted_join, without
-from clickloom.llm.line_sets import contested_entries, count_words, describe_sets, may_match
+from clickloom.llm.line_sets import (
+    contested_entries,
+    count_words,
+    describe_sets,
+    may_match,
+    overlap,
+)
 from clickloom.operators.sieve import sift
 
 THRESHOLD = Fraction(4, 5)
@@ -126,9 +131,7 @@ def _similar_sets(
     places = sift(sets.select("set_id", "place"), entries, ["set_id"])[0]
     places = storage.stage(places.withColumn("doc_id", F.col("place.doc_id")))
     lines = sift(_lines(sift(texts, places, ["doc_id"])[0]), places, ["place"])[0]
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_except(F.split(lowered, r"\s"), F.array(F.lit(""))).alias("words")
-    spelled = storage.stage(lines.join(places, "place").distinct().select("set_id", "place", words))
+    spelled = storage.stage(lines.join(places.drop("doc_id"), "place").distinct())
 
     sides = [{c: F.col(side + c).cast("long") for c in ("size", "rest")} for side in ("", "other_")]
     differing = F.expr("bigint(bit_count(even ^ other_even) + bit_count(odd ^ other_odd))")
@@ -157,13 +160,9 @@ def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> Data
     """Each set's earliest partner among the pairs that is truly similar."""
     pairs = storage.stage(pairs.select("set_id", "other_set_id").distinct())
     partnered = salted_join(pairs, _as_other(spelled), ["other_set_id"], "set_id")
-    overlap = F.struct(
-        F.size(F.array_intersect("words", "other_words")).cast("long").alias("shared")
-    )
-    compared = with_fields(partnered.join(spelled, "set_id"), overlap)
+    compared = with_fields(partnered.join(spelled, "set_id"), overlap("text", "other_text"))
 
-    shared = F.col("shared")
-    whole = F.size("words") + F.size("other_words") - shared
+    shared, whole = F.col("shared"), F.col("whole")
     similar = compared.where(threshold.denominator * shared >= threshold.numerator * whole)
     found = F.struct(F.col("other_place").alias("match"), (shared / whole).alias("similarity"))
     chosen = similar.groupBy("set_id", F.col("place").alias("line")).agg(F.min(found).alias("best"))

@@ -1,4 +1,4 @@
-"""The per-word steps of the line join: counting, ordering and screening, on Arrow batches.
+"""The line join's per-word steps, on Arrow batches: counting, ordering, screening and verifying.
 
 Spark interprets lambda functions over arrays element by element. Written that way, these steps
 cost more than all the rest of the join.
@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.frames import shuffle_partitions
@@ -131,6 +131,35 @@ def contested_entries(sets: DataFrame, entries: int, threshold: Fraction) -> Dat
     return packed.groupBy("cell").applyInArrow(screen, ENTRY_SCHEMA)
 
 
+def overlap(line: str, other: str) -> Column:
+    """For two columns of lines, a struct of the sizes of their ``shared`` and ``whole`` word sets.
+
+    Words are compared by their spelling, not by a hash.
+    """
+
+    @F.arrow_udf("shared long, whole long")
+    def compare(pairs: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_overlaps(chunk) for chunk in in_chunks(pairs)])
+
+    return compare(F.concat_ws("\n", line, other))
+
+
+def _overlaps(pairs: pa.Array) -> pa.Array:
+    words = Words.of(pc.split_pattern(pairs, "\n").flatten())
+    tokens = words.spellings().dictionary_encode().indices.to_numpy()
+    pair, side = np.divmod(words.owners(), 2)
+    members = _sorted_set((pair << 32 | tokens) << 1 | side) >> 1
+    on_both_sides = members[1:][members[1:] == members[:-1]]
+    sizes = np.bincount(members >> 32, minlength=len(pairs))
+    shared = np.bincount(on_both_sides >> 32, minlength=len(pairs))
+    return pa.StructArray.from_arrays([shared, sizes - shared], ["shared", "whole"])
+
+
+def _sorted_set(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=~keys[:1]) != 0]
+
+
 def _counters(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (COUNTERS - 1)
 
@@ -140,8 +169,7 @@ def _sets(lines: pa.Array, rarity: Rarity, threshold: Fraction) -> tuple[np.ndar
     words = Words.of(lines)
     hashes = words.hashes()
     ranks = words.owners().view(np.uint64) << LEVEL_BITS | rarity.levels[_counters(hashes)]
-    keys = np.sort(ranks << HASH_BITS | hashes >> (64 - HASH_BITS))
-    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+    keys = _sorted_set(ranks << HASH_BITS | hashes >> (64 - HASH_BITS))
 
     counts = np.bincount((keys >> (LEVEL_BITS + HASH_BITS)).view(np.int64))
     numbers = np.flatnonzero(counts)

@@ -98,6 +98,15 @@ def test_screening_leaves_every_similar_pair_a_shared_entry(spark, monkeypatch,
     assert not all(kept.values())
 
 
+def test_overlaps_count_distinct_spelled_words(spark):
+    lines = ["a b  A\tb", "B c", "É é", "é", "", " \r", " ".join(LONG), " ".join(LONG[1000:])]
+    pairs = [(one, other) for one in lines for other in lines]
+    rows = frame(spark, pairs, "one string, other string")
+    sets = [(set(words_of(one)), set(words_of(other))) for one, other in pairs]
+    found = [tuple(row[0]) for row in rows.select(line_sets.overlap("one", "other")).collect()]
+    assert found == [(len(one & other), len(one | other)) for one, other in sets]
+
+
 def test_odd_rows(result):
     cut = {1: "Same line\n\n \n\nÉ", 2: "", 3: "é\nnew", 7: ""}
     expected = [
