@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from clickloom import storage
 from clickloom.functions.constants import MAX_CATALOGUE_ROWS
 from clickloom.operators import specs
-from clickloom.operators.correlation import PAIR, kendall_tau, paired_scores, score_vectors
+from clickloom.operators.correlation import (
+    PAIR,
+    kendall_tau,
+    paired_scores,
+    ranked_scores,
+    score_vectors,
+)
 from clickloom.operators.metrics import Pairs, ks_distances, roc_auc
 from clickloom.operators.ranking import join_slice_totals, slice_totals
 from clickloom.operators.slices import SLICE, Cuts
@@ -91,7 +97,8 @@ def estimated_kendall(scores: DataFrame, pairs: Pairs, cuts: Cuts) -> DataFrame:
     loose = F.col("error") > KENDALL_TOLERANCE
     result = estimates.where(~loose).drop("error")
     if unsure := [(row.a, row.b) for row in estimates.where(loose).collect()]:
-        exact = kendall_tau(storage.stage(score_vectors(scores, unsure)), unsure)
+        vectors = storage.stage(score_vectors(scores, unsure))
+        exact = kendall_tau(storage.stage(ranked_scores(vectors, unsure)), unsure)
         result = result.unionByName(estimates.select(*PAIR, "pairs").join(exact, list(PAIR)))
     return result
 

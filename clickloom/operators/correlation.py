@@ -14,7 +14,7 @@ from clickloom import storage
 from clickloom.functions.keys import all_present
 from clickloom.functions.statistics import correlation
 from clickloom.operators.metrics import Pairs, for_each_pair, members
-from clickloom.operators.ranking import average_rank, with_position, with_running_totals
+from clickloom.operators.ranking import average_rank, with_running_totals
 from clickloom.operators.scores import model_columns, side_by_side
 
 PAIR = ("a", "b")
@@ -35,11 +35,12 @@ def paired_scores(vectors: DataFrame, pairs: Pairs) -> DataFrame:
     return points.where(all_present(["x", "y"])).select(*PAIR, "click_id", "x", "y")
 
 
-def pearson_and_spearman(vectors: DataFrame, pairs: Pairs) -> DataFrame:
-    """Per pair: the number of shared clicks as ``pairs``, ``pearson`` and ``spearman``.
+def ranked_scores(vectors: DataFrame, pairs: Pairs) -> DataFrame:
+    """Per click, a map ``of`` each member that scored it to its ``score``, ``tied`` and ``ranks``.
 
     A rank depends on which clicks the partner scored. Each model is still sorted only once: a
-    running count per partner yields its ranks for all of its pairs.
+    running count per partner yields its ranks for all of its pairs. Its rank with itself as the
+    partner is that among all its scores, of which ``tied`` equal this one.
     """
     partners = [f"_partner_{j}" for j in range(len(members(pairs)))]
     long = vectors.selectExpr(
@@ -49,16 +50,16 @@ def pearson_and_spearman(vectors: DataFrame, pairs: Pairs) -> DataFrame:
     ).where(F.col("score").isNotNull())
     ranked = with_running_totals(long, ["model"], ["score"], partners, ["click_id"])
     ranks = F.array(*map(average_rank, partners)).cast("array<double>").alias("ranks")
+    tied = F.array(*[f"{name}_tied" for name in partners]).cast("array<long>")[F.col("model")]
     # A click has at most one entry per model.
-    entries = F.collect_list(F.struct("model", F.struct("score", ranks)))
-    by_click = ranked.groupBy("click_id").agg(F.map_from_entries(entries).alias("of"))
-    shared = for_each_pair(by_click, pairs).where("of[i] IS NOT NULL AND of[j] IS NOT NULL")
-    points = shared.selectExpr(
-        *PAIR,
-        "of[i].score AS x",
-        "of[j].score AS y",
-        "of[i].ranks[j] AS rank_x",
-        "of[j].ranks[i] AS rank_y",
+    entries = F.collect_list(F.struct("model", F.struct("score", tied.alias("tied"), ranks)))
+    return ranked.groupBy("click_id").agg(F.map_from_entries(entries).alias("of")).select("of")
+
+
+def pearson_and_spearman(ranked: DataFrame, pairs: Pairs) -> DataFrame:
+    """From :func:`ranked_scores`, per pair: shared clicks as ``pairs``, and both correlations."""
+    points = _shared_clicks(ranked, pairs).selectExpr(
+        *PAIR, "x", "y", "of[i].ranks[j] AS rank_x", "of[j].ranks[i] AS rank_y"
     )
     return points.groupBy(*PAIR).agg(
         F.count("*").alias("pairs"),
@@ -67,10 +68,10 @@ def pearson_and_spearman(vectors: DataFrame, pairs: Pairs) -> DataFrame:
     )
 
 
-def kendall_tau(vectors: DataFrame, pairs: Pairs, block_rows: int | None = None) -> DataFrame:
-    """Per pair: Kendall's tau-b as ``kendall``, null if a side is constant."""
-    points = paired_scores(vectors, pairs)
-    clicks = vectors.count()
+def kendall_tau(ranked: DataFrame, pairs: Pairs, block_rows: int | None = None) -> DataFrame:
+    """From stored :func:`ranked_scores`, per pair: tau-b as ``kendall``, null if a side is flat."""
+    points = _shared_clicks(ranked, pairs)
+    clicks = ranked.count()
     # Blocks that grow with the square root keep both a block and the grid of blocks small.
     block_rows = block_rows or max(MIN_BLOCK_ROWS, 4 * math.isqrt(clicks))
     discordant = _discordant(points, block_rows, blocks=clicks // block_rows + 1)
@@ -96,6 +97,11 @@ def count_inversions(values: np.ndarray) -> int:
     return inversions
 
 
+def _shared_clicks(ranked: DataFrame, pairs: Pairs) -> DataFrame:
+    shared = for_each_pair(ranked, pairs).where("of[i] IS NOT NULL AND of[j] IS NOT NULL")
+    return shared.selectExpr("*", "of[i].score AS x", "of[j].score AS y")
+
+
 def _ties(points: DataFrame) -> DataFrame:
     """Per pair of models: how many pairs of clicks there are, and how many tie in x, y and both."""
     ties = points.groupingSets(
@@ -114,30 +120,41 @@ def _ties(points: DataFrame) -> DataFrame:
 def _discordant(points: DataFrame, block_rows: int, blocks: int) -> DataFrame:
     """Count the pairs of clicks that x and y order differently, without listing them.
 
-    Both axes are cut into blocks of equal size. Two clicks share an x block, or only a y block, or
-    neither. The first two cases are counted inside each block, the last from the grid of counts.
+    Both axes are cut into blocks by the models' own ranks, so equal scores share a block. Two
+    clicks share an x block, or only a y block, or neither. The first two cases are counted inside
+    each block, the last from the grid of counts. A score that would fill two blocks has one to
+    itself, in which no pair is discordant, so its clicks are only counted and never gathered.
     """
-    along_x = storage.stage(with_position(points, ["x", "y", "click_id"], PAIR, name="x_pos"))
-    placed = with_position(along_x, ["y", "x", "click_id"], PAIR, name="y_pos")
-    placed = storage.stage(placed.select(*PAIR, "x_pos", "y_pos")).selectExpr(
-        "*", f"x_pos DIV {block_rows} AS x_block", f"y_pos DIV {block_rows} AS y_block"
+    placed = points.selectExpr(
+        *PAIR,
+        "x",
+        "y",
+        f"bigint(of[i].ranks[i]) DIV {block_rows} AS x_block",
+        f"bigint(of[j].ranks[j]) DIV {block_rows} AS y_block",
+        f"of[i].tied >= {2 * block_rows} AS x_alone",
+        f"of[j].tied >= {2 * block_rows} AS y_alone",
     )
+    cell = (*PAIR, "x_block", "y_block")
+    listed = placed.where("NOT x_alone").selectExpr(*cell, "1L AS n", "x", "y")
+    counted = placed.where("x_alone").groupBy(*cell).count().selectExpr("*", "0D", "0D")
+    along_y = placed.where("NOT y_alone").select(*cell, "y")
 
     def x_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        cells = np.bincount(block.y_block, minlength=blocks)
+        cells = np.bincount(block.y_block, block.n, minlength=blocks).astype(np.int64)
         inside = np.zeros(blocks, dtype=np.int64)
-        inside[0] = count_inversions(block.sort_values("x_pos").y_pos.to_numpy())
-        columns = [*key, np.arange(blocks), cells, len(block) - cells.cumsum(), inside]
+        inside[0] = count_inversions(block.sort_values(["x", "y"]).y.to_numpy())
+        columns = [*key, np.arange(blocks), cells, cells.sum() - cells.cumsum(), inside]
         return pd.DataFrame(dict(enumerate(columns)))
 
     def y_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        inside = count_inversions(block.sort_values("y_pos").x_block.to_numpy())
+        inside = count_inversions(block.sort_values(["y", "x_block"]).x_block.to_numpy())
         return pd.DataFrame([(*key, inside)])
 
-    grid = placed.groupBy(*PAIR, "x_block").applyInPandas(
+    along_x = listed.union(counted)
+    grid = along_x.groupBy(*PAIR, "x_block").applyInPandas(
         x_block, "a string, b string, x_block long, y_block long, n long, above long, inside long"
     )
-    in_y_blocks = placed.groupBy(*PAIR, "y_block").applyInPandas(
+    in_y_blocks = along_y.groupBy(*PAIR, "y_block").applyInPandas(
         y_block, "a string, b string, y_block long, discordant long"
     )
     leftwards = Window.partitionBy(*PAIR, "y_block").orderBy("x_block")

@@ -12,7 +12,13 @@ from clickloom.functions.constants import labelled_values, small_table
 from clickloom.functions.statistics import kolmogorov_tail, row_mean, row_median
 from clickloom.models.rank_stacker import fully_scored
 from clickloom.operators import approximate
-from clickloom.operators.correlation import PAIR, kendall_tau, pearson_and_spearman, score_vectors
+from clickloom.operators.correlation import (
+    PAIR,
+    kendall_tau,
+    pearson_and_spearman,
+    ranked_scores,
+    score_vectors,
+)
 from clickloom.operators.features import add_numbered_features
 from clickloom.operators.metrics import Pairs, ks_distances, roc_auc
 from clickloom.operators.ranking import with_rank
@@ -156,7 +162,7 @@ def score_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     scores = read_table(spark, input_dir, "test_scores")
     pairs = list(combinations(model_names(scores), 2))
     vectors = storage.stage(score_vectors(scores, pairs))
-    return _pair_report(spark, pairs, pearson_and_spearman(vectors, pairs))
+    return _pair_report(spark, pairs, pearson_and_spearman(ranked_scores(vectors, pairs), pairs))
 
 
 def approx_model_diversity(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -182,12 +188,12 @@ def _diversity(scores: DataFrame, pairs: Pairs) -> DataFrame:
     spark = scores.sparkSession
     distinct = sorted({tuple(sorted(pair)) for pair in pairs})
     vectors = storage.stage(score_vectors(scores, distinct))
-    measures = together(
+    ranked, distances = together(
         spark,
-        lambda: storage.stage(pearson_and_spearman(vectors, distinct)),
-        lambda: kendall_tau(vectors, distinct),
+        lambda: storage.stage(ranked_scores(vectors, distinct)),
         lambda: storage.stage(ks_distances(scores, "model", distinct)),
     )
+    measures = pearson_and_spearman(ranked, distinct), kendall_tau(ranked, distinct), distances
     names = "candidate string, model string, model_a string, model_b string"
     wanted = small_table(spark, [(*pair, *sorted(pair)) for pair in pairs], names)
     report = wanted.join(_pair_report(spark, distinct, *measures), ["model_a", "model_b"])

@@ -7,9 +7,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clickloom import storage
 from clickloom.functions.statistics import kolmogorov_tail
 from clickloom.operators.approximate import quantile_cuts
-from clickloom.operators.correlation import count_inversions, kendall_tau, score_vectors
+from clickloom.operators.correlation import (
+    count_inversions,
+    kendall_tau,
+    ranked_scores,
+    score_vectors,
+)
 from clickloom.plans import blending, candidates, evaluation
 from clickloom.sources.tables import read_table
 from tests import made_up
@@ -84,14 +90,33 @@ def test_diversity_with_ties_nulls_and_a_constant_model(cramped, odd_dir, odd_ta
         assert row.ks == pytest.approx(ks(wide["alder"], wide[model]))
 
 
-def test_kendall_across_many_blocks(spark, odd_dir, odd_tables):
-    wide, pairs = as_wide(odd_tables["test_scores"]), [("cedar", "birch"), ("elm", "cedar")]
-    vectors = score_vectors(read_table(spark, odd_dir, "test_scores"), pairs)
-    found = {(a, b): tau for a, b, tau in kendall_tau(vectors, pairs, block_rows=7).collect()}
+def assert_kendall_in_small_blocks(spark, folder, wide, pairs):
+    vectors = storage.stage(score_vectors(read_table(spark, folder, "test_scores"), pairs))
+    ranked = storage.stage(ranked_scores(vectors, pairs))
+    found = {(a, b): tau for a, b, tau in kendall_tau(ranked, pairs, block_rows=7).collect()}
     expected = {pair: kendall(*wide[list(pair)].dropna().to_numpy().T) for pair in pairs}
     assert found == pytest.approx(expected)
 
 
+def test_kendall_across_many_blocks(spark, odd_dir, odd_tables):
+    wide, pairs = as_wide(odd_tables["test_scores"]), [("cedar", "birch"), ("elm", "cedar")]
+    assert_kendall_in_small_blocks(spark, odd_dir, wide, pairs)
+
+
+def test_kendall_with_ties_smaller_and_larger_than_a_block(spark, tmp_path):
+    random = np.random.default_rng(5)
+    sizes = [1, 1, 1, 2, 3, 6, 7, 8, 13, 14, 15, 60]
+    wide = pd.DataFrame(
+        {
+            name: random.permutation(np.repeat(random.random(len(sizes)), sizes))
+            for name in ("a", "b", "c")
+        }
+    )
+    wide.loc[::4, "c"] = np.nan
+    folder = made_up.write_tables({"test_scores": as_long(wide)}, tmp_path)
+    assert_kendall_in_small_blocks(spark, folder, wide, [("a", "b"), ("c", "a"), ("b", "c")])
+
+
 def test_estimated_auc(spark, awkward):
     folder, wide, labels = awkward
     report = by_id(evaluation.approx_model_auc(spark, folder), "model")
