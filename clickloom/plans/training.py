@@ -169,14 +169,14 @@ def train_score_simple_counts_deep(
 def train_score_neural_embedding(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A network that learns embeddings for the codes and for three counts."""
+    """A network that takes the codes and three counts as one-hot categories."""
     return train_and_score(spark, input_dir, output_dir, NEURAL_EMBEDDING)
 
 
 def train_score_neural_dense(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A network that learns embeddings for the codes and takes six counts as numbers."""
+    """A network that takes the codes as one-hot categories and six counts as numbers."""
     return train_and_score(spark, input_dir, output_dir, NEURAL_DENSE)
 
 
