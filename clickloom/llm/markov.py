@@ -4,21 +4,32 @@ A *gram* is a symbol with up to ``order`` symbols before it, packed into one lon
 so grams of different lengths differ, and dropping the last symbol gives the gram's context.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.words import in_chunks, text_bytes
+from clickloom import storage
+from clickloom.llm.frames import with_fields
+from clickloom.llm.words import as_lists, in_chunks, run_sums, text_bytes
+from clickloom.operators.lookups import attach
 
 # Bytes are the symbols 1 to 256. The end of a text is predicted too; its start is only context.
 END, START = 257, 258
 SYMBOL_BITS = 9
 MAX_ORDER = 63 // SYMBOL_BITS - 1
 
+GROUPS = (0, 1)
+
+# Grams with this share of the scored symbols are broadcast, and the others joined.
+HEAD_SUPPORT = 4e-6
+
+# Multiples of a power of two add up without rounding, so the order of a sum does not show.
+_STEPS_PER_NAT = 2.0**32
+
 
 def longest_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The gram that ends at each byte and at each text's end, and the texts' bounds in them."""
@@ -51,57 +62,104 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class MarkovModel:
-    """Witten-Bell interpolation from the longest known context down to a uniform choice.
+class MarkovPair:
+    """Models of groups 0 and 1, by Witten-Bell interpolation down to a uniform choice.
 
-    A symbol's probability is its gram's ``share`` plus its context's ``escape`` times the
-    probability under the next shorter context. Both key lists are sorted.
+    ``grams`` has the ``count`` in either group of every gram seen, however rare. ``contexts`` has
+    the ``total`` of the symbols that follow each context, and how many ``kinds`` they are. Both are
+    staged tables, so the models last as long as a stage does.
     """
 
     order: int
-    grams: Sequence[int]
-    shares: Sequence[float]
-    contexts: Sequence[int]
-    escapes: Sequence[float]
+    grams: DataFrame
+    contexts: DataFrame
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, order: int, min_support: float) -> "MarkovModel":
-        """Smooth the stored (gram, count) of :func:`count_grams`.
+    def from_counts(cls, counts: DataFrame, order: int) -> "MarkovPair":
+        """Sum the (group, gram, count) of :func:`count_grams` for the grams of every length."""
+        suffixes = counts.withColumn("suffix", F.explode(_suffixes(order)))
+        sums = [F.sum(F.when(F.col("group") == g, F.col("count"))) for g in GROUPS]
+        grams = suffixes.groupBy("suffix").agg(*[sums[g].alias(f"count{g}") for g in GROUPS])
+        grams = storage.stage(grams)
+        contexts = grams.groupBy(_context()).agg(
+            *[F.sum(f"count{g}").alias(f"total{g}") for g in GROUPS],
+            *[F.count(f"count{g}").alias(f"kinds{g}") for g in GROUPS],
+        )
+        return cls(order, grams, storage.stage(contexts))
+
+    def has_both_groups(self) -> bool:
+        """Whether each model has seen a text."""
+        return not self.contexts.where("context = 0 AND kinds0 > 0 AND kinds1 > 0").isEmpty()
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """Add ``probability0`` and ``probability1`` of each distinct ``gram``'s last symbol."""
+        wanted = grams.select("*", F.posexplode(_suffixes(self.order)).alias("length", "suffix"))
+        wanted = wanted.select("*", _context())
+        found = attach(wanted, self.grams, ["suffix"])
+        found = attach(found, self.contexts, ["context"], keys_like=wanted)
+        figures = [f"{name}{g}" for name in ("count", "total", "kinds") for g in GROUPS]
+        levels = F.sort_array(F.collect_list(F.struct("length", *figures)))
+        return found.groupBy(*grams.columns).agg(
+            *[_interpolated(levels, g).alias(f"probability{g}") for g in GROUPS]
+        )
+
+    @storage.keeps_only_result
+    def log_ratios(self, texts: DataFrame, head_support: float = HEAD_SUPPORT) -> DataFrame:
+        """Add ``log_ratio``: per symbol of ``text``, its log likelihood in group 1 minus that in 0.
 
-        A gram gets its own share if it makes up at least ``min_support`` of all symbols; the counts
-        of rarer ones pass to the shorter context. So the order varies with the evidence, and there
-        are at most ``(order + 1) / min_support`` grams however large the corpus is.
+        The odds of at most ``1 / head_support`` frequent grams are broadcast. All other grams meet
+        theirs in a join, which therefore has no hot key. The result is the same either way.
         """
-        symbols = counts.agg(F.sum("count")).first()[0] or 0
-        suffixes = [F.col("gram").bitwiseAND(_mask(length)) for length in range(order + 1)]
-        grams = counts.select(F.explode(F.array(*suffixes)).alias("gram"), "count")
-        grams = grams.groupBy("gram").agg(F.sum("count").alias("count"))
-        supported = F.when(F.col("count") >= min_support * symbols, F.struct("gram", "count"))
-        contexts = grams.groupBy(F.shiftright("gram", SYMBOL_BITS)).agg(
-            (F.sum("count") + F.count("*")).alias("mass"), F.collect_list(supported).alias("kept")
-        )
-        table = contexts.select(F.inline("kept"), "mass").toArrow().sort_by("gram")
+        order = self.order
+        numbered = storage.stage(texts.withColumn("text_id", F.monotonically_increasing_id()))
+        wanted = count_grams(numbered.withColumn("group", F.lit(0)), order).drop("group")
+        steps = F.rint(F.log(F.col("probability1") / F.col("probability0")) * _STEPS_PER_NAT)
+        odds = self.probabilities(wanted).withColumn("log_odds", steps / _STEPS_PER_NAT)
+        odds = storage.stage(odds.select("gram", "count", "log_odds"))
+
+        is_frequent = F.col("count") >= head_support * (odds.agg(F.sum("count")).first()[0] or 0)
+        head = odds.where(is_frequent).select("gram", "log_odds").toArrow().sort_by("gram")
+        shared = texts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in head.columns])
+
+        @F.arrow_udf("symbols long, head_sum double, rare array<long>")
+        def sum_head(batch: pa.Array) -> pa.Array:
+            chunks = in_chunks(batch)
+            return pa.concat_arrays([_sum_head(chunk, order, *shared.value) for chunk in chunks])
+
+        begun = storage.stage(with_fields(numbered, sum_head("text")))
+        rare = begun.select("text_id", F.explode("rare").alias("gram"))
+        rare = rare.join(odds.where(~is_frequent), "gram", "left")
+        tails = rare.groupBy("text_id").agg(F.sum("log_odds").alias("tail_sum"))
+        ratio = (F.col("head_sum") + F.coalesce("tail_sum", F.lit(0.0))) / F.col("symbols")
+        return begun.join(tails, "text_id", "left").select(*texts.columns, ratio.alias("log_ratio"))
+
+
+def _suffixes(order: int) -> Column:
+    masks = [2 ** (SYMBOL_BITS * (length + 1)) - 1 for length in range(order + 1)]
+    return F.array(*[F.col("gram").bitwiseAND(mask) for mask in masks])
+
+
+def _context() -> Column:
+    return F.shiftright("suffix", SYMBOL_BITS).alias("context")
 
-        kept, count, mass = (column.to_numpy() for column in table.columns)
-        known, context_of = np.unique(kept >> SYMBOL_BITS, return_inverse=True)
-        return cls(order, kept, count / mass, known, 1 - np.bincount(context_of, count / mass))
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each longest gram's last symbol."""
-        result = np.full(len(grams), 1 / END)
-        for length in range(self.order + 1):
-            suffixes = grams & _mask(length)
-            escape = _look_up(self.contexts, self.escapes, suffixes >> SYMBOL_BITS, 1.0)
-            result = _look_up(self.grams, self.shares, suffixes, 0.0) + escape * result
-        return result
+def _interpolated(levels: Column, group: int) -> Column:
+    """A probability from the counts of ever longer contexts. An unseen context changes nothing."""
 
+    def refine(shorter: Column, level: Column) -> Column:
+        count, total, kinds = (level[f"{name}{group}"] for name in ("count", "total", "kinds"))
+        longer = (F.coalesce(count, F.lit(0)) + kinds * shorter) / (total + kinds)
+        return F.coalesce(longer, shorter)
 
-def _mask(context_length: int) -> int:
-    return 2 ** (SYMBOL_BITS * (context_length + 1)) - 1
+    return F.aggregate(levels, F.lit(1 / END), refine)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
-    if not len(keys):
-        return default
-    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+def _sum_head(texts: pa.Array, order: int, head: np.ndarray, log_odds: np.ndarray) -> pa.Array:
+    """Per text its symbols, the summed odds of its grams in the sorted ``head``, and the others."""
+    grams, bounds = longest_grams(texts, order)
+    places = np.searchsorted(head, grams)
+    is_rare = np.append(head, 0)[places] != grams
+    sums = run_sums(np.where(is_rare, 0.0, np.append(log_odds, 0.0)[places]), bounds)
+    rare = as_lists(grams[is_rare], np.append(0, np.cumsum(is_rare))[bounds])
+    columns = [np.diff(bounds).astype(np.int64), sums, rare]
+    return pa.StructArray.from_arrays(columns, ["symbols", "head_sum", "rare"])

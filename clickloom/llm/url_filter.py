@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.functions.constants import constant_rows
-from clickloom.llm.frames import with_fields
-from clickloom.llm.markov import MarkovModel, count_grams, longest_grams
-from clickloom.llm.words import in_chunks, run_sums
+from clickloom.functions.keys import spare_name
+from clickloom.llm.joins import GROUP_SIZE, salted_join
+from clickloom.llm.markov import MarkovPair, count_grams
 
 ALLOW, BLOCK = "allow", "block"
 
 ORDER = 5
-MIN_SUPPORT = 4e-6
 CALIBRATION_FOLDS = 5
 
 # Ratios are bounded by the smoothing, so their histogram is too.
@@ -38,15 +37,12 @@ class UrlRule(NamedTuple):
 class UrlModel:
     """Models of accepted and rejected URLs, and a rising curve from ratios to probabilities."""
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    models: MarkovPair
     ratios: Sequence[float] = (0.0,)
     probabilities: Sequence[float] = (0.5,)
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, order: int = ORDER, min_support: float = MIN_SUPPORT
-    ) -> "UrlModel":
+    def fit(cls, examples: DataFrame, order: int = ORDER) -> "UrlModel":
         """Learn from all rows of (url, rejected) with a non-null label, repeats included.
 
         Four fifths of the URLs are counted, and the rest calibrate the ratio. If a class is absent
@@ -55,19 +51,15 @@ class UrlModel:
         rows = examples.select("url", "rejected").dropna(subset="rejected")
         held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
         texts = rows.where(~held_out).select(F.col("rejected").cast("int"), "url")
-        with storage.short_lived_stages():
-            counts = storage.stage(count_grams(texts.toDF("group", "text"), order))
-            models = [
-                MarkovModel.from_counts(counts.where(F.col("group") == label), order, min_support)
-                for label in (0, 1)
-            ]
-        if not all(len(model.grams) for model in models):
-            return cls(*models)
+        models = MarkovPair.from_counts(count_grams(texts.toDF("group", "text"), order), order)
+        if not models.has_both_groups():
+            return cls(models)
 
         binned = F.round(F.col("log_ratio") * BINS_PER_NAT) / BINS_PER_NAT
-        bins = cls(*models).score(rows.where(held_out)).groupBy(binned)
-        histogram = sorted(bins.agg(F.count_if("rejected"), F.count("*")).collect())
-        return cls(*models, *_isotonic_curve(histogram))
+        with storage.short_lived_stages():
+            bins = cls(models).score(rows.where(held_out)).groupBy(binned)
+            histogram = sorted(bins.agg(F.count_if("rejected"), F.count("*")).collect())
+        return cls(models, *_isotonic_curve(histogram))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``log_ratio`` and the calibrated ``block_probability`` of each row's ``url``.
@@ -75,24 +67,20 @@ class UrlModel:
         The ratio is the log likelihood as a rejected URL minus that as an accepted one, divided by
         the length. A null URL is scored as an empty one.
         """
-        order, curve = self.accepted.order, (self.ratios, self.probabilities)
-        models = [vars(self.accepted), vars(self.rejected)]
-        shared = rows.sparkSession.sparkContext.broadcast(models)
-
-        @F.arrow_udf("log_ratio double, block_probability double")
-        def judge(urls: pa.Array) -> pa.Array:
-            accepted, rejected = (MarkovModel(**fields) for fields in shared.value)
-            ratios = []
-            for chunk in in_chunks(urls):
-                grams, bounds = longest_grams(chunk, order)
-                distinct, places = np.unique(grams, return_inverse=True)
-                odds = rejected.probabilities(distinct) / accepted.probabilities(distinct)
-                ratios.append(run_sums(np.log(odds)[places], bounds) / np.diff(bounds))
-            ratios = np.concatenate(ratios)
-            columns = [ratios, np.interp(ratios, *curve)]
-            return pa.StructArray.from_arrays(columns, ["log_ratio", "block_probability"])
-
-        return with_fields(rows, judge("url"))
+        curve = self.ratios, self.probabilities
+
+        @F.arrow_udf("double")
+        def calibrated(ratios: pa.Array) -> pa.Array:
+            return pa.array(np.interp(ratios.to_numpy(), *curve))
+
+        url, ratio = spare_name(rows, "url"), spare_name(rows, "log_ratio")
+        keyed = rows.withColumn(url, F.coalesce("url", F.lit("")))
+        urls = keyed.groupBy(F.col(url).alias("text")).agg(F.count("*").alias(GROUP_SIZE))
+        urls = self.models.log_ratios(urls).withColumnsRenamed({"text": url, "log_ratio": ratio})
+        ratios = urls.drop(GROUP_SIZE)
+        scored = salted_join(keyed, ratios, [url], F.spark_partition_id(), "left", sizes=urls)
+        added = {"log_ratio": F.col(ratio), "block_probability": calibrated(ratio)}
+        return scored.withColumns(added).drop(url, ratio)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:

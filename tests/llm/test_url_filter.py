@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.llm.markov import END, SYMBOL_BITS, MarkovModel, count_grams, longest_grams
+from clickloom.llm.markov import END, SYMBOL_BITS, MarkovPair, count_grams, longest_grams
 from clickloom.llm.queries import URL_RULES
 from clickloom.llm.url_filter import UrlModel, UrlRule, apply_rules, judge_urls
 from tests.llm.corpus import as_tuples, frame, in_order, prose
@@ -28,6 +28,8 @@ RULED = [
     (None, "", "", None, None),
 ]
 
+TEXTS = (["abab", "abc", "abc", "", "cab"], ["bcc", "xab", "ba"])
+
 
 def labelled(seed, size):
     """URLs whose label follows their style nine times in ten."""
@@ -56,17 +58,52 @@ def test_the_longest_fitting_rule_wins(spark):
     assert [row.verdict for row in apply_rules(pages, tied).dropna().collect()] == ["block"]
 
 
-def test_the_model_is_witten_bell_and_sums_to_one_when_pruned(spark):
-    texts, probe = ["abab", "abc", "abc", "", "cab"], "abcxab"
-    counts = count_grams(frame(spark, [(0, text) for text in texts], "group int, text string"), 2)
-    grams, _ = longest_grams(pa.array([probe]), 2)
-    whole, pruned = (MarkovModel.from_counts(counts, 2, support) for support in (0, 0.15))
-    expected = [witten_bell(texts, f"^^{probe}"[i : i + 2], c) for i, c in enumerate(probe + "$")]
-    assert whole.probabilities(grams) == pytest.approx(expected)
+def likelihoods(texts, probe):
+    return [witten_bell(texts, f"^^{probe}"[i : i + 2], c) for i, c in enumerate(probe + "$")]
+
 
-    assert 0 < len(pruned.grams) < len(whole.grams)
-    for context in grams >> SYMBOL_BITS << SYMBOL_BITS:
-        assert pruned.probabilities(context + np.arange(1, END + 1)).sum() == pytest.approx(1)
+def small_models(session):
+    rows = [(group, text) for group, texts in enumerate(TEXTS) for text in texts]
+    return MarkovPair.from_counts(count_grams(frame(session, rows, "group int, text string"), 2), 2)
+
+
+def test_the_models_are_witten_bell_and_sum_to_one(spark):
+    probe = "abcxab"
+    grams, _ = longest_grams(pa.array([probe]), 2)
+    choices = np.add.outer(grams >> SYMBOL_BITS << SYMBOL_BITS, np.arange(1, END + 1))
+    wanted = frame(spark, zip(np.unique(choices).tolist()), "gram bigint")
+    found = small_models(spark).probabilities(wanted).toArrow().to_pandas().set_index("gram")
+    for group, texts in enumerate(TEXTS):
+        probabilities = found[f"probability{group}"]
+        assert list(probabilities[grams]) == pytest.approx(likelihoods(texts, probe))
+        for after_context in choices:
+            assert probabilities[after_context].sum() == pytest.approx(1)
+
+
+def test_ratios_are_the_same_whether_grams_are_broadcast_or_joined(spark, cramped):
+    probes = ["abcxab", "ababab", "bcc", ""]
+
+    def ratios(session, head_support):
+        texts = frame(session, zip(probes), "text string")
+        return dict(small_models(session).log_ratios(texts, head_support).collect())
+
+    logs = {p: [np.log(likelihoods(texts, p)).mean() for texts in TEXTS] for p in probes}
+    broadcast = ratios(spark, 0)
+    assert broadcast == pytest.approx({p: second - first for p, (first, second) in logs.items()})
+    assert broadcast == ratios(spark, 0.1) == ratios(cramped, 1)
+
+
+def test_a_rare_host_keeps_its_verdict_among_many_unrelated_pages(spark):
+    rules = [UrlRule("allow", "good"), UrlRule("block", "evil")]
+    hosts = ("qzxjkqwy.good", "ywqkjxzq.evil")
+    taught = [f"http://{host}/{n}" for host in hosts for n in range(5)]
+    expected = {"http://qzxjkqwy.test/": "allow", "http://ywqkjxzq.test/": "block"}
+    few = frame(spark, zip([*taught, *expected]), "url string")
+    ending = F.when(F.col("id") % 2 == 0, "good").otherwise("evil")
+    url = F.format_string(f"http://site.%s/{'page/' * 60}%d", ending, "id")
+    for pages in (few, few.union(spark.range(20_000).select(url))):
+        judged = judge_urls(pages, rules).where(F.isnull("rule"))
+        assert dict(judged.select("url", "verdict").collect()) == expected
 
 
 def test_new_urls_get_accurate_and_calibrated_probabilities(spark):
