@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import storage
+from clickloom.llm.joins import GROUP_SIZE, salted_join
 from clickloom.operators.ranking import with_running_totals
 from clickloom.operators.sieve import sift
 
@@ -47,13 +48,14 @@ def rotate_perspectives(
     whether they are ``trained`` on. Contents are copied as they are, markers included.
 
     A conversation beyond ``part_chars`` is cut between turns into parts with rising numbers, each
-    rendered for those who speak in it. No turn is cut or lost, however long.
+    rendered for all of the conversation's participants, silent or not. So anyone's parts put
+    together give the whole dialogue. No turn is cut or lost, however long.
 
     Turns are ordered by number, null last, then by speaker and the MD5 of their text. A repeated
     row counts once and a null text is empty. System turns are never trained on, nor are those of a
-    null speaker, who appears as an unknown user. A part with only such turns gives one row with a
-    null participant. Rows with a null conv_id form one conversation. Other columns are ignored, and
-    an empty table gives an empty result.
+    null speaker, who appears as an unknown user. A conversation with only such turns has one null
+    participant. Rows with a null conv_id form one conversation. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     rows = turns.select(
@@ -65,11 +67,9 @@ def rotate_perspectives(
         text.alias("text"),
         (F.length(text) + TURN_CHARS).alias("weight"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text")))
-    parts = _with_part(rows, part_chars).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    parts = _parts(rows, part_chars)
 
-    speakers = F.array_distinct(F.col("turns.speaker"))
-    participants = F.filter(speakers, lambda name: name != template.system_speaker)
+    participants = F.filter("speakers", lambda name: name != template.system_speaker)
     views = parts.withColumn("participant", F.explode_outer(participants))
     views = views.withColumn("turns", F.transform("turns", lambda turn: _cast(turn, template)))
 
@@ -87,18 +87,34 @@ def rotate_perspectives(
     return samples.withColumn("trained_chars", chars.cast("long"))
 
 
-def _with_part(rows: DataFrame, part_chars: int) -> DataFrame:
-    """Only the turns of oversized conversations are sorted here, in slices."""
+def _parts(rows: DataFrame, part_chars: int) -> DataFrame:
+    """(conv_id, part, turns, speakers), with the speakers of the whole conversation.
+
+    Only the turns of oversized conversations are sorted here, in slices.
+    """
+    turns = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text"))).alias("turns")
+
+    def uncut(short: DataFrame) -> DataFrame:
+        parts = short.groupBy("conv_id").agg(F.lit(0).cast("long").alias("part"), turns)
+        return parts.withColumn("speakers", F.array_distinct(F.col("turns.speaker")))
+
     sizes = rows.groupBy("conv_id").agg(F.sum("weight").alias("weight"))
     oversized = storage.stage(sizes.where(F.col("weight") > part_chars))
-    first_part = F.lit(0).cast("long")
     if oversized.isEmpty():
-        return rows.withColumn("part", first_part)
+        return uncut(rows)
 
     long, short = sift(rows, oversized, ["conv_id"])
-    long = with_running_totals(storage.stage(long.distinct()), ["conv_id"], _TURN_ORDER, ["weight"])
-    part = F.floor((F.col("weight_through") - F.col("weight")) / part_chars)
-    return short.withColumn("part", first_part).union(long.select(*rows.columns, part))
+    long = storage.stage(long.distinct())
+    # Inside a struct, a null id joins like any other.
+    conversation = F.struct("conv_id").alias("conversation")
+    rosters = long.groupBy(conversation).agg(
+        F.collect_set("speaker").alias("speakers"), F.count("*").alias(GROUP_SIZE)
+    )
+    placed = with_running_totals(long, ["conv_id"], _TURN_ORDER, ["weight"])
+    part = F.floor((F.col("weight_through") - F.col("weight")) / part_chars).alias("part")
+    parts = placed.groupBy(conversation, part).agg(turns)
+    cut = salted_join(parts, storage.stage(rosters), ["conversation"], "part", "left")
+    return uncut(short).unionByName(cut.select("conversation.conv_id", "part", "turns", "speakers"))
 
 
 def _cast(turn: Column, template: ChatTemplate) -> Column:

@@ -2,7 +2,7 @@
 
 import re
 
-from clickloom.llm.chat import TURN_CHARS, ChatTemplate, rotate_perspectives
+from clickloom.llm.chat import PART_CHARS, TURN_CHARS, ChatTemplate, rotate_perspectives
 from tests.llm.corpus import frame
 from tests.support import physical_plan
 
@@ -77,3 +77,28 @@ def test_an_oversized_conversation_is_cut_into_parts_that_lose_no_turn(cramped):
         trained = [text for row in long if row.participant == name for text in contents(row, True)]
         assert trained == [f"{text}." for _, _, speaker, text in turns if speaker == name]
     assert [row.text for row in samples if row.conv_id == 2] == ["me: short.|"]
+
+
+def test_a_reply_keeps_the_long_prompt_before_it(spark):
+    prompt = "x" * PART_CHARS
+    turns = [(1, 0, "system", "Be brief"), (1, 1, "user", prompt), (1, 2, "assistant", "No")]
+    samples = rotate_perspectives(frame(spark, turns, TURNS), template=PLAIN)
+    view = samples.where("participant = 'assistant'").orderBy("part").collect()
+    assert [(row.part, row.trained_chars) for row in view] == [(0, 0), (1, 3)]
+    assert "".join(row.text for row in view) == f"[Be brief.|user: {prompt}.|me: No.|"
+
+
+def test_each_participants_parts_add_up_to_the_whole_dialogue(any_session):
+    speakers = {1: ["system", "a", None, "b", "a", "c"], None: "dde", 2: ["system", None], 3: "f"}
+    turns = [(c, n, name, f"t{n}") for c in speakers for n, name in enumerate(speakers[c])]
+    rows = frame(any_session, turns, TURNS)
+
+    def views(part_chars):
+        samples = rotate_perspectives(rows, template=PLAIN, part_chars=part_chars)
+        joined = {}
+        for row in samples.orderBy("part").collect():
+            view = row.conv_id, row.participant
+            joined[view] = joined.get(view, "") + row.text
+        return joined
+
+    assert views(TURN_CHARS + 2) == views(PART_CHARS)
