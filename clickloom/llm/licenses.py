@@ -16,13 +16,17 @@ from clickloom.llm.license_templates import RESERVED, STANDARD_TEMPLATES
 MIN_SIMILARITY = 0.6
 UNRECOGNISED = "NOASSERTION"
 
-# Patterns on lower-case text: what every notice mentions, a term, and the name of a licence file.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "redistribut", "hereby granted")
+# Patterns on lower-case text: a term, and the name of a licence file.
 TERM = r"[0-9]+(?:\.[0-9]+)*|[a-z]+"
 LICENSE_FILE = r"^(?:(?:un)?licen[cs]e|copying)(?:[-_][a-z0-9.-]+|\.(?:txt|md|rst|lesser|lib))?$"
 
-_PARAGRAPH_BREAK = r"\n[^a-z0-9\n]*\n"
-_SENTENCE_BREAK = r"\n|(?<=[a-z0-9]{2}[.!?]|\.[0-9]\.) "
+_PARAGRAPH_BREAK = r"(?i)\n[^a-z0-9\n]*\n"
+_SENTENCE_BREAK = r"(?i)\n|(?<=[a-z0-9]{2}[.!?]|\.[0-9]\.) "
+
+_DECIMALS = 9
+
+# The most that (1 + ln n)^2 / n can be, which bounds a term's squared weight by its occurrences.
+_SQUARE_PER_OCCURRENCE = 4 / math.e
 
 
 def scan_licenses(
@@ -32,10 +36,11 @@ def scan_licenses(
 ) -> DataFrame:
     """(doc_id, path, license, similarity, origin, license_path) per row of (doc_id, path, text).
 
-    A file's headers are the paragraphs and sentences, anywhere in its whole text, that mention
-    licensing; a licence file is also taken as a whole. The template (licence, wording) with the
-    highest cosine to any of them names the licence, if it reaches ``min_similarity``. Ties go to
-    the first name, and a bare reservation of rights yields to any licence.
+    A file's headers are the paragraphs and sentences, anywhere in its whole text; a licence file is
+    also taken as a whole. The template (licence, wording) with the highest cosine to any of them
+    names the licence, if it reaches ``min_similarity``. Ties go to the first name, and a bare
+    reservation of rights yields to any licence. Case matters only where an acronym is all that a
+    header shares with the templates: "MIT" then names a licence, and the German "Mit" does not.
 
     ``origin`` is ``header`` or ``license_file`` for a file's own licence. Otherwise it is
     ``inherited`` from the best licence file, ``license_path``, in the nearest directory at or above
@@ -49,15 +54,16 @@ def scan_licenses(
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     folders = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
     is_license_file = F.lower(F.try_element_at(steps, F.lit(-1))).rlike(LICENSE_FILE)
-    lowered = files.select(
+    located = files.select(
         "doc_id",
         "path",
         folders.alias("folders"),
         is_license_file.eqNullSafe(True).alias("is_license_file"),
-        F.lower("text").alias("text"),
+        "text",
     )
-    numbered = lowered.withColumn("row", F.monotonically_increasing_id())
-    rows = storage.stage(numbered.withColumn("passages", _passages()).drop("text"))
+    numbered = located.withColumn("row", F.monotonically_increasing_id())
+    passages = _passages(templates, min_similarity)
+    rows = storage.stage(numbered.withColumn("passages", passages).drop("text"))
 
     matches = _best_matches(rows, templates, min_similarity)
     own = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
@@ -75,18 +81,52 @@ def _finding(origin: Column) -> Column:
     return F.struct("license", "similarity", origin.alias("origin"), stated_in)
 
 
-def _has_cue(text: Column) -> Column:
-    return F.greatest(*[text.contains(cue) for cue in CUES])
+def _terms(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
-def _passages() -> Column:
+def _passages(templates: Sequence[tuple[str, str]], min_similarity: float) -> Column:
+    """A file's distinct passages, except those that provably stay below ``min_similarity``.
+
+    Terms that no template has add to a passage's norm but to none of its products. So no squared
+    cosine exceeds the other terms' share of the squared norm, which is bounded from above here.
+    """
+    idfs, _, unseen_idf = _template_vectors(templates)
+    # A map is searched from its start, so the commonest terms go first.
+    idfs = dict(sorted(idfs, key=lambda entry: entry[1]))
+    entries = [(term, _SQUARE_PER_OCCURRENCE * idf**2) for term, idf in idfs.items()]
+    squares = F.create_map(*[F.lit(x) for pair in entries for x in pair]).cast("map<string,double>")
+    needed = max(min_similarity - 10**-_DECIMALS, 0) ** 2
+
+    def may_match(terms: Column) -> Column:
+        known = F.filter(terms, lambda term: term.isin(*idfs))
+        unseen = F.array_distinct(F.filter(terms, lambda term: ~term.isin(*idfs)))
+        at_most = F.aggregate(known, F.lit(0.0), lambda total, term: total + squares[term])
+        return at_most * (1 - needed) > F.size(unseen) * unseen_idf**2 * needed
+
+    def close(passages: Column) -> Column:
+        # Going through an array of one element splits each passage into terms only once.
+        return F.filter(passages, lambda passage: F.exists(F.array(_terms(passage)), may_match))
+
+    def is_ordinary_word(passage: Column) -> Column:
+        known = F.filter(_terms(passage), lambda term: term.isin(*idfs))
+        shared = F.upper(F.array_join(F.array_distinct(known), " "))
+        return shared.isin(_acronyms(templates)) & ~passage.contains(shared)
+
     text = F.col("text")
-    parts = F.concat(F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
-    headers = F.when(_has_cue(text), F.filter(parts, _has_cue)).otherwise(F.array())
+    parts = F.array_union(F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+    headers = F.filter(close(parts), lambda passage: ~is_ordinary_word(passage))
     whole = F.when(F.col("is_license_file"), F.array(text)).otherwise(F.array())
     return F.array_union(headers, whole)
 
 
+def _acronyms(templates: Sequence[tuple[str, str]]) -> list[str]:
+    """The words that the templates write only in capitals."""
+    words = {word for _, wording in templates for word in re.findall("[A-Za-z]+", wording)}
+    ordinary = {word.upper() for word in words if not word.isupper()}
+    return sorted({word.upper() for word in words} - ordinary)
+
+
 def _template_vectors(templates: Sequence[tuple[str, str]]) -> tuple[list, list, float]:
     """Rows of (term, idf), unit vectors as (term, template, license, share), and the unseen idf."""
     counts = [Counter(re.findall(TERM, wording.lower())) for _, wording in templates]
@@ -114,7 +154,7 @@ def _best_matches(
 
     passages = rows.select("row", F.posexplode("passages").alias("passage", "text"))
     passages = passages.repartition("row")
-    terms = F.explode(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("term")
+    terms = F.explode(_terms("text")).alias("term")
     counts = passages.select("row", "passage", terms).groupBy("row", "passage", "term").count()
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(unseen_idf))
     vectors = counts.join(F.broadcast(idfs), "term", "left").withColumn("weight", weight)
@@ -126,7 +166,7 @@ def _best_matches(
         .agg(F.expr("sum(weight * share) AS product"))
     )
     # Rounding hides the last bits, which depend on the order of a sum.
-    cosine = F.round(F.col("product") / F.col("norm"), 9)
+    cosine = F.round(F.col("product") / F.col("norm"), _DECIMALS)
     scored = products.join(norms, ["row", "passage"]).withColumn("similarity", cosine)
     best = F.min_by(F.struct("license", "similarity"), _preference()).alias("best")
     close = scored.where(F.col("similarity") >= min_similarity)

@@ -1,5 +1,6 @@
 """Licence scans of a made-up source tree."""
 
+import random
 import re
 
 import numpy as np
@@ -87,3 +88,42 @@ def test_the_sparse_cosine_equals_the_dense_one_and_ties_go_to_the_first_name(sp
     files = frame(spark, [(1, "LICENSE", text), (2, "any/where.txt", "")], FILES)
     found = scan_licenses(files, templates, min_similarity=0.1).select("license", "similarity")
     assert as_tuples(found) == [("A", pytest.approx(vectors[0] @ vectors[1]))] * 2
+
+
+def test_bare_and_wrapped_notices_override_the_ancestor(spark):
+    texts = {"a/LICENSE": MIT_FILE, "a/b.md": "CC BY-NC 4.0", "a/c.md": "All rights\nreserved."}
+    files = frame(spark, [(n, *file) for n, file in enumerate(texts.items())], FILES)
+    found = as_tuples(scan_licenses(files).select("doc_id", "license", "origin"))
+    assert found[1:] == [(1, "CC-BY-NC-4.0", "header"), (2, RESERVED, "header")]
+
+
+def test_an_acronym_is_told_from_the_ordinary_word_with_its_letters(spark):
+    # The notices and the German sentences are made up for the test.
+    cases = [
+        ("a/x.txt", "Kommst du? Mit. Mit mit. Ich komme\nmit.", None),
+        ("b/x.c", "// MIT", "MIT"),
+        ("c/x.c", "// mit license", "MIT"),
+        ("d/LICENSE", "mit", "MIT"),
+    ]
+    files = frame(spark, [(1, path, text) for path, text, _ in cases], FILES)
+    found = scan_licenses(files).select("path", "license")
+    assert dict(found.collect()) == {path: name for path, _, name in cases}
+
+
+@pytest.mark.parametrize("min_similarity", [0.2, 0.6, 1.0])
+def test_no_passage_close_to_a_callers_template_is_missed(spark, min_similarity):
+    templates = [("A", "red green green green"), ("B", "blue red"), ("C", "teal")]
+    terms = ["red", "green", "blue", "teal", "one", "two", "three", "four", "five"]
+    draw = random.Random(0)
+    drawn = [" ".join(draw.choices(terms, k=draw.randint(1, 12))) for _ in range(400)]
+    texts = [*dict(templates).values(), *drawn]
+    counts = np.array([[text.split().count(term) for term in terms] for text in texts])
+    idf = 1 + np.log(4 / (1 + (counts[:3] > 0).sum(axis=0)))
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = (vectors @ vectors[:3].T).max(axis=1).round(9)
+
+    files = frame(spark, [(n, f"{n}.txt", text) for n, text in enumerate(texts)], FILES)
+    found = scan_licenses(files, templates, min_similarity).select("doc_id", "similarity").dropna()
+    expected = {n: cosine for n, cosine in enumerate(best) if cosine >= min_similarity}
+    assert dict(found.collect()) == pytest.approx(expected)
