@@ -5,7 +5,6 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from clickloom import storage
@@ -14,7 +13,7 @@ from clickloom.models.inputs import FEATURES, PRIOR_CLICKS, Encoding
 from clickloom.models.neural import NetworkSettings, rebalanced
 from clickloom.models.recipes import Recipe
 from clickloom.models.stopping_metrics import AUC, Metric, chosen_metric, log_loss
-from clickloom.models.trees import TreeSettings
+from clickloom.models.trees import Booster, TreeSettings
 from clickloom.plans.feature_sets import NEURAL_DENSE
 from clickloom.session import together
 from clickloom.sources.tables import LABEL, in_splits, read_clicks
@@ -80,8 +79,8 @@ def test_the_curves_give_the_metrics_of_the_shortened_models(run, table):
 
 
 def test_another_metric_moves_the_stop_but_changes_and_wastes_no_tree(run, table, monkeypatch):
-    fits, fit = [], RandomForestRegressor.fit
-    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *given: fits.append(1) or fit(*given))
+    fits, fit = [], Booster.grow
+    monkeypatch.setattr(Booster, "grow", lambda *given: fits.append(1) or fit(*given))
     contrary = Metric("contrary", AUC.measure, higher_is_better=False)
     stopped = Recipe(NEURAL_DENSE, replace(SETTINGS, patience=2)).boost(table, contrary)
 
