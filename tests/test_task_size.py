@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, physical_plan
 from tests.test_balance import OPERATORS
 
 
-@pytest.mark.parametrize("operator", ["features"])
+@pytest.mark.parametrize("operator", ["features", "rank", "dense rank", "previous"])
 def test_a_larger_table_gets_more_tasks_and_the_same_rows(spark, operator):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
