@@ -5,8 +5,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from clickloom.models import binning
+from clickloom.models import binning, screening
 from clickloom.models.early_stopping import boost_until_no_gain
 from clickloom.models.inputs import Encoding
 from clickloom.models.stopping_metrics import AUC
@@ -101,3 +102,15 @@ def test_the_auc_of_every_round_is_exact_across_partitions(clicks, monkeypatch):
     assert run.curve == pytest.approx([auc(rows[LABEL], rows.score) for rows in scored], abs=1e-12)
     monkeypatch.setattr(binning, "MAX_PAIRED_PARTITIONS", 0)
     assert run.measure(clicks, AUC) == pytest.approx(run.curve, abs=1e-12)
+
+
+def test_screening_counts_the_scores_that_each_model_gives_alone(clicks):
+    table = clicks.withColumn("split", F.expr("if(click_id % 4 = 0, 'valid', 'train')"))
+    parts = [ENCODING.only(["c", "a"]), ENCODING]
+    models = BoostedTrees.fit_each(clicks, ENCODING, parts, TreeSettings(rounds=2))
+    table = table.withColumn(LABEL, F.when(F.col("click_id") % 7 > 0, F.col(LABEL)))
+    counts = screening.score_counts(table, ENCODING, models).collect()
+    for trial, model in enumerate(models):
+        labels = by_id(model.score(table)).dropna().groupby(["split", "score"])[LABEL]
+        found = {(r.split, r.score): (r.installs, r.others) for r in counts if r.trial == trial}
+        assert found == {key: (own.sum(), len(own) - own.sum()) for key, own in labels}
