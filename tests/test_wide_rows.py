@@ -3,6 +3,9 @@
 import re
 
 from clickloom.functions.arrow import map_wide_rows
+from clickloom.models.blocks import Tree
+from clickloom.models.inputs import Encoding
+from clickloom.models.trees import BoostedTrees
 from tests.support import physical_plan
 
 
@@ -22,3 +25,10 @@ def test_bundled_rows_keep_their_values_types_and_nulls(spark):
     passed = map_wide_rows(rows, lambda batches: batches, rows.schema.toNullable())
     assert fields_sent(passed, "MapInArrow run") == 4
     assert passed.collect() == rows.collect()
+
+
+def test_trees_take_all_their_inputs_as_one_array(spark):
+    model = BoostedTrees(Encoding(["id", "b"]), [Tree([(1, 1, 0.5)], [0.0, 0.0, 0.0, 800.0])])
+    scored = model.score(spark.range(4).selectExpr("id", "nullif(id % 3, 2) AS b"))
+    assert "install_probability(array(" in physical_plan(scored)
+    assert [row.score for row in scored.collect()] == [0.5, 1, 0.5, 0.5]
