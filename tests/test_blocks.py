@@ -61,3 +61,11 @@ def test_a_level_works_out_its_residuals_once_for_all_nodes(block, monkeypatch):
     sums = blocks.bin_sums(block, [level], SAMPLING, BINS)
     np.testing.assert_array_equal(sums, first_sums(block, level))
     assert blocks.probability.call_count == 1
+
+
+def test_a_large_node_sums_two_inputs_in_each_pass(block, monkeypatch):
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    level = Level([], [], {1: range(INPUTS)})
+    sums = blocks.bin_sums(block, [level], SAMPLING, BINS)
+    np.testing.assert_array_equal(sums, first_sums(block, level))
+    assert np.bincount.call_count == 3 * 3
