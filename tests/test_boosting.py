@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.models import binning, screening
 from clickloom.models.early_stopping import boost_until_no_gain
 from clickloom.models.inputs import Encoding
-from clickloom.models.stopping_metrics import AUC
+from clickloom.models.stopping_metrics import AUC, log_loss
 from clickloom.models.trees import BoostedTrees, TreeSettings
 from clickloom.sources.tables import LABEL
 from tests.support import auc, by_id
@@ -114,3 +114,11 @@ def test_screening_counts_the_scores_that_each_model_gives_alone(clicks):
         labels = by_id(model.score(table)).dropna().groupby(["split", "score"])[LABEL]
         found = {(r.split, r.score): (r.installs, r.others) for r in counts if r.trial == trial}
         assert found == {key: (own.sum(), len(own) - own.sum()) for key, own in labels}
+
+
+def test_the_log_loss_of_all_rounds_takes_one_pass(spark, clicks):
+    settings, loss = TreeSettings(rounds=3, patience=3), log_loss(200)
+    run = boost_until_no_gain(clicks, clicks, ENCODING, settings, loss)
+    with binning.BinnedClicks(clicks, run.bins) as binned:
+        assert jobs_of(spark, lambda: binned.measure(run.trees, loss)) == 1
+    assert run.curve == pytest.approx(run.measure(clicks, replace(loss, sums=None)), abs=1e-12)
