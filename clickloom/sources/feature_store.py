@@ -40,8 +40,7 @@ def load_or_compute(clicks: DataFrame, specs: Sequence[FeatureSpec], store: str)
 
     parts = in_parallel(spark, load, reused)
     if missing:
-        names = [spec.name for spec in missing]
-        fresh = storage.stage(add_features(clicks, missing).select(*CLICK_KEY, *names))
+        fresh = storage.stage(add_features(clicks, missing, keep=CLICK_KEY))
 
         def save(spec: FeatureSpec) -> None:
             entry = fresh.select(*CLICK_KEY, F.col(spec.name).alias("value"))

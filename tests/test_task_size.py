@@ -52,3 +52,21 @@ def test_a_large_table_gets_every_feature_without_a_sorted_copy_per_key_set(spar
     assert_same_rows(whole.toArrow(), expected)
     session.conf.set(SLICE_ROWS_SETTING, "200")
     assert_same_rows(features(session).toArrow(), expected)
+
+
+@pytest.fixture(scope="module")
+def tight(spark):
+    """A session in which a few thousand rows are a large table, and Spark would give two tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.clickloom.taskBytes", "32000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SLICE_ROWS_SETTING, "125")
+    return session
+
+
+def test_columns_that_are_neither_kept_nor_used_stay_out_of_the_tasks(tight):
+    rows = tight.range(4000).selectExpr("id", "id % 100 AS ip", "int(raise_error('read')) AS idle")
+    spec = FeatureSpec("earlier", "before", ["ip"])
+    result = add_features(rows, [spec], order=["id"], time="id", keep=["id"])
+    assert dict(result.collect()) == {number: number // 100 for number in range(4000)}
