@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators.features import add_features
-from clickloom.operators.slices import SLICE_ROWS_SETTING
+from clickloom.operators.slices import SLICE_ROWS_SETTING, spread
 from clickloom.operators.specs import OPS, FeatureSpec
 from tests.support import assert_same_rows, physical_plan
 from tests.test_balance import OPERATORS
@@ -70,3 +70,8 @@ def test_columns_that_are_neither_kept_nor_used_stay_out_of_the_tasks(tight):
     spec = FeatureSpec("earlier", "before", ["ip"])
     result = add_features(rows, [spec], order=["id"], time="id", keep=["id"])
     assert dict(result.collect()) == {number: number // 100 for number in range(4000)}
+
+
+def test_the_last_tasks_of_a_large_table_fill_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100), cores + 1, "id").rdd.getNumPartitions() == 2 * cores
