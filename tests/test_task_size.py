@@ -1,5 +1,7 @@
 """The rows of a task stay within a budget, however few partitions the session would give."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +77,21 @@ def test_columns_that_are_neither_kept_nor_used_stay_out_of_the_tasks(tight):
 def test_the_last_tasks_of_a_large_table_fill_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(100), cores + 1, "id").rdd.getNumPartitions() == 2 * cores
+
+
+def tasks_dealt_by(rows, column):
+    """The least fixed number of tasks among the shuffles whose first key is the column, or 0."""
+    shuffles = rf"hashpartitioning\({column}#.*?(\d+)\), REPARTITION_BY_NUM"
+    return min(map(int, re.findall(shuffles, physical_plan(rows))), default=0)
+
+
+def test_the_summaries_of_a_larger_group_get_more_tasks(tight):
+    def features(size):
+        rows = tight.range(size).selectExpr("id", "id DIV 100000 AS ip", "id % 50 AS app")
+        declared = [FeatureSpec("earlier", "before", ["ip", "app"])]
+        declared += [FeatureSpec("apps", "uniq", ["ip"], "app")]
+        return add_features(rows, declared, order=["id"], time="id")
+
+    small, large = features(4000), features(16_000)
+    for key in ("_slice", "_key_set"):
+        assert tasks_dealt_by(large, key) >= max(tasks_dealt_by(small, key), 24)
