@@ -14,6 +14,7 @@ from clickloom.operators.features import add_features
 from clickloom.operators.ranking import with_rank
 from clickloom.operators.scaling import MISSING, Ranges, fit_ranges, scale_to_ranges
 from clickloom.operators.scores import model_columns, side_by_side
+from clickloom.operators.slices import spread_by_size
 from clickloom.sources.tables import CLICK_KEY
 
 NEUTRAL_RANK = 0.5
@@ -35,8 +36,12 @@ class SecondLevelInputs:
         """Add the predictors to every click. A missing feature is -1 and a missing rank 0.5."""
         wanted = scores.where(F.col("model").isin(*self.base_models))
         ranked = with_rank(wanted, ["split", "model"])
-        ranks = side_by_side(ranked, self.base_models, CLICK_KEY, "rank_share", complete=False)
-        table = add_features(clicks, self.features.specs).join(ranks, list(CLICK_KEY), "left")
+        ranks = side_by_side(
+            ranked, self.base_models, CLICK_KEY, "rank_share", False, row_count=wanted.count()
+        )
+        features = add_features(clicks, self.features.specs)
+        dealt = spread_by_size(features, clicks.count(), *CLICK_KEY)
+        table = dealt.join(ranks, list(CLICK_KEY), "left")
         return table.fillna(
             dict.fromkeys(self.features.features, MISSING)
             | dict.fromkeys(model_columns(self.base_models), NEUTRAL_RANK)

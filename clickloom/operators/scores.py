@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.constants import collect_catalogue, labelled_values
 from clickloom.operators.duplicates import with_duplicate_flags
 from clickloom.operators.ranking import with_dense_rank
+from clickloom.operators.slices import spread_by_size
 
 # Dense ranks divided by this stay distinct when written with 8 decimals.
 DENSE_RANK_SCALE = 100_000_000
@@ -31,16 +32,18 @@ def side_by_side(
     keys: Sequence[str] = ("click_id",),
     value: str = "score",
     complete: bool = True,
+    row_count: int = 0,
 ) -> DataFrame:
     """One row per click with :func:`model_columns`, from one shuffle however many models there are.
 
     With ``complete``, a click needs a row from every model. A model may score a click only once.
+    Given the ``row_count`` of ``scores``, a large table is lined up in tasks of bounded size.
     """
     picks = [
         F.max(F.when(F.col("model") == model, F.col(value))).alias(column)
         for model, column in zip(models, model_columns(models), strict=True)
     ]
-    wanted = scores.where(F.col("model").isin(*models))
+    wanted = spread_by_size(scores.where(F.col("model").isin(*models)), row_count, *keys)
     wide = wanted.groupBy(*keys).agg(F.count("*").alias("_models"), *picks)
     return (wide.where(F.col("_models") == len(models)) if complete else wide).drop("_models")
 

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.models.second_level import SecondLevelInputs
+from clickloom.operators.feature_set import FeatureSet
 from clickloom.operators.features import add_features
 from clickloom.operators.slices import SLICE_ROWS_SETTING, spread
 from clickloom.operators.specs import OPS, FeatureSpec
@@ -95,3 +97,24 @@ def test_the_summaries_of_a_larger_group_get_more_tasks(tight):
     small, large = features(4000), features(16_000)
     for key in ("_slice", "_key_set"):
         assert tasks_dealt_by(large, key) >= max(tasks_dealt_by(small, key), 24)
+
+
+def scored_clicks(session):
+    """6,000 clicks of two splits, and two models' scores for them."""
+    clicks = session.range(6000).selectExpr(
+        "if(id < 3000, 'valid', 'test') AS split",
+        "int(id >= 3000) AS split_rank",
+        "id + 1 AS click_id",
+        "id % 700 AS ip",
+        "id DIV 2 AS epoch_seconds",
+        "int(id % 2) AS is_attributed",
+    )
+    pairs = clicks.selectExpr("split", "click_id", "explode(array('a', 'b')) AS model")
+    return clicks, pairs.selectExpr("*", "pmod(hash(click_id, model), 999) / 999 AS score")
+
+
+def test_features_meet_their_ranks_in_bounded_tasks(spark, tight):
+    inputs = SecondLevelInputs(FeatureSet((), (FeatureSpec("n", "rows", ["ip"]),), ()), ["a", "b"])
+    result = inputs.build(*scored_clicks(tight)).withColumn("task", F.spark_partition_id()).toArrow()
+    assert result["task"].to_pandas().value_counts().max() < 1000
+    assert_same_rows(result.drop_columns("task"), inputs.build(*scored_clicks(spark)).toArrow())
