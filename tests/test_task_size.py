@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.models.rank_stacker import fully_scored
 from clickloom.models.second_level import SecondLevelInputs
 from clickloom.operators.feature_set import FeatureSet
 from clickloom.operators.features import add_features
@@ -118,3 +119,14 @@ def test_features_meet_their_ranks_in_bounded_tasks(spark, tight):
     result = inputs.build(*scored_clicks(tight)).withColumn("task", F.spark_partition_id()).toArrow()
     assert result["task"].to_pandas().value_counts().max() < 1000
     assert_same_rows(result.drop_columns("task"), inputs.build(*scored_clicks(spark)).toArrow())
+
+
+def test_many_scores_are_lined_up_in_bounded_tasks(spark, tight):
+    def lined_up(session):
+        clicks, scores = scored_clicks(session)
+        valid = clicks.where("split = 'valid'").select("click_id", "is_attributed")
+        return fully_scored(scores, valid, ["a", "b"])
+
+    result = lined_up(tight).withColumn("task", F.spark_partition_id()).toArrow()
+    assert result["task"].to_pandas().value_counts().max() < 1000
+    assert_same_rows(result.drop_columns("task"), lined_up(spark).toArrow())
