@@ -69,3 +69,11 @@ def test_a_large_node_sums_two_inputs_in_each_pass(block, monkeypatch):
     sums = blocks.bin_sums(block, [level], SAMPLING, BINS)
     np.testing.assert_array_equal(sums, first_sums(block, level))
     assert np.bincount.call_count == 3 * 3
+
+
+def test_the_nodes_of_a_deep_level_share_their_passes(block, monkeypatch):
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    level = Level([], splits_at(range(1, 32)), {n: [n % 3, 3 + n % 2] for n in range(35, 64)})
+    sums = blocks.bin_sums(block, [level], SAMPLING, BINS)
+    np.testing.assert_array_equal(sums, first_sums(block, level))
+    assert np.bincount.call_count == 2 * 3
