@@ -77,3 +77,9 @@ def test_the_nodes_of_a_deep_level_share_their_passes(block, monkeypatch):
     sums = blocks.bin_sums(block, [level], SAMPLING, BINS)
     np.testing.assert_array_equal(sums, first_sums(block, level))
     assert np.bincount.call_count == 2 * 3
+
+
+def test_a_worker_exempts_its_modules_from_collection_only_once(monkeypatch):
+    monkeypatch.setattr(blocks.gc, "freeze", Mock())
+    assert blocks.add_up(blocks.add_up(0, np.array([1, 2])), np.array([3, 4])).tolist() == [4, 6]
+    assert blocks.gc.freeze.call_count == 1
