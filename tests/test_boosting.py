@@ -122,3 +122,20 @@ def test_the_log_loss_of_all_rounds_takes_one_pass(spark, clicks):
     with binning.BinnedClicks(clicks, run.bins) as binned:
         assert jobs_of(spark, lambda: binned.measure(run.trees, loss)) == 1
     assert run.curve == pytest.approx(run.measure(clicks, replace(loss, sums=None)), abs=1e-12)
+
+
+def test_models_share_their_sums_for_as_long_as_their_trees_agree(clicks, monkeypatch):
+    rows, shared = clicks.withColumn("idle", F.lit(0)), Encoding(["a", "b", "idle"])
+    parts = [shared.only(names) for names in (["b"], ["b", "idle"], ["b", "a"])]
+    settings, sizes, total = TreeSettings(rounds=2), [], binning.BinnedClicks.total
+
+    def recorded(*given):
+        sizes.append(len(sums := total(*given)))
+        return sums
+
+    monkeypatch.setattr(binning.BinnedClicks, "total", recorded)
+    models = BoostedTrees.fit_each(rows, shared, parts, settings)
+    assert sizes[0] == len(shared.inputs)
+    assert models[0].trees == models[1].trees != models[2].trees
+    for part, model in zip(parts[1:], models[1:], strict=True):
+        assert model.trees == BoostedTrees.fit(rows, part, settings).trees
