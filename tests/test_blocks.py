@@ -83,3 +83,12 @@ def test_a_worker_exempts_its_modules_from_collection_only_once(monkeypatch):
     monkeypatch.setattr(blocks.gc, "freeze", Mock())
     assert blocks.add_up(blocks.add_up(0, np.array([1, 2])), np.array([3, 4])).tolist() == [4, 6]
     assert blocks.gc.freeze.call_count == 1
+
+
+def test_earlier_trees_are_applied_only_to_the_clicks_of_the_wanted_nodes(block, monkeypatch):
+    monkeypatch.setattr(blocks, "add_steps", Mock(wraps=blocks.add_steps))
+    idle = Tree(splits_at([1, 2, 3]), [0.0] * 8)
+    level = Level([idle], splits_at([1, 2, 3]), {4: range(INPUTS), 7: range(INPUTS)})
+    sums = blocks.bin_sums(block, [level], SAMPLING, BINS)
+    np.testing.assert_array_equal(sums, first_sums(block, level))
+    assert len(blocks.add_steps.call_args.args[0]) == sums[::INPUTS, 0].sum() < ROWS / 2

@@ -1,10 +1,12 @@
 """The rows of a task stay within a budget, however few partitions the session would give."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom import storage
 from clickloom.models.rank_stacker import fully_scored
 from clickloom.models.second_level import SecondLevelInputs
 from clickloom.operators.feature_set import FeatureSet
@@ -130,3 +132,12 @@ def test_many_scores_are_lined_up_in_bounded_tasks(spark, tight):
     result = lined_up(tight).withColumn("task", F.spark_partition_id()).toArrow()
     assert result["task"].to_pandas().value_counts().max() < 1000
     assert_same_rows(result.drop_columns("task"), lined_up(spark).toArrow())
+
+
+def test_gaps_in_a_large_group_need_no_stored_copy_of_its_rows(tight, monkeypatch):
+    monkeypatch.setattr(storage, "stage", Mock(wraps=storage.stage))
+    rows = tight.range(2000).selectExpr("id", "id % 2 AS app")
+    spec = FeatureSpec("gap", "next", ["app"])
+    result = add_features(rows, [spec], order=["id"], time="id", keep=["id"])
+    assert dict(result.collect()) == dict.fromkeys(range(1998), 2) | {1998: None, 1999: None}
+    storage.stage.assert_not_called()
