@@ -139,3 +139,15 @@ def test_models_share_their_sums_for_as_long_as_their_trees_agree(clicks, monkey
     assert models[0].trees == models[1].trees != models[2].trees
     for part, model in zip(parts[1:], models[1:], strict=True):
         assert model.trees == BoostedTrees.fit(rows, part, settings).trees
+
+
+def test_tasks_get_even_shares_of_the_clicks_as_large_blocks(spark):
+    rows = spark.range(200_000, numPartitions=1)
+    rows = rows.selectExpr("id AS click_id", "id % 7 AS a", f"int(id % 2) AS {LABEL}")
+
+    def shape(block):
+        return np.array([1, len(block["draws"]), len(block["draws"]) >= 100_000])
+
+    with binning.BinnedClicks(rows, binning.Bins(Encoding(["a"]), [np.array([2.5])])) as binned:
+        blocks, total, large = binned.total(shape)
+    assert (total, large) == (200_000, blocks)
