@@ -92,3 +92,12 @@ def test_earlier_trees_are_applied_only_to_the_clicks_of_the_wanted_nodes(block,
     sums = blocks.bin_sums(block, [level], SAMPLING, BINS)
     np.testing.assert_array_equal(sums, first_sums(block, level))
     assert len(blocks.add_steps.call_args.args[0]) == sums[::INPUTS, 0].sum() < ROWS / 2
+
+
+@pytest.mark.parametrize("nodes", [1, 2, 32])
+def test_gradient_steps_take_their_weights_from_a_count_of_the_installs(block, nodes, monkeypatch):
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    level = Level([], splits_at(range(1, nodes)), {n: [4] for n in range(nodes, 2 * nodes)})
+    sums = blocks.bin_sums(block, [level], SAMPLING, BINS)
+    np.testing.assert_array_equal(sums, first_sums(block, level))
+    assert len(np.bincount.call_args.args[0]) <= block["installs"].sum()
