@@ -151,3 +151,15 @@ def test_tasks_get_even_shares_of_the_clicks_as_large_blocks(spark):
     with binning.BinnedClicks(rows, binning.Bins(Encoding(["a"]), [np.array([2.5])])) as binned:
         blocks, total, large = binned.total(shape)
     assert (total, large) == (200_000, blocks)
+
+
+def test_storing_the_log_odds_takes_no_pass_of_its_own(spark, clicks, monkeypatch):
+    models = []
+
+    def fit():
+        models.append(BoostedTrees.fit(clicks, ENCODING, UNSAMPLED))
+
+    never_stored = jobs_of(spark, fit)
+    monkeypatch.setattr(binning, "MAX_PENDING_SPLITS", 1)
+    assert jobs_of(spark, fit) == never_stored
+    assert models[0].trees == models[1].trees
