@@ -141,3 +141,20 @@ def test_gaps_in_a_large_group_need_no_stored_copy_of_its_rows(tight, monkeypatc
     result = add_features(rows, [spec], order=["id"], time="id", keep=["id"])
     assert dict(result.collect()) == dict.fromkeys(range(1998), 2) | {1998: None, 1999: None}
     storage.stage.assert_not_called()
+
+
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_the_sorted_copies_of_many_key_sets_count_towards_a_task(spark, tight, kind):
+    declared = [FeatureSpec(f"earlier_{n}", "before", ["ip", f"key_{n}"]) for n in range(2, 14)]
+
+    def features(session):
+        keys = [f"{kind}(id % {n}) AS key_{n}" for n in range(2, 14)]
+        rows = session.range(270).selectExpr("id", "id % 45 AS ip", *keys)
+        return add_features(rows, declared, order=["id"], time="id")
+
+    result = features(tight)
+    if kind == "int":
+        assert "Sort" not in physical_plan(result)
+    else:
+        assert tasks_dealt_by(result, "ip") >= 6
+    assert_same_rows(result.toArrow(), features(spark).toArrow())
