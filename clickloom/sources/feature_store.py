@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.operators.features import add_features
+from clickloom.operators.slices import spread_by_size
 from clickloom.operators.specs import FeatureSpec
 from clickloom.session import in_parallel
 from clickloom.sources.tables import CLICK_FIELDS, CLICK_KEY
@@ -62,7 +63,8 @@ def _side_by_side(parts: Sequence[DataFrame]) -> DataFrame:
         return parts[0]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     features = [F.max(name).alias(name) for name in stacked.columns if name not in CLICK_KEY]
-    return stacked.groupBy(*CLICK_KEY).agg(*features)
+    dealt = spread_by_size(stacked, parts[0].count(), *CLICK_KEY)
+    return dealt.groupBy(*CLICK_KEY).agg(*features)
 
 
 def _entry_name(spec: FeatureSpec) -> str:

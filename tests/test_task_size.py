@@ -13,6 +13,8 @@ from clickloom.operators.feature_set import FeatureSet
 from clickloom.operators.features import add_features
 from clickloom.operators.slices import SLICE_ROWS_SETTING, spread
 from clickloom.operators.specs import OPS, FeatureSpec
+from clickloom.sources.feature_store import load_or_compute
+from clickloom.sources.tables import CODES
 from tests.support import assert_same_rows, physical_plan
 from tests.test_balance import OPERATORS
 
@@ -158,3 +160,14 @@ def test_the_sorted_copies_of_many_key_sets_count_towards_a_task(spark, tight, k
     else:
         assert tasks_dealt_by(result, "ip") >= 6
     assert_same_rows(result.toArrow(), features(spark).toArrow())
+
+
+def test_stored_features_are_lined_up_in_bounded_tasks(tight, tmp_path):
+    clicks = scored_clicks(tight)[0].withColumns(dict.fromkeys([*CODES, "click_time"], F.lit(0)))
+    declared = [FeatureSpec(op, op, ["ip"]) for op in ("before", "rows")]
+    fresh = load_or_compute(clicks, declared, str(tmp_path)).table.toArrow()
+    stored = load_or_compute(clicks, declared, str(tmp_path))
+    result = stored.table.withColumn("task", F.spark_partition_id()).toArrow()
+    assert stored.reused == ["before", "rows"]
+    assert result["task"].to_pandas().value_counts().max() < 1000
+    assert_same_rows(result.drop_columns("task"), fresh)
