@@ -11,6 +11,7 @@ from clickloom.models.rank_stacker import fully_scored
 from clickloom.models.second_level import SecondLevelInputs
 from clickloom.operators.feature_set import FeatureSet
 from clickloom.operators.features import add_features
+from clickloom.operators.lookups import BROADCAST_VALUES_SETTING
 from clickloom.operators.slices import SLICE_ROWS_SETTING, spread
 from clickloom.operators.specs import OPS, FeatureSpec
 from clickloom.sources.feature_store import load_or_compute
@@ -171,3 +172,15 @@ def test_stored_features_are_lined_up_in_bounded_tasks(tight, tmp_path):
     assert stored.reused == ["before", "rows"]
     assert result["task"].to_pandas().value_counts().max() < 1000
     assert_same_rows(result.drop_columns("task"), fresh)
+
+
+def test_statistics_of_very_many_groups_are_joined_back_in_bounded_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.clickloom.taskBytes", "32000")
+    session.conf.set(BROADCAST_VALUES_SETTING, "100")
+    rows = session.range(6000).selectExpr("id", "nullif(id % 2000, 0) AS app")
+    sized = add_features(rows, [FeatureSpec("n", "rows", ["app"])], order=["id"], time="id")
+    result = sized.withColumn("task", F.spark_partition_id()).toArrow().sort_by("id")
+    assert result["task"].to_pandas().value_counts().max() < 1000
+    assert result["n"].to_pylist() == [3 if number % 2000 else None for number in range(6000)]
