@@ -184,3 +184,14 @@ def test_statistics_of_very_many_groups_are_joined_back_in_bounded_tasks(spark):
     result = sized.withColumn("task", F.spark_partition_id()).toArrow().sort_by("id")
     assert result["task"].to_pandas().value_counts().max() < 1000
     assert result["n"].to_pylist() == [3 if number % 2000 else None for number in range(6000)]
+
+
+def test_the_addresses_of_a_group_are_deduplicated_in_bounded_tasks(tight, monkeypatch):
+    monkeypatch.setattr(storage, "stage", Mock(wraps=storage.stage))
+    rows = tight.range(12_000).selectExpr("id", "id % 2 AS app", "nullif(id % 4000, 1) AS ip")
+    spec = FeatureSpec("reach", "uniq", ["app"], "ip")
+    result = add_features(rows, [spec], order=["id"], time="id", keep=["app"])
+    assert set(result.collect()) == {(0, 2000), (1, 1999)}
+    counting = storage.stage.call_args.args[0]
+    assert tasks_dealt_by(counting, "ip") >= 16
+    assert physical_plan(counting).count("Exchange hashpartitioning") == 2
