@@ -6,6 +6,7 @@ batch, ignores a batch it already has, and may be repeated after a stop.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from clickloom.operators import specs
 from clickloom.operators.features import add_features
 from clickloom.operators.lookups import attach
 from clickloom.operators.scores import model_columns
+from clickloom.operators.slices import SLICE, Cuts, find_cuts, spread
 from clickloom.session import in_parallel
 from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.tables import FILE_ORDER, LABEL, TIME_ORDER, VISITOR
@@ -156,7 +158,8 @@ class ClickHistory:
 
         In this order a repeated call always finds the state from before the batch, if it needs it.
         """
-        advanced = in_parallel(self.spark, lambda spec: self._advance(spec, clicks), self.SPECS)
+        cuts = find_cuts(clicks, ["ip"], ["click_id"])
+        advanced = in_parallel(self.spark, partial(self._advance, clicks, cuts), self.SPECS)
         states = dict(zip(self.SPECS, advanced, strict=True))
         if not self.table.has(batch):
             rows = add_features(clicks, self.SPECS, order=["click_id"])
@@ -171,18 +174,27 @@ class ClickHistory:
         """One row per click so far."""
         return self.table.read()
 
-    def _advance(self, spec: specs.FeatureSpec, clicks: DataFrame) -> DataFrame:
-        """Per key in the batch: its state after the batch, and as ``old`` the one before."""
-        groups = clicks.where(all_present(spec.keys)).groupBy(*spec.keys)
+    def _advance(self, clicks: DataFrame, cuts: Cuts, spec: specs.FeatureSpec) -> DataFrame:
+        """Per key in the batch: its state after the batch, and as ``old`` the one before.
+
+        A large batch is summed in tasks of bounded size, and its oversized addresses by slice.
+        """
+        sliced = cuts.assign(clicks.where(all_present(spec.keys)))
+        groups = spread(sliced, cuts.tasks, *spec.keys, SLICE).groupBy(*spec.keys, SLICE)
         new = storage.stage(
             groups.agg(
                 F.count("*").alias("clicks"),
                 F.max("click_id").alias("last_id"),
                 F.max_by("epoch_seconds", "click_id").alias("last_time"),
             )
-        )
+        ).drop(SLICE)
+        if cuts.points:
+            slices = new.where(cuts.is_cut()).groupBy(*spec.keys)
+            whole = slices.agg(F.sum("clicks"), F.max("last_id"), F.max_by("last_time", "last_id"))
+            new = new.where(~cuts.is_cut()).union(whole)
         stored = self.states[spec].read_matching(new.select(*spec.keys))
         old = stored.select(*spec.keys, F.struct("clicks", "last_id", "last_time").alias("old"))
+        new, old = (spread(side, cuts.tasks, *spec.keys) for side in (new, old))
         both = new.join(old, list(spec.keys), "left")
         return storage.stage(both.withColumn("clicks", F.expr("clicks + ifnull(old.clicks, 0)")))
 

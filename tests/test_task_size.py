@@ -11,6 +11,7 @@ from clickloom.models.rank_stacker import fully_scored
 from clickloom.models.second_level import SecondLevelInputs
 from clickloom.operators.feature_set import FeatureSet
 from clickloom.operators.features import add_features
+from clickloom.operators.incremental import ClickHistory
 from clickloom.operators.lookups import BROADCAST_VALUES_SETTING
 from clickloom.operators.slices import SLICE_ROWS_SETTING, spread
 from clickloom.operators.specs import OPS, FeatureSpec
@@ -195,3 +196,21 @@ def test_the_addresses_of_a_group_are_deduplicated_in_bounded_tasks(tight, monke
     counting = storage.stage.call_args.args[0]
     assert tasks_dealt_by(counting, "ip") >= 16
     assert physical_plan(counting).count("Exchange hashpartitioning") == 2
+
+
+def test_a_large_batch_moves_the_history_on_in_bounded_tasks(tight, tmp_path, monkeypatch):
+    monkeypatch.setattr(ClickHistory, "SPECS", ClickHistory.SPECS[::2])
+    monkeypatch.setattr(storage, "stage", Mock(wraps=storage.stage))
+    clicks = tight.range(3100, numPartitions=2).selectExpr(
+        "id AS click_id",
+        "nullif(if(id % 3 = 0, 0, id % 700), 205) AS ip",
+        "int(id % 2) AS channel",
+        "bigint(pmod(hash(id), 900)) AS epoch_seconds",
+    )
+    history = ClickHistory(tight, str(tmp_path))
+    history.add("large", clicks.where("click_id < 3000"))
+    states = [call.args[0] for call in storage.stage.call_args_list]
+    assert min(tasks_dealt_by(rows, "ip") for rows in states if "last_id" in rows.columns) >= 6
+    history.add("small", clicks.where("click_id >= 3000"))
+    result, at_once = history.read(), add_features(clicks, history.SPECS, order=["click_id"])
+    assert_same_rows(result.toArrow(), at_once.select(*result.columns).toArrow())
