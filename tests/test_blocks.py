@@ -101,3 +101,18 @@ def test_gradient_steps_take_their_weights_from_a_count_of_the_installs(block, n
     sums = blocks.bin_sums(block, [level], SAMPLING, BINS)
     np.testing.assert_array_equal(sums, first_sums(block, level))
     assert len(np.bincount.call_args.args[0]) <= block["installs"].sum()
+
+
+@pytest.mark.parametrize("copies", [1, 64])
+def test_newton_steps_add_each_click_once_and_stay_exact(block, copies, monkeypatch):
+    block["margins"] = np.random.default_rng(1).normal(size=(1, ROWS))
+    block["bins"][0] = 0
+    level, newton = Level([], [], {1: range(INPUTS)}), SAMPLING._replace(newton=True)
+    amounts = [np.ones(ROWS), *blocks._residuals(block["installs"], block["margins"][0], newton)]
+    sampled = np.array(amounts, np.int64) * (block["draws"] < 0.75 * 2**32)
+    expected = [copies * sampled @ np.eye(BINS, dtype=np.int64)[own] for own in block["bins"]]
+
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    large = {name: np.tile(values, copies) for name, values in block.items()}
+    np.testing.assert_array_equal(blocks.bin_sums(large, [level], newton, BINS), expected)
+    np.bincount.assert_not_called()
