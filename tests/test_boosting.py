@@ -5,13 +5,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.cloudpickle import Pickler
 from pyspark.sql import functions as F
 
 from clickloom.models import binning, screening
 from clickloom.models.early_stopping import boost_until_no_gain
 from clickloom.models.inputs import Encoding
 from clickloom.models.stopping_metrics import AUC, log_loss
-from clickloom.models.trees import BoostedTrees, TreeSettings
+from clickloom.models.trees import BoostedTrees, Booster, TreeSettings
 from clickloom.sources.tables import LABEL
 from tests.support import auc, by_id
 
@@ -163,3 +164,18 @@ def test_storing_the_log_odds_takes_no_pass_of_its_own(spark, clicks, monkeypatc
     monkeypatch.setattr(binning, "MAX_PENDING_SPLITS", 1)
     assert jobs_of(spark, fit) == never_stored
     assert models[0].trees == models[1].trees
+
+
+def test_a_further_tree_pickles_none_of_the_code_again(clicks, monkeypatch):
+    pickled, reducer = [], Pickler.reducer_override
+
+    def recorded(pickler, item):
+        if (way := reducer(pickler, item)) is not NotImplemented:
+            pickled.append(item)
+        return way
+
+    with Booster(clicks, ENCODING, [ENCODING], UNSAMPLED, newton=True) as booster:
+        booster.grow()
+        monkeypatch.setattr(Pickler, "reducer_override", recorded)
+        booster.grow()
+    assert len(pickled) == 0
