@@ -1,6 +1,7 @@
 """The rows of a task stay within a budget, however few partitions the session would give."""
 
 import re
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
@@ -15,6 +16,7 @@ from clickloom.operators.incremental import ClickHistory
 from clickloom.operators.lookups import BROADCAST_VALUES_SETTING
 from clickloom.operators.slices import SLICE_ROWS_SETTING, spread
 from clickloom.operators.specs import OPS, FeatureSpec
+from clickloom.plans import training
 from clickloom.sources.feature_store import load_or_compute
 from clickloom.sources.tables import CODES
 from tests.support import assert_same_rows, physical_plan
@@ -214,3 +216,15 @@ def test_a_large_batch_moves_the_history_on_in_bounded_tasks(tight, tmp_path, mo
     history.add("small", clicks.where("click_id >= 3000"))
     result, at_once = history.read(), add_features(clicks, history.SPECS, order=["click_id"])
     assert_same_rows(result.toArrow(), at_once.select(*result.columns).toArrow())
+
+
+def test_scaled_features_are_stored_for_training_only_by_bounded_tasks(spark, tight, monkeypatch):
+    declared = (FeatureSpec("n", "rows", ["ip"]), FeatureSpec("gap", "next", ["ip"]))
+    features = FeatureSet((), declared, (), mean_imputed=("gap",), max_scaled=("n",))
+    expected = features.build(scored_clicks(spark)[0]).toArrow()
+
+    monkeypatch.setattr(storage, "stage", Mock(wraps=storage.stage))
+    monkeypatch.setattr(training, "read_clicks", lambda session, _: scored_clicks(session)[0])
+    table = training._feature_table(tight, "", replace(training.NEURAL_DENSE, features=features))
+    assert min(tasks_dealt_by(call.args[0], "ip") for call in storage.stage.call_args_list) >= 16
+    assert_same_rows(table.toArrow(), expected)
